@@ -1,0 +1,75 @@
+"""The few file operations that Spark's readers and writers lack, on any filesystem that Spark can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, which means the same in every session."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is missing."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder and everything below it."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) -> None:
+    """Refuse a folder that holds anything but earlier output, so that a mistyped path destroys nothing."""
+    expected = (*own_prefixes, "_SUCCESS", "_temporary", ".spark-staging-")
+    foreign = [name for name in names_in(spark, folder) if not name.startswith(expected)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not earlier output of this job")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file over `target`, creating missing folders."""
+    source_system, source_location = _locate(spark, source)
+    target_system, target_location = _locate(spark, target)
+    if target_system.isDirectory(target_location):
+        raise IsADirectoryError(target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        source_system, source_location, target_system, target_location, False, source_system.getConf()
+    )
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def make_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.exists(location):
+        raise FileExistsError(folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)

@@ -1,0 +1,47 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from deedbook.sources.filesystem import make_transient_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Where it names none, a session on one machine gets a temporary folder; a cluster must be configured.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="deedbook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(f"file://{folder}")
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared folder. It lasts until the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    make_transient_folder(spark, folder)
+    return folder
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute `frame` once into scratch Parquet files and return a scan of them.
+
+    Unlike a cache, the files survive lost executors, cut the lineage, and let later readers prune columns.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
