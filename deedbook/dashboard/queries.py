@@ -52,7 +52,7 @@ def dash_new_build_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales, publish the eight questions as views of this session, and return their cells."""
-    table = SalesTable(spark, f"{scratch_folder(spark, 'dashboard')}/transactions")
+    table = SalesTable(spark, f"{scratch_folder(spark, 'dashboard')}/transactions", clustered=False)
     table.replace(read_sales(spark, data_dir))
     publish_dashboard(table)
     return as_cells(read_dashboard(spark), "view_name")

@@ -8,6 +8,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedbook.functions.sales import first_match
+
 # Common abbreviations of the last word of a street name.
 STREET_ABBREVIATIONS = {
     "AV": "AVENUE",
@@ -35,18 +37,21 @@ _BASE_LETTERS = {
 }
 
 
-def standard_words(name: str) -> Column:
+def standard_words(text: Column) -> Column:
     """Capitals and digits, without accents and with single spaces between words."""
-    text = F.upper(name)
-    unaccented = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    text = F.when(F.length(name) == F.octet_length(name), text).otherwise(unaccented)
-    text = F.regexp_replace(text, r"[\p{M}'’]|\ANULL\z", "")
-    return F.nullif(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
+    unaccented = F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    words = F.regexp_replace(F.regexp_replace(unaccented, r"[\p{M}'’]", ""), r"[^\p{L}\p{N}]+", " ")
+    # Most values are standard already, and one cheap pattern spares them the rest.
+    return (
+        F.when(text.isin("", "NULL"), None)
+        .when(text.rlike(r"\A[A-Z0-9]++(?: [A-Z0-9]++)*+\z"), text)
+        .otherwise(first_match(words, r"\S(?:.*\S)?"))
+    )
 
 
 def standard_postcode() -> Column:
     """The postcode in capitals and without any space."""
-    return F.nullif(F.regexp_replace(F.upper("postcode"), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+    return first_match(F.regexp_replace(F.upper("postcode"), "[^A-Z0-9]", ""), ".+")
 
 
 def standard_street(words: Column) -> Column:
@@ -59,7 +64,7 @@ def standard_street(words: Column) -> Column:
 
 def standard_building(words: Column) -> Column:
     """A building's trailing house number, which outlasts any name, or else its name without an article."""
-    number = F.get(F.regexp_extract_all(words, F.lit(r"(?:\A| )(\d+[A-Z]?(?: \d+[A-Z]?)?)\z"), 1), 0)
+    number = first_match(words, r"\b\d+[A-Z]?(?: \d+[A-Z]?)?\z")
     return F.coalesce(number, F.regexp_replace(words, r"\ATHE ", ""))
 
 

@@ -15,10 +15,19 @@ HAS_ADDRESS = "postcode <> '' AND paon <> ''"
 TIDY_PLACES = tuple(f"tidy_{name}" for name in PLACE_COLUMNS)
 
 
+def first_match(text: Column | str, pattern: str) -> Column:
+    """The first match of a pattern, or null where `regexp_extract` would give empty text."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def postcode_area() -> Column:
     """The untrimmed postcode up to its first Unicode white space, or null if that leaves nothing."""
-    leading = F.regexp_extract_all("postcode", F.lit(r"(?U)\A\S+"), 0)
-    return F.get(leading, 0)
+    return first_match("postcode", r"(?U)\A\S+")
+
+
+def property_type_label() -> Column:
+    """The name of a known property type, or else the code itself."""
+    return F.expr(f"{label_sql('property_type', PROPERTY_TYPE_LABELS)} AS property_type_label")
 
 
 def label_sql(code: str, labels: dict[str, str]) -> str:
@@ -29,10 +38,7 @@ def label_sql(code: str, labels: dict[str, str]) -> str:
 
 def as_sales(records: DataFrame, *carried: str) -> DataFrame:
     """Turn typed 16-field records into the 18 columns of a sale, followed by any `carried` columns."""
-    derived = {
-        "postcode_area": postcode_area(),
-        "property_type_label": F.expr(label_sql("property_type", PROPERTY_TYPE_LABELS)),
-    }
+    derived = {"postcode_area": postcode_area(), "property_type_label": property_type_label()}
     return records.withColumns(derived).selectExpr(*SALES_COLUMNS, *carried)
 
 

@@ -63,9 +63,8 @@ def _standardised(areas: DataFrame) -> DataFrame:
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """Run k-means to convergence from a few starts; prefer the one that fills most segments, then the tightest."""
-    starts = {
-        f"seed {seed}": partial(KMeans(k=segments, seed=seed, maxIter=_MOST_ITERATIONS, tol=1e-9).fit, points)
-        for seed in range(_STARTS)
-    }
+    # The row solver, unlike the block solver, copes with fewer different points than segments.
+    kmeans = partial(KMeans, k=segments, initSteps=segments, maxIter=_MOST_ITERATIONS, tol=1e-9, solver="row")
+    starts = {f"seed {seed}": partial(kmeans(seed=seed).fit, points) for seed in range(_STARTS)}
     models = run_together(points.sparkSession, starts).values()
     return max(models, key=lambda model: (sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost))

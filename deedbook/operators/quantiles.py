@@ -11,8 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.operators.joins import join_on
-
 # A band spans 2 ** BAND_BITS pounds, which is also the most different prices it can hold.
 BAND_BITS = 14
 # Outliers lie more than this many interquartile ranges beyond a quartile.
@@ -37,8 +35,8 @@ def order_statistics(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str,
     of non-null prices. A group without a price gets nulls.
     """
     banded = _banded(counts, keys)
-    located = _locate(_band_totals(banded, keys), keys, ranks)
-    return _pick(join_on(banded, located, [*keys, "band"]), keys, ranks)
+    located = _locate(_band_totals(banded), keys, ranks)
+    return _pick(_prices_in(located, banded, keys), keys, ranks, one_band=["slot"])
 
 
 def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,7 +53,7 @@ def trailing_medians(counts: DataFrame, keys: Sequence[str], step: str, length:
     step_keys, run_keys = [*keys, step], [*keys, "run_end"]
     banded = _banded(counts, step_keys)
     run_bands = (
-        _band_totals(banded, step_keys)
+        _band_totals(banded)
         .withColumn("run_end", F.expr(f"explode(sequence({step}, {step} + {length - 1}))"))
         .groupBy(*run_keys, "band")
         .agg(F.sum("band_rows").alias("band_rows"), F.sum("band_sum").alias("band_sum"))
@@ -63,7 +61,7 @@ def trailing_medians(counts: DataFrame, keys: Sequence[str], step: str, length:
     located = _locate(run_bands, run_keys, _MIDDLE_RANKS).withColumn(
         step, F.expr(f"explode(sequence(run_end - {length - 1}, run_end))")
     )
-    middles = _pick(join_on(banded, located, [*step_keys, "band"]), run_keys, _MIDDLE_RANKS)
+    middles = _pick(_prices_in(located, banded, step_keys), run_keys, _MIDDLE_RANKS, [*run_keys, "band"])
     return _average_middles(middles).withColumnRenamed("run_end", step)
 
 
@@ -91,16 +89,18 @@ def outlier_side() -> Column:
 
 
 def _banded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Null prices get the null band, so they are counted and never ranked."""
-    return counts.select(*keys, "price", "n", F.shiftright("price", BAND_BITS).alias("band")).repartition(
-        *keys, "band"
-    )
+    """Partition prices by `slot`, their group and band. Null prices get the null band, and are never ranked.
 
+    Nulls inside a struct are equal to each other. With one as the key, the grouping, the join and the window
+    that follow all share this one shuffle, which a null-safe join on separate columns would not.
+    """
+    slot = F.struct(*keys, F.shiftright("price", BAND_BITS).alias("band"))
+    return counts.select(slot.alias("slot"), "price", "n").repartition("slot")
 
-def _band_totals(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return banded.groupBy(*keys, "band").agg(
-        F.expr("sum(n) AS band_rows"), F.expr("sum(CAST(price AS DECIMAL(19, 0)) * n) AS band_sum")
-    )
+
+def _band_totals(banded: DataFrame) -> DataFrame:
+    sums = [F.expr("sum(n) AS band_rows"), F.expr("sum(CAST(price AS DECIMAL(19, 0)) * n) AS band_sum")]
+    return banded.groupBy("slot").agg(*sums).select("slot.*", "band_rows", "band_sum")
 
 
 def _locate(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -119,9 +119,15 @@ def _locate(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) ->
     return located.select(*keys, "band", *group_totals)
 
 
-def _pick(prices: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+def _prices_in(located: DataFrame, banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return banded.join(located.withColumn("slot", F.struct(*keys, "band")).hint("shuffle_hash"), "slot")
+
+
+def _pick(
+    prices: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], one_band: Sequence[str]
+) -> DataFrame:
     """The price at a rank is the lowest one that, with all below it, accounts for more sales than the rank."""
-    so_far = Window.partitionBy(*keys, "band").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*one_band).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
     carried = [F.max(name).alias(name) for name in ("count", "priced", "price_sum")]
     picked = [F.expr(f"min(if(reached > {rank}, price, NULL)) AS {name}") for name, rank in ranks.items()]
     reached = F.col("below") + F.sum("n").over(so_far)

@@ -45,11 +45,15 @@ def _number(
 def _number_in_stretches(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], carried: Sequence[str]
 ) -> DataFrame:
-    # Range boundaries differ from one evaluation to the next, so the stretches are stored before use.
-    ranged = rows.repartitionByRange(settings.shuffle_partitions(rows.sparkSession), *keys, *order)
-    stretches = materialize(ranged.withColumn("_stretch", F.spark_partition_id()), "stretches")
-    stretch_keys = [*keys, "_stretch"]
-    local = _number(stretches, stretch_keys, order, carried)
+    stretches = settings.shuffle_partitions(rows.sparkSession)
+    stretch_keys = ["_stretch", *keys]
+    stretched = (
+        rows.repartitionByRange(stretches, *keys, *order)
+        .withColumn("_stretch", F.spark_partition_id())
+        .repartitionById(stretches, "_stretch")
+    )
+    # Range boundaries differ from one evaluation to the next, so the stretches are stored before further use.
+    local = materialize(_number(stretched, stretch_keys, order, carried), "stretches")
 
     in_order = Window.partitionBy(*keys).orderBy("_stretch")
     seams = (

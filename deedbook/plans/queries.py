@@ -12,15 +12,13 @@ from deedbook.plans.backlog import BacklogLoad
 from deedbook.plans.loading import load_table, load_with_quarantine, refresh_dashboard
 from deedbook.plans.reporting import run_report, write_chart_data
 from deedbook.quality.profile import describe_columns
-from deedbook.sources.database import SalesDatabase
+from deedbook.sources.database import SalesDatabase, embedded_url
 from deedbook.sources.datasets import dataset_path, read_sales
 from deedbook.sources.extracts import read_lines, scan_extracts, validate_extracts
 from deedbook.sources.sales_table import SalesTable
 from deedbook.sources.workspace import scratch_folder
 
 DATABASE_URL_SETTING = "spark.deedbook.databaseUrl"
-# Derby ships with Spark and runs inside its process, so only a single-process session can use this address.
-_EMBEDDED_DATABASE_URL = "jdbc:derby:memory:deedbook;create=true"
 
 
 def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +67,7 @@ def resume_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the sales table, fill it, show that creating it again harms nothing, and describe its columns."""
-    table = SalesTable(spark, _table_path(spark))
+    table = SalesTable(spark, _table_path(spark), clustered=False)
     table.create()
     table.append(read_sales(spark, data_dir))
     table.create()
@@ -78,7 +76,7 @@ def create_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales laid out for lookups by type, place and date, and return the table."""
-    return _stored_history(spark, data_dir).read()
+    return _stored_history(spark, data_dir, clustered=True).read()
 
 
 def scan_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def bulk_load_database(spark: SparkSession, data_dir: str, url: str | None = Non
 
     The address is `url`, or else the setting `spark.deedbook.databaseUrl`, or else an embedded database.
     """
-    database = SalesDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, _EMBEDDED_DATABASE_URL))
+    database = SalesDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark))
     database.replace(read_sales(spark, data_dir))
     return database.read()
 
@@ -131,7 +129,7 @@ def _table_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'table')}/transactions"
 
 
-def _stored_history(spark: SparkSession, data_dir: str) -> SalesTable:
-    table = SalesTable(spark, _table_path(spark))
+def _stored_history(spark: SparkSession, data_dir: str, clustered: bool = False) -> SalesTable:
+    table = SalesTable(spark, _table_path(spark), clustered)
     table.replace(read_sales(spark, data_dir))
     return table

@@ -47,20 +47,17 @@ def match_properties(records: DataFrame) -> DataFrame:
 
 
 def _with_standard_parts(records: DataFrame) -> DataFrame:
-    words = {
+    # Mapped over an array the expression is compiled once; four copies make a method too long for the JIT.
+    words = F.transform(F.array("street", "paon", "saon", "town"), standard.standard_words)
+    street, paon, saon, town = (F.col("words")[index] for index in range(4))
+    parts = {
         "code": standard.standard_postcode(),
-        "road": standard.standard_words("street"),
-        "building": standard.standard_words("paon"),
-        "unit": standard.standard_words("saon"),
-        "place": standard.standard_words("town"),
+        "road": standard.standard_street(street),
+        "building": standard.standard_building(paon),
+        "unit": standard.standard_unit(saon),
+        "place": town,
     }
-    return records.withColumns(words).withColumns(
-        {
-            "road": standard.standard_street(F.col("road")),
-            "building": standard.standard_building(F.col("building")),
-            "unit": standard.standard_unit(F.col("unit")),
-        }
-    )
+    return records.withColumn("words", words).withColumns(parts).drop("words")
 
 
 def _find_repairs(sales: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def _find_repairs(sales: DataFrame) -> DataFrame:
     addresses = sales.groupBy(*_PARTS).agg(F.count("*").alias("n"), F.struct(*_PARTS).alias("written"))
     addresses = materialize(addresses, "addresses")
     addresses = _respell(addresses, "road", within=["code"])
-    addresses = _respell(addresses, "code", within=["place", "road"], keep_digits=False)
+    addresses = _respell(addresses, "code", within=["place", "road"], is_name=False)
     addresses = _fill(addresses, "code", within=["place", "road", "building"])
     addresses = _fill(addresses, "road", within=["code", "building"])
     addresses = _respell(addresses, "building", within=["code", "road"])
@@ -80,18 +77,23 @@ def _find_repairs(sales: DataFrame) -> DataFrame:
     )
 
 
-def _respell(addresses: DataFrame, part: str, within: Sequence[str], keep_digits: bool = True) -> DataFrame:
-    """Replace a spelling of `part` by the commonest one nearby that shares one of its `_slip_keys`."""
+def _respell(addresses: DataFrame, part: str, within: Sequence[str], is_name: bool = True) -> DataFrame:
+    """Replace a spelling of `part` by the commonest one nearby that shares one of its `_slip_keys`.
+
+    In a name, numbers and lone letters tell neighbours apart, so those have to agree exactly.
+    """
     spelling = F.col(part)
     spellings = addresses.dropna(subset=within).where(F.length(spelling) >= _SHORTEST_RESPELT)
-    digits = F.regexp_replace(spelling, r"(\d+\p{L}?\b|\b\p{L}\b)|\D", "$1") if keep_digits else F.lit("")
-    # Spellings that share a key differ in one character, so few rows meet in this window.
-    alike = Window.partitionBy(*within, digits.alias("digits"), "slip_key")
+    context = [*within]
+    if is_name:
+        spellings = spellings.where(spelling.rlike(r"\p{L}{3}"))
+        context.append(F.regexp_replace(spelling, r"\p{L}{2,}| ", ""))
     corrections = (
         spellings.groupBy(*within, part)
-        .agg(F.sum("n").alias("n"))
-        .withColumn("slip_key", F.explode(_slip_keys(spelling)))
-        .withColumn("commonest", F.max(F.struct("n", part)).over(alike))
+        .agg(F.sum("n").alias("n"), F.xxhash64(*context).alias("context"))
+        .withColumn("slip_key", F.explode(_slip_keys(spelling, F.col("context"))))
+        # Spellings that share a key differ in one character, so few rows meet in this window.
+        .withColumn("commonest", F.max(F.struct("n", part)).over(Window.partitionBy("slip_key", "context")))
         .where(F.col("commonest")[part] != spelling)
         .groupBy(*within, part)
         .agg(F.max("commonest")[part].alias("correction"))
@@ -99,14 +101,14 @@ def _respell(addresses: DataFrame, part: str, within: Sequence[str], keep_digits
     return _correct(addresses, part, corrections, [*within, part])
 
 
-def _slip_keys(spelling: Column) -> Column:
-    """Hashes of a text whole and without each character in turn.
+def _slip_keys(spelling: Column, context: Column) -> Column:
+    """Hashes, within a context, of a text whole and without each character in turn.
 
     Two texts share one if a character was dropped, added, changed, or swapped with its neighbour.
     """
 
     def without(index: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(spelling, index), F.substr(spelling, index + 2)))
+        return F.xxhash64(context, F.concat(F.left(spelling, index), F.substr(spelling, index + 2)))
 
     return F.transform(F.sequence(F.lit(0), F.length(spelling)), without)
 

@@ -12,7 +12,7 @@ from deedbook.sources.workspace import scratch_folder
 
 def replace_reissued_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, reload only the years that the newer issue holds, and return the table's records."""
-    table = SalesTable(spark, f"{scratch_folder(spark, 'reissue')}/transactions")
+    table = SalesTable(spark, f"{scratch_folder(spark, 'reissue')}/transactions", clustered=False)
     table.replace(read_sales(spark, data_dir))
     table.replace_years(read_sales(spark, data_dir, "reissued_transfers"))
     return table.read().select(*RECORD_COLUMNS)

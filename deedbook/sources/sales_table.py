@@ -3,9 +3,10 @@
     <path>/load=<id>/sale_year=<year>/part-*.parquet
 
 A load is a set of rows that is written, and written again after a stop, as one. Year folders let date
-lookups skip whole folders and let a reissue replace single years. Within a year the rows are sorted by the
-lookup columns across all files, so Parquet's statistics, dictionaries and Bloom filters rule out most row
-groups and pages. Names never become folder names, where null, empty text and letter case would merge.
+lookups skip whole folders and let a reissue replace single years. In a clustered table the rows of a year are
+also sorted by the lookup columns across all files, so Parquet's statistics, dictionaries and Bloom filters
+rule out most row groups and pages. Names never become folder names, where null, empty text and letter case
+would merge.
 """
 
 import hashlib
@@ -13,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -24,16 +25,14 @@ from deedbook.sources import filesystem
 
 _BASE_LOAD = "base"
 _UNDATED_FOLDER = "sale_year=__HIVE_DEFAULT_PARTITION__"
-_SORT_ORDER = ("sale_year", "property_type", "county", "district", "postcode_area", "date_of_transfer")
+_SORT_ORDER = ("property_type", "county", "district", "postcode_area", "date_of_transfer")
+_FEWEST_ROWS_PER_FILE = 25_000
+_MOST_ROWS_PER_FILE = 10_000_000
+_FILE_SCHEMA = StructType([*SALES_SCHEMA, StructField("file_name", StringType())])
 _STORED_SCHEMA = StructType(
-    [
-        *SALES_SCHEMA,
-        StructField("file_name", StringType()),
-        StructField("load", StringType()),
-        StructField("sale_year", IntegerType()),
-    ]
+    [*_FILE_SCHEMA, StructField("load", StringType()), StructField("sale_year", IntegerType())]
 )
-_PARQUET_OPTIONS = {
+_SKIPPING_OPTIONS = {
     "parquet.block.size": str(32 * 1024 * 1024),
     "parquet.bloom.filter.enabled#district": "true",
     "parquet.bloom.filter.enabled#postcode_area": "true",
@@ -46,10 +45,12 @@ class SalesTable:
     """A typed 18-column table of sales at `path`, with no key and no constraint. It has one writer at a time.
 
     Sales that come with a `file_name` keep it in storage, so that every row can be traced to its extract.
+    Clustering costs each write a shuffle; turn `clustered` off for a table that is only ever scanned whole.
     """
 
     spark: SparkSession
     path: str
+    clustered: bool = True
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -64,15 +65,14 @@ class SalesTable:
     def replace(self, sales: DataFrame) -> None:
         """Make `sales` the whole content of the table."""
         filesystem.require_replaceable(self.spark, self.path, "load=")
-        rows = _clustered(sales).withColumn("load", F.lit(_BASE_LOAD))
-        _overwriting(rows, "static", "load", "sale_year").parquet(self.path)
+        self._writer(sales, "static", load=F.lit(_BASE_LOAD)).parquet(self.path)
         self.create()
 
     def append(self, sales: DataFrame, load_name: str | None = None) -> None:
         """Add `sales`. Appending again under the same `load_name` replaces that load instead of doubling it."""
         self.create()
         load = uuid.uuid4().hex if load_name is None else hashlib.sha256(load_name.encode()).hexdigest()[:32]
-        _overwriting(_clustered(sales), "static", "sale_year").parquet(f"{self.path}/load=added-{load}")
+        self._writer(sales, "static").parquet(f"{self.path}/load=added-{load}")
 
     def replace_years(self, sales: DataFrame) -> None:
         """Replace each calendar year that occurs in `sales`, and leave the files of other years alone.
@@ -84,7 +84,7 @@ class SalesTable:
             appended_years = self._stored().where(F.col("load") != _BASE_LOAD).select("sale_year").distinct()
             if not appended_years.intersect(sales.select(F.year("date_of_transfer")).distinct()).isEmpty():
                 raise ValueError(f"{self.path} has appended rows in the reissued years; replace it as a whole")
-        _overwriting(_clustered(sales), "dynamic", "sale_year").parquet(f"{self.path}/load={_BASE_LOAD}")
+        self._writer(sales, "dynamic").parquet(f"{self.path}/load={_BASE_LOAD}")
 
     def read(self, with_file_name: bool = False) -> DataFrame:
         """All stored sales, optionally followed by the name of the extract that each came from."""
@@ -115,19 +115,24 @@ class SalesTable:
         names = filesystem.names_in(self.spark, self.path)
         return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
-
-def _clustered(sales: DataFrame) -> DataFrame:
-    """Spread sales over even ranges of the sort order, in the table's declared types."""
-    stored = StructType([field for field in _STORED_SCHEMA if field.name not in ("load", "sale_year")])
-    missing = set(SALES_COLUMNS) - set(sales.columns)
-    if missing:
-        raise ValueError(f"Sales lack the columns {sorted(missing)}")
-    # The input partition is the last range key, so that even exact copies are spread over many tasks.
-    helpers = {"sale_year": F.year("date_of_transfer"), "_origin": F.spark_partition_id()}
-    return sales.to(stored).withColumns(helpers).repartitionByRange(*_SORT_ORDER, "_origin").drop("_origin")
-
-
-def _overwriting(rows: DataFrame, mode: str, *folders: str) -> DataFrameWriter:
-    in_order = rows.sortWithinPartitions(*dict.fromkeys([*folders, *_SORT_ORDER]))
-    writer = in_order.write.mode("overwrite").partitionBy(*folders)
-    return writer.options(partitionOverwriteMode=mode, **_PARQUET_OPTIONS)
+    def _writer(self, sales: DataFrame, overwrite_mode: str, **outer_folders: Column) -> DataFrameWriter:
+        """A writer of `sales` in the table's declared types and layout."""
+        missing = [name for name in SALES_COLUMNS if name not in sales.columns]
+        if missing:
+            raise ValueError(f"Sales lack the columns {missing}")
+        folders = {**outer_folders, "sale_year": F.year("date_of_transfer")}
+        rows = sales.to(_FILE_SCHEMA).withColumns(folders)
+        options = {"partitionOverwriteMode": overwrite_mode}
+        if self.clustered:
+            # The input partition is the last range key, so that even exact copies are spread over many tasks.
+            ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+                self._range_count(sales.count()), "sale_year", *_SORT_ORDER, "_origin"
+            )
+            rows = ranged.drop("_origin").sortWithinPartitions(*folders, *_SORT_ORDER)
+            options |= _SKIPPING_OPTIONS
+        return rows.write.mode("overwrite").partitionBy(*folders).options(**options)
+
+    def _range_count(self, rows: int) -> int:
+        """Enough ranges to occupy the cluster, as far as that leaves files neither tiny nor huge."""
+        busy = min(self.spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_FILE)
+        return max(busy, rows // _MOST_ROWS_PER_FILE + 1)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.dashboard.questions import DISTRICTS_LISTED, MIN_DISTRICT_SALES
 from deedbook.functions.exact import exact_percentage, exact_premium, whole_pound_mean
-from deedbook.functions.sales import IS_RESIDENTIAL, as_sales, with_calendar
+from deedbook.functions.sales import IS_RESIDENTIAL, property_type_label, with_calendar
 from deedbook.operators.joins import join_on
 from deedbook.operators.ranking import top_k
 from deedbook.operators.reshape import stacked
@@ -30,7 +30,7 @@ class LiveTypeTotals:
 
     def follow(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the figures current with a stream of sales records."""
-        figures = totals(as_sales(records), LABEL).selectExpr(
+        figures = totals(records, property_type_label()).selectExpr(
             LABEL,
             "count",
             f"{whole_pound_mean()} AS avg_price",
