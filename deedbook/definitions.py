@@ -17,6 +17,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    """The names of all results that have a definition."""
+    return set(_files())
+
+
 def expand(sql: str) -> str:
     """Replace every `${name}` in `sql` with the definition of that name, as a subquery."""
     return _INCLUDE.sub(lambda match: f"(\n{sql_definition(match[1])})", sql)

@@ -1,6 +1,6 @@
 """Putting results of different shapes into one frame."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0, numPartitions=1).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
+def conform(frame: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """The schema's columns, in its order and types. Only `optional` ones may be missing, and are then null."""
+    missing = [name for name in schema.names if name not in (*frame.columns, *optional)]
+    if missing:
+        raise ValueError(f"The rows lack the columns {missing}")
+    return frame.to(schema)
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.ranking import latest_per_key
-from deedbook.operators.reshape import empty_frame
+from deedbook.operators.reshape import conform, empty_frame
 from deedbook.sources import filesystem
 
 _SLOTS = ("slot-a", "slot-b")
@@ -127,7 +127,7 @@ class KeyedTable:
 
     def _as_stored(self, rows: DataFrame, version: Column, deleted: Column) -> DataFrame:
         marks = {"_version": version.cast(self.version_type), "_deleted": deleted.cast("boolean")}
-        return rows.withColumns(marks).to(self._stored_schema())
+        return conform(rows.withColumns(marks), self._stored_schema())
 
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(*folders)

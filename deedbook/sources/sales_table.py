@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from deedbook.functions.sales import moment
-from deedbook.operators.reshape import empty_frame
+from deedbook.operators.reshape import conform, empty_frame
 from deedbook.schema import SALES_COLUMNS, SALES_SCHEMA
 from deedbook.sources import filesystem
 
@@ -65,7 +65,9 @@ class SalesTable:
     def replace(self, sales: DataFrame) -> None:
         """Make `sales` the whole content of the table."""
         filesystem.require_replaceable(self.spark, self.path, "load=")
-        self._writer(sales, "static", load=F.lit(_BASE_LOAD)).parquet(self.path)
+        # Were this folder column a plain constant, the writer would put a sort of its own in place of ours.
+        load = F.explode(F.lit([_BASE_LOAD]))
+        self._writer(sales, "static", load=load).parquet(self.path)
         self.create()
 
     def append(self, sales: DataFrame, load_name: str | None = None) -> None:
@@ -117,11 +119,8 @@ class SalesTable:
 
     def _writer(self, sales: DataFrame, overwrite_mode: str, **outer_folders: Column) -> DataFrameWriter:
         """A writer of `sales` in the table's declared types and layout."""
-        missing = [name for name in SALES_COLUMNS if name not in sales.columns]
-        if missing:
-            raise ValueError(f"Sales lack the columns {missing}")
         folders = {**outer_folders, "sale_year": F.year("date_of_transfer")}
-        rows = sales.to(_FILE_SCHEMA).withColumns(folders)
+        rows = conform(sales, _FILE_SCHEMA, optional=["file_name"]).withColumns(folders)
         options = {"partitionOverwriteMode": overwrite_mode}
         if self.clustered:
             # The input partition is the last range key, so that even exact copies are spread over many tasks.

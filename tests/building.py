@@ -64,6 +64,16 @@ def values_of(records: Iterable[Mapping]) -> list[tuple]:
     return [tuple(row[name] for name in RECORD_COLUMNS) for row in records]
 
 
+def amended_by_hand(history: list[dict], changes: list[dict]) -> list[dict]:
+    """The records after applying the usable changes one at a time, in their proper order."""
+    for amendment in sorted(changes, key=lambda row: (row["published_at"], row["change_id"])):
+        sale, action = amendment["transaction_id"], amendment["record_status"]
+        if sale is not None and action in ("A", "C", "D"):
+            others = [row for row in history if row["transaction_id"] != sale]
+            history = others if action == "D" else [*others, amendment]
+    return history
+
+
 def csv_line(fields: Mapping, quote_all: bool = True) -> str:
     def spelt(value) -> str:
         if value is None:

@@ -2,6 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -34,16 +37,28 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert got == wanted or (len(got) == len(wanted) and all(map(_same_value, got, wanted))), (got, wanted)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool = False):
-    """The frame has the names, types and rows that `sql` gives over the data folder."""
+def query_data(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for `sql` over the datasets of a data folder."""
     with duckdb.connect() as database:
         for name in DATASET_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{dataset_path(data_dir, name)}'")
-        described = database.execute(f"DESCRIBE {sql}").fetchall()
-        expected = database.execute(sql).fetchall()
-    expected_types = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
-    assert frame.dtypes == expected_types, (frame.dtypes, expected_types)
-    assert_same_rows(frame, expected, ordered)
+            path = Path(dataset_path(data_dir, name))
+            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return database.execute(sql).fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool = False):
+    """The frame has the names, types and rows that `sql` gives over the data folder."""
+    columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in query_data(f"DESCRIBE {sql}", data_dir)]
+    assert frame.dtypes == columns, (frame.dtypes, columns)
+    assert_same_rows(frame, query_data(sql, data_dir), ordered)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def _same_value(got, wanted) -> bool:
