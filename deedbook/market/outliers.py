@@ -10,7 +10,14 @@ from deedbook.functions.rounding import mean
 from deedbook.functions.sales import IS_DATED, IS_PRICED, with_calendar
 from deedbook.operators import kernels
 from deedbook.operators.joins import hot_key_test, join_on, lookup_join
-from deedbook.operators.quantiles import FENCE_WIDTH, QUARTILE_RANKS, order_statistics, outlier_side, quartile_fences, with_fences
+from deedbook.operators.quantiles import (
+    FENCE_WIDTH,
+    QUARTILE_RANKS,
+    order_statistics,
+    outlier_side,
+    quartile_fences,
+    with_fences,
+)
 from deedbook.operators.reshape import stacked
 from deedbook.operators.tallies import price_counts
 from deedbook.sources.workspace import materialize
@@ -66,6 +73,5 @@ def _trim_in_passes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         remaining = lookup_join(counts, unstable, keys).where(in_range)
 
     at_start = passes[0].select(*keys, F.col("priced").alias("priced_count"))
-    return join_on(stacked(passes).where(is_stable), at_start, keys).select(
-        *keys, "priced_count", F.col("priced").alias("kept_count"), "rounds", "lower", "upper", mean().alias("avg_price")
-    )
+    outcome = [F.col("priced").alias("kept_count"), "rounds", "lower", "upper", mean().alias("avg_price")]
+    return join_on(stacked(passes).where(is_stable), at_start, keys).select(*keys, "priced_count", *outcome)

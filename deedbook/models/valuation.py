@@ -65,7 +65,11 @@ def _area_moments(training: DataFrame) -> DataFrame:
     regularity = f"if(property_type IN ('D', 'S', 'T', 'F'), 1D, {_IRREGULAR_WEIGHT}D)"
     cells = (
         training.groupBy(*TIDY_PLACES, "property_type", "duration", "new_build", "year")
-        .agg(F.count("*").alias("n"), F.avg("years_ahead").alias("years_ahead"), F.avg(F.ln("price")).alias("log_price"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("years_ahead").alias("years_ahead"),
+            F.avg(F.ln("price")).alias("log_price"),
+        )
         .selectExpr(
             *TIDY_PLACES,
             f"n * {regularity} * pow({_YEARLY_DECAY}D, -years_ahead) AS weight",

@@ -9,7 +9,9 @@ from deedbook.operators.joins import lookup_join
 from deedbook.sources.workspace import materialize
 
 
-def with_shrunken_mean(rows: DataFrame, evidence: DataFrame, hierarchy: Sequence[str], prior_weight: float) -> DataFrame:
+def with_shrunken_mean(
+    rows: DataFrame, evidence: DataFrame, hierarchy: Sequence[str], prior_weight: float
+) -> DataFrame:
     """Add to each row the `estimate` of its narrowest group in `hierarchy`, which runs from wide to narrow.
 
     Rows of `evidence` have the hierarchy's columns, a `weight` and a weighted `total`. At each level the

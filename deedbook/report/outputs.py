@@ -57,7 +57,9 @@ def summary_sections(tallied: TalliedSales) -> dict[str, DataFrame]:
 
 def summary_document(sections: Mapping[str, DataFrame]) -> DataFrame:
     """Nest the sections in one row: `core_stats` as a single object, every other one as a list of objects."""
-    parts = {name: _as_object(rows) if name == "core_stats" else _as_list(name, rows) for name, rows in sections.items()}
+    parts = {
+        name: _as_object(rows) if name == "core_stats" else _as_list(name, rows) for name, rows in sections.items()
+    }
     # As one plan the sections would have some fifty stages, and Spark would plan it again after each of them.
     stores = {name: partial(materialize, part, "section") for name, part in parts.items()}
     return side_by_side(run_together(sections["core_stats"].sparkSession, stores).values())

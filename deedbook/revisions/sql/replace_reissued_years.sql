@@ -3,5 +3,6 @@ SELECT * FROM reissued_transfers
 UNION ALL
 SELECT * FROM transfers old
 WHERE NOT EXISTS (
-    SELECT 1 FROM reissued_transfers new WHERE year(new.date_of_transfer) IS NOT DISTINCT FROM year(old.date_of_transfer)
+    SELECT 1 FROM reissued_transfers new
+    WHERE year(new.date_of_transfer) IS NOT DISTINCT FROM year(old.date_of_transfer)
 )

@@ -72,11 +72,12 @@ class LiveDistrictLists:
         return self._published.read()
 
     def _publish(self, districts: DataFrame, _batch_id: int) -> None:
-        orders = {"most": F.desc_nulls_first("avg_price"), "least": F.asc_nulls_last("avg_price")}
+        by_name = F.asc_nulls_last("district")
+        orders = {"most": [F.desc_nulls_first("avg_price"), by_name], "least": [F.asc_nulls_last("avg_price"), by_name]}
         districts.persist()
         try:
             lists = (
-                top_k(districts, [order, F.asc_nulls_last("district")], DISTRICTS_LISTED).withColumn("side", F.lit(side))
+                top_k(districts, order, DISTRICTS_LISTED).withColumn("side", F.lit(side))
                 for side, order in orders.items()
             )
             self._published.replace(stacked(lists))

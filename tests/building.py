@@ -168,7 +168,7 @@ def odd_datasets() -> dict[str, list[dict]]:
         "bad date.csv": [good, csv_line(record(date_of_transfer="2023-02-29 00:00"))],
         "bröken.csv": [good, good[:-1], good + ",", good[:-1], " ", csv_line(record(price="1e3"))],
     }
-    lines = [(name, line) for name, content in files.items() for line in content]
+    lines = [{"file_name": name, "line": line} for name, content in files.items() for line in content]
     conditions = [
         {},
         {},
@@ -185,6 +185,6 @@ def odd_datasets() -> dict[str, list[dict]]:
         "transfers": history,
         "reissued_transfers": recent[35:] + corrected + late,
         "transfer_changes": odd_changes(200, seed=4),
-        "extract_lines": [{"line_id": 3 * at, "file_name": name, "line": line} for at, (name, line) in enumerate(lines)],
+        "extract_lines": [{"line_id": 3 * at, **line} for at, line in enumerate(lines)],
         "saved_filters": [{"filter_id": number, **wanted} for number, wanted in enumerate(conditions)],
     }

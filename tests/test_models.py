@@ -74,7 +74,8 @@ def test_tenure_estimates_cover_odd_rows_and_ignore_held_out_tenures(spark, odd_
     assert all(0 <= sale.leasehold_probability <= 1 for sale in scored.collect())
 
     all_leased = sales.withColumn("duration", F.expr(f"if(NOT {HELD_OUT}, duration, 'L')"))
-    assert_same_rows(estimate_tenure(all_leased, 2025).drop("duration", "role"), rows_of(scored.drop("duration", "role")))
+    rescored = estimate_tenure(all_leased, 2025)
+    assert_same_rows(rescored.drop("duration", "role"), rows_of(scored.drop("duration", "role")))
 
 
 def test_forecasts_beat_repeating_last_year(spark, sample_data):

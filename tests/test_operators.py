@@ -64,10 +64,13 @@ def test_trailing_medians_equal_medians_of_the_pooled_steps(spark):
     for row in rows:
         for end in range(row["step"], row["step"] + 3):
             pooled[row["key"], end].append(row["price"])
-    expected = [(*run, len(prices), None if None in prices else statistics.median(prices)) for run, prices in pooled.items()]
+    expected = [
+        (*run, len(prices), None if None in prices else statistics.median(prices)) for run, prices in pooled.items()
+    ]
 
     counts = price_counts(frame_of(spark, rows, f"step INT, {PRICED}"), "key", "step")
-    assert_same_rows(trailing_medians(counts, ["key"], "step", 3).select("key", "step", "count", "median_price"), expected)
+    trailing = trailing_medians(counts, ["key"], "step", 3)
+    assert_same_rows(trailing.select("key", "step", "count", "median_price"), expected)
 
 
 @pytest.mark.parametrize("tally", [totals, price_counts])

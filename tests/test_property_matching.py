@@ -27,7 +27,11 @@ PROPERTIES = {
     ],
     "next door": [{"paon": "2"}],
     "annex": [{"paon": "1A"}, {"paon": "1a"}],
-    "flat": [{"paon": "ASH COURT", "saon": "FLAT 1"}, {"paon": "ASH COURT", "saon": "Apt 1"}, {"paon": "", "saon": "FLAT 1"}],
+    "flat": [
+        {"paon": "ASH COURT", "saon": "FLAT 1"},
+        {"paon": "ASH COURT", "saon": "Apt 1"},
+        {"paon": "", "saon": "FLAT 1"},
+    ],
     "other flat": [{"paon": "ASH COURT", "saon": "FLAT 11"}],
     "cottage": [{"paon": "TŴR COTTAGE"}, {"paon": "The Tw\u0302r Cottage"}, {"paon": "TWR COTAGE"}],
     "first block": [{"paon": "BLOCK A"}],
@@ -69,8 +73,9 @@ def test_resales_are_found_when_a_tenth_of_the_addresses_are_damaged(spark, samp
     records = []
     for postcode, paon, saon, street, town in query_data(sql, sample_data):
         address = {"postcode": postcode, "paon": paon, "saon": saon, "street": street}
-        damage = draw.choice([{"street": slip(street)}, {"street": ""}, {"postcode": slip(postcode)}, {"postcode": None}])
-        records.append(record(transaction_id=str(address), town=town, **address | (damage if draw.random() < 0.1 else {})))
+        damages = [{"street": slip(street)}, {"street": ""}, {"postcode": slip(postcode)}, {"postcode": None}]
+        written = address | (draw.choice(damages) if draw.random() < 0.1 else {})
+        records.append(record(transaction_id=str(address), town=town, **written))
 
     matched = rows_of(match_properties(frame_of(spark, records)).select("transaction_id", "property_id"))
     true_pairs, found_pairs = (pairs_within(column) for column in zip(*matched))

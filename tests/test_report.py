@@ -102,7 +102,8 @@ def test_only_the_dashboard_drops_other_types_before_counting_a_district(spark):
 
 
 def test_unknown_tenure_is_leasehold_on_the_chart_and_itself_on_the_dashboard(sales):
-    assert rows_of(charts.tenure_price(sales)) == [("Freehold", 434_285.71), ("Leasehold", 285_500.25), ("Leasehold", 5e6)]
+    charted = rows_of(charts.tenure_price(sales))
+    assert charted == [("Freehold", 434_285.71), ("Leasehold", 285_500.25), ("Leasehold", 5e6)]
     shown = questions.with_headings(questions.TENURE.ask(sales))
     assert shown.columns == ["Tenure", "Count", "Avg Price"]
     assert rows_of(shown) == [("Freehold", 7, 434_286), ("Leasehold", 4, 285_500), ("U", 1, 5_000_000)]

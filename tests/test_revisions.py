@@ -50,7 +50,10 @@ def summary(spark, tmp_path) -> MonthlySummary:
     return summary
 
 
-MOVE_AND_DELETE = [change(1, 1, "C", transaction_id="B", district="SOUTH", price=35), change(2, 1, "D", transaction_id="C")]
+MOVE_AND_DELETE = [
+    change(1, 1, "C", transaction_id="B", district="SOUTH", price=35),
+    change(2, 1, "D", transaction_id="C"),
+]
 AFTER_THEM = [("NORTH", 2024, 1, 1, 10, 10), ("SOUTH", 2024, 1, 1, 35, 35), ("UNTOUCHED", 2024, 1, 1, 70, 70)]
 
 
@@ -83,7 +86,8 @@ def test_a_diff_ignores_repeats_and_other_years_and_names_changed_fields(spark):
 
     earlier_year = {"date_of_transfer": datetime(2019, 1, 1)}
     old = issue(("same", {}), ("same", {}), ("gone", {}), ("edited", {}), ("split", {}), ("older", earlier_year))
-    new = issue(("same", {}), ("edited", {"price": 6, "saon": None}), ("split", {}), ("split", {"price": 7}), ("new", {}))
+    edits = {"price": 6, "saon": None}
+    new = issue(("same", {}), ("edited", edits), ("split", {}), ("split", {"price": 7}), ("new", {}))
     assert rows_of(diff_issues(old, new).orderBy("transaction_id")) == [
         ("edited", "changed", "price,saon", 5, 6),
         ("gone", "removed", None, 5, None),
