@@ -54,7 +54,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled `lookup_join`, which spreads the rows of each hot key and repeats its lookup rows to match."""
     lookup = lookup.hint("merge")
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions import addresses as standard
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import fits_broadcast, join_on, lookup_join, salted_join
 from deedbook.schema import ADDRESS_COLUMNS
 from deedbook.sources.workspace import materialize
 
@@ -126,5 +126,10 @@ def _fill(addresses: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
 
 
 def _correct(addresses: DataFrame, part: str, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    corrected = lookup_join(addresses, materialize(corrections, "corrections"), keys, "left")
+    corrections = materialize(corrections, "corrections")
+    if fits_broadcast(corrections):
+        corrected = join_on(addresses, F.broadcast(corrections), keys, "left")
+    else:
+        # Every later repair reads the addresses again, and must not repeat this shuffle.
+        corrected = materialize(salted_join(addresses, corrections, keys, "left"), "addresses")
     return corrected.withColumn(part, F.coalesce("correction", part)).drop("correction")

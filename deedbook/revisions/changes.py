@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedbook.functions.sales import moment
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import hot_key_test, lookup_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import stacked
 from deedbook.operators.sequences import with_previous
@@ -54,28 +54,7 @@ def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
     id's next change ends a version; a current one has no end.
     """
     usable = changes.where(IS_USABLE)
-    ending = ("published_at", "record_status")
-
-    # Counted from the newest change backwards, a row's previous row is the change that ended it.
-    newest_first = [F.desc(name) for name in _CHANGE_ORDER]
-    changed = (
-        with_previous(usable, [ID], newest_first, ending, condense=lambda sent: sent.distinct())
-        .where("record_status <> 'D'")
-        .selectExpr(
-            "change_id",
-            "published_at AS valid_from",
-            "previous.published_at AS valid_to",
-            "previous.record_status AS ended_by",
-            *RECORD_COLUMNS,
-        )
-    )
-    first_changes = (
-        usable.groupBy(ID)
-        .agg(F.min(F.struct(*_CHANGE_ORDER, "record_status")).alias("first"))
-        .selectExpr(ID, "first.published_at AS valid_to", "first.record_status AS ended_by")
-    )
-    originals = records.where(F.col(ID).isNotNull()).select(*RECORD_COLUMNS).distinct()
-    return stacked([changed, lookup_join(originals, materialize(first_changes, "first-changes"), [ID], "left")])
+    return stacked([_changed_versions(usable), _original_versions(records, usable)])
 
 
 def write_version_history(records: DataFrame, changes: DataFrame, path: str) -> DataFrame:
@@ -104,3 +83,40 @@ def in_release_order(changes: DataFrame, batches: int) -> list[DataFrame]:
         earlier_batches.append(changes.where(is_earlier))
         changes = changes.where(~is_earlier)
     return [*earlier_batches, changes]
+
+
+def _changed_versions(usable: DataFrame) -> DataFrame:
+    """Counted from the newest change backwards, a change's previous row is the change that ended it."""
+    newest_first = [F.desc(name) for name in _CHANGE_ORDER]
+    ending = ("published_at", "record_status")
+    return (
+        with_previous(usable, [ID], newest_first, ending, condense=lambda sent: sent.distinct())
+        .where("record_status <> 'D'")
+        .selectExpr(
+            "change_id",
+            "published_at AS valid_from",
+            "previous.published_at AS valid_to",
+            "previous.record_status AS ended_by",
+            *RECORD_COLUMNS,
+        )
+    )
+
+
+def _original_versions(records: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each different starting record, ended by its id's first change. The records are shuffled only once.
+
+    Ordinary ids are partitioned by id, which serves both to merge repeats and to join. The records of hot
+    ids are partitioned by all their fields, and their few first changes are looked up.
+    """
+    first_changes = (
+        usable.groupBy(ID)
+        .agg(F.min(F.struct(*_CHANGE_ORDER, "record_status")).alias("first"))
+        .selectExpr(ID, "first.published_at AS valid_to", "first.record_status AS ended_by")
+    )
+    records = records.where(F.col(ID).isNotNull()).select(*RECORD_COLUMNS)
+    is_hot = hot_key_test(records, [ID])
+    ordinary = records if is_hot is None else records.where(~is_hot)
+    versions = ordinary.repartition(ID).distinct().join(first_changes.hint("shuffle_hash"), ID, "left")
+    if is_hot is None:
+        return versions
+    return stacked([versions, lookup_join(records.where(is_hot).distinct(), first_changes.where(is_hot), [ID], "left")])
