@@ -51,7 +51,7 @@ def standard_words(text: Column) -> Column:
 
 def standard_postcode() -> Column:
     """The postcode in capitals and without any space."""
-    return first_match(F.regexp_replace(F.upper("postcode"), "[^A-Z0-9]", ""), ".+")
+    return F.nullif(F.regexp_replace(F.upper("postcode"), "[^A-Z0-9]", ""), F.lit(""))
 
 
 def standard_street(words: Column) -> Column:

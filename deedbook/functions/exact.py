@@ -6,14 +6,15 @@ These functions return SQL text, so that one definition serves stored views and
 _LOW_BITS = 24
 
 
-def exact_sum(value: str) -> str:
-    """The sum of 64-bit integers as a wide decimal, which a few huge prices cannot overflow.
+def exact_sum(value: str, times: str | None = None) -> str:
+    """The sum of 64-bit integers, each counted once or `times` over, as a decimal that huge prices cannot overflow.
 
     High and low bits are added up apart. That keeps the work per row on primitive longs, where summing
     decimals would allocate an object for each row.
     """
-    high = f"CAST(sum(shiftright({value}, {_LOW_BITS})) AS DECIMAL(20, 0))"
-    return f"({high} * {1 << _LOW_BITS} + sum({value} & {(1 << _LOW_BITS) - 1}))"
+    weight = "" if times is None else f" * {times}"
+    high = f"CAST(sum(shiftright({value}, {_LOW_BITS}){weight}) AS DECIMAL(20, 0))"
+    return f"({high} * {1 << _LOW_BITS} + sum(({value} & {(1 << _LOW_BITS) - 1}){weight}))"
 
 
 def rounded_quotient(numerator: str, denominator: str) -> str:

@@ -22,7 +22,11 @@ def first_match(text: Column | str, pattern: str) -> Column:
 
 def postcode_area() -> Column:
     """The untrimmed postcode up to its first Unicode white space, or null if that leaves nothing."""
-    return first_match("postcode", r"(?U)\A\S+")
+    head = "substring_index(postcode, ' ', 1)"
+    # Nearly every area is ASCII text before an ordinary space, and is found without the cost of a pattern.
+    is_plain = [f"{head} <> ''", f"length({head}) = octet_length({head})"]
+    is_plain += [f"NOT contains({head}, chr({ord(space)}))" for space in "\t\n\v\f\r"]
+    return F.when(F.expr(" AND ".join(is_plain)), F.expr(head)).otherwise(first_match("postcode", r"(?U)\A\S+"))
 
 
 def property_type_label() -> Column:
@@ -37,9 +41,10 @@ def label_sql(code: str, labels: dict[str, str]) -> str:
 
 
 def as_sales(records: DataFrame, *carried: str) -> DataFrame:
-    """Turn typed 16-field records into the 18 columns of a sale, followed by any `carried` columns."""
+    """Turn typed records into sales: their fields and the two derived columns, then any `carried` columns."""
     derived = {"postcode_area": postcode_area(), "property_type_label": property_type_label()}
-    return records.withColumns(derived).selectExpr(*SALES_COLUMNS, *carried)
+    present = {*records.columns, *derived}
+    return records.withColumns(derived).selectExpr(*(name for name in SALES_COLUMNS if name in present), *carried)
 
 
 def with_calendar(sales: DataFrame) -> DataFrame:
@@ -49,9 +54,9 @@ def with_calendar(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"year": F.year("date_of_transfer"), "month": F.month("date_of_transfer")})
 
 
-def month_index() -> Column:
-    """The month of the sale as a running number, so that consecutive months differ by 1."""
-    return F.expr("year(date_of_transfer) * 12 + month(date_of_transfer) - 1 AS month_index")
+def month_index(date: str = "date_of_transfer") -> Column:
+    """The month of a date as a running number, so that consecutive months differ by 1."""
+    return F.expr(f"year({date}) * 12 + month({date}) - 1 AS month_index")
 
 
 def calendar_of_index() -> list[Column]:

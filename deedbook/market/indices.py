@@ -4,13 +4,15 @@ Spark reduces the sales to normal equations with one unknown per calendar period
 length of the history, not on the number of sales, places or addresses.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED, IS_RESIDENTIAL, calendar_of_index, month_index
-from deedbook.market.resales import resale_pairs
+from deedbook.market.resales import latest_sales, resale_pairs
 from deedbook.operators import kernels
 from deedbook.operators.fixed_effects import period_effects
+from deedbook.operators.joins import lookup_join
+from deedbook.sources.workspace import materialize
 
 
 def repeat_sales_index(sales: DataFrame) -> DataFrame:
@@ -28,6 +30,23 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
     return spans.groupBy("county").applyInPandas(kernels.index_from_resales, schema)
 
 
+def indexed_values(sales: DataFrame, index: DataFrame) -> DataFrame:
+    """Each address's latest sale, with its price carried along its county's yearly `index` to the last year.
+
+    `valued_in_year` and `estimated_value` are null where the index has no value for the year of the sale.
+    """
+    last = F.max(F.struct("year", "price_index")).over(Window.partitionBy("county"))
+    growth = (
+        index.where("price_index IS NOT NULL")
+        .withColumn("last", last)
+        .selectExpr("county", "year", "last.year AS valued_in_year", "last.price_index / price_index AS growth")
+    )
+    latest = latest_sales(sales)
+    dated = latest.withColumn("year", F.year("date_of_transfer"))
+    valued = lookup_join(dated, materialize(growth, "growth"), ["county", "year"], "left")
+    return valued.selectExpr(*latest.columns, "valued_in_year", "price * growth AS estimated_value")
+
+
 def mix_adjusted_index(sales: DataFrame) -> DataFrame:
     """A monthly index of residential prices within each postcode area and property type.
 

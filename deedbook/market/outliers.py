@@ -54,7 +54,7 @@ def trim_outliers(sales: DataFrame, keys: Sequence[str] = ("county", "property_t
 
 def _trim_in_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     schema = f"{counts.select(*keys).schema.toDDL()}, {_TRIM_COLUMNS}"
-    return counts.groupBy(*keys).applyInPandas(lambda group: kernels.trim_until_stable(group, FENCE_WIDTH), schema)
+    return counts.groupBy(*keys).applyInArrow(lambda group: kernels.trim_until_stable(group, FENCE_WIDTH), schema)
 
 
 def _trim_in_passes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,17 +21,12 @@ def geography_rollup(sales: DataFrame) -> DataFrame:
 
     The sales are counted by price once, at the finest level, and only those counts are rolled up.
     """
-    level = F.lit("all")
-    for name in PLACE_COLUMNS:
-        level = F.when(F.grouping(name) == 0, name).otherwise(level)
-    levels = [[*PLACE_COLUMNS[:depth], "price"] for depth in range(len(PLACE_COLUMNS) + 1)]
-    counts = (
-        price_counts(sales, *PLACE_COLUMNS)
-        .groupingSets(levels, *PLACE_COLUMNS, "price")
-        .agg(level.alias("level"), F.sum("n").alias("n"))
-    )
+    # The median reads these counts twice. Spark would run grouping sets again for that, but not an explode.
+    levels = F.posexplode(F.lit(["all", *PLACE_COLUMNS])).alias("depth", "level")
+    places = {name: F.when(F.col("depth") > index, F.col(name)) for index, name in enumerate(PLACE_COLUMNS)}
+    counts = price_counts(sales, *PLACE_COLUMNS).select("*", levels).withColumns(places)
     # A count of no sales, so that the top level has its row even when there are none.
-    no_sales = sales.sparkSession.sql("SELECT 'all' AS level, 0L AS n")
+    no_sales = sales.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS level", "0L AS n")
     return analyses.price_summary(counts.unionByName(no_sales, allowMissingColumns=True), "level", *PLACE_COLUMNS)
 
 

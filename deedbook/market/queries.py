@@ -67,6 +67,12 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.repeat_sales_index(read_sales(spark, data_dir))
 
 
+def indexed_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each address would fetch now: its last price, carried along its county's repeat-sales index."""
+    sales = read_sales(spark, data_dir)
+    return indices.indexed_values(sales, indices.repeat_sales_index(sales))
+
+
 def mix_adjusted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index that shifts in what happens to sell do not move."""
     return indices.mix_adjusted_index(read_sales(spark, data_dir))

@@ -16,9 +16,8 @@ def resale_pairs(sales: DataFrame) -> DataFrame:
 
     Rows that agree on address, date and price are one sale, whatever their ids.
     """
-    rows = addressed(sales.where(f"{HAS_MARKET_PRICE} AND {IS_DATED}")).select(*ADDRESS_COLUMNS, *_SALE, "county")
     return (
-        with_previous(rows, ADDRESS_COLUMNS, order=_SALE, carried=_SALE, condense=_distinct_sales)
+        with_previous(_market_sales(sales), ADDRESS_COLUMNS, order=_SALE, carried=_SALE, condense=_distinct_sales)
         .where("sequence_number > 1")
         .select(
             *ADDRESS_COLUMNS,
@@ -33,5 +32,15 @@ def resale_pairs(sales: DataFrame) -> DataFrame:
     )
 
 
+def latest_sales(sales: DataFrame) -> DataFrame:
+    """The last market sale of each address, in the order that `resale_pairs` uses, with its `county`."""
+    latest = F.max(F.struct(*_SALE, "county")).alias("latest")
+    return _market_sales(sales).groupBy(*ADDRESS_COLUMNS).agg(latest).select(*ADDRESS_COLUMNS, "latest.*")
+
+
+def _market_sales(sales: DataFrame) -> DataFrame:
+    return addressed(sales.where(f"{HAS_MARKET_PRICE} AND {IS_DATED}")).select(*ADDRESS_COLUMNS, *_SALE, "county")
+
+
 def _distinct_sales(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ADDRESS_COLUMNS, *_SALE).agg(F.min("county").alias("county"))

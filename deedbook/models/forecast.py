@@ -4,7 +4,7 @@ A county's own months are too noisy to show a season, so all counties lend their
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import month_index, start_of_year
@@ -26,16 +26,16 @@ def forecast_volumes(sales: DataFrame, year: int, min_sales: int = 30) -> DataFr
     Nothing dated in `year` or later influences `forecast_count`.
     """
     january = year * 12
-    months = materialize(
+    counts = (
         sales.where(F.col("date_of_transfer") < start_of_year(year + 1))
         .groupBy("county", (month_index() - january).alias("offset"))
-        .agg(F.count("*").alias("n")),
-        "county-months",
+        .agg(F.count("*").alias("n"))
     )
+    months = materialize(counts.withColumn("usual", _without_spikes()), "county-months")
     recent = months.where(F.col("offset").between(-_PATTERN_MONTHS, -1))
-    national = _project_year(dict(recent.groupBy("offset").agg(F.sum("n")).collect()))
+    national = _project_year(dict(recent.groupBy("offset").agg(F.sum("usual")).collect()))
 
-    recent_weight = F.expr(f"sum(if(offset < 0, n * pow({_YEARLY_DECAY}D, -offset / 12), 0))")
+    recent_weight = F.expr(f"sum(if(offset < 0, usual * pow({_YEARLY_DECAY}D, -offset / 12), 0))")
     counties = months.groupBy("county").agg(
         F.expr("sum(if(offset < 0, n, 0)) AS earlier_sales"),
         recent_weight.alias("recent_weight"),
@@ -55,6 +55,16 @@ def forecast_volumes(sales: DataFrame, year: int, min_sales: int = 30) -> DataFr
     )
 
 
+def _without_spikes() -> Column:
+    """A month's count as evidence of the county's size: at most twice that of its third busiest month.
+
+    A large portfolio or a file loaded many times fills a single month, and says nothing about next year.
+    """
+    busiest_first = Window.partitionBy("county", F.col("offset") < 0).orderBy(F.desc("n"))
+    all_months = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.least("n", 2 * F.coalesce(F.nth_value("n", 3).over(all_months), F.lit(1)))
+
+
 def _project_year(counts_by_offset: dict[int, int]) -> np.ndarray:
     """Continue monthly counts, keyed by their negative offset from January, through the next twelve months.
 

@@ -9,6 +9,8 @@ from deedbook import settings
 
 # Whatever key is not among this many most frequent ones holds under a thousandth of the rows.
 _HOTTEST_KEYS = 1000
+# A key at the limit has about this many rows in the sample, so one of twice that size is as good as never missed.
+_SAMPLED_AT_LIMIT = 200
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -33,13 +35,17 @@ def hot_key_test(
 ) -> Column | None:
     """A predicate that holds for the keys with too many rows for one task, or None if there are none.
 
-    Keys are counted by hash, which keeps this pass narrow. A collision only treats a rare key as hot.
+    Key sizes are estimated from the hashes of a sample, so this pass shuffles next to nothing. The estimate
+    only chooses the route that a key's rows take: all of them are processed, with the same result on either.
     """
+    most_rows = limit.get(rows.sparkSession)
+    fraction = _SAMPLED_AT_LIMIT / max(most_rows, _SAMPLED_AT_LIMIT)
     key_hash = F.xxhash64(*keys)
     hottest = (
-        rows.groupBy(key_hash.alias("key_hash"))
+        rows.sample(fraction, seed=0)
+        .groupBy(key_hash.alias("key_hash"))
         .count()
-        .where(F.col("count") > limit.get(rows.sparkSession))
+        .where(F.col("count") > most_rows * fraction)
         .orderBy(F.desc("count"))
         .take(_HOTTEST_KEYS)
     )

@@ -1,6 +1,6 @@
 """The few NumPy routines that run inside tasks, each on an aggregate of bounded size.
 
-This module travels with the task, so executors need NumPy and pandas but no copy of this package.
+This module travels with the task, so executors need NumPy, pandas and PyArrow but no copy of this package.
 """
 
 import sys
@@ -8,16 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def trim_until_stable(counts: pd.DataFrame, fence_width: float) -> pd.DataFrame:
+def trim_until_stable(counts: pa.Table, fence_width: float) -> pa.Table:
     """Apply the interquartile fences to one group's `price` and `n` until they remove nothing more."""
-    counts = counts.sort_values("price")
-    prices, weights = counts["price"].to_numpy(float), counts["n"].to_numpy()
-    trims = 0
+    ascending = counts.select(["price", "n"]).sort_by("price")
+    prices, weights = ascending["price"].to_numpy().astype(float), ascending["n"].to_numpy()
+    priced, trims = weights.sum(), 0
     while True:
         reached = weights.cumsum()
         ranks = np.floor((reached[-1] - 1) * np.array([0.25, 0.75]) + 0.5)
@@ -29,15 +30,15 @@ def trim_until_stable(counts: pd.DataFrame, fence_width: float) -> pd.DataFrame:
         prices, weights, trims = prices[inside], weights[inside], trims + 1
 
     outcome = {
-        "priced_count": counts["n"].sum(),
+        "priced_count": priced,
         "kept_count": reached[-1],
-        "rounds": trims,
+        "rounds": np.int32(trims),
         "lower": lower,
         "upper": upper,
         "avg_price": prices @ weights / reached[-1],
     }
-    group = {name: counts[name].iloc[0] for name in counts.columns if name not in ("price", "n")}
-    return pd.DataFrame([group | outcome])
+    group = {name: counts[name][:1] for name in counts.column_names if name not in ascending.column_names}
+    return pa.table(group | {name: np.array([value]) for name, value in outcome.items()})
 
 
 def anchored_effects(normal_matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:

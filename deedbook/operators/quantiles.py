@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.functions.exact import exact_sum
+
 # A band spans 2 ** BAND_BITS pounds, which is also the most different prices it can hold.
 BAND_BITS = 14
 # Outliers lie more than this many interquartile ranges beyond a quartile.
@@ -99,7 +101,7 @@ def _banded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _band_totals(banded: DataFrame) -> DataFrame:
-    sums = [F.expr("sum(n) AS band_rows"), F.expr("sum(CAST(price AS DECIMAL(19, 0)) * n) AS band_sum")]
+    sums = [F.expr("sum(n) AS band_rows"), F.expr(exact_sum("price", times="n")).alias("band_sum")]
     return banded.groupBy("slot").agg(*sums).select("slot.*", "band_rows", "band_sum")
 
 

@@ -65,7 +65,8 @@ def _number_in_stretches(
             F.lag("last_row").over(in_order).alias("_row_before"),
         )
     )
-    return join_on(local, seams, stretch_keys).select(
+    # A boundary cuts one key at most, so there is no more than a seam for each hot key and one for each stretch.
+    return join_on(local, F.broadcast(seams), stretch_keys).select(
         *rows.columns,
         (F.col("_rows_before") + F.col("sequence_number")).cast("int").alias("sequence_number"),
         F.coalesce("previous", "_row_before").alias("previous"),

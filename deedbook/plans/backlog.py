@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.concurrency import run_together
 from deedbook.sources import filesystem
 from deedbook.sources.extracts import UNSTORABLE, extract_names, read_lines, validate_extracts
 from deedbook.sources.sales_table import SalesTable
@@ -29,14 +28,17 @@ class BacklogLoad:
     target: str
     ledger: str
 
-    def run(self, max_files: int | None = None, files_at_once: int = 4) -> int:
-        """Finish pending files in the order of their names, up to `max_files`, and return how many."""
+    def run(self, max_files: int | None = None, files_at_once: int = 16) -> int:
+        """Finish pending files in the order of their names, up to `max_files`, and return how many.
+
+        `files_at_once` share one pass over the source. More of them fill a larger cluster; fewer leave less to
+        redo after a stop.
+        """
         self._table().create()
         this_run = self._begin_run()
         pending = self.pending()[:max_files]
-        for start in range(0, len(pending), files_at_once):
-            stores = {name: partial(self.store, name) for name in pending[start : start + files_at_once]}
-            self._record(run_together(self.spark, stores), this_run)
+        for file_names in batched(pending, files_at_once):
+            self._record(self.store(*file_names), this_run)
         return len(pending)
 
     def pending(self) -> list[str]:
@@ -44,13 +46,14 @@ class BacklogLoad:
         finished = {file.file_name for file in self.finished().collect()}
         return [name for name in extract_names(self.spark, self.source) if name not in finished]
 
-    def store(self, file_name: str) -> bool:
-        """Validate one file and, if it is accepted, store its rows without recording it. Tell which it was."""
-        lines = read_lines(self.spark, self.source).where(F.col("file_name") == file_name)
-        extract = validate_extracts(lines, refuse=UNSTORABLE)
-        if not extract.files_refused:
-            self._table().append(extract.sales, load_name=file_name)
-        return not extract.files_refused
+    def store(self, *file_names: str) -> dict[str, bool]:
+        """Validate files and store the accepted ones, without recording them. Tell which were accepted."""
+        lines = read_lines(self.spark, self.source).where(F.col("file_name").isin(*file_names))
+        extracts = validate_extracts(lines, refuse=UNSTORABLE)
+        if extracts.files_refused < len(file_names):
+            self._table().append_by_file(extracts.sales)
+        refused = {file.file_name for file in extracts.files.where("NOT accepted").collect()}
+        return {name: name not in refused for name in file_names}
 
     def finished(self) -> DataFrame:
         """The ledger: each finished file's `file_name`, whether it was `accepted`, and `finished_in_run`."""

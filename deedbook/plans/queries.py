@@ -96,7 +96,9 @@ def bulk_load_database(spark: SparkSession, data_dir: str, url: str | None = Non
 
     The address is `url`, or else the setting `spark.deedbook.databaseUrl`, or else an embedded database.
     """
-    database = SalesDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark))
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
+    # Writers to one Derby table take turns, so more connections would only wait.
+    database = SalesDatabase(spark, url) if url else SalesDatabase(spark, embedded_url(spark), connections=2)
     database.replace(read_sales(spark, data_dir))
     return database.read()
 

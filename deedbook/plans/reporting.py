@@ -15,6 +15,7 @@ from deedbook.sources.report_files import write_csv, write_json
 logger = logging.getLogger(__name__)
 
 SUMMARY_FILE = "insights_summary.json"
+_UNREPORTED_FIELDS = ("paon", "saon", "street", "locality", "ppd_category", "record_status")
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def write_chart_data(spark: SparkSession, source: str, charts_dir: str) -> dict[
 
 
 def _tally_extracts(spark: SparkSession, source: str) -> outputs.TalliedSales:
-    return outputs.tally_sales(validate_extracts(read_lines(spark, source)).sales)
+    return outputs.tally_sales(validate_extracts(read_lines(spark, source), unused=_UNREPORTED_FIELDS).sales)
 
 
 def _write_charts(tallied: outputs.TalliedSales, folder: str) -> dict[str, DataFrame]:

@@ -39,9 +39,10 @@ def match_properties(records: DataFrame) -> DataFrame:
         {part: F.coalesce(f"repaired_{part}", part) for part in _IDENTITY}
     )
     is_located = F.expr("building IS NOT NULL AND (code IS NOT NULL OR (road IS NOT NULL AND place IS NOT NULL))")
-    address = F.struct(*_IDENTITY, F.when(F.col("code").isNull(), F.col("place")).alias("place"))
+    # No standard part is empty or holds a bar, so different addresses give different texts.
+    address = F.array_join(F.array(*_IDENTITY, F.when(F.col("code").isNull(), F.col("place"))), "|", "")
     own_record = F.struct(*(F.col(name).cast("string") for name in _SHOWN))
-    identity = F.when(is_located, F.to_json(address)).otherwise(F.to_json(own_record))
+    identity = F.when(is_located, address).otherwise(F.to_json(own_record))
     match = F.when(~is_located, "unmatched").when(F.col("is_repaired"), "repaired").otherwise("direct")
     return repaired.select(*_SHOWN, F.md5(identity).alias("property_id"), match.alias("match"))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.quality import repeats
+from deedbook.quality.deals import find_deals
+from deedbook.quality.place_names import spelling_variants
 from deedbook.quality.profile import profile_columns
 from deedbook.quality.properties import match_properties
 from deedbook.sources.datasets import read_dataset
@@ -26,3 +28,13 @@ def match_property_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that were registered under more than one id."""
     return repeats.double_registrations(match_property_addresses(spark, data_dir))
+
+
+def portfolio_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals for several properties whose one total was registered as the price of every lot."""
+    return find_deals(read_dataset(spark, data_dir, "transfers"))
+
+
+def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings that split a county, district or town in the rankings, each with its usual one."""
+    return spelling_variants(read_dataset(spark, data_dir, "transfers"))

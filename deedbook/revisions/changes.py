@@ -22,7 +22,7 @@ from deedbook.sources.workspace import materialize
 
 ID = "transaction_id"
 IS_USABLE = "transaction_id IS NOT NULL AND record_status IN ('A', 'C', 'D')"
-_CHANGE_ORDER = ("published_at", "change_id")
+CHANGE_ORDER = ("published_at", "change_id")
 
 
 def amendable_table(spark: SparkSession, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> KeyedTable:
@@ -36,7 +36,7 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
 
     Merging a change again, or after a later one, has no effect.
     """
-    version = F.struct(*_CHANGE_ORDER)
+    version = F.struct(*CHANGE_ORDER)
     deciding = latest_per_key(changes.where(IS_USABLE), [ID], version)
     return table.merge(deciding, version, deleted=F.col("record_status") == "D")
 
@@ -87,7 +87,7 @@ def in_release_order(changes: DataFrame, batches: int) -> list[DataFrame]:
 
 def _changed_versions(usable: DataFrame) -> DataFrame:
     """Counted from the newest change backwards, a change's previous row is the change that ended it."""
-    newest_first = [F.desc(name) for name in _CHANGE_ORDER]
+    newest_first = [F.desc(name) for name in CHANGE_ORDER]
     ending = ("published_at", "record_status")
     return (
         with_previous(usable, [ID], newest_first, ending, condense=lambda sent: sent.distinct())
@@ -110,7 +110,7 @@ def _original_versions(records: DataFrame, usable: DataFrame) -> DataFrame:
     """
     first_changes = (
         usable.groupBy(ID)
-        .agg(F.min(F.struct(*_CHANGE_ORDER, "record_status")).alias("first"))
+        .agg(F.min(F.struct(*CHANGE_ORDER, "record_status")).alias("first"))
         .selectExpr(ID, "first.published_at AS valid_to", "first.record_status AS ended_by")
     )
     records = records.where(F.col(ID).isNotNull()).select(*RECORD_COLUMNS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.revisions import changes, reissues
+from deedbook.revisions import changes, reissues, releases
 from deedbook.revisions.summary import MonthlySummary
 from deedbook.schema import RECORD_COLUMNS
 from deedbook.sources.datasets import read_dataset, read_sales
@@ -53,5 +53,20 @@ def update_monthly_summary(spark: SparkSession, data_dir: str, batches: int = 2)
     return summary.read()
 
 
+def figures_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property type's volume and mean price as they stood after every release that moved them."""
+    return releases.figures_by_release(*_history_and(spark, data_dir, "transfer_changes"))
+
+
+def registration_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after a sale the register publishes it."""
+    return releases.registration_delays(read_dataset(spark, data_dir, "transfer_changes"))
+
+
+def monthly_volume_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume that each recent month can be expected to reach once its late registrations are in."""
+    return releases.nowcast_volumes(read_dataset(spark, data_dir, "transfer_changes"))
+
+
 def _history_and(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     return read_dataset(spark, data_dir, "transfers"), read_dataset(spark, data_dir, name)

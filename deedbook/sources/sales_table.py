@@ -76,6 +76,12 @@ class SalesTable:
         load = uuid.uuid4().hex if load_name is None else hashlib.sha256(load_name.encode()).hexdigest()[:32]
         self._writer(sales, "static").parquet(f"{self.path}/load=added-{load}")
 
+    def append_by_file(self, sales: DataFrame) -> None:
+        """Add the sales of many extracts in one write, each as if appended under its `file_name`."""
+        self.create()
+        load = F.concat(F.lit("added-"), F.substring(F.sha2("file_name", 256), 1, 32))
+        self._writer(sales, "dynamic", load=load).parquet(self.path)
+
     def replace_years(self, sales: DataFrame) -> None:
         """Replace each calendar year that occurs in `sales`, and leave the files of other years alone.
 
@@ -125,7 +131,7 @@ class SalesTable:
         if self.clustered:
             # The input partition is the last range key, so that even exact copies are spread over many tasks.
             ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-                self._range_count(sales.count()), "sale_year", *_SORT_ORDER, "_origin"
+                self._range_count(sales.count()), *folders, *_SORT_ORDER, "_origin"
             )
             rows = ranged.drop("_origin").sortWithinPartitions(*folders, *_SORT_ORDER)
             options |= _SKIPPING_OPTIONS

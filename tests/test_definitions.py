@@ -17,6 +17,7 @@ SIZE_DEPENDENT = [
     "apply_sale_changes",
     "sale_version_history",
     "update_monthly_summary",
+    "figures_by_release",
     "district_scorecard",
     "top_sales_per_county",
     "local_outlier_sales",
@@ -74,9 +75,11 @@ def test_only_estimates_and_fits_lack_a_definition():
         "approx_median_rollup",
         "approx_price_quantiles",
         "double_registrations",
+        "indexed_property_values",
         "match_property_addresses",
         "mix_adjusted_index",
         "monthly_volume_forecast",
+        "place_name_variants",
         "postcode_area_segments",
         "repeat_sales_index",
         "sale_price_model",

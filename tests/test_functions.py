@@ -46,11 +46,12 @@ def test_sums_beyond_64_bits_are_exact(spark):
     values = [2**63 - 1, 2**63 - 2, 2**63 - 3, -12_345_678_901, 7]
     prices = frame_of(spark, [{"x": value} for value in [*values, None]], "x BIGINT")
     assert prices.selectExpr(exact_sum("x")).first()[0] == sum(values)
+    assert prices.selectExpr(exact_sum("x", times="1000L")).first()[0] == 1000 * sum(values)
 
 
 def test_postcode_area_ends_at_any_unicode_space_and_is_never_trimmed(spark):
     expected = {"SW1A 1AA": "SW1A", "BB104DD": "BB104DD", " CC3 5EE": None, "": None, None: None, "a1 2b": "a1"}
-    expected |= {f"A1{space}2B": "A1" for space in "\t\n\x85\xa0\u2003\u2028\u3000"}
+    expected |= {f"A1{space}2B": "A1" for space in "\t\n\v\f\r\x85\xa0\u2003\u2028\u3000"}
     assert_maps(spark, "postcode STRING", postcode_area(), expected | {"A1\u200b2B": "A1\u200b2B"})
 
 

@@ -112,6 +112,14 @@ def test_a_forecast_follows_season_and_growth_but_not_a_slump(spark):
         assert month.forecast_count == pytest.approx(month.actual_count, rel=0.03)
 
 
+def test_one_month_flooded_with_copies_does_not_move_a_forecast(spark):
+    days = [datetime(year, month, 1) for year in range(2020, 2026) for month in range(1, 13)]
+    steady = [record(date_of_transfer=day, county=county) for day in days for county in ("UPSHIRE", None)] * 20
+    flood = [record(date_of_transfer=datetime(2023, 5, 1))] * (len(steady) // 2)
+    forecast = forecast_volumes(sales_of(spark, steady + flood), 2025)
+    assert [month.forecast_count for month in forecast.collect()] == pytest.approx([20] * 24, rel=0.03)
+
+
 @pytest.mark.parametrize("model", [value_sales, estimate_tenure, forecast_volumes])
 def test_without_training_rows_there_are_no_predictions(spark, model):
     assert model(sales_of(spark, [record(date_of_transfer=datetime(2025, 1, 1))] * 40), 2025).isEmpty()

@@ -112,6 +112,12 @@ def test_even_keys_are_not_hot(spark, as_if_huge):
     assert hot_key_test(spark.range(1000).selectExpr("id DIV 20 AS key"), ["key"]) is None
 
 
+def test_a_sample_is_enough_to_tell_hot_keys_from_large_ones(spark, configure):
+    configure(settings.HOT_KEY_ROWS.key, 10_000)
+    keys = spark.range(220_000).selectExpr("if(id < 20000, NULL, id DIV 5000) AS key")
+    assert rows_of(keys.where(hot_key_test(keys, ["key"])).distinct()) == [(None,)]
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_with_previous_equals_walking_each_sorted_group(spark, either_scale, descending):
     groups = {"hot": range(150), None: range(0, 90, 2), "pair": [3, 9], "single": [5]}
