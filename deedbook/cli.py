@@ -3,34 +3,13 @@
 import argparse
 import inspect
 import logging
-import os
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
 
+from deedbook import commands
 from deedbook.catalog import named_queries
-from deedbook.dashboard.questions import with_headings
-from deedbook.dashboard.views import publish_dashboard, read_dashboard
-from deedbook.plans import loading
-from deedbook.plans.backlog import BacklogLoad
-from deedbook.plans.reporting import run_report
-from deedbook.revisions.changes import amendable_table, apply_changes
-from deedbook.schema import CHANGE_SCHEMA, RECORD_SCHEMA
 from deedbook.session import open_session
-from deedbook.sources.database import SalesDatabase
-from deedbook.sources.extracts import stream_lines
-from deedbook.sources.sales_table import SalesTable
-from deedbook.streaming.alerts import OutlierAlerts
-from deedbook.streaming.figures import LiveDistrictLists, LiveMonthlyTrend, LiveTypeTotals
-from deedbook.streaming.runner import stream_parquet
-from deedbook.streaming.tables import follow_changes, ingest_lines
-
-# The exit status of a load that accepted no file.
-NOTHING_LOADED = 3
-_ROWS_SHOWN = 100
-_CREDENTIAL_VARIABLES = {"user": "DEEDBOOK_DB_USER", "password": "DEEDBOOK_DB_PASSWORD"}
-_LIVE_FIGURES = {"types": LiveTypeTotals, "districts": LiveDistrictLists, "months": LiveMonthlyTrend}
 
+# Arguments are described once, since most belong to several commands.
 _ARGUMENTS = {
     "source": {"help": "a CSV extract, a folder of them, or a .parquet archive of their lines"},
     "inbox": {"help": "the folder in which files arrive"},
@@ -41,13 +20,14 @@ _ARGUMENTS = {
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "changes": {"help": "Parquet change records"},
     "history": {"help": "Parquet sales records"},
-    "figures": {"choices": _LIVE_FIGURES, "help": "what to keep current"},
-    "url": {"help": f"a JDBC address; {' and '.join(_CREDENTIAL_VARIABLES.values())} give the login"},
+    "figures": {"choices": commands.LIVE_FIGURES, "help": "what to keep current"},
+    "url": {"help": f"a JDBC address; {' and '.join(commands.LOGIN_VARIABLES.values())} give the login"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of those that `queries` lists"},
     "data_dir": {"help": "a data folder with transfers.parquet and the other datasets"},
     "--out-dir": {"default": ".", "help": "where the summary and the lists go (default: here)"},
     "--charts-dir": {"help": "where the chart datasets go (default: charts inside the output folder)"},
     "--no-charts": {"action": "store_true", "help": "write no chart datasets"},
+    "--year": {"type": int, "help": "report on this calendar year only"},
     "--database": {"help": "the catalog database in which to store the dashboard's views"},
     "--max-files": {"type": int, "help": "stop after this many files"},
     "--start-from": {"help": "Parquet sales records with which to start the table if it does not exist"},
@@ -55,152 +35,58 @@ _ARGUMENTS = {
     "--save": {"help": "write the result to this new Parquet folder instead of printing it"},
 }
 
-
-def _load(spark: SparkSession, source: str, table: str, database: str | None) -> int:
-    """Replace the sales table with the sound extracts; with --database, publish the dashboard over it."""
-    if database is None:
-        load = loading.load_table(spark, source, table)
-    else:
-        load = loading.refresh_dashboard(spark, source, table, database)
-    _show({"files": load.files.orderBy("accepted", "file_name")})
-    return 0 if load.replaced else NOTHING_LOADED
-
-
-def _load_database(spark: SparkSession, source: str, url: str) -> int:
-    """Replace the table `transactions` of a relational database with the sound extracts."""
-    login = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
-    rows_stored = loading.load_database(source, SalesDatabase(spark, url, properties=login))
-    return NOTHING_LOADED if rows_stored is None else 0
-
-
-def _load_years(spark: SparkSession, source: str, table: str) -> None:
-    """Replace only the years of the sales table that reissued extracts hold."""
-    loading.load_reissue(spark, source, table)
-
-
-def _load_backlog(spark: SparkSession, source: str, table: str, ledger: str, max_files: int | None) -> None:
-    """Add extracts to the sales table file by file, resuming where an earlier run stopped."""
-    backlog = BacklogLoad(spark, source, table, ledger)
-    backlog.run(max_files)
-    _show({"files": backlog.account().orderBy("file_name")})
-
-
-def _salvage(spark: SparkSession, source: str, table: str, quarantine: str) -> None:
-    """Replace the sales table with every sound line, and set the bad lines aside."""
-    bad_lines = loading.load_with_quarantine(spark, source, table, quarantine)
-    _show({"lines set aside": bad_lines.groupBy("file_name", "problem").count().orderBy("file_name", "problem")})
-
-
-def _report(spark: SparkSession, source: str, out_dir: str, charts_dir: str | None, no_charts: bool) -> None:
-    """Analyse the extracts, print the report, and write its summary, lists and chart datasets."""
-    report = run_report(spark, source, out_dir, charts_dir, no_charts)
-    _show(report.sections | report.lists)
-
-
-def _dashboard(spark: SparkSession, table: str, database: str | None) -> None:
-    """Publish the dashboard's views over the sales table, and print their answers."""
-    publish_dashboard(SalesTable(spark, table), database)
-    _show({name: with_headings(answer) for name, answer in read_dashboard(spark, database).items()})
-
-
-def _merge(spark: SparkSession, changes: str, table: str, start_from: str | None) -> None:
-    """Merge change records into an amendable table."""
-    amended = amendable_table(spark, table)
-    amended.create(_records(spark, start_from))
-    apply_changes(amended, spark.read.schema(CHANGE_SCHEMA).parquet(changes))
-
-
-def _follow_extracts(
-    spark: SparkSession, inbox: str, table: str, quarantine: str, checkpoint: str, every: str | None
-) -> None:
-    """Append the lines of arriving CSV files to the sales table, and set the bad ones aside."""
-    ingest_lines(stream_lines(spark, inbox), SalesTable(spark, table), quarantine, checkpoint, every).awaitTermination()
-
-
-def _follow_changes(
-    spark: SparkSession, inbox: str, table: str, checkpoint: str, start_from: str | None, every: str | None
-) -> None:
-    """Merge arriving Parquet change records into an amendable table."""
-    amended = amendable_table(spark, table)
-    amended.create(_records(spark, start_from))
-    follow_changes(stream_parquet(spark, inbox, CHANGE_SCHEMA), amended, checkpoint, every).awaitTermination()
-
-
-def _follow_sales(
-    spark: SparkSession, figures: str, inbox: str, output: str, checkpoint: str, every: str | None
-) -> None:
-    """Keep figures by property type, district or month current with arriving Parquet sales records."""
-    live = _LIVE_FIGURES[figures](spark, output)
-    live.follow(stream_parquet(spark, inbox, RECORD_SCHEMA), checkpoint, every).awaitTermination()
-    _show({figures: live.read()})
-
-
-def _follow_alerts(
-    spark: SparkSession, history: str, inbox: str, output: str, checkpoint: str, every: str | None
-) -> None:
-    """Raise alerts for arriving Parquet change records whose price is out of line with the history."""
-    alerts = OutlierAlerts(spark, output)
-    alerts.fix_fences(_records(spark, history))
-    alerts.follow(stream_parquet(spark, inbox, CHANGE_SCHEMA), checkpoint, every).awaitTermination()
-    _show({"alerts": alerts.read().groupBy("property_type", "side").count().orderBy("property_type", "side")})
-
-
-def _query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
-    """Run a named query over a data folder."""
-    result = named_queries()[name](spark, data_dir)
-    if save is None:
-        _show({name: result})
-    else:
-        result.write.parquet(save)
-
-
-def _queries() -> None:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:33}{_summary(query)}")
-
-
+_REPORT_OPTIONS = ("--out-dir", "--charts-dir", "--no-charts")
 _COMMANDS = {
-    "load": (_load, "source table --database"),
-    "load-database": (_load_database, "source url"),
-    "load-years": (_load_years, "source table"),
-    "load-backlog": (_load_backlog, "source table ledger --max-files"),
-    "salvage": (_salvage, "source table quarantine"),
-    "report": (_report, "source --out-dir --charts-dir --no-charts"),
-    "dashboard": (_dashboard, "table --database"),
-    "merge": (_merge, "changes table --start-from"),
-    "follow-extracts": (_follow_extracts, "inbox table quarantine checkpoint --every"),
-    "follow-changes": (_follow_changes, "inbox table checkpoint --start-from --every"),
-    "follow-sales": (_follow_sales, "figures inbox output checkpoint --every"),
-    "follow-alerts": (_follow_alerts, "history inbox output checkpoint --every"),
-    "query": (_query, "name data_dir --save"),
-    "queries": (_queries, ""),
+    "load": (commands.load, ["source", "table", "--database"]),
+    "load-database": (commands.load_database, ["source", "url"]),
+    "load-years": (commands.load_years, ["source", "table"]),
+    "load-backlog": (commands.load_backlog, ["source", "table", "ledger", "--max-files"]),
+    "salvage": (commands.salvage, ["source", "table", "quarantine"]),
+    "report": (commands.report, ["source", *_REPORT_OPTIONS]),
+    "report-table": (commands.report_table, ["table", "--year", *_REPORT_OPTIONS]),
+    "dashboard": (commands.dashboard, ["table", "--database"]),
+    "merge": (commands.merge, ["changes", "table", "--start-from"]),
+    "compact": (commands.compact, ["table"]),
+    "versions": (commands.versions, ["history", "changes", "output"]),
+    "summarise": (commands.summarise, ["history", "changes", "output"]),
+    "follow-extracts": (commands.follow_extracts, ["inbox", "table", "quarantine", "checkpoint", "--every"]),
+    "follow-changes": (commands.follow_changes, ["inbox", "table", "checkpoint", "--start-from", "--every"]),
+    "follow-sales": (commands.follow_sales, ["figures", "inbox", "output", "checkpoint", "--every"]),
+    "follow-alerts": (commands.follow_alerts, ["history", "inbox", "output", "checkpoint", "--every"]),
+    "query": (commands.query, ["name", "data_dir", "--save"]),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(_parser().parse_args(argv))
-    run, settings = arguments.pop("run"), dict(arguments.pop("conf"))
-    if run is _queries:
-        return _queries() or 0
+    name, settings = arguments.pop("command"), dict(arguments.pop("conf"))
+    if name == "queries":
+        _list_queries()
+        return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("deedbook").setLevel(logging.INFO)
+    run, _ = _COMMANDS[name]
     return run(open_session(settings), **arguments) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedbook", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    choices = parser.add_subparsers(required=True, dest="command", metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(run), description=_summary(run))
-        command.set_defaults(run=run)
-        for argument in arguments.split():
+        command = choices.add_parser(name, help=_summary(run), description=_summary(run))
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    choices.add_parser("queries", help="List the named queries.")
     return parser
 
 
+def _list_queries() -> None:
+    for name, query in named_queries().items():
+        print(f"{name:33}{_summary(query)}")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -210,13 +96,3 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
-
-
-def _records(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return None if path is None else spark.read.schema(RECORD_SCHEMA).parquet(path)
-
-
-def _show(tables: Mapping[str, DataFrame]) -> None:
-    for name, table in tables.items():
-        print(name)
-        table.show(_ROWS_SHOWN, truncate=False)

@@ -39,5 +39,9 @@ def totals(sales: DataFrame, *keys: Column | str, **further: str) -> DataFrame:
 
 def price_counts(sales: DataFrame, *keys: Column | str) -> DataFrame:
     """One row per group and `price`, null included, with the number of sales at that price in `n`."""
-    is_tally = "n" in sales.columns
-    return sales.groupBy(*keys, "price").agg(F.expr("sum(n) AS n" if is_tally else "count(*) AS n"))
+    return sales.groupBy(*keys, "price").agg(F.sum(sales_per_row(sales)).alias("n"))
+
+
+def sales_per_row(sales: DataFrame) -> Column:
+    """How many sales a row stands for: `n` in `price_counts`, and otherwise one."""
+    return F.col("n") if "n" in sales.columns else F.lit(1)

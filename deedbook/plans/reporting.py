@@ -30,24 +30,30 @@ class WrittenReport:
 def run_report(
     spark: SparkSession, source: str, out_dir: str, charts_dir: str | None = None, no_charts: bool = False
 ) -> WrittenReport:
-    """Analyse the extracts at `source`, which are read and validated once, and publish the results.
+    """Publish the report on the extracts at `source`, which are read once. Damaged files are logged and left out."""
+    return publish_report(_sound_sales(spark, source), out_dir, charts_dir, no_charts)
+
+
+def publish_report(
+    sales: DataFrame, out_dir: str, charts_dir: str | None = None, no_charts: bool = False
+) -> WrittenReport:
+    """Analyse stored sales, such as one year or one county of the sales table, and publish the results.
 
     The JSON summary and three CSV lists go to `out_dir`. Unless `no_charts` is set, the chart datasets go
-    to `charts_dir`, by default a `charts` folder inside it. Damaged files are logged and left out. Missing
-    folders are created, and the files of an earlier run are replaced.
+    to `charts_dir`, by default a `charts` folder inside it. Missing folders are created, and the files of an
+    earlier run are replaced.
     """
-    tallied = _tally_extracts(spark, source)
+    tallied = outputs.tally_sales(sales)
     lists = outputs.extreme_lists(tallied)
     charts_dir = charts_dir or f"{out_dir}/charts"
 
     def write_summary() -> DataFrame:
-        document = outputs.summary_document(outputs.summary_sections(tallied))
-        return write_json(document, f"{out_dir}/{SUMMARY_FILE}")
+        return write_json(outputs.summary_document(tallied), f"{out_dir}/{SUMMARY_FILE}")
 
     writes = {"summary": write_summary, **_csv_writes(lists, out_dir)}
     if not no_charts:
         writes["charts"] = partial(_write_charts, tallied, charts_dir)
-    written = run_together(spark, writes)
+    written = run_together(sales.sparkSession, writes)
     logger.info("Wrote the report to %s", out_dir)
     return WrittenReport(
         outputs.sections_of(written["summary"]), {name: written[name] for name in lists}, written.get("charts", {})
@@ -56,11 +62,11 @@ def run_report(
 
 def write_chart_data(spark: SparkSession, source: str, charts_dir: str) -> dict[str, DataFrame]:
     """Write only the chart datasets for the extracts at `source`, and return readers of them by name."""
-    return _write_charts(_tally_extracts(spark, source), charts_dir)
+    return _write_charts(outputs.tally_sales(_sound_sales(spark, source)), charts_dir)
 
 
-def _tally_extracts(spark: SparkSession, source: str) -> outputs.TalliedSales:
-    return outputs.tally_sales(validate_extracts(read_lines(spark, source), unused=_UNREPORTED_FIELDS).sales)
+def _sound_sales(spark: SparkSession, source: str) -> DataFrame:
+    return validate_extracts(read_lines(spark, source), unused=_UNREPORTED_FIELDS).sales
 
 
 def _write_charts(tallied: outputs.TalliedSales, folder: str) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED
+from deedbook.operators.joins import join_on
 from deedbook.schema import ADDRESS_COLUMNS
 
 # The register files bulk and company sales under category B.
@@ -34,7 +35,7 @@ def find_deals(records: DataFrame, min_surprise: float = 15.0) -> DataFrame:
     day_shares = days.select("sale_date", (F.col("lots") / F.sum("lots").over(Window.partitionBy())).alias("share"))
     lots_at_price = F.sum("lot_count").over(Window.partitionBy("price"))
     return (
-        coincidences.join(F.broadcast(day_shares), "sale_date")
+        join_on(coincidences, F.broadcast(day_shares), ["sale_date"])
         .withColumn("expected_lots", lots_at_price * F.col("share"))
         .where((F.col("lot_count") > F.greatest("expected_lots", F.lit(1))) & (F.expr(_SURPRISE) >= min_surprise))
         .selectExpr("sale_date", "price", "lot_count", "expected_lots", "price / lot_count AS price_per_lot")

@@ -1,6 +1,6 @@
 """What the report publishes: one summary document, three lists and eight chart datasets."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,31 +38,32 @@ def tally_sales(sales: DataFrame) -> TalliedSales:
     return TalliedSales(sales, **tallies)
 
 
-def summary_sections(tallied: TalliedSales) -> dict[str, DataFrame]:
-    """The sections of the summary document, in order."""
-    return {
-        "core_stats": analyses.core_stats(tallied.sales, tallied.prices),
-        "by_property_type": analyses.by_property_type(tallied.prices),
-        "by_county_most_expensive": analyses.rank_places(tallied.totals, COUNTIES, dearest=True),
-        "by_county_least_expensive": analyses.rank_places(tallied.totals, COUNTIES, dearest=False),
-        "freehold_vs_leasehold_overall": analyses.tenure_overall(tallied.totals),
-        "leasehold_share_by_property_type": analyses.leasehold_share(tallied.totals),
-        "monthly_trend": analyses.monthly_trend(tallied.prices),
-        "new_build_premium": analyses.new_build_premium(tallied.totals),
-        "iqr_outlier_counts_by_property_type": analyses.outlier_rates(tallied.prices),
-        "postcode_area_most_expensive": analyses.rank_places(tallied.totals, POSTCODE_AREAS, dearest=True),
-        "postcode_area_least_expensive": analyses.rank_places(tallied.totals, POSTCODE_AREAS, dearest=False),
-    }
+# The sections of the summary document, in order.
+SECTIONS: dict[str, Callable[[TalliedSales], DataFrame]] = {
+    "core_stats": lambda tallied: analyses.core_stats(tallied.sales, tallied.prices),
+    "by_property_type": lambda tallied: analyses.by_property_type(tallied.prices),
+    "by_county_most_expensive": lambda tallied: analyses.rank_places(tallied.totals, COUNTIES, dearest=True),
+    "by_county_least_expensive": lambda tallied: analyses.rank_places(tallied.totals, COUNTIES, dearest=False),
+    "freehold_vs_leasehold_overall": lambda tallied: analyses.tenure_overall(tallied.totals),
+    "leasehold_share_by_property_type": lambda tallied: analyses.leasehold_share(tallied.totals),
+    "monthly_trend": lambda tallied: analyses.monthly_trend(tallied.prices),
+    "new_build_premium": lambda tallied: analyses.new_build_premium(tallied.totals),
+    "iqr_outlier_counts_by_property_type": lambda tallied: analyses.outlier_rates(tallied.prices),
+    "postcode_area_most_expensive": lambda tallied: analyses.rank_places(tallied.totals, POSTCODE_AREAS, True),
+    "postcode_area_least_expensive": lambda tallied: analyses.rank_places(tallied.totals, POSTCODE_AREAS, False),
+}
 
 
-def summary_document(sections: Mapping[str, DataFrame]) -> DataFrame:
-    """Nest the sections in one row: `core_stats` as a single object, every other one as a list of objects."""
-    parts = {
-        name: _as_object(rows) if name == "core_stats" else _as_list(name, rows) for name, rows in sections.items()
-    }
+def summary_document(tallied: TalliedSales) -> DataFrame:
+    """The `SECTIONS` nested in one row: `core_stats` as a single object, every other one as a list of objects."""
+
+    def stored_section(name: str) -> DataFrame:
+        rows = SECTIONS[name](tallied)
+        return materialize(_as_object(rows) if name == "core_stats" else _as_list(name, rows), "section")
+
     # As one plan the sections would have some fifty stages, and Spark would plan it again after each of them.
-    stores = {name: partial(materialize, part, "section") for name, part in parts.items()}
-    return side_by_side(run_together(sections["core_stats"].sparkSession, stores).values())
+    sections = run_together(tallied.sales.sparkSession, {name: partial(stored_section, name) for name in SECTIONS})
+    return side_by_side(sections.values())
 
 
 def sections_of(document: DataFrame) -> dict[str, DataFrame]:

@@ -136,8 +136,8 @@ def trimmed_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 11-section summary as one JSON document, and return its cells as read back."""
-    sections = outputs.summary_sections(outputs.tally_sales(read_sales(spark, data_dir)))
-    document = write_json(outputs.summary_document(sections), _export_path(spark, "summary.json"))
+    tallied = outputs.tally_sales(read_sales(spark, data_dir))
+    document = write_json(outputs.summary_document(tallied), _export_path(spark, "summary.json"))
     return as_cells(outputs.sections_of(document), "section")
 
 

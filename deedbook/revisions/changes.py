@@ -116,7 +116,7 @@ def _original_versions(records: DataFrame, usable: DataFrame) -> DataFrame:
     records = records.where(F.col(ID).isNotNull()).select(*RECORD_COLUMNS)
     is_hot = hot_key_test(records, [ID])
     ordinary = records if is_hot is None else records.where(~is_hot)
-    versions = ordinary.repartition(ID).distinct().join(first_changes.hint("shuffle_hash"), ID, "left")
+    versions = ordinary.repartition(ID).distinct().join(first_changes, ID, "left")
     if is_hot is None:
         return versions
     return stacked([versions, lookup_join(records.where(is_hot).distinct(), first_changes.where(is_hot), [ID], "left")])

@@ -8,6 +8,12 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is described anew after every stage, and by default at length.
+    "spark.sql.ui.explainMode": "simple",
+    # A command has one user, so its sessions can share a class loader and the code compiled for it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Batch jobs gain nothing from short pauses. This applies only where Python starts the JVM.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -28,6 +28,8 @@ _SLOTS = ("slot-a", "slot-b")
 # Changes are folded in once there are this many merges and they take up this share of the slot.
 _MERGES_BEFORE_COMPACTION = 8
 _SHARE_BEFORE_COMPACTION = 0.2
+# A stream of small merges into a huge table would take years to reach that share, and slow every read meanwhile.
+_MOST_MERGES = 256
 
 
 class _State(NamedTuple):
@@ -99,10 +101,12 @@ class KeyedTable:
         """Fold all changes into a new snapshot, after which reading is a plain scan."""
         self._write_snapshot(self._with_deletions())
 
-    def compact_if_due(self) -> None:
-        """Compact when that has become cheap beside the changes that were written since the last time."""
+    def compact_if_due(self, most_merges: int = _MOST_MERGES) -> None:
+        """Compact when that has become cheap beside the changes since the last time, or after `most_merges`."""
         state = self._existing_state()
-        if len(state.change_folders) >= _MERGES_BEFORE_COMPACTION:
+        if len(state.change_folders) >= most_merges:
+            self.compact()
+        elif len(state.change_folders) >= _MERGES_BEFORE_COMPACTION:
             changed = filesystem.size_of(self.spark, f"{state.slot}/_changes")
             if changed >= _SHARE_BEFORE_COMPACTION * filesystem.size_of(self.spark, state.slot):
                 self.compact()

@@ -1,14 +1,19 @@
 """The command line. The damaged lines are made up for the tests."""
 
+import json
+from datetime import datetime
+
 import pytest
 
 from deedbook.catalog import named_queries
-from deedbook.cli import NOTHING_LOADED, main
+from deedbook.cli import main
+from deedbook.commands import NOTHING_LOADED
+from deedbook.plans.reporting import SUMMARY_FILE
 from deedbook.revisions.changes import amendable_table
 from deedbook.schema import CHANGE_SCHEMA
 from deedbook.sources.database import SalesDatabase, embedded_url
 from deedbook.sources.sales_table import SalesTable
-from tests.building import change, frame_of, record, write_extracts
+from tests.building import change, frame_of, record, sales_of, write_extracts
 
 
 @pytest.fixture
@@ -67,12 +72,27 @@ def test_report(tmp_path, run):
     assert len(list((tmp_path / "out").glob("insights_*"))) == 4
 
 
+def test_report_on_one_year_of_the_table(spark, tmp_path, run):
+    days = [datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(2024, 12, 31, 23, 59), None]
+    SalesTable(spark, str(tmp_path / "table")).replace(sales_of(spark, [record(date_of_transfer=day) for day in days]))
+    run("report-table @table --year 2024 --out-dir @out --no-charts")
+    assert json.loads((tmp_path / "out" / SUMMARY_FILE).read_text())["core_stats"]["total_transactions"] == 2
+
+
 @pytest.mark.parametrize("command", ["merge @changes @table", "follow-changes @changes @table @checkpoint"])
 def test_commands_that_apply_changes(spark, tmp_path, run, parquet_inputs, command):
     run(f"{command} --start-from @history")
+    run("compact @table")
     assert [sale.price for sale in amendable_table(spark, str(tmp_path / "table")).read().collect()] == [6]
 
 
+def test_commands_that_keep_versions_and_a_summary(spark, tmp_path, run, parquet_inputs):
+    run("versions @history @changes @versions")
+    versions = spark.read.parquet(str(tmp_path / "versions")).collect()
+    assert {version.price: version.ended_by for version in versions} == {5: "C", 6: None}
+    assert "|NORTH|2024|1|1|6.0|6.0|" in run("summarise @history @changes @summary").replace(" ", "")
+
+
 def test_commands_that_follow_figures_and_alerts(run, parquet_inputs):
     assert "Terraced" in run("follow-sales types @history @figures @first")
     assert "high" in run("follow-alerts @history @changes @alerts @second")

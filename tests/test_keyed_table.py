@@ -56,6 +56,13 @@ def test_compaction_comes_by_itself_and_keeps_two_snapshots_at_most(spark, table
     assert not list(Path(table.path).glob("*/_changes"))
 
 
+def test_merges_do_not_pile_up_without_end_however_small_they_are(spark, table):
+    for merges in (1, 2):
+        table.merge(pairs(spark, [("a", merges)]))
+        table.compact_if_due(most_merges=2)
+        assert ("Join" in final_plan(table.read())) == (merges < 2)
+
+
 @pytest.mark.parametrize("write", [KeyedTable.merge, KeyedTable.replace])
 def test_a_write_that_stops_before_its_commit_leaves_no_trace(spark, table, monkeypatch, write):
     def stop(*_):
