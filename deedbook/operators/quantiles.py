@@ -12,12 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.exact import exact_sum
+from deedbook.operators.joins import join_on
 
 # A band spans 2 ** BAND_BITS pounds, which is also the most different prices it can hold.
 BAND_BITS = 14
 # Outliers lie more than this many interquartile ranges beyond a quartile.
 FENCE_WIDTH = 1.5
 
+# `band_priced` reads both `price` and `n`. Were either pruned here, the join could not reuse the same shuffle.
+_BAND_TOTALS = {
+    "band_rows": "sum(n)",
+    "band_priced": "sum(if(price IS NULL, 0, n))",
+    "band_sum": exact_sum("price", times="n"),
+}
 _MIDDLE_RANKS = {"lower_middle": "(priced - 1) DIV 2", "upper_middle": "priced DIV 2"}
 _MEDIAN = "(CAST(lower_middle AS DOUBLE) + CAST(upper_middle AS DOUBLE)) / 2"
 
@@ -58,7 +65,7 @@ def trailing_medians(counts: DataFrame, keys: Sequence[str], step: str, length:
         _band_totals(banded)
         .withColumn("run_end", F.expr(f"explode(sequence({step}, {step} + {length - 1}))"))
         .groupBy(*run_keys, "band")
-        .agg(F.sum("band_rows").alias("band_rows"), F.sum("band_sum").alias("band_sum"))
+        .agg(*(F.sum(name).alias(name) for name in _BAND_TOTALS))
     )
     located = _locate(run_bands, run_keys, _MIDDLE_RANKS).withColumn(
         step, F.expr(f"explode(sequence(run_end - {length - 1}, run_end))")
@@ -73,6 +80,19 @@ def quartile_fences(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fences.select(*keys, "priced", "q1", "q3", "iqr", "lower", "upper")
 
 
+def outlier_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group with its `total` of sales, and the `outlier_count` of those outside its fences.
+
+    The fences are handed out band by band, so the prices stay spread as they were for finding the quartiles.
+    """
+    banded = _banded(counts, keys)
+    fences = with_fences(order_statistics(counts, keys, QUARTILE_RANKS))
+    fenced_bands = join_on(_band_totals(banded), fences, keys).where("band_priced > 0 OR priced = 0")
+    outliers = F.sum(F.when(is_outlier(), F.col("n")).otherwise(0))
+    fenced = _prices_in(fenced_bands, banded, keys)
+    return fenced.groupBy(*keys).agg(F.max("count").alias("total"), outliers.alias("outlier_count"))
+
+
 def with_fences(quartiles: DataFrame) -> DataFrame:
     """Make `q1` and `q3` doubles, and add `iqr`, `lower` and `upper`."""
     q1, q3 = F.col("q1").cast("double"), F.col("q3").cast("double")
@@ -101,8 +121,8 @@ def _banded(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _band_totals(banded: DataFrame) -> DataFrame:
-    sums = [F.expr("sum(n) AS band_rows"), F.expr(exact_sum("price", times="n")).alias("band_sum")]
-    return banded.groupBy("slot").agg(*sums).select("slot.*", "band_rows", "band_sum")
+    sums = (F.expr(sql).alias(name) for name, sql in _BAND_TOTALS.items())
+    return banded.groupBy("slot").agg(*sums).select("slot.*", *_BAND_TOTALS)
 
 
 def _locate(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
@@ -114,7 +134,7 @@ def _locate(bands: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) ->
     group_totals = {
         "below": F.coalesce(F.sum("band_rows").over(earlier), F.lit(0)),
         "count": F.sum("band_rows").over(group),
-        "priced": F.expr("sum(if(band IS NULL, 0, band_rows))").over(group),
+        "priced": F.sum("band_priced").over(group),
         "price_sum": F.sum("band_sum").over(group),
     }
     located = bands.withColumns(group_totals).where(f"priced = 0 OR {holds_rank}")

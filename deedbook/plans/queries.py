@@ -71,7 +71,7 @@ def create_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.create()
     table.append(read_sales(spark, data_dir))
     table.create()
-    return describe_columns(table.read())
+    return describe_columns(spark.sql(table.select_sql()))
 
 
 def clustered_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:

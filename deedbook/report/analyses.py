@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from deedbook.functions.rounding import mean, percent_change, percentage, round_half_even, rounded_mean
 from deedbook.functions.sales import with_calendar
 from deedbook.operators.joins import lookup_join
-from deedbook.operators.quantiles import is_outlier, medians, quartile_fences
+from deedbook.operators.quantiles import is_outlier, medians, outlier_counts, quartile_fences
 from deedbook.operators.ranking import top_k
 from deedbook.operators.reshape import side_by_side
-from deedbook.operators.tallies import price_counts, sales_per_row, totals
+from deedbook.operators.tallies import price_counts, totals
 from deedbook.schema import TOKEN_PRICE
 from deedbook.sources.workspace import materialize
 
@@ -170,12 +170,9 @@ def flag_outliers(sales: DataFrame) -> DataFrame:
 
 
 def outlier_rates(sales: DataFrame) -> DataFrame:
-    """How many of each property type's sales `flag_outliers` marks, highest share first."""
-    weight = sales_per_row(sales)
+    """How many of each property type's sales `flag_outliers` marks, worked out from price counts alone."""
     return (
-        flag_outliers(sales)
-        .groupBy(LABEL)
-        .agg(F.sum(weight).alias("total"), F.sum(F.when(is_outlier(), weight).otherwise(0)).alias("outlier_count"))
+        outlier_counts(price_counts(sales, LABEL), [LABEL])
         .withColumn("outlier_pct", round_half_even(percentage("outlier_count", "total"), 2))
         .orderBy(F.desc("outlier_pct"), LABEL)
     )

@@ -1,5 +1,7 @@
 """A Parquet table whose rows can be inserted, updated and deleted by key.
 
+Plain Parquet has no MERGE, and this package depends on no table format that adds one.
+
 A merge writes only the changed rows, so its cost does not grow with the table; readers lay them over the
 last snapshot. Once the changes have grown large they are folded into a new snapshot.
 
@@ -99,6 +101,9 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, after which reading is a plain scan."""
+        stored_columns = self.spark.read.parquet(self._existing_state().slot).columns
+        if stored_columns != self._stored_schema().names:
+            raise ValueError(f"{self.path} is another kind of table, with the columns {stored_columns}")
         self._write_snapshot(self._with_deletions())
 
     def compact_if_due(self, most_merges: int = _MOST_MERGES) -> None:

@@ -1,13 +1,13 @@
 """Comparing Spark results with expected rows and with SQL definitions."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.sources.datasets import DATASET_SCHEMAS, dataset_path
 
@@ -56,9 +56,24 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool
 def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the plan that adaptive execution ended up with."""
     frame.collect()
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+    return current_plan(frame)
+
+
+def current_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
+def check_side_by_side(
+    spark: SparkSession, request: pytest.FixtureRequest, check: Callable[[SparkSession, str], None]
+) -> dict[str, Future]:
+    """Run `check` for the `name` of every selected test that uses the requesting fixture, a few at a time.
+
+    One query on so few rows leaves most cores idle. Each gets its own session, and with it its own views.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark.newSession(), name) for name in names}
 
 
 def _same_value(got, wanted) -> bool:

@@ -1,18 +1,20 @@
 """Every named query that SQL can state returns the columns, types and rows of its definition."""
 
 import re
+from functools import partial
 
 import pytest
 
 from deedbook.catalog import named_queries
 from deedbook.definitions import defined_names, sql_definition
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, check_side_by_side, current_plan
 
 QUERIES = named_queries()
 ROUND_TRIPS = {"clustered_sales_table", "scan_sales_table", "bulk_load_database"}
 DEFINED = [name for name in QUERIES if name in defined_names() | ROUND_TRIPS]
 SIZE_DEPENDENT = [
     "iqr_outlier_flags",
+    "iqr_outlier_rates",
     "repeated_transaction_ids",
     "apply_sale_changes",
     "sale_version_history",
@@ -46,17 +48,34 @@ SPECIAL_WHEN_EMPTY = [
 def check(spark, name: str, data_dir: str) -> None:
     sql = sql_definition("sales" if name in ROUND_TRIPS else name)
     ends_with_order = re.search(r"ORDER BY [^()]*\Z", sql) is not None
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir, ordered=ends_with_order)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, sql, data_dir, ordered=ends_with_order)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", current_plan(result))
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(spark, request, small_sample_data):
+    return check_side_by_side(spark, request, partial(check, data_dir=small_sample_data))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, request, odd_data):
+    return check_side_by_side(spark, request, partial(check, data_dir=odd_data))
+
+
+@pytest.fixture(scope="module")
+def without_any_rows(spark, request, empty_data):
+    return check_side_by_side(spark, request, partial(check, data_dir=empty_data))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_sample_data, name):
-    check(spark, name, small_sample_data)
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_data, name):
-    check(spark, name, odd_data)
+def test_on_odd_rows(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -65,8 +84,8 @@ def test_on_the_paths_for_huge_and_skewed_input(spark, odd_data, as_if_huge, nam
 
 
 @pytest.mark.parametrize("name", SPECIAL_WHEN_EMPTY)
-def test_without_any_rows(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_without_any_rows(without_any_rows, name):
+    without_any_rows[name].result()
 
 
 def test_only_estimates_and_fits_lack_a_definition():

@@ -78,6 +78,12 @@ def test_a_write_that_stops_before_its_commit_leaves_no_trace(spark, table, monk
     assert_same_rows(table.read(), [*START, ("new", 7)])
 
 
+def test_a_table_is_not_rewritten_with_the_columns_of_another(spark, table):
+    with pytest.raises(ValueError, match="another kind of table"):
+        KeyedTable(spark, table.path, "key STRING, other INT", ["key"]).compact()
+    assert_same_rows(table.read(), START)
+
+
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
     with pytest.raises(FileNotFoundError):
