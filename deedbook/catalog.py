@@ -12,6 +12,7 @@ from deedbook.plans import queries as plans
 from deedbook.quality import queries as quality
 from deedbook.report import queries as report
 from deedbook.revisions import queries as revisions
+from deedbook.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +21,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function of the packages' `queries` modules, by name."""
     return {
         name: member
-        for module in (plans, report, dashboard, quality, revisions, market, models)
+        for module in (plans, report, dashboard, quality, revisions, market, models, streaming)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -18,7 +18,6 @@ from deedbook.operators.sequences import with_previous
 from deedbook.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from deedbook.sources import filesystem
 from deedbook.sources.keyed_table import KeyedTable
-from deedbook.sources.workspace import materialize
 
 ID = "transaction_id"
 IS_USABLE = "transaction_id IS NOT NULL AND record_status IN ('A', 'C', 'D')"

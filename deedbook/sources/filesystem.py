@@ -60,6 +60,13 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same filesystem."""
+    filesystem, location = _locate(spark, source)
+    if exists(spark, target) or not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, location = _locate(spark, folder)

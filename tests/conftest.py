@@ -13,6 +13,14 @@ from tests.building import odd_datasets, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
+LOWERED_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    settings.BROADCAST_BYTES.key: 0,
+    settings.HOT_KEY_ROWS.key: 20,
+    settings.PRICES_PER_TASK.key: 20,
+    settings.DENSE_PERIODS.key: 2,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -74,11 +82,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Lower every size limit, so that small inputs take the paths meant for huge and skewed ones."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(settings.BROADCAST_BYTES.key, 0)
-    configure(settings.HOT_KEY_ROWS.key, 20)
-    configure(settings.PRICES_PER_TASK.key, 20)
-    configure(settings.DENSE_PERIODS.key, 2)
+    for key, value in LOWERED_LIMITS.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["small", "as_if_huge"])

@@ -10,8 +10,7 @@ from deedbook.definitions import defined_names, sql_definition
 from tests.comparing import assert_matches_sql, check_side_by_side, current_plan
 
 QUERIES = named_queries()
-ROUND_TRIPS = {"clustered_sales_table", "scan_sales_table", "bulk_load_database"}
-DEFINED = [name for name in QUERIES if name in defined_names() | ROUND_TRIPS]
+DEFINED = [name for name in QUERIES if name in defined_names()]
 SIZE_DEPENDENT = [
     "iqr_outlier_flags",
     "iqr_outlier_rates",
@@ -42,11 +41,12 @@ SPECIAL_WHEN_EMPTY = [
     "update_monthly_summary",
     "geography_rollup",
     "filtered_sales_lookup",
+    *(name for name in QUERIES if name.startswith("stream_")),
 ]
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    sql = sql_definition("sales" if name in ROUND_TRIPS else name)
+    sql = sql_definition(name)
     ends_with_order = re.search(r"ORDER BY [^()]*\Z", sql) is not None
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, sql, data_dir, ordered=ends_with_order)
