@@ -25,9 +25,13 @@ from deedbook.sources import filesystem
 
 _BASE_LOAD = "base"
 _UNDATED_FOLDER = "sale_year=__HIVE_DEFAULT_PARTITION__"
-_SORT_ORDER = ("property_type", "county", "district", "postcode_area", "date_of_transfer")
+# Places lead, as lookups on them are the most selective. An area lies in a district or two, and gains with them.
+_SORT_ORDER = ("county", "district", "property_type", "postcode_area", "date_of_transfer")
 _FEWEST_ROWS_PER_FILE = 25_000
 _MOST_ROWS_PER_FILE = 10_000_000
+# Row groups are what a lookup skips, so a table of modest size gets smaller ones, until it has about this many.
+_WANTED_ROW_GROUPS = 250
+_FEWEST_ROWS_PER_GROUP = 4_000
 _FILE_SCHEMA = StructType([*SALES_SCHEMA, StructField("file_name", StringType())])
 _STORED_SCHEMA = StructType(
     [*_FILE_SCHEMA, StructField("load", StringType()), StructField("sale_year", IntegerType())]
@@ -129,12 +133,14 @@ class SalesTable:
         rows = conform(sales, _FILE_SCHEMA, optional=["file_name"]).withColumns(folders)
         options = {"partitionOverwriteMode": overwrite_mode}
         if self.clustered:
+            row_count = sales.count()
             # The input partition is the last range key, so that even exact copies are spread over many tasks.
             ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-                self._range_count(sales.count()), *folders, *_SORT_ORDER, "_origin"
+                self._range_count(row_count), *folders, *_SORT_ORDER, "_origin"
             )
             rows = ranged.drop("_origin").sortWithinPartitions(*folders, *_SORT_ORDER)
-            options |= _SKIPPING_OPTIONS
+            group_rows = min(max(row_count // _WANTED_ROW_GROUPS, _FEWEST_ROWS_PER_GROUP), _MOST_ROWS_PER_FILE)
+            options |= _SKIPPING_OPTIONS | {"parquet.block.row.count.limit": str(group_rows)}
         return rows.write.mode("overwrite").partitionBy(*folders).options(**options)
 
     def _range_count(self, rows: int) -> int:

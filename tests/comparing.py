@@ -63,6 +63,12 @@ def current_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the one scan of a frame without shuffles read from its files."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def check_side_by_side(
     spark: SparkSession, request: pytest.FixtureRequest, check: Callable[[SparkSession, str], None]
 ) -> dict[str, Future]:

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from deedbook.functions.sales import as_sales
 from deedbook.schema import RECORD_COLUMNS, SALES_SCHEMA
 from deedbook.sources.datasets import read_sales
 from deedbook.sources.sales_table import SalesTable
 from tests.building import frame_of, odd_records, record, sales_of, values_of
-from tests.comparing import assert_same_rows, final_plan
+from tests.comparing import assert_same_rows, final_plan, rows_scanned
 
 
 @pytest.fixture
@@ -97,11 +99,35 @@ def test_clustered_files_are_sorted_by_the_lookup_columns(spark, table, small_sa
     files = list(Path(table.path).rglob("*.parquet"))
     assert len(files) > 5
     for path in files:
-        rows = pq.ParquetFile(path).read(["property_type", "county", "district", "postcode_area"]).to_pylist()
+        rows = pq.ParquetFile(path).read(["county", "district", "property_type", "postcode_area"]).to_pylist()
         keys = [[(value is not None, value) for value in row.values()] for row in rows]
         assert keys == sorted(keys)
 
 
+def test_a_selective_lookup_on_any_of_the_five_columns_skips_most_rows(spark, table):
+    made_up = {
+        "county": "concat('COUNTY ', id % 40)",
+        "district": "concat('DISTRICT ', id % 200)",
+        "postcode": "concat('A', id % 1000, ' 1AA')",
+        "property_type": "if(id % 40 = 7 AND id % 3 = 0, 'O', 'T')",
+        "date_of_transfer": "make_timestamp_ntz(2020 + id DIV 30000, 6, 1, 0, 0, 0)",
+    }
+    records = frame_of(spark, [record()]).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(119_999))))
+    table.replace(as_sales(records.withColumns({name: F.expr(sql) for name, sql in made_up.items()})))
+
+    lookups = [
+        ({"county": "COUNTY 17"}, 3000),
+        ({"district": "DISTRICT 117"}, 600),
+        ({"postcode_area": "A517"}, 120),
+        ({"property_type": "O"}, 1000),
+        ({"date_from": date(2023, 1, 1)}, 30_000),
+    ]
+    for wanted, matches in lookups:
+        found = table.lookup(**wanted).select("price")
+        assert len(found.collect()) == matches
+        assert rows_scanned(found) <= 30_000, wanted
+
+
 def test_a_lookup_includes_its_last_day_and_reaches_the_scan(spark, table):
     days = [datetime(2020, 12, 31, 23, 59), datetime(2021, 1, 1), datetime(2021, 3, 1, 23, 59), datetime(2021, 3, 2)]
     records = [record(date_of_transfer=day, district=district) for day in days for district in ("NORTH", "north")]
