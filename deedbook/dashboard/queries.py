@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.dashboard import questions
 from deedbook.dashboard.views import publish_dashboard, read_dashboard
 from deedbook.operators.reshape import as_cells
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import read_sales
 from deedbook.sources.sales_table import SalesTable
-from deedbook.sources.workspace import scratch_folder
 
 
 def dash_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:

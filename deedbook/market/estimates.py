@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import IS_DATED, IS_PRICED, addressed, with_calendar
+from deedbook.runtime import filesystem
 from deedbook.schema import ADDRESS_COLUMNS
-from deedbook.sources import filesystem
 
 # KLL sketches of this size misplace a rank by about 0.15% of the group.
 _QUANTILE_SKETCH_SIZE = 2000

@@ -12,7 +12,7 @@ from deedbook.market.resales import latest_sales, resale_pairs
 from deedbook.operators import kernels
 from deedbook.operators.fixed_effects import period_effects
 from deedbook.operators.joins import lookup_join
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 
 def repeat_sales_index(sales: DataFrame) -> DataFrame:

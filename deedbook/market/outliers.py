@@ -20,7 +20,7 @@ from deedbook.operators.quantiles import (
 )
 from deedbook.operators.reshape import stacked
 from deedbook.operators.tallies import price_counts
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 _TRIM_COLUMNS = "priced_count BIGINT, kept_count BIGINT, rounds INT, lower DOUBLE, upper DOUBLE, avg_price DOUBLE"
 

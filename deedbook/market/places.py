@@ -12,8 +12,8 @@ from deedbook.operators.reshape import side_by_side
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report import analyses
 from deedbook.report.analyses import DISTRICTS, EXTREME_SALES
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import PLACE_COLUMNS
-from deedbook.sources.workspace import materialize
 
 
 def geography_rollup(sales: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.market import estimates, indices, lookups, outliers, places, resales, trends
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import read_dataset, read_sales
-from deedbook.sources.workspace import scratch_folder
 
 
 def year_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import month_index, start_of_year
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 # The national pattern is learnt from at most this many recent months, and has no trend under two years.
 _PATTERN_MONTHS = 120

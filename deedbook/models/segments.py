@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.concurrency import run_together
 from deedbook.functions.sales import HAS_MARKET_PRICE
 from deedbook.operators.reshape import side_by_side
 from deedbook.report.analyses import POSTCODE_AREAS, price_summary
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.concurrency import run_together
+from deedbook.runtime.workspace import materialize
 
 _SHARES = {
     "flat_share": "property_type = 'F'",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.sales import HAS_MARKET_PRICE, TIDY_PLACES, start_of_year, with_calendar, with_tidy_places
 from deedbook.operators.shrinkage import with_shrunken_mean
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 _FEATURES = {
     "detached": "property_type <=> 'D'",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deedbook import settings
 from deedbook.operators import kernels
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 _RELATIVE_TOLERANCE = 1e-12
 

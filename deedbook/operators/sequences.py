@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedbook import settings
 from deedbook.operators.joins import hot_key_test, join_on
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 
 def with_previous(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.joins import lookup_join
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 
 def with_shrunken_mean(

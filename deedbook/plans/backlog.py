@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.sources import filesystem
+from deedbook.runtime import filesystem
 from deedbook.sources.extracts import UNSTORABLE, extract_names, read_lines, validate_extracts
 from deedbook.sources.sales_table import SalesTable
 
@@ -48,8 +48,7 @@ class BacklogLoad:
 
     def store(self, *file_names: str) -> dict[str, bool]:
         """Validate files and store the accepted ones, without recording them. Tell which were accepted."""
-        lines = read_lines(self.spark, self.source).where(F.col("file_name").isin(*file_names))
-        extracts = validate_extracts(lines, refuse=UNSTORABLE)
+        extracts = validate_extracts(read_lines(self.spark, self.source, file_names), refuse=UNSTORABLE)
         if extracts.files_refused < len(file_names):
             self._table().append_by_file(extracts.sales)
         refused = {file.file_name for file in extracts.files.where("NOT accepted").collect()}

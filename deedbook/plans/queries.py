@@ -12,11 +12,11 @@ from deedbook.plans.backlog import BacklogLoad
 from deedbook.plans.loading import load_table, load_with_quarantine, refresh_dashboard
 from deedbook.plans.reporting import run_report, write_chart_data
 from deedbook.quality.profile import describe_columns
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.database import SalesDatabase, embedded_url
 from deedbook.sources.datasets import dataset_path, read_sales
 from deedbook.sources.extracts import read_lines, scan_extracts, validate_extracts
 from deedbook.sources.sales_table import SalesTable
-from deedbook.sources.workspace import scratch_folder
 
 DATABASE_URL_SETTING = "spark.deedbook.databaseUrl"
 

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.concurrency import run_together
 from deedbook.report import outputs
+from deedbook.runtime.concurrency import run_together
 from deedbook.sources.extracts import read_lines, validate_extracts
 from deedbook.sources.report_files import write_csv, write_json
 

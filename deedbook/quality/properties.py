@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from deedbook.functions import addresses as standard
 from deedbook.operators.joins import fits_broadcast, join_on, lookup_join, salted_join
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import ADDRESS_COLUMNS
-from deedbook.sources.workspace import materialize
 
 _SHOWN = ("transaction_id", "date_of_transfer", "price", *ADDRESS_COLUMNS, "town")
 _IDENTITY = ("code", "road", "building", "unit")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.sales import IS_DATED, IS_PRICED
 from deedbook.operators.joins import lookup_join
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import RECORD_COLUMNS
-from deedbook.sources.workspace import materialize
 
 
 def repeated_ids(records: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from deedbook.operators.quantiles import is_outlier, medians, outlier_counts, qu
 from deedbook.operators.ranking import top_k
 from deedbook.operators.reshape import side_by_side
 from deedbook.operators.tallies import price_counts, totals
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import TOKEN_PRICE
-from deedbook.sources.workspace import materialize
 
 LABEL = "property_type_label"
 

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.concurrency import run_together
 from deedbook.functions.labels import timestamp_text
 from deedbook.functions.sales import with_calendar
 from deedbook.operators.ranking import numbered
@@ -15,7 +14,8 @@ from deedbook.operators.reshape import side_by_side
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report import analyses, charts
 from deedbook.report.analyses import COUNTIES, DISTRICTS, EXTREME_SALES, LABEL, POSTCODE_AREAS, Ranking
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.concurrency import run_together
+from deedbook.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.operators.reshape import as_cells
 from deedbook.report import analyses, charts, outputs
 from deedbook.report.analyses import COUNTIES, DISTRICTS, POSTCODE_AREAS
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import read_sales
 from deedbook.sources.report_files import write_csv, write_json
-from deedbook.sources.workspace import scratch_folder
 
 
 def core_stats(spark: SparkSession, data_dir: str) -> DataFrame:

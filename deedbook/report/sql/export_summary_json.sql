@@ -1,6 +1,7 @@
 -- The cells of the summary document.
 WITH records(name, position, record) AS (
-    SELECT 'core_stats', row_number() OVER (), to_json(t) FROM ${core_stats} t
+    SELECT 'core_stats', row_number() OVER (), to_json(t)
+    FROM (SELECT * EXCLUDE (date_min, date_max), date_trunc('second', COLUMNS('^date_')) FROM ${core_stats}) t
     UNION ALL
     SELECT 'by_property_type', row_number() OVER (), to_json(t) FROM ${by_property_type} t
     UNION ALL

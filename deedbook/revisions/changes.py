@@ -15,8 +15,8 @@ from deedbook.operators.joins import hot_key_test, lookup_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import stacked
 from deedbook.operators.sequences import with_previous
+from deedbook.runtime import filesystem
 from deedbook.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from deedbook.sources import filesystem
 from deedbook.sources.keyed_table import KeyedTable
 
 ID = "transaction_id"

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.revisions import changes, reissues, releases
 from deedbook.revisions.summary import MonthlySummary
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.schema import RECORD_COLUMNS
 from deedbook.sources.datasets import read_dataset, read_sales
 from deedbook.sources.sales_table import SalesTable
-from deedbook.sources.workspace import scratch_folder
 
 
 def replace_reissued_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from deedbook.operators.joins import lookup_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import stacked
 from deedbook.revisions.changes import CHANGE_ORDER, ID, IS_USABLE
-from deedbook.sources.workspace import materialize
+from deedbook.runtime.workspace import materialize
 
 # What a release adds to a type's totals, from rows that come (`sign` 1) and go (`sign` -1).
 _MOVEMENTS = {

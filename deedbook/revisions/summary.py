@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.concurrency import run_together
 from deedbook.functions.sales import with_calendar
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.reshape import side_by_side
 from deedbook.report.analyses import price_summary
 from deedbook.revisions.changes import ID, amendable_table, merge_changes
+from deedbook.runtime.concurrency import run_together
+from deedbook.runtime.workspace import materialize
 from deedbook.sources.keyed_table import KeyedTable
-from deedbook.sources.workspace import materialize
 
 _GROUP = ("district", "year", "month")
 _SUMMARISED = (ID, "district", "date_of_transfer", "price")

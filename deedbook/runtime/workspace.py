@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.sources.filesystem import make_transient_folder
+from deedbook.runtime.filesystem import make_transient_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

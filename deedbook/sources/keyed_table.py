@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import conform, empty_frame
-from deedbook.sources import filesystem
+from deedbook.runtime import filesystem
 
 _SLOTS = ("slot-a", "slot-b")
 # Changes are folded in once there are this many merges and they take up this share of the slot.

@@ -20,8 +20,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from deedbook.functions.sales import moment
 from deedbook.operators.reshape import conform, empty_frame
+from deedbook.runtime import filesystem
 from deedbook.schema import SALES_COLUMNS, SALES_SCHEMA
-from deedbook.sources import filesystem
 
 _BASE_LOAD = "base"
 _UNDATED_FOLDER = "sale_year=__HIVE_DEFAULT_PARTITION__"

@@ -6,9 +6,9 @@ Each writes to new scratch space and returns what it has stored after the last b
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.revisions.changes import amendable_table
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import read_dataset
 from deedbook.sources.sales_table import SalesTable
-from deedbook.sources.workspace import scratch_folder
 from deedbook.streaming.alerts import OutlierAlerts
 from deedbook.streaming.figures import LiveDistrictLists, LiveMonthlyTrend, LiveTypeTotals
 from deedbook.streaming.replay import replay

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deedbook.sources import filesystem
-from deedbook.sources.workspace import scratch_folder
+from deedbook.runtime import filesystem
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.streaming.runner import stream_parquet
 
 

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from deedbook.runtime.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from deedbook.sources.report_files import write_csv, write_json
-from deedbook.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.building import ODD_NAMES, SKIPPED_HOUR, frame_of
 from tests.comparing import rows_of
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from deedbook.sources import filesystem
+from deedbook.runtime import filesystem
 from deedbook.sources.keyed_table import KeyedTable
 from tests.building import frame_of
 from tests.comparing import assert_same_rows, final_plan

@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deedbook import settings
-from deedbook.concurrency import run_together
 from deedbook.operators.joins import fits_broadcast, hot_key_test, lookup_join
 from deedbook.operators.quantiles import medians, nearest_rank, order_statistics, trailing_medians
 from deedbook.operators.ranking import latest_per_key, numbered, top_k
@@ -20,6 +19,7 @@ from deedbook.operators.reshape import as_cells, side_by_side
 from deedbook.operators.sequences import with_previous
 from deedbook.operators.shrinkage import with_shrunken_mean
 from deedbook.operators.tallies import price_counts, totals
+from deedbook.runtime.concurrency import run_together
 from tests.building import frame_of, odd_records, sales_of
 from tests.comparing import assert_same_rows, final_plan, rows_of
 
