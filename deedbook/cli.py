@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "--no-charts": {"action": "store_true", "help": "write no chart datasets"},
     "--year": {"type": int, "help": "report on this calendar year only"},
     "--database": {"help": "the catalog database in which to store the dashboard's views"},
+    "--jdbc-class": {"help": "the class that serves the address, if its jar was given with --jars or --packages"},
     "--max-files": {"type": int, "help": "stop after this many files"},
     "--start-from": {"help": "Parquet sales records with which to start the table if it does not exist"},
     "--every": {"help": "keep running and look for input this often, such as '5 minutes'"},
@@ -38,7 +39,7 @@ _ARGUMENTS = {
 _REPORT_OPTIONS = ("--out-dir", "--charts-dir", "--no-charts")
 _COMMANDS = {
     "load": (commands.load, ["source", "table", "--database"]),
-    "load-database": (commands.load_database, ["source", "url"]),
+    "load-database": (commands.load_database, ["source", "url", "--jdbc-class"]),
     "load-years": (commands.load_years, ["source", "table"]),
     "load-backlog": (commands.load_backlog, ["source", "table", "ledger", "--max-files"]),
     "salvage": (commands.salvage, ["source", "table", "quarantine"]),

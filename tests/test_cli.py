@@ -62,7 +62,7 @@ def test_load_and_show_the_dashboard(spark, run):
 
 def test_load_a_database(spark, run):
     url = embedded_url(spark)
-    run(f"load-database @extracts {url}")
+    run(f"load-database @extracts {url} --jdbc-class org.apache.derby.jdbc.EmbeddedDriver")
     assert SalesDatabase(spark, url).read().count() == 1
 
 
