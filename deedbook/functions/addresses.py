@@ -41,9 +41,11 @@ def standard_words(text: Column) -> Column:
     """Capitals and digits, without accents and with single spaces between words."""
     unaccented = F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     words = F.regexp_replace(F.regexp_replace(unaccented, r"[\p{M}'’]", ""), r"[^\p{L}\p{N}]+", " ")
+    # Inside a lambda, where Spark compiles nothing, `isin` would cost more than all the rest together.
+    is_missing = (text == "") | (text == "NULL")
     # Most values are standard already, and one cheap pattern spares them the rest.
     return (
-        F.when(text.isin("", "NULL"), None)
+        F.when(is_missing, None)
         .when(text.rlike(r"\A[A-Z0-9]++(?: [A-Z0-9]++)*+\z"), text)
         .otherwise(first_match(words, r"\S(?:.*\S)?"))
     )
