@@ -13,7 +13,7 @@ from deedbook.operators.ranking import numbered
 from deedbook.operators.reshape import side_by_side
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report import analyses, charts
-from deedbook.report.analyses import COUNTIES, DISTRICTS, EXTREME_SALES, LABEL, POSTCODE_AREAS, Ranking
+from deedbook.report.analyses import COUNTIES, DISTRICTS, EXTREME_SALES, LABEL, POSTCODE_AREAS, Ranking, rank_places
 from deedbook.runtime.concurrency import run_together
 from deedbook.runtime.workspace import materialize
 
@@ -42,15 +42,15 @@ def tally_sales(sales: DataFrame) -> TalliedSales:
 SECTIONS: dict[str, Callable[[TalliedSales], DataFrame]] = {
     "core_stats": lambda tallied: analyses.core_stats(tallied.sales, tallied.prices),
     "by_property_type": lambda tallied: analyses.by_property_type(tallied.prices),
-    "by_county_most_expensive": lambda tallied: analyses.rank_places(tallied.totals, COUNTIES, dearest=True),
-    "by_county_least_expensive": lambda tallied: analyses.rank_places(tallied.totals, COUNTIES, dearest=False),
+    "by_county_most_expensive": lambda tallied: rank_places(tallied.totals, COUNTIES, dearest=True),
+    "by_county_least_expensive": lambda tallied: rank_places(tallied.totals, COUNTIES, dearest=False),
     "freehold_vs_leasehold_overall": lambda tallied: analyses.tenure_overall(tallied.totals),
     "leasehold_share_by_property_type": lambda tallied: analyses.leasehold_share(tallied.totals),
     "monthly_trend": lambda tallied: analyses.monthly_trend(tallied.prices),
     "new_build_premium": lambda tallied: analyses.new_build_premium(tallied.totals),
     "iqr_outlier_counts_by_property_type": lambda tallied: analyses.outlier_rates(tallied.prices),
-    "postcode_area_most_expensive": lambda tallied: analyses.rank_places(tallied.totals, POSTCODE_AREAS, True),
-    "postcode_area_least_expensive": lambda tallied: analyses.rank_places(tallied.totals, POSTCODE_AREAS, False),
+    "postcode_area_most_expensive": lambda tallied: rank_places(tallied.totals, POSTCODE_AREAS, dearest=True),
+    "postcode_area_least_expensive": lambda tallied: rank_places(tallied.totals, POSTCODE_AREAS, dearest=False),
 }
 
 
@@ -81,8 +81,8 @@ def sections_of(document: DataFrame) -> dict[str, DataFrame]:
 
 def place_extremes(sales: DataFrame, ranking: Ranking) -> DataFrame:
     """The dearest places followed by the cheapest. A place that is in both lists appears twice."""
-    dearest = analyses.rank_places(sales, ranking, dearest=True)
-    return _followed_by(dearest, analyses.rank_places(sales, ranking, dearest=False), ranking.length)
+    dearest = rank_places(sales, ranking, dearest=True)
+    return _followed_by(dearest, rank_places(sales, ranking, dearest=False), ranking.length)
 
 
 def sale_extremes(sales: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any filesystem that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,6 +46,13 @@ def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) ->
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not earlier output of this job")
 
 
+def is_read_by(frame: DataFrame, folder: str) -> bool:
+    """Whether computing `frame` reads a file below `folder`."""
+    scheme, _, location = qualified(frame.sparkSession, folder).partition(":")
+    inside = re.compile(rf"{re.escape(scheme)}:/+{re.escape(location.strip('/'))}/")
+    return any(inside.match(unquote(uri)) for uri in frame.inputFiles())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     filesystem, location = _locate(spark, path)

@@ -69,6 +69,8 @@ class SalesTable:
     def replace(self, sales: DataFrame) -> None:
         """Make `sales` the whole content of the table."""
         filesystem.require_replaceable(self.spark, self.path, "load=")
+        if filesystem.is_read_by(sales, self.path):
+            raise ValueError(f"{self.path} cannot be replaced by its own rows, as they would be removed unread")
         # Were this folder column a plain constant, the writer would put a sort of its own in place of ours.
         load = F.explode(F.lit([_BASE_LOAD]))
         self._writer(sales, "static", load=load).parquet(self.path)

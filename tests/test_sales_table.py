@@ -89,6 +89,15 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_is_never_replaced_by_its_own_rows(spark, tmp_path):
+    table, neighbour = (SalesTable(spark, str(tmp_path / name), clustered=False) for name in ("my sales 2", "my sales"))
+    table.replace(sales_of(spark, [record(price=1)]))
+    with pytest.raises(ValueError, match="its own rows"):
+        table.replace(table.read())
+    neighbour.replace(table.read())
+    assert prices(table) == prices(neighbour) == [1]
+
+
 def test_records_without_the_derived_columns_are_rejected(spark, table):
     with pytest.raises(ValueError, match="postcode_area"):
         table.replace(frame_of(spark, [record()]))
