@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from deedbook.settings import SHUFFLE_PARTITIONS
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # A report compiles several hundred classes, many of them more than once with the default cache of 100.
@@ -15,7 +17,6 @@ _DEFAULTS = {
     # Batch jobs gain nothing from short pauses. This applies only where Python starts the JVM.
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def open_session(overrides: dict[str, str] | None = None) -> SparkSession:
@@ -25,6 +26,6 @@ def open_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """
     spark = SparkSession.builder.appName("deedbook").config(map=_DEFAULTS | (overrides or {})).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
     return spark

@@ -27,8 +27,12 @@ HOT_KEY_ROWS = Limit("spark.deedbook.hotKeyRows", 50_000)
 PRICES_PER_TASK = Limit("spark.deedbook.pricesPerTask", 500_000)
 # An index is solved from its full matrix up to this many periods, and by repeated passes beyond it.
 DENSE_PERIODS = Limit("spark.deedbook.densePeriods", 1500)
+# A stream whose state is one row per property type or district keeps it in at most this many partitions.
+SMALL_STATE_PARTITIONS = Limit("spark.deedbook.smallStatePartitions", 4)
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -16,7 +16,7 @@ from deedbook.operators.reshape import stacked
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report.analyses import LABEL, price_summary
 from deedbook.sources.keyed_table import KeyedTable
-from deedbook.streaming.runner import start
+from deedbook.streaming.runner import small_state, start
 
 
 class LiveTypeTotals:
@@ -42,7 +42,8 @@ class LiveTypeTotals:
         )
         self._published.create()
         writer = figures.writeStream.outputMode("complete")
-        return start(writer.foreachBatch(lambda current, _: self._published.replace(current)), checkpoint, every)
+        with small_state(records.sparkSession):
+            return start(writer.foreachBatch(lambda current, _: self._published.replace(current)), checkpoint, every)
 
     def read(self) -> DataFrame:
         """The figures after the last finished batch."""
@@ -65,7 +66,8 @@ class LiveDistrictLists:
             .selectExpr("district", "count", f"{whole_pound_mean()} AS avg_price")
         )
         self._published.create()
-        return start(districts.writeStream.outputMode("complete").foreachBatch(self._publish), checkpoint, every)
+        with small_state(records.sparkSession):
+            return start(districts.writeStream.outputMode("complete").foreachBatch(self._publish), checkpoint, every)
 
     def read(self) -> DataFrame:
         """The lists after the last finished batch."""

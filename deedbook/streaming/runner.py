@@ -1,9 +1,14 @@
 """Opening and starting streams."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from deedbook import settings
+
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of Parquet files with a declared schema, as the files arrive in a folder or below it."""
@@ -15,3 +20,22 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     """Start a stream that looks for new input at the interval `every`, or else ends once it has caught up."""
     triggered = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return triggered.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started inside only a few state partitions.
+
+    A stream takes the session's number of shuffle partitions when it first starts, and writes a file for each of
+    them in every batch. A session sized for whole tables would spend thousands of files on a handful of totals.
+    """
+    key = settings.SHUFFLE_PARTITIONS
+    configured = spark.conf.get(key, None)
+    spark.conf.set(key, min(settings.shuffle_partitions(spark), settings.SMALL_STATE_PARTITIONS.get(spark)))
+    try:
+        yield
+    finally:
+        if configured is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, configured)
