@@ -25,7 +25,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat frame, text included, and tell whether it is small enough to send to every executor."""
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)
-    text = [f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind == "string"]
+    text = [f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
     size = frame.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
     return size <= settings.BROADCAST_BYTES.get(frame.sparkSession)
 

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any filesystem that Spark can reach."""
 
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -83,10 +84,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a new folder that is removed when the application ends, or when the returned function is called."""
     filesystem, location = _locate(spark, folder)
     if filesystem.exists(location):
         raise FileExistsError(folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return lambda: filesystem.delete(location, True)

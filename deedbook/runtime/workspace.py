@@ -4,10 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.runtime.filesystem import make_transient_folder
+from deedbook.runtime.filesystem import make_transient_folder, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,33 +19,75 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Where it names none, a session on one machine gets a temporary folder; a cluster must be configured.
+    Where it names none, a session on one machine gets a temporary folder; a cluster must be configured. On a
+    cluster, a `file:` folder is refused unless it proves to be a mount that the machines share.
     """
     context = spark.sparkContext
+    on_one_machine = context.master.startswith("local")
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if on_one_machine:
+        return configured.rstrip("/") if configured else _temporary_folder()
+    if not configured or (_is_on_disk(spark, configured) and not _is_mounted_everywhere(spark, configured)):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="deedbook-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(f"file://{folder}")
-    return context.getCheckpointDir()
+    return configured.rstrip("/")
+
+
+class Scratch:
+    """A new folder for intermediate results, inside the shared folder.
+
+    It is removed at the end of a `with` block, and otherwise when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._remove = make_transient_folder(spark, self.folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once into Parquet files and return a scan of them.
+
+        Unlike a cache, the files survive lost executors, cut the lineage, and let later readers prune columns.
+        """
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    make_transient_folder(spark, folder)
-    return folder
+    return Scratch(spark, purpose).folder
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into scratch Parquet files and return a scan of them.
+    """Store `frame` in scratch space that lasts until the application ends."""
+    return Scratch(frame.sparkSession, purpose).store(frame)
 
-    Unlike a cache, the files survive lost executors, cut the lineage, and let later readers prune columns.
-    """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="deedbook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
+def _is_on_disk(spark: SparkSession, folder: str) -> bool:
+    return (folder if ":" in folder else qualified(spark, folder)).startswith("file:")
+
+
+@cache
+def _is_mounted_everywhere(spark: SparkSession, folder: str) -> bool:
+    """Have every core write a row below `folder`, and tell whether all of them can be read back."""
+    probe, cores = f"{folder}/probe-{uuid.uuid4().hex}", spark.sparkContext.defaultParallelism
+    remove = make_transient_folder(spark, probe)
+    try:
+        spark.range(cores, numPartitions=cores).write.parquet(f"{probe}/rows")
+        return spark.read.schema("id LONG").parquet(f"{probe}/rows").count() == cores
+    except (Py4JJavaError, PySparkException):
+        return False
+    finally:
+        remove()
