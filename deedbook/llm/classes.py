@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             .selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
         )
         if edges.isEmpty():
-            return roots
+            return roots.select("node", "root")
 
 
 def _followed(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

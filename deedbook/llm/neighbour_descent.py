@@ -159,8 +159,7 @@ class _Search:
             .selectExpr("stack(2, node, other, other, node) AS (node, other)")
             .distinct()
             .join(self._points.where("copies > 1").selectExpr("node AS other", "copies"), "other", "left")
-            .groupBy("node")
-            .agg(F.expr("sum(coalesce(copies, 1)) AS partners"), F.expr("least(node, min(other)) AS root"))
+            .selectExpr("node", "coalesce(copies, 1) AS partners", "least(node, other) AS root")
         )
 
     def _crowded_links(self, graph: DataFrame) -> DataFrame:
