@@ -101,16 +101,29 @@ def _histograms(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.
 
 
 def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """Grow a tree greedily over a grid of cells, and give every cell the Newton step of its leaf."""
-    total_slope, total_curvature = slope.sum(), curvature.sum()
-    best, best_gain = None, total_slope**2 / (total_curvature + _RIDGE)
+    """Grow a tree over a grid of cells, and give every cell the Newton step of its leaf.
+
+    A pure interaction shows in neither feature alone, so a first cut is judged by the quadrants it can lead to.
+    """
+    best, best_gain = None, _gain(slope.sum(), curvature.sum())
     for axis in range(slope.ndim if depth else 0):
-        others = tuple(other for other in range(slope.ndim) if other != axis)
-        pull, weight = slope.sum(others).cumsum()[:-1], curvature.sum(others).cumsum()[:-1]
-        gains = pull**2 / (weight + _RIDGE) + (total_slope - pull) ** 2 / (total_curvature - weight + _RIDGE)
+        grids = [np.moveaxis(grid, axis, 0).reshape(grid.shape[axis], -1) for grid in (slope, curvature)]
+        grids = grids if depth > 1 else [grid.sum(axis=1, keepdims=True) for grid in grids]
+        gains = _gain(*map(_quadrants, grids)).sum(axis=0).max(axis=1)[:-1]
         if gains.max(initial=0) > best_gain:
             best, best_gain = ([gains.argmax() + 1], axis), gains.max()
     if best is None:
-        return np.full(slope.shape, total_slope / (total_curvature + _RIDGE))
+        return np.full(slope.shape, slope.sum() / (curvature.sum() + _RIDGE))
     halves = zip(np.split(slope, *best), np.split(curvature, *best))
     return np.concatenate([_tree(*half, depth - 1) for half in halves], axis=best[1])
+
+
+def _quadrants(grid: np.ndarray) -> np.ndarray:
+    """The sums of the four parts into which cutting after each row and column divides a grid."""
+    corner = grid.cumsum(axis=0).cumsum(axis=1)
+    above, before = corner[:, -1:], corner[-1:]
+    return np.array([corner, above - corner, before - corner, corner[-1, -1] - above - before + corner])
+
+
+def _gain(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope**2 / (curvature + _RIDGE)
