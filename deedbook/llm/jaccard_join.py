@@ -1,14 +1,14 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Documents with the same words become one node, and nodes are shuffled on their band hashes. Those that share
-   no bucket with another are done.
-2. The others are dealt into *cells* of bounded size, such that near copies tend to lie together. Two cells that
-   have a bucket in common form a *tile*, and so does a cell with itself.
+   no bucket with another are done, and their texts never move.
+2. The pairs of the others are divided among tiles of bounded size.
 3. A task takes the texts of one tile, verifies every pair that shares a band on the full n-gram sets, and
    returns a link summary.
 
-Every pair lies in exactly one tile however many bands it shares, so pairs are never listed, shuffled or capped.
-A bucket of any size is spread over as many tiles as it needs.
+Pairs are thus never listed, shuffled or capped. Counting the links within a crowd of different near copies
+takes time in proportion to their pairs, spread over many tasks. Finding only the class of a crowd whose members
+are mostly linked to each other takes time in proportion to its size.
 """
 
 from functools import partial
@@ -20,16 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.batches import in_slices, struct_of, whole_text
-from deedbook.llm.classes import LINK_SUMMARY, classify, summarise_links
+from deedbook.llm.buckets import shared_buckets
+from deedbook.llm.classes import LINK_SUMMARY, classify, connected_components, summarise_links
 from deedbook.llm.identity import one_row_per_id
 from deedbook.llm.minhash import Banding, jaccard, word_grams
 from deedbook.llm.ragged import Ragged
+from deedbook.llm.tiles import crowd_tiles, deal_into_cells, meeting_tiles, pairs_of
 from deedbook.operators.joins import lookup_join
 from deedbook.runtime.workspace import Scratch, materialize
 
-# However short their texts, a cell holds about this many nodes at most.
-_CELL_NODES = 1024
-
 
 def find_similar_documents(
     documents: DataFrame,
@@ -37,28 +36,23 @@ def find_similar_documents(
     gram_words: int = 5,
     recall: float = 0.9999,
     max_hashes: int = 128,
-    cell_bytes: int = 4 << 20,
+    count_links: bool = True,
+    cell_nodes: int = 1024,
 ) -> DataFrame:
     """Link the `documents` (integer `doc_id`, `text`) whose similarity is at least `threshold`.
 
-    Gives one row for each document: `doc_id`, `class_id` (the smallest id that its links reach), `n_links` (the
-    other documents linked directly) and `kept` (whether it is the first of its class). No link is below the
-    threshold. One exactly at it is found with a chance of `recall`, and closer ones more surely.
+    Gives one row for each document: `doc_id`, `class_id` (the smallest id that its links reach), with
+    `count_links` its `n_links` (the other documents linked directly), and `kept` (whether it is the first of its
+    class). No link is below the threshold. One exactly at it is found with a chance of `recall`, and closer ones
+    more surely.
 
     Words are in lower case and parted by white space; a text of fewer than `gram_words` is one n-gram. Null
     text and text without words link with nothing. Rows without an id are left out, rows that share one are one
-    document, other columns are ignored, and no rows give no rows. `cell_bytes` does not change the result.
+    document, other columns are ignored, and no rows give no rows. `cell_nodes` does not change the result.
     """
-    banding = Banding.for_recall(threshold, recall, max_hashes)
-    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
-    texts = texts.select(F.col("doc_id").cast("long").alias("node"), "text")
-    sign = partial(_signatures, gram_words=gram_words, banding=banding)
+    sign = partial(_signatures, gram_words=gram_words, banding=Banding.for_recall(threshold, recall, max_hashes))
     signature = in_slices(sign, "digest BINARY, bands ARRAY<LONG>, bytes LONG", whole_text("text"))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        left, right = _candidate_pairs(tile)
-        linked = jaccard(word_grams(tile["text"].combine_chunks(), gram_words), left, right) >= threshold
-        return summarise_links(tile, left[linked], right[linked])
+    texts = one_row_per_id(documents.selectExpr("bigint(doc_id) AS node", "text"), "node")
 
     with Scratch(documents.sparkSession, "similar") as scratch:
         signed = scratch.store(texts.select(F.col("node").alias("id"), signature.alias("s")).select("id", "s.*"))
@@ -67,80 +61,73 @@ def find_similar_documents(
             .groupBy("digest", "bands")
             .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
         )
-        placed = _deal_into_cells(nodes, cell_bytes, scratch)
-        summary = scratch.store(
-            lookup_join(texts, placed.select("node"), ["node"], "semi")
-            .join(placed.join(scratch.store(_tiles(placed)), "cell"), "node")
-            .select("first", "second", "cell", "node", "copies", "bands", whole_text("text").alias("text"))
-            .groupBy("first", "second")
-            .applyInArrow(verify, LINK_SUMMARY)
-        )
+        summary = _Linker(texts, threshold, gram_words, cell_nodes, scratch).links(nodes, count_links)
         repeated = nodes.where("copies > 1").select("digest", "node", "copies")
         members = signed.join(repeated, "digest", "left").selectExpr("id", "coalesce(node, id) AS node", "copies")
-        classes = classify(members, summary, scratch)
-        return materialize(classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept"), "classes")
+        columns = ["id AS doc_id", "class_id", *(["n_links"] if count_links else []), "id = class_id AS kept"]
+        return materialize(classify(members, summary, scratch).selectExpr(*columns), "classes")
 
 
 def drop_similar_documents(documents: DataFrame, **options) -> DataFrame:
     """The first document of each class of `find_similar_documents`, with all its columns."""
     documents = one_row_per_id(documents, "doc_id")
-    dropped = find_similar_documents(documents, **options).where("NOT kept").select("doc_id")
+    dropped = find_similar_documents(documents, count_links=False, **options).where("NOT kept").select("doc_id")
     return lookup_join(documents, dropped, ["doc_id"], "anti")
 
 
+class _Linker:
+    """Finds the links between nodes, fetching their `texts` as it needs them."""
+
+    def __init__(self, texts: DataFrame, threshold: float, gram_words: int, cell_nodes: int, scratch: Scratch):
+        self._texts, self._threshold, self._gram_words = texts, threshold, gram_words
+        self._cell_nodes, self._scratch = cell_nodes, scratch
+
+    def links(self, nodes: DataFrame, complete: bool) -> DataFrame:
+        """The stored link summary. Unless it must be `complete`, it lacks links that join no two classes."""
+        scratch = self._scratch
+        met = shared_buckets(nodes, self._grams_of, self._threshold, self._cell_nodes, scratch)
+        anchored = scratch.store(met.join(nodes.drop("digest"), "node"))
+        placed = deal_into_cells(anchored, self._cell_nodes, scratch).selectExpr("*", "bigint(NULL) AS root")
+        if complete or placed.where("cells > 1").isEmpty():
+            return self._verified(placed, meeting_tiles(placed, scratch))
+
+        # Comparing each cell of a crowd with one other puts most of it in one class, which needs no more work.
+        early = self._verified(placed, crowd_tiles(placed))
+        roots = connected_components(early.where("node != root").select("node", "root"), scratch)
+        by_class = F.expr("IF(root IS NULL, anchor, xxhash64(root, 'class'))")
+        anchored = scratch.store(anchored.join(roots, "node", "left").withColumn("anchor", by_class))
+        placed = deal_into_cells(anchored, self._cell_nodes, scratch)
+        return early.union(self._verified(placed, meeting_tiles(placed, scratch)))
+
+    def _texts_of(self, nodes: DataFrame) -> DataFrame:
+        return lookup_join(self._texts, nodes.select("node"), ["node"], "semi").withColumn("text", whole_text("text"))
+
+    def _grams_of(self, nodes: DataFrame) -> DataFrame:
+        grams = in_slices(partial(_gram_lists, gram_words=self._gram_words), "ARRAY<LONG>", F.col("text"))
+        return self._texts_of(nodes).select("node", F.array_distinct(grams).alias("grams"))
+
+    def _verified(self, placed: DataFrame, wanted_tiles: DataFrame) -> DataFrame:
+        threshold, gram_words = self._threshold, self._gram_words
+
+        def verify(tile: pa.Table) -> pa.Table:
+            bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+            left, right = pairs_of(tile, bands)
+            linked = jaccard(word_grams(tile["text"].combine_chunks(), gram_words), left, right) >= threshold
+            return summarise_links(tile, left[linked], right[linked])
+
+        places = placed.select("cell", "node", "copies", "bands").join(self._scratch.store(wanted_tiles), "cell")
+        tiled = self._texts_of(placed).join(places, "node").groupBy("host", "batch")
+        return self._scratch.store(tiled.applyInArrow(verify, LINK_SUMMARY))
+
+
+def _gram_lists(texts: pa.Array, gram_words: int) -> pa.Array:
+    grams = word_grams(texts, gram_words)
+    return grams.holding(grams.values.view(np.int64)).to_lists()
+
+
 def _signatures(texts: pa.Array, gram_words: int, banding: Banding) -> pa.Array:
     grams = word_grams(texts, gram_words)
     sequences = grams.to_binary().to_numpy(zero_copy_only=False)
     digests = pa.array([xxhash.xxh3_128_digest(hashes) if hashes else None for hashes in sequences], pa.binary())
     bands = Ragged(banding.band_hashes(grams).ravel(), np.arange(len(texts) + 1) * banding.bands)
     return struct_of(digest=digests, bands=bands.to_lists(), bytes=Ragged.of_bytes(texts).sizes)
-
-
-def _deal_into_cells(nodes: DataFrame, cell_bytes: int, scratch: Scratch) -> DataFrame:
-    """The nodes that share a bucket, each with those `buckets` and its `cell`.
-
-    A node's *anchor* is the least hash of the nodes that it meets in any bucket, so that nearly all of a group
-    of near copies have the same. The nodes of an anchor are spread over as many cells as their texts fill.
-    """
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = scratch.store(
-        entries.groupBy("bucket")
-        .agg(F.min(F.xxhash64("node")).alias("anchor"), F.count("*").alias("nodes"))
-        .where("nodes > 1")
-        .drop("nodes")
-    )
-    anchored = scratch.store(
-        entries.join(buckets, "bucket")
-        .groupBy("node")
-        .agg(F.min("anchor").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-        .join(nodes.drop("digest"), "node")
-    )
-    load = F.sum(F.greatest(F.col("bytes") / cell_bytes, F.lit(1 / _CELL_NODES)))
-    crowds = scratch.store(anchored.groupBy("anchor").agg(F.ceil(load).alias("cells")).where("cells > 1"))
-    cell = F.expr("xxhash64(anchor, pmod(xxhash64(anchor, node), coalesce(cells, 1)))").alias("cell")
-    return scratch.store(anchored.join(crowds, "anchor", "left").select(cell, "node", "copies", "bands", "buckets"))
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """A row for each `cell` of each tile, which is named by its `first` and `second` cell."""
-    present = placed.select("cell", F.explode("buckets").alias("bucket")).groupBy("bucket", "cell").count()
-    return (
-        present.withColumnRenamed("cell", "first")
-        .join(present.selectExpr("bucket", "cell AS second"), "bucket")
-        .where("first < second OR (first = second AND count > 1)")
-        .select("first", "second")
-        .distinct()
-        .withColumn("cell", F.explode(F.array_distinct(F.array("first", "second"))))
-    )
-
-
-def _candidate_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, one from each cell of a tile, that share a band."""
-    cells, bands = tile["cell"].to_numpy(), Ragged.of_lists(tile["bands"].combine_chunks()).values
-    first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-    left, right = np.flatnonzero(cells == first), np.flatnonzero(cells == second)
-    meet = np.zeros((len(left), len(right)), bool)
-    for band in bands.reshape(len(cells), -1).T:
-        meet |= band[left, None] == band[right]
-    rows, columns = np.nonzero(np.triu(meet, 1) if first == second else meet)
-    return left[rows], right[columns]

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from deedbook.llm import queries
-from deedbook.llm.jaccard_join import find_similar_documents
+from deedbook.llm import jaccard_join, queries
+from deedbook.llm.jaccard_join import drop_similar_documents, find_similar_documents
 from deedbook.llm.minhash import Banding, jaccard, word_grams
+from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, classes_by_hand, edited, prose, query_corpus, table_of, with_clashing_columns
 
 
@@ -61,13 +62,32 @@ def test_sample_documents_are_linked_as_by_brute_force(spark, sample_data):
     assert classes_of(queries.similar_documents(spark, sample_data)) == expected
 
 
-def test_a_hot_group_is_split_into_tiles_without_losing_a_link(spark, as_if_huge):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_hot_group_is_split_into_tiles_without_losing_a_link(spark, as_if_huge, count_links):
     crowd = [edited(prose(1, 150), seed, 1 + seed % 3) for seed in range(150)]
     chain = [numbered_words("chain", start, start + 100) for start in range(0, 120, 8)]
     at_the_threshold = [numbered_words("edge", start, start + 49) for start in (0, 5, 11)]
     shared_passage = [f"{prose(2, 60)} {prose(seed, 25)}" for seed in range(100, 140)]
+    shared_passage += [f"{text} and more" for text in shared_passage[:9]]
     long_ones = [prose(3, 30_000), edited(prose(3, 30_000), 0, 100), prose(3, 30_000) + prose(4, 15_000)]
     texts = [*crowd, *[crowd[0]] * 50, crowd[1].upper(), *chain, *at_the_threshold, *shared_passage, *long_ones]
     rows = [((at * 37) % 1009 - 300, text) for at, text in enumerate(texts + ODD_TEXTS * 2)]
     documents = with_clashing_columns(table_of(spark, "documents", [*rows, rows[0], (None, crowd[0])]))
-    assert classes_of(find_similar_documents(documents.repartition(3), cell_bytes=20_000)) == by_brute_force(rows)
+    found = find_similar_documents(documents.repartition(3), count_links=count_links, cell_nodes=8)
+    expected = by_brute_force(rows)
+    assert_same_rows(found.select("doc_id", "class_id"), [(doc_id, own) for doc_id, (_, own) in expected.items()])
+    assert not count_links or classes_of(found) == expected
+
+
+@pytest.mark.parametrize("own_words, classes", [(40, 400), (5, 1)], ids=["shared passage", "crowd of near copies"])
+def test_finding_classes_does_not_compare_all_pairs_of_a_large_bucket(spark, monkeypatch, own_words, classes):
+    meeting_tiles, cells_shipped = jaccard_join.meeting_tiles, []
+
+    def counted(placed, scratch):
+        cells_shipped.append((found := meeting_tiles(placed, scratch)).count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "meeting_tiles", counted)
+    texts = [f"{prose(0, 120)} {numbered_words(f'w{seed}x', 0, own_words)}" for seed in range(400)]
+    assert drop_similar_documents(table_of(spark, "documents", enumerate(texts)), cell_nodes=8).count() == classes
+    assert sum(cells_shipped) <= 4 * len(texts) / 8
