@@ -1,6 +1,7 @@
 """Joins in which null is a key like any other and no key can swamp a task."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ _BYTES_PER_FIELD = 8
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on same-named keys, where null matches null."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = {key: _unused_name(left, f"right_{key}") for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
@@ -72,6 +73,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     # The input partition is the salt: it parts even exact copies, and a retried task sees the same value.
     salts = F.when(is_hot, settings.shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    salt = _unused_name(rows, "salt")
+    salted_rows = rows.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted_rows, salted_lookup, [*keys, salt], how).drop(salt)
+
+
+def _unused_name(frame: DataFrame, purpose: str) -> str:
+    taken = {name.lower() for name in frame.columns}
+    return next(name for depth in count(1) if (name := "_" * depth + purpose.lower()) not in taken)

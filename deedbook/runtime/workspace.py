@@ -46,6 +46,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the folder with everything stored in it."""
         self._remove()
 
     def store(self, frame: DataFrame) -> DataFrame:
