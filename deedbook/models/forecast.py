@@ -4,20 +4,26 @@ A county's own months are too noisy to show a season, so all counties lend their
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import month_index, start_of_year
 from deedbook.runtime.workspace import materialize
 
-# The national pattern is learnt from at most this many recent months, and has no trend under two years.
-_PATTERN_MONTHS = 120
-_MONTHS_FOR_TREND = 24
-# A month counts this much as the same month a year later towards a county's share.
-_YEARLY_DECAY = 0.7
+# Every month counts: this much as the same month a year later, towards the pattern and towards a county's share.
+_PATTERN_DECAY = 0.95
+_SHARE_DECAY = 0.7
+# The evidence, in months, that there is no season and no trend. It outweighs a short history and fades with a long.
+_SEASON_PRIOR = 0.05
+_TREND_PRIOR = 0.5
+# However far ahead, a trend adds no more than it would in this many years.
+_TREND_YEARS = 20
 # Months further from the pattern than this many typical errors, such as those of a slump, lose weight.
 _OUTLIER_ERRORS = 3.0
 _REWEIGHTINGS = 25
+# A county's month loses weight beyond this many times the middle one of the months around it.
+_SPIKE_FACTOR = 3
+_MONTHS_AROUND = 6
 
 
 def forecast_volumes(sales: DataFrame, year: int, min_sales: int = 30) -> DataFrame:
@@ -31,11 +37,11 @@ def forecast_volumes(sales: DataFrame, year: int, min_sales: int = 30) -> DataFr
         .groupBy("county", (month_index() - january).alias("offset"))
         .agg(F.count("*").alias("n"))
     )
-    months = materialize(counts.withColumn("usual", _without_spikes()), "county-months")
-    recent = months.where(F.col("offset").between(-_PATTERN_MONTHS, -1))
-    national = _project_year(dict(recent.groupBy("offset").agg(F.sum("usual")).collect()))
+    months = materialize(_with_usual_count(counts), "county-months")
+    # There is one row per calendar month here, however many sales there are.
+    national = _project_year(dict(months.where("offset < 0").groupBy("offset").agg(F.sum("usual")).collect()))
 
-    recent_weight = F.expr(f"sum(if(offset < 0, usual * pow({_YEARLY_DECAY}D, -offset / 12), 0))")
+    recent_weight = F.expr(f"sum(if(offset < 0, usual * pow({_SHARE_DECAY}D, -offset / 12), 0))")
     counties = months.groupBy("county").agg(
         F.expr("sum(if(offset < 0, n, 0)) AS earlier_sales"),
         recent_weight.alias("recent_weight"),
@@ -55,35 +61,37 @@ def forecast_volumes(sales: DataFrame, year: int, min_sales: int = 30) -> DataFr
     )
 
 
-def _without_spikes() -> Column:
-    """A month's count as evidence of the county's size: at most twice that of its third busiest month.
+def _with_usual_count(counts: DataFrame) -> DataFrame:
+    """Add each month's `usual` count, which leans on the months around it as far as its own is a spike.
 
     A large portfolio or a file loaded many times fills a single month, and says nothing about next year.
     """
-    busiest_first = Window.partitionBy("county", F.col("offset") < 0).orderBy(F.desc("n"))
-    all_months = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.least("n", 2 * F.coalesce(F.nth_value("n", 3).over(all_months), F.lit(1)))
+    around = Window.partitionBy("county", F.col("offset") < 0).orderBy("offset")
+    neighbours = F.sort_array(F.collect_list("n").over(around.rowsBetween(-_MONTHS_AROUND, _MONTHS_AROUND)))
+    typical = F.expr("neighbours[(size(neighbours) - 1) DIV 2]")
+    weight = F.least(F.lit(1), _SPIKE_FACTOR * (typical + 1) / F.col("n")) ** 2
+    usual = typical + weight * (F.col("n") - typical)
+    return counts.withColumn("neighbours", neighbours).withColumn("usual", usual).drop("neighbours")
 
 
-def _project_year(counts_by_offset: dict[int, int]) -> np.ndarray:
+def _project_year(counts_by_offset: dict[int, float]) -> np.ndarray:
     """Continue monthly counts, keyed by their negative offset from January, through the next twelve months.
 
-    The fit is a robust regression of log counts on a level for each month of the year and a common trend.
+    The fit is a robust ridge regression of log counts on a level, an effect for each month of the year and a
+    trend. A month without a sale anywhere is a gap in the register, and no evidence either way.
     """
     if not counts_by_offset:
         return np.zeros(12)
-    offsets = np.arange(min(counts_by_offset), max(counts_by_offset) + 1)
-    observed = np.log([counts_by_offset.get(offset, 0) + 0.5 for offset in offsets])
-    level = observed.mean()
+    offsets, observed = np.array(list(counts_by_offset)), np.log(list(counts_by_offset.values()))
+    years, years_ahead = (offsets - offsets.max()) / 12, (np.arange(12) - offsets.max()) / 12
+    history = np.column_stack([np.ones(len(offsets)), np.eye(12)[offsets % 12], years])
+    future = np.column_stack([np.ones(12), np.eye(12), _TREND_YEARS * np.tanh(years_ahead / _TREND_YEARS)])
+    prior = np.diag([0, *[_SEASON_PRIOR] * 12, _TREND_PRIOR])
 
-    def design(at: np.ndarray) -> np.ndarray:
-        trend = at / 12 if len(offsets) >= _MONTHS_FOR_TREND else np.zeros(len(at))
-        return np.column_stack([np.eye(12)[at % 12], trend])
-
-    history, weights = design(offsets), np.ones(len(offsets))
+    weights = recency = _PATTERN_DECAY**-years
     for _ in range(_REWEIGHTINGS):
-        pattern = np.linalg.lstsq(history * weights[:, None], (observed - level) * weights, rcond=None)[0]
-        errors = np.abs(observed - level - history @ pattern)
+        pattern = np.linalg.solve(history.T * weights @ history + prior, history.T * weights @ observed)
+        errors = np.abs(observed - history @ pattern)
         tolerated = _OUTLIER_ERRORS * np.median(errors) + 1e-9
-        weights = tolerated / np.maximum(errors, tolerated)
-    return np.maximum(np.exp(level + design(np.arange(12)) @ pattern) - 0.5, 0)
+        weights = recency * (tolerated / np.maximum(errors, tolerated)) ** 2
+    return np.exp(future @ pattern)

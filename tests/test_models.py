@@ -15,7 +15,7 @@ from deedbook.models.segments import segment_areas
 from deedbook.models.tenure import estimate_tenure
 from deedbook.models.valuation import value_sales
 from deedbook.sources.datasets import read_sales
-from tests.building import record, sales_of
+from tests.building import frame_of, record, sales_of
 from tests.comparing import assert_matches_sql, assert_same_rows, query_data, rows_of
 
 HELD_OUT = "year(date_of_transfer) >= 2025"
@@ -120,6 +120,28 @@ def test_one_month_flooded_with_copies_does_not_move_a_forecast(spark):
     assert [month.forecast_count for month in forecast.collect()] == pytest.approx([20] * 24, rel=0.03)
 
 
+def yearly_forecast(spark, counts: list[int], last_year: int = 2024) -> float:
+    """The sales expected in 2025 after a history of monthly counts that ends with December of `last_year`."""
+    months = [divmod(last_year * 12 + 11 - back, 12) for back in reversed(range(len(counts)))]
+    days = [datetime(year, month + 1, 1) for (year, month), count in zip(months, counts) for _ in range(count)]
+    sales = frame_of(spark, [{"date_of_transfer": day} for day in days])
+    return sum(month.forecast_count for month in forecast_volumes(sales, 2025).collect())
+
+
+def test_every_month_of_a_long_history_enters_the_forecast(spark):
+    assert yearly_forecast(spark, [10] * 84, last_year=2014) == pytest.approx(120)
+    recent = [40 + month * 7 % 11 for month in range(120)]
+    assert yearly_forecast(spark, [38] * 60 + recent) > 1.01 * yearly_forecast(spark, [45] * 60 + recent)
+
+
+def test_one_more_month_of_history_makes_no_jump(spark):
+    assert [yearly_forecast(spark, [100] * months) for months in (1, 2, 3)] == pytest.approx([1200] * 3)
+    growing = [round(30 * 1.025**month) for month in range(25)]
+    shorter, two_years, longer = (yearly_forecast(spark, growing[-months:]) for months in (23, 24, 25))
+    assert shorter == pytest.approx(two_years, rel=0.03) == longer
+    assert two_years > 1.2 * sum(growing[-12:])
+
+
 @pytest.mark.parametrize("model", [value_sales, estimate_tenure, forecast_volumes])
 def test_without_training_rows_there_are_no_predictions(spark, model):
     assert model(sales_of(spark, [record(date_of_transfer=datetime(2025, 1, 1))] * 40), 2025).isEmpty()
