@@ -15,7 +15,7 @@ from deedbook.llm.jaccard_join import drop_similar_documents
 from deedbook.llm.language import train_language_identifier
 from deedbook.llm.packing import cut_into_pieces, pack_pieces
 from deedbook.llm.quality import train_quality_classifier
-from deedbook.runtime.workspace import materialize
+from deedbook.runtime.workspace import Scratch
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -67,7 +67,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the data folder's `documents`, storing each result as Parquet for the next to read."""
-    docs = corpus.read_table(spark, sf_dir, "documents")
+    docs, previous = corpus.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        scratch = Scratch(spark, name)
+        docs = scratch.store(stage(spark, docs, sf_dir))
+        if previous is not None:
+            previous.close()
+        previous = scratch
     return docs

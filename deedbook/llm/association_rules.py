@@ -48,7 +48,8 @@ def mine_rules(
             FPGrowth(minSupport=least / total, minConfidence=min_confidence)
             .fit(baskets)
             .associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
-            .selectExpr("antecedent", f"substring(consequent[0], {len(_VERDICT) + 1}) AS verdict", "confidence", "support")
+            .withColumn("verdict", F.substr(F.col("consequent")[0], F.lit(len(_VERDICT) + 1)))
+            .select("antecedent", "verdict", "confidence", "support")
         )
         rules = scratch.store(
             lookup_join(rules.withColumn("token", F.explode("antecedent")), frequent, ["token"])

@@ -81,7 +81,8 @@ def _lay_out(element: Element, setting: _Setting) -> Iterator[Iterator]:
         cell = Canvas()
         yield from _content(element, setting._replace(canvas=cell, markers=None))
         columns, rows = (max(_integer(element, span, 1), 1) for span in ("colspan", "rowspan"))
-        setting.table.add_cell(cell.finish(), columns, rows, style.get("text-align", attributes.get("align", "").lower()))
+        alignment = style.get("text-align", attributes.get("align", "").lower())
+        setting.table.add_cell(cell.finish(), columns, rows, alignment)
     elif tag == "tr":
         setting.table.start_row()
         yield from _content(element, setting)

@@ -1,4 +1,4 @@
-"""What the operators that refer to rows by id do about null and repeated ids."""
+"""Working with ids: settling null and repeated ones, and drawing samples by them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +21,12 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     contested = lookup_join(rows, repeated, [key], "semi").select(key, F.struct("*").alias("_row"))
     chosen = contested.groupBy(key).agg(F.max_by("_row", F.xxhash64(F.to_json("_row"))).alias("_row"))
     return lookup_join(rows, repeated, [key], "anti").union(chosen.select("_row.*"))
+
+
+def sample_by_id(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """`size` of the stored rows, or all if they are fewer: those whose unique `key` has the least hashes.
+
+    All but about twice as many are ruled out in the scan, so the task that makes the choice gets few rows.
+    """
+    place = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(max(rows.count(), 1)))
+    return rows.where(place < 2 * size + 100).orderBy(place, key).limit(size)

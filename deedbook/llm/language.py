@@ -70,7 +70,9 @@ class LanguageIdentifier:
         A text that is null or has no letter is `und` with score 0, and so is every text if no language was
         learnt. Of equally likely languages, the first in order wins.
         """
-        return in_slices(self._identify, "lang STRING, score DOUBLE", whole_text(text))
+        # Each word of a slice gets a score for every language, so many languages call for shorter slices.
+        size = SLICE_SIZE // (1 + len(self.languages) // 32)
+        return in_slices(self._identify, "lang STRING, score DOUBLE", whole_text(text), size)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         if not self.languages:

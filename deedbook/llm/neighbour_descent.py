@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from deedbook.llm import vectors
 from deedbook.llm.batches import in_slices
 from deedbook.llm.classes import LINK_SUMMARY, classify
-from deedbook.llm.identity import one_row_per_id
+from deedbook.llm.identity import one_row_per_id, sample_by_id
 from deedbook.llm.vectors import Descent
 from deedbook.runtime.workspace import Scratch, materialize
 
@@ -88,11 +88,12 @@ class _Search:
         """Lists of likely neighbours, not yet compared."""
         sketch = partial(vectors.sketch, trees=trees, seed=seed)
         sketched = in_slices(sketch, "sketch BINARY, codes ARRAY<LONG>", F.col("vector")).alias("s")
+        leaf_mates = partial(vectors.seed_neighbours, descent=self._descent)
         ranked = (
             self._store(self._points.select("group", "node", sketched).select("group", "node", "s.*"))
             .select("group", "node", "sketch", F.posexplode("codes").alias("tree", "code"))
             .orderBy("tree", "group", "code", "node")
-            .mapInArrow(partial(vectors.seed_neighbours, descent=self._descent), "node LONG, other LONG, distance DOUBLE")
+            .mapInArrow(leaf_mates, "node LONG, other LONG, distance DOUBLE")
             .distinct()
             .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("distance", "other")))
             .where(F.col("rank") <= self._descent.neighbours)
@@ -181,7 +182,7 @@ class _Search:
 
     def _audit(self, summary: DataFrame, seed: int) -> float:
         """The mean share of their links that sampled vectors were found to have; 1 if none has any."""
-        queries = self._points.orderBy(F.xxhash64("node", F.lit(seed))).limit(self._descent.audit_queries).toArrow()
+        queries = sample_by_id(self._points, "node", self._descent.audit_queries, seed).toArrow()
         count = partial(vectors.count_partners, queries=queries, threshold=self._descent.threshold)
         found = summary.where(F.col("node").isin(queries["node"].to_pylist()))
         return (

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from deedbook.llm.additive_model import AdditiveModel, fit_additive_model
 from deedbook.llm.batches import in_slices, whole_text
+from deedbook.llm.identity import sample_by_id
 from deedbook.llm.ragged import Ragged
 from deedbook.llm.text_features import FEATURE_NAMES, text_features
+from deedbook.runtime.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -38,23 +40,23 @@ def train_quality_classifier(documents: DataFrame, labels: DataFrame, max_exampl
     null or name no document are ignored. A repeated id is one example, with its lowest label. Without any
     example, every text scores 0.5.
     """
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(documents.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    examples = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", in_slices(_feature_lists, "ARRAY<DOUBLE>", whole_text("text")).alias("features"))
-        .groupBy("doc_id", "quality")
-        .agg(F.max("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
     )
+    features = in_slices(_feature_lists, "ARRAY<DOUBLE>", whole_text("text"))
+    with Scratch(documents.sparkSession, "examples") as scratch:
+        examples = (
+            documents.select("doc_id", "text")
+            .join(F.broadcast(sample_by_id(scratch.store(usable), "doc_id", max_examples)), "doc_id")
+            .select("doc_id", "quality", features.alias("features"))
+            .groupBy("doc_id", "quality")
+            .agg(F.max("features").alias("features"))
+            .toArrow()
+            .sort_by("doc_id")
+        )
     rows = Ragged.of_lists(examples["features"].combine_chunks()).values.reshape(-1, len(FEATURE_NAMES))
     return QualityClassifier(fit_additive_model(rows, examples["quality"].to_numpy()))
 

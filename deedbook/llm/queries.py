@@ -38,7 +38,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them restores its text."""
     tokenizer = UnigramTokenizer(read_pieces(tokenizer_path(corpus.PIECE_MODEL)))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode_checked("text").alias("pieces"))
+    documents = read_table(spark, data_dir, "documents")
+    encoded = documents.select("doc_id", tokenizer.encode_checked("text").alias("pieces"))
     return encoded.selectExpr("doc_id", "pieces.ids", "size(pieces.ids) AS n_tokens", "pieces.restores AS round_trip")
 
 

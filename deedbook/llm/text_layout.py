@@ -103,7 +103,8 @@ class Table:
         for cell in sorted(self._cells, key=lambda cell: cell.end_column):
             needed = max((_width(line) + _COLUMN_GAP for line in cell.lines), default=0)
             furthest = starts[cell.end_column] = min(max(furthest, starts[cell.first_column] + needed), _FURTHEST_START)
-        return [line for _, row in groupby(self._cells, lambda cell: cell.row) for line in _row_lines(list(row), starts)]
+        rows = groupby(self._cells, lambda cell: cell.row)
+        return [line for _, row in rows for line in _row_lines(list(row), starts)]
 
 
 def _row_lines(cells: list[_Cell], starts: dict[int, int]) -> list[str]:

@@ -74,7 +74,8 @@ class _Encoder:
         """Lower-case Latin words need no normalising or splitting, which are most of the tokenizer's work."""
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         spelling = [chr(point) if point < 128 else spell(chr(point))[0][0] for point in range(256)]
-        spelt, merge = " ".join(stems.to_numpy(zero_copy_only=False)).translate(spelling), self._tokenizer.model.tokenize
+        spelt = " ".join(stems.to_numpy(zero_copy_only=False)).translate(spelling)
+        merge = self._tokenizer.model.tokenize
         return pa.array([[token.id for token in merge(stem)] for stem in spelt.split()], _ID_LISTS)
 
 
@@ -82,4 +83,5 @@ def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Latin words in lower case and parted from their closing punctuation, and any others as they are."""
     stems = pc.utf8_lower(pc.ascii_rtrim(words, _CLOSING_MARKS))
     marks = pc.utf8_ltrim(words, "".join(filter(str.isalpha, map(chr, range(256)))))
-    return pc.if_else(pc.match_substring_regex(words, _LATIN_WORD), pc.binary_join_element_wise(stems, marks, " "), words)
+    is_latin = pc.match_substring_regex(words, _LATIN_WORD)
+    return pc.if_else(is_latin, pc.binary_join_element_wise(stems, marks, " "), words)

@@ -9,6 +9,7 @@ from deedbook.llm.html_text import render_page, visible_text
 from tests.comparing import final_plan, rows_of
 from tests.llm.building import query_corpus, table_of
 
+TAGS = "p b li ol table tr td th tbody caption pre dd h1 a".split()
 RENDERED = {
     "white space": ("  a \n <b> b</b><i>c </i>\td&nbsp;&amp;&#65;&copy 1 < 2", "a bc d &A© 1 < 2"),
     "blocks": ("<h1>A</h1><p>b</p><div>c</div><div><div>d</div></div>e<hr>f", "A\n\nb\n\nc\nd\ne\n\nf"),
@@ -48,7 +49,7 @@ def test_a_page_is_laid_out_as_a_browser_shows_it(page, text):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.tuples(st.booleans(), st.sampled_from("p b li ol table tr td th tbody caption pre dd h1 a".split()))))
+@given(st.lists(st.tuples(st.booleans(), st.sampled_from(TAGS))))
 def test_no_tangle_of_tags_loses_or_repeats_text(tags):
     text = render_page("".join(f"<{'/' * closes}{tag}>[{at}]" for at, (closes, tag) in enumerate(tags)))
     assert all(text.count(f"[{at}]") == 1 for at in range(len(tags)))
@@ -68,6 +69,7 @@ def test_null_empty_repeated_and_very_long_pages(spark):
 def test_sample_pages_keep_their_headings_and_lose_their_markup(spark, sample_data):
     rendered = queries.page_texts(spark, sample_data)
     texts = dict(rows_of(rendered))
-    headings = query_corpus("SELECT page_id, regexp_extract(coalesce(html, ''), '<h1>(\\w*)', 1) FROM pages", sample_data)
+    sql = r"SELECT page_id, regexp_extract(coalesce(html, ''), '<h1>(\w*)', 1) FROM pages"
+    headings = query_corpus(sql, sample_data)
     assert all(heading in texts[page_id] and "</" not in texts[page_id] for page_id, heading in headings)
     assert "Exchange" not in final_plan(rendered)

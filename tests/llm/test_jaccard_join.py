@@ -25,7 +25,7 @@ def by_brute_force(documents) -> dict:
         common = len(one & other)
         return common > 0 and 5 * common >= 4 * (len(one) + len(other) - common)
 
-    return classes_by_hand(sets, [(one, other) for one, other in combinations(sets, 2) if linked(sets[one], sets[other])])
+    return classes_by_hand(sets, [pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))])
 
 
 def classes_of(found) -> dict:

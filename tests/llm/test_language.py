@@ -39,7 +39,10 @@ def test_odd_rows_are_learnt_from_and_a_long_text_is_read_to_its_end(spark, eith
     guesses = identified(spark, training, [long_text, "schung" * 100_000, *ODD_TEXTS])
     assert [lang for lang, _ in guesses[:2]] == ["cc", "bb"]
     for text, (lang, score) in zip(ODD_TEXTS, guesses[2:]):
-        assert (lang in SYLLABLES and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in SYLLABLES and 0 < score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_the_model_stays_within_its_bound(spark):

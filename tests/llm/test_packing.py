@@ -30,8 +30,8 @@ def pieces_by_hand(documents, capacity):
 
 def sequence_lengths(packed) -> list[int]:
     """The length of every sequence, whose pieces must follow one another without a gap."""
-    lengths = []
-    for _, pieces in groupby(sorted(packed, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    lengths, in_order = [], sorted(packed, key=lambda row: (row.sequence_id, row.offset))
+    for _, pieces in groupby(in_order, lambda row: row.sequence_id):
         lengths.append(0)
         for piece in pieces:
             assert piece.offset == lengths[-1]

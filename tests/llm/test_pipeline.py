@@ -16,7 +16,9 @@ LETTERLESS = [(200, None, "aa"), (201, "", None), (202, "12 34", "bb")]
 COPIES = [(300, CLEAN[0][1], None), (301, CLEAN[3][1] + " Ka.", "aa"), (302, edited(CLEAN[6][1], 1, 1), "aa")]
 LABELS = [*((row[0], 1) for row in CLEAN[20:] + COPIES), *((row[0], 0) for row in JUNK[8:])]
 QUERIES = {
-    name: query for name, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
+    name: query
+    for name, query in inspect.getmembers(queries, inspect.isfunction)
+    if query.__module__ == queries.__name__
 } | {"pipeline": corpus_pipeline.run}
 
 

@@ -74,8 +74,8 @@ def test_odd_and_very_long_texts_are_restored_exactly(spark, tokenizer):
 def test_odd_ids_are_decoded(spark, tokenizer, model_file):
     hello = SentencePieceProcessor(model_file).encode("Hello")
     lists = {"": None, "Hello": [1, *hello, 2], " ⁇  ⁇  ⁇  ⁇ ": [0, None, -1, 10**6], "�": [3 + 0xFF]}
-    decoded = spark.createDataFrame([(ids,) for ids in lists.values()], "ids ARRAY<INT>").select(tokenizer.decode("ids"))
-    assert rows_of(decoded) == [(text,) for text in lists]
+    encoded = spark.createDataFrame([(ids,) for ids in lists.values()], "ids ARRAY<INT>")
+    assert rows_of(encoded.select(tokenizer.decode("ids"))) == [(text,) for text in lists]
 
 
 def test_the_library_decodes_the_ids_of_the_sample_documents(spark, small_sample_data, model_file):

@@ -58,9 +58,9 @@ def test_mined_rules_are_those_of_counting_every_combination(spark):
 
 def test_a_combination_blocks_unseen_urls_and_a_long_hot_template_does_not_explode(spark, as_if_huge):
     template = "/".join(first + second for first in "klmnopqr" for second in "stuvwxyz")
+    sections = {"free.example/prize": True, "free.example/books": False, "news.example/prize": False}
     labelled = [
-        *((f"http://{host}.example/{path}/{n}", (host, path) == ("free", "prize")) for n in range(30) for host, path in
-          [("free", "prize"), ("free", "books"), ("news", "prize")]),
+        *((f"http://{section}/{n}", blocked) for section, blocked in sections.items() for n in range(30)),
         *((f"http://hot.example/{template}/{n}", False) for n in range(60)),
         (None, True),
         ("http://free.example/books/", None),
