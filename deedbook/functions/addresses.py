@@ -29,6 +29,12 @@ STREET_ABBREVIATIONS = {
     "TER": "TERRACE",
 }
 
+# Words that number something other than the houses of a street.
+DESIGNATORS = ("APARTMENT", "BLOCK", "BUILDING", "CHALET", "FLAT", "GARAGE", "LOT", "PHASE", "PLOT", "SUITE", "UNIT")
+_HOUSE_NUMBER = r"\d+[A-Z]?(?: \d+[A-Z]?)?\z"
+# The shape of a postcode without its space.
+WELL_FORMED_POSTCODE = r"\A[A-Z]{1,2}[0-9][A-Z0-9]?[0-9][A-Z]{2}\z"
+
 # Latin capitals with an accent, each with the letter under it.
 _BASE_LETTERS = {
     letter: decomposed[0]
@@ -65,9 +71,13 @@ def standard_street(words: Column) -> Column:
 
 
 def standard_building(words: Column) -> Column:
-    """A building's trailing house number, which outlasts any name, or else its name without an article."""
-    number = first_match(words, r"\b\d+[A-Z]?(?: \d+[A-Z]?)?\z")
-    return F.coalesce(number, F.regexp_replace(words, r"\ATHE ", ""))
+    """A building's trailing house number, which outlasts any name, or else its name without an article.
+
+    After a word such as PLOT or BLOCK, a number is no house number but a part of the name.
+    """
+    number = first_match(words, rf"\b{_HOUSE_NUMBER}")
+    is_designation = words.rlike(rf"\b(?:{'|'.join(DESIGNATORS)})S? (?:NO )?{_HOUSE_NUMBER}")
+    return F.coalesce(F.when(~is_designation, number), F.regexp_replace(words, r"\ATHE ", ""))
 
 
 def standard_unit(words: Column) -> Column:

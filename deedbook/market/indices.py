@@ -12,6 +12,7 @@ from deedbook.market.resales import latest_sales, resale_pairs
 from deedbook.operators import kernels
 from deedbook.operators.fixed_effects import period_effects
 from deedbook.operators.joins import lookup_join
+from deedbook.quality.deals import mark_deal_lots
 from deedbook.runtime.workspace import materialize
 
 
@@ -33,7 +34,8 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
 def indexed_values(sales: DataFrame, index: DataFrame) -> DataFrame:
     """Each address's latest sale, with its price carried along its county's yearly `index` to the last year.
 
-    `valued_in_year` and `estimated_value` are null where the index has no value for the year of the sale.
+    `valued_in_year` and `estimated_value` are null where the index has no value for the year of the sale. If the
+    sale `is_deal_lot`, its price is that of a whole portfolio, and there is no estimate either.
     """
     last = F.max(F.struct("year", "price_index")).over(Window.partitionBy("county"))
     growth = (
@@ -41,10 +43,12 @@ def indexed_values(sales: DataFrame, index: DataFrame) -> DataFrame:
         .withColumn("last", last)
         .selectExpr("county", "year", "last.year AS valued_in_year", "last.price_index / price_index AS growth")
     )
-    latest = latest_sales(sales)
+    latest = latest_sales(mark_deal_lots(sales))
     dated = latest.withColumn("year", F.year("date_of_transfer"))
     valued = lookup_join(dated, materialize(growth, "growth"), ["county", "year"], "left")
-    return valued.selectExpr(*latest.columns, "valued_in_year", "price * growth AS estimated_value")
+    return valued.selectExpr(
+        *latest.columns, "valued_in_year", "if(is_deal_lot, NULL, price * growth) AS estimated_value"
+    )
 
 
 def mix_adjusted_index(sales: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.market import estimates, indices, lookups, outliers, places, resales, trends
+from deedbook.market import comparables, estimates, indices, lookups, outliers, places, resales, trends
 from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import read_dataset, read_sales
 
@@ -62,6 +62,11 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return resales.resale_pairs(read_sales(spark, data_dir))
 
 
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five sales of the same type nearby in the year before each sale, as evidence for judging its price."""
+    return comparables.comparable_sales(read_sales(spark, data_dir))
+
+
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly price index for each county, from resales of the same address."""
     return indices.repeat_sales_index(read_sales(spark, data_dir))

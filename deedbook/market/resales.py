@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.rounding import percent_change
 from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED, addressed
+from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.sequences import with_previous
 from deedbook.schema import ADDRESS_COLUMNS
 
@@ -33,13 +34,18 @@ def resale_pairs(sales: DataFrame) -> DataFrame:
 
 
 def latest_sales(sales: DataFrame) -> DataFrame:
-    """The last market sale of each address, in the order that `resale_pairs` uses, with its `county`."""
-    latest = F.max(F.struct(*_SALE, "county")).alias("latest")
-    return _market_sales(sales).groupBy(*ADDRESS_COLUMNS).agg(latest).select(*ADDRESS_COLUMNS, "latest.*")
+    """The last market sale of each address, as `resale_pairs` has it, and whether a record of it `is_deal_lot`."""
+    distinct = (
+        _market_sales(sales, "is_deal_lot")
+        .groupBy(*ADDRESS_COLUMNS, *_SALE)
+        .agg(F.min("county").alias("county"), F.max("is_deal_lot").alias("is_deal_lot"))
+    )
+    return latest_per_key(distinct, ADDRESS_COLUMNS, F.struct(*_SALE))
 
 
-def _market_sales(sales: DataFrame) -> DataFrame:
-    return addressed(sales.where(f"{HAS_MARKET_PRICE} AND {IS_DATED}")).select(*ADDRESS_COLUMNS, *_SALE, "county")
+def _market_sales(sales: DataFrame, *carried: str) -> DataFrame:
+    market = addressed(sales.where(f"{HAS_MARKET_PRICE} AND {IS_DATED}"))
+    return market.select(*ADDRESS_COLUMNS, *_SALE, "county", *carried)
 
 
 def _distinct_sales(rows: DataFrame) -> DataFrame:

@@ -1,42 +1,78 @@
 """Portfolio deals, whose one total the register enters as the price of every lot.
 
 Each lot then counts in the means and in the list of dearest sales at many times its worth. The lots of a deal
-may lie anywhere; all they share is a day and a price.
+may lie anywhere. They share a day and a price, and that price is far above what each of them is worth.
+
+The register files bulk and company sales under category B, so only records of that category can be lots.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED
-from deedbook.operators.joins import join_on
+from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED, postcode_area
+from deedbook.operators.joins import join_on, lookup_join
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import ADDRESS_COLUMNS
 
-# The register files bulk and company sales under category B.
-_IS_ADDITIONAL_ENTRY = "ppd_category = 'B'"
+MIN_SURPRISE = 15.0
+
+_MAY_BE_LOT = f"coalesce(ppd_category = 'B' AND {HAS_MARKET_PRICE} AND {IS_DATED}, false)"
+_MARKET = ("_area", "property_type")
+# A price is one step of dearness above its market's level for every half doubling, from 0 to 16 times the level.
+_DEARNESS = "int(least(greatest(floor(round(2 * (log2(price) - _level), 6)), 0), 8))"
 # By the Chernoff bound, chance alone brings so many lots together with a probability below exp(-surprise).
 _SURPRISE = "lot_count * ln(lot_count / expected_lots) - lot_count + expected_lots"
 
 
-def find_deals(records: DataFrame, min_surprise: float = 15.0) -> DataFrame:
+def find_deals(records: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFrame:
     """One row per day and price that far more addresses share than chance would explain.
 
     Round prices meet on busy days all the time, and the more so the larger the register. So the addresses are
-    set against the `expected_lots` of prices that fall on days at random, rather than against a fixed number.
+    set against the `expected_lots` of prices that fall on days at random. That is done for all of them, and
+    again for those where the price is ever further above the level of their postcode area and type, since
+    ordinary sales at the same price do not add to those. The most surprising of these sets is the deal.
     """
-    coincidences = (
-        records.where(f"{_IS_ADDITIONAL_ENTRY} AND {HAS_MARKET_PRICE} AND {IS_DATED}")
-        .select(F.to_date("date_of_transfer").alias("sale_date"), "price", *ADDRESS_COLUMNS)
-        .distinct()
-        .groupBy("sale_date", "price")
-        .agg(F.count("*").alias("lot_count"))
+    deals = _deals(_possible_lots(records), min_surprise)
+    return deals.selectExpr("sale_date", "price", "lot_count", "expected_lots", "price / lot_count AS price_per_lot")
+
+
+def mark_deal_lots(records: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFrame:
+    """Every record, with whether it `is_deal_lot` in one of the deals that `find_deals` reports."""
+    possible = _possible_lots(records)
+    deals = materialize(_deals(possible, min_surprise).select("sale_date", "price", "least_dearness"), "deals")
+    judged = lookup_join(possible, deals, ["sale_date", "price"], "left")
+    judged = judged.select(*records.columns, F.expr("coalesce(dearness >= least_dearness, false) AS is_deal_lot"))
+    return judged.union(records.where(f"NOT {_MAY_BE_LOT}").withColumn("is_deal_lot", F.lit(False)))
+
+
+def _possible_lots(records: DataFrame) -> DataFrame:
+    """The records that could be lots, with their `sale_date` and `dearness`."""
+    placed = records.where(HAS_MARKET_PRICE).withColumn("_area", postcode_area())
+    levels = materialize(placed.groupBy(*_MARKET).agg(F.avg(F.log2("price")).alias("_level")), "price-levels")
+    return lookup_join(placed.where(_MAY_BE_LOT), levels, _MARKET).withColumns(
+        {"sale_date": F.to_date("date_of_transfer"), "dearness": F.expr(_DEARNESS)}
+    )
+
+
+def _deals(possible_lots: DataFrame, min_surprise: float) -> DataFrame:
+    coincidences = materialize(
+        possible_lots.groupBy("sale_date", "price", *ADDRESS_COLUMNS)
+        .agg(F.max("dearness").alias("dearness"))
+        .selectExpr("sale_date", "price", "explode(sequence(0, dearness)) AS least_dearness")
+        .groupBy("sale_date", "price", "least_dearness")
+        .agg(F.count("*").alias("lot_count")),
+        "coincidences",
     )
     # The calendar bounds the broadcast and both windows: each has at most one row per day.
-    days = coincidences.groupBy("sale_date").agg(F.sum("lot_count").alias("lots"))
+    days = coincidences.where("least_dearness = 0").groupBy("sale_date").agg(F.sum("lot_count").alias("lots"))
     day_shares = days.select("sale_date", (F.col("lots") / F.sum("lots").over(Window.partitionBy())).alias("share"))
-    lots_at_price = F.sum("lot_count").over(Window.partitionBy("price"))
+    lots_alike = F.sum("lot_count").over(Window.partitionBy("price", "least_dearness"))
+    evidence = F.struct(F.expr(_SURPRISE).alias("surprise"), "least_dearness", "lot_count", "expected_lots")
     return (
         join_on(coincidences, F.broadcast(day_shares), ["sale_date"])
-        .withColumn("expected_lots", lots_at_price * F.col("share"))
+        .withColumn("expected_lots", lots_alike * F.col("share"))
         .where((F.col("lot_count") > F.greatest("expected_lots", F.lit(1))) & (F.expr(_SURPRISE) >= min_surprise))
-        .selectExpr("sale_date", "price", "lot_count", "expected_lots", "price / lot_count AS price_per_lot")
+        .groupBy("sale_date", "price")
+        .agg(F.max(evidence).alias("best"))
+        .select("sale_date", "price", "best.*")
     )

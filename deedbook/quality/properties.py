@@ -3,37 +3,44 @@
 Addresses are never compared in pairs. They are put in a standard form, and then each part is repaired from
 what the other sales of its neighbourhood say, by grouping alone:
 
-- a spelling about one slip away from a commoner one takes that one's place;
+- a spelling exactly one slip away from a clearly commoner one takes that one's place;
 - a missing part is filled in where the neighbourhood has just one value for it.
 
+Streets and postcodes are respelt in their own, much smaller dictionary, so the addresses are stored only once.
 Numbers of houses and flats are never respelt, since next door is one slip away too.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions import addresses as standard
-from deedbook.operators.joins import fits_broadcast, join_on, lookup_join, salted_join
-from deedbook.runtime.workspace import materialize
+from deedbook.operators.joins import lookup_join
+from deedbook.runtime.concurrency import run_together
+from deedbook.runtime.workspace import Scratch, materialize
 from deedbook.schema import ADDRESS_COLUMNS
 
-_SHOWN = ("transaction_id", "date_of_transfer", "price", *ADDRESS_COLUMNS, "town")
+SHOWN = ("transaction_id", "date_of_transfer", "price", *ADDRESS_COLUMNS, "town")
 _IDENTITY = ("code", "road", "building", "unit")
 _PARTS = (*_IDENTITY, "place")
 # In anything shorter, one slip makes a different name more often than a misspelt one.
 _SHORTEST_RESPELT = 5
+# How many times as many sales a spelling needs to replace another, and to replace a well-formed postcode.
+_CLEARLY_COMMONER = 2
+_OVERWHELMINGLY_COMMONER = 4
 
 
-def match_properties(records: DataFrame) -> DataFrame:
-    """Every sale with a `property_id` and the `match` that led to it.
+def match_properties(records: DataFrame, shown: Sequence[str] = SHOWN) -> DataFrame:
+    """The `shown` columns of every sale, with a `property_id` and the `match` that led to it.
 
     `match` is `direct` where the standard form of the address was enough, `repaired` where a part had to be
     respelt or filled in, and `unmatched` where too much is missing; such a record gets an id of its own.
     """
-    sales = materialize(_with_standard_parts(records.select(*_SHOWN)), "standard-addresses")
-    repairs = materialize(_find_repairs(sales), "address-repairs")
+    sales = materialize(_with_standard_parts(records.select(*dict.fromkeys([*SHOWN, *shown]))), "standard-addresses")
+    with Scratch(records.sparkSession, "addresses") as scratch:
+        repairs = materialize(_find_repairs(sales, scratch), "address-repairs")
 
     repaired = lookup_join(sales, repairs, _PARTS, "left").withColumns(
         {part: F.coalesce(f"repaired_{part}", part) for part in _IDENTITY}
@@ -41,10 +48,10 @@ def match_properties(records: DataFrame) -> DataFrame:
     is_located = F.expr("building IS NOT NULL AND (code IS NOT NULL OR (road IS NOT NULL AND place IS NOT NULL))")
     # No standard part is empty or holds a bar, so different addresses give different texts.
     address = F.array_join(F.array(*_IDENTITY, F.when(F.col("code").isNull(), F.col("place"))), "|", "")
-    own_record = F.struct(*(F.col(name).cast("string") for name in _SHOWN))
+    own_record = F.struct(*(F.col(name).cast("string") for name in SHOWN))
     identity = F.when(is_located, address).otherwise(F.to_json(own_record))
     match = F.when(~is_located, "unmatched").when(F.col("is_repaired"), "repaired").otherwise("direct")
-    return repaired.select(*_SHOWN, F.md5(identity).alias("property_id"), match.alias("match"))
+    return repaired.select(*shown, F.md5(identity).alias("property_id"), match.alias("match"))
 
 
 def _with_standard_parts(records: DataFrame) -> DataFrame:
@@ -61,51 +68,85 @@ def _with_standard_parts(records: DataFrame) -> DataFrame:
     return records.withColumn("words", words).withColumns(parts).drop("words")
 
 
-def _find_repairs(sales: DataFrame) -> DataFrame:
+def _find_repairs(sales: DataFrame, scratch: Scratch) -> DataFrame:
     """The few standard addresses that need a repair, each with its `repaired_` parts."""
+
+    def stored(**corrections: DataFrame) -> dict[str, DataFrame]:
+        writes = {name: partial(scratch.store, rows) for name, rows in corrections.items()}
+        return run_together(sales.sparkSession, writes)
+
+    streets = scratch.store(sales.groupBy("place", "code", "road").agg(F.count("*").alias("n")))
+    respelt = stored(
+        road=_respellings(streets, "road", ["code"]),
+        code=_respellings(streets, "code", ["place", "road"]),
+    )
     addresses = sales.groupBy(*_PARTS).agg(F.count("*").alias("n"), F.struct(*_PARTS).alias("written"))
-    addresses = materialize(addresses, "addresses")
-    addresses = _respell(addresses, "road", within=["code"])
-    addresses = _respell(addresses, "code", within=["place", "road"], is_name=False)
-    addresses = _fill(addresses, "code", within=["place", "road", "building"])
-    addresses = _fill(addresses, "road", within=["code", "building"])
-    addresses = _respell(addresses, "building", within=["code", "road"])
-    addresses = _fill(addresses, "building", within=["code", "road", "unit"])
-
-    is_repaired = " OR ".join(f"NOT {part} <=> written.{part}" for part in _IDENTITY)
-    return addresses.where(is_repaired).selectExpr(
+    addresses = scratch.store(_corrected(_corrected(addresses, "road", respelt["road"]), "code", respelt["code"]))
+
+    found = stored(
+        code=_fillings(addresses, "code", ["place", "road", "building"]),
+        road=_fillings(addresses, "road", ["code", "building"]),
+        name=_respellings(addresses, "building", ["code", "road"]),
+        building=_fillings(addresses, "building", ["code", "road", "unit"]),
+    )
+    is_repaired = F.expr(" OR ".join(f"NOT {part} <=> written.{part}" for part in _IDENTITY))
+    has_gap = F.expr("code IS NULL OR road IS NULL OR building IS NULL")
+    doubtful = addresses.where(is_repaired | has_gap | _is_name(F.col("building")))
+    for part, corrections in zip(("code", "road", "building", "building"), found.values()):
+        doubtful = _corrected(doubtful, part, corrections)
+    return doubtful.where(is_repaired).selectExpr(
         "written.*", "true AS is_repaired", *(f"{part} AS repaired_{part}" for part in _IDENTITY)
     )
 
 
-def _respell(addresses: DataFrame, part: str, within: Sequence[str], is_name: bool = True) -> DataFrame:
-    """Replace a spelling of `part` by the commonest one nearby that shares one of its `_slip_keys`.
+def _is_name(spelling: Column) -> Column:
+    return spelling.rlike(r"\p{L}{3}")
+
+
+def _respellings(counts: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
+    """The `correction` of each spelling of `part` that is one slip from a clearly commoner one nearby.
 
-    In a name, numbers and lone letters tell neighbours apart, so those have to agree exactly.
+    In a name, numbers and lone letters tell neighbours apart, so those have to agree exactly. A street has many
+    postcodes that are one slip apart, so a well-formed one gives way only if no second sale there bears it out.
     """
-    spelling = F.col(part)
-    spellings = addresses.dropna(subset=within).where(F.length(spelling) >= _SHORTEST_RESPELT)
-    context = [*within]
-    if is_name:
-        spellings = spellings.where(spelling.rlike(r"\p{L}{3}"))
+    spelling, correction, evidence = F.col(part), F.col(f"commonest.{part}"), F.col("commonest.n") / F.col("n")
+    spellings = counts.dropna(subset=within).where(F.length(spelling) >= _SHORTEST_RESPELT - (part == "code"))
+    context, is_convincing = [*within], evidence >= _CLEARLY_COMMONER
+    if part == "code":
+        is_sound = spelling.rlike(standard.WELL_FORMED_POSTCODE)
+        is_convincing = F.when(is_sound, (F.col("n") == 1) & (evidence >= _OVERWHELMINGLY_COMMONER)).otherwise(
+            F.col("commonest.is_sound")
+        )
+    else:
+        spellings, is_sound = spellings.where(_is_name(spelling)), F.lit(True)
         context.append(F.regexp_replace(spelling, r"\p{L}{2,}| ", ""))
-    corrections = (
+    candidate = F.struct(is_sound.alias("is_sound"), "n", part)
+    return (
         spellings.groupBy(*within, part)
         .agg(F.sum("n").alias("n"), F.xxhash64(*context).alias("context"))
         .withColumn("slip_key", F.explode(_slip_keys(spelling, F.col("context"))))
-        # Spellings that share a key differ in one character, so few rows meet in this window.
-        .withColumn("commonest", F.max(F.struct("n", part)).over(Window.partitionBy("slip_key", "context")))
-        .where(F.col("commonest")[part] != spelling)
+        # Spellings that share a key differ in two characters at most, so few rows meet in this window.
+        .withColumn("commonest", F.max(candidate).over(Window.partitionBy("slip_key", "context")))
+        .where((correction != spelling) & is_convincing & _one_slip_apart(spelling, correction))
         .groupBy(*within, part)
         .agg(F.max("commonest")[part].alias("correction"))
     )
-    return _correct(addresses, part, corrections, [*within, part])
+
+
+def _one_slip_apart(one: Column, other: Column) -> Column:
+    """Whether one character was dropped, added or changed, or two neighbouring ones were swapped."""
+
+    def swapped_at(place: Column) -> Column:
+        return F.overlay(one, F.reverse(F.substr(one, place, F.lit(2))), place) == other
+
+    return (F.levenshtein(one, other, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(one) - 1), swapped_at)
 
 
 def _slip_keys(spelling: Column, context: Column) -> Column:
     """Hashes, within a context, of a text whole and without each character in turn.
 
-    Two texts share one if a character was dropped, added, changed, or swapped with its neighbour.
+    Two texts share one if a character was dropped, added, changed, or swapped with its neighbour; but so do
+    some that are two slips apart, such as EAST and WEST.
     """
 
     def without(index: Column) -> Column:
@@ -114,23 +155,17 @@ def _slip_keys(spelling: Column, context: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.length(spelling)), without)
 
 
-def _fill(addresses: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
-    """Fill in a missing `part` wherever the addresses that agree on `within` have exactly one value for it."""
-    corrections = (
+def _fillings(addresses: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
+    """The `correction` for a missing `part` wherever the addresses that agree on `within` have one value for it."""
+    return (
         addresses.dropna(subset=within)
         .groupBy(*within)
         .agg(F.min(part).alias("correction"), F.max(part).alias("highest"), F.bool_or(F.isnull(part)).alias("gap"))
         .where("gap AND correction = highest")
         .select(*within, "correction")
     )
-    return _correct(addresses, part, corrections, within)
 
 
-def _correct(addresses: DataFrame, part: str, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    corrections = materialize(corrections, "corrections")
-    if fits_broadcast(corrections):
-        corrected = join_on(addresses, F.broadcast(corrections), keys, "left")
-    else:
-        # Every later repair reads the addresses again, and must not repeat this shuffle.
-        corrected = materialize(salted_join(addresses, corrections, keys, "left"), "addresses")
+def _corrected(addresses: DataFrame, part: str, corrections: DataFrame) -> DataFrame:
+    corrected = lookup_join(addresses, corrections, corrections.columns[:-1], "left")
     return corrected.withColumn(part, F.coalesce("correction", part)).drop("correction")

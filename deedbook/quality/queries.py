@@ -6,7 +6,7 @@ from deedbook.quality import repeats
 from deedbook.quality.deals import find_deals
 from deedbook.quality.place_names import spelling_variants
 from deedbook.quality.profile import profile_columns
-from deedbook.quality.properties import match_properties
+from deedbook.quality.properties import SHOWN, match_properties
 from deedbook.sources.datasets import read_dataset
 
 
@@ -26,12 +26,20 @@ def match_property_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales that were registered under more than one id."""
+    """Every id of each sale that was registered under more than one."""
     return repeats.double_registrations(match_property_addresses(spark, data_dir))
 
 
+def paper_sale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale lodged on paper with the id of its property, and the id under which it is registered already."""
+    registered, lodged = (read_dataset(spark, data_dir, name) for name in ("transfers", "paper_transfers"))
+    both = registered.selectExpr("*", "false AS on_paper").union(lodged.selectExpr("*", "true"))
+    matched = match_properties(both, [*SHOWN, "on_paper"])
+    return repeats.with_registered_id(matched.where("on_paper").drop("on_paper"), matched.where("NOT on_paper"))
+
+
 def portfolio_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deals for several properties whose one total was registered as the price of every lot."""
+    """Deals for several properties whose one total was registered, in category B, as the price of every lot."""
     return find_deals(read_dataset(spark, data_dir, "transfers"))
 
 

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.sales import IS_DATED, IS_PRICED
 from deedbook.operators.joins import lookup_join
-from deedbook.runtime.workspace import materialize
+from deedbook.runtime.workspace import Scratch, materialize
 from deedbook.schema import RECORD_COLUMNS
 
+# Records that agree on these enter one sale.
+_SALE = ("property_id", "sale_date", "price")
+
 
 def repeated_ids(records: DataFrame) -> DataFrame:
     """One row per id that occurs twice or more, telling plain repeats from records that conflict.
@@ -32,21 +35,39 @@ def repeated_ids(records: DataFrame) -> DataFrame:
 
 
 def double_registrations(matched: DataFrame) -> DataFrame:
-    """Sales entered under several ids: the same `property_id` sold on the same day at the same price."""
-    sale = ("property_id", "sale_date", "price")
-    entries = (
-        matched.where(f"transaction_id IS NOT NULL AND {IS_DATED} AND {IS_PRICED}")
-        .withColumn("sale_date", F.to_date("date_of_transfer"))
-        .groupBy(*sale, "transaction_id")
-        .count()
-    )
-    return (
-        entries.groupBy(*sale)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("id_count"),
-            F.min("transaction_id").alias("first_id"),
-            F.max("transaction_id").alias("last_id"),
-        )
-        .where("id_count > 1")
+    """One row for each id of each sale that has several: the same `property_id` on the same day at the same price.
+
+    `row_count` counts the records under that id, and `id_count` the ids of the sale.
+    """
+    entries = materialize(
+        _with_sale_date(matched.where(f"transaction_id IS NOT NULL AND {IS_DATED} AND {IS_PRICED}"))
+        .groupBy(*_SALE, "transaction_id")
+        .agg(F.count("*").alias("row_count")),
+        "entries",
     )
+    doubled = entries.groupBy(*_SALE).agg(F.count("*").alias("id_count")).where("id_count > 1")
+    return lookup_join(entries, materialize(doubled, "doubled-sales"), _SALE)
+
+
+def with_registered_id(lodged: DataFrame, registered: DataFrame) -> DataFrame:
+    """Add to matched records the least id under which the `registered` ones hold the same sale already, if any."""
+    known = _with_sale_date(registered).groupBy(*_SALE).agg(F.min("transaction_id").alias("registered_id"))
+    linked = _with_sale_date(lodged).join(materialize(known, "registered-sales"), [*_SALE], "left")
+    return linked.select(*lodged.columns, "registered_id")
+
+
+def mark_repeats(matched: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add to whole matched records whether each `is_repeat`: all but one of those that enter a sale are.
+
+    The least record stays, comparing the fields in order with null last.
+    """
+    entries = scratch.store(_with_sale_date(matched).withColumn("entry", F.monotonically_increasing_id()))
+    repeated = scratch.store(entries.groupBy(*_SALE).count().where("count > 1").drop("count"))
+    order = F.struct(*(key for name in RECORD_COLUMNS for key in (F.isnull(name), name)), "entry")
+    staying = lookup_join(entries, repeated, _SALE, "semi").groupBy(*_SALE).agg(F.min(order)["entry"].alias("staying"))
+    judged = lookup_join(entries, scratch.store(staying), _SALE, "left")
+    return judged.selectExpr(*matched.columns, "coalesce(entry <> staying, false) AS is_repeat")
+
+
+def _with_sale_date(records: DataFrame) -> DataFrame:
+    return records.withColumn("sale_date", F.to_date("date_of_transfer"))

@@ -4,6 +4,7 @@ A data folder holds `<name>.parquet` (a file or a folder of files) for each of:
 
 transfers           the history of registered sales, typed but not cleaned
 reissued_transfers  a later issue of the most recent years
+paper_transfers     sales that were lodged on paper and typed in by hand
 transfer_changes    monthly additions, corrections and deletions
 extract_lines       raw CSV extracts, archived line by line
 saved_filters       lookups that users have saved
@@ -17,6 +18,7 @@ from deedbook.schema import CHANGE_SCHEMA, FILTER_SCHEMA, LINE_SCHEMA, RECORD_SC
 DATASET_SCHEMAS = {
     "transfers": RECORD_SCHEMA,
     "reissued_transfers": RECORD_SCHEMA,
+    "paper_transfers": RECORD_SCHEMA,
     "transfer_changes": CHANGE_SCHEMA,
     "extract_lines": LINE_SCHEMA,
     "saved_filters": FILTER_SCHEMA,

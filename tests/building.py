@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,13 @@ def sales_of(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
     return as_sales(frame_of(spark, records))
 
 
+def many_records(spark: SparkSession, count: int, **fields: str) -> DataFrame:
+    """Ordinary records with ids of their own, and with `fields` given as SQL over their number `id`."""
+    numbered = frame_of(spark, [record()]).selectExpr("*", f"explode(sequence(0, {count - 1})) AS id")
+    fields = {"transaction_id": "concat('T', id)"} | fields
+    return numbered.withColumns({name: F.expr(sql) for name, sql in fields.items()}).to(RECORD_SCHEMA)
+
+
 def values_of(records: Iterable[Mapping]) -> list[tuple]:
     return [tuple(row[name] for name in RECORD_COLUMNS) for row in records]
 

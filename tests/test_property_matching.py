@@ -7,8 +7,8 @@ from datetime import datetime
 from deedbook.quality import queries
 from deedbook.quality.properties import match_properties
 from deedbook.quality.repeats import double_registrations
-from tests.building import frame_of, record
-from tests.comparing import assert_matches_sql, query_data, rows_of
+from tests.building import frame_of, record, write_data_folder
+from tests.comparing import assert_matches_sql, assert_same_rows, query_data, rows_of
 
 # Each list holds ways of writing one property's address, as changes to an ordinary record.
 PROPERTIES = {
@@ -38,7 +38,17 @@ PROPERTIES = {
     "second block": [{"paon": "BLOCK B"}],
     "other town": [{"postcode": "ZZ9 9ZZ", "town": "BRAY"}],
     "east corner": [{"postcode": "CC1 1CC", "street": "EAST STREET"}],
-    "west corner": [{"postcode": "CC1 1CC", "street": "WESTERN LANE"}],
+    "west corner": [{"postcode": "CC1 1CC", "street": "WEST STREET"}] * 3,
+    "east lodge": [{"paon": "EAST LODGE"}],
+    "west lodge": [{"paon": "WEST LODGE"}] * 3,
+    "mill": [{"paon": "MILL HOUSE"}],
+    "hill": [{"paon": "HILL HOUSE"}],
+    "plot": [{"paon": "PLOT 2"}],
+    "numbered block": [{"paon": "BLOCK 2"}],
+    "inner area": [{"postcode": "N1 2AB", "street": "HIGH STREET"}],
+    "outer area": [{"postcode": "N12 2AB", "street": "HIGH STREET"}] * 2,
+    "near end": [{"postcode": "VM3 9JU", "street": "LONG LANE"}],
+    "far end": [{"postcode": "VM3 9UW", "street": "LONG LANE"}] * 5,
     "either corner": [{"postcode": "CC1 1CC", "street": ""}],
     "no number": [{"paon": None, "price": 1}],
     "another without a number": [{"paon": "", "price": 2}],
@@ -56,7 +66,7 @@ def test_variants_share_an_id_and_neighbours_do_not(spark, either_scale):
     ids = {name: {sale.property_id for sale in matched if sale.transaction_id == name} for name in PROPERTIES}
     assert {name: len(found) for name, found in ids.items()} == dict.fromkeys(PROPERTIES, 1)
     assert len(set.union(*ids.values())) == len(PROPERTIES)
-    assert Counter(sale.match for sale in matched) == {"direct": 20, "repaired": 7, "unmatched": 2}
+    assert Counter(sale.match for sale in matched) == {"direct": 39, "repaired": 7, "unmatched": 2}
 
 
 def test_resales_are_found_when_a_tenth_of_the_addresses_are_damaged(spark, sample_data):
@@ -98,4 +108,17 @@ def test_a_double_registration_needs_two_ids_for_one_property_day_and_price(spar
     entries += [("D", "Q", day, 5), ("D", "Q", day, 5), ("E", "R", None, 5), ("F", "R", None, 5)]
     columns = "transaction_id STRING, property_id STRING, date_of_transfer TIMESTAMP_NTZ, price BIGINT"
     found = double_registrations(spark.createDataFrame(entries, columns))
-    assert rows_of(found) == [("P", day.date(), 5, 3, 2, "A", "B")]
+    assert_same_rows(found, [("P", day.date(), 5, "A", 2, 2), ("P", day.date(), 5, "B", 1, 2)])
+
+
+def test_all_ids_of_a_sale_are_found_from_its_addresses_and_paper_forms_are_tied_to_them(spark, tmp_path):
+    streets = {"A": "ASH ROAD", "B": "Ash Rd", "C": "AHS ROAD", "D": None}
+    registered = [record(transaction_id=name, street=street) for name, street in streets.items()]
+    registered += [record(transaction_id=name, paon=name) for name in ("EAST LODGE", "WEST LODGE")]
+    lodged = [record(transaction_id="P", street="ASSH RD.", postcode="aa11aa"), record(transaction_id="Q", price=7)]
+    folder = write_data_folder(tmp_path, transfers=registered, paper_transfers=lodged)
+
+    doubled = queries.double_registrations(spark, folder)
+    assert_same_rows(doubled.select("transaction_id", "id_count"), [(name, 4) for name in streets])
+    on_paper = queries.paper_sale_matches(spark, folder).select("transaction_id", "property_id", "registered_id")
+    assert_same_rows(on_paper, [("P", doubled.first().property_id, "A"), ("Q", doubled.first().property_id, None)])
