@@ -16,6 +16,8 @@ _ARGUMENTS = {
     "table": {"help": "the folder of the table"},
     "output": {"help": "the folder in which results are kept"},
     "quarantine": {"help": "the folder for lines that are set aside"},
+    "market": {"help": "the folder of the table of market sales"},
+    "excluded": {"help": "the folder of the table of excluded records"},
     "ledger": {"help": "the folder that records finished files"},
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "changes": {"help": "Parquet change records"},
@@ -46,8 +48,12 @@ _COMMANDS = {
     "report": (commands.report, ["source", *_REPORT_OPTIONS]),
     "report-table": (commands.report_table, ["table", "--year", *_REPORT_OPTIONS]),
     "dashboard": (commands.dashboard, ["table", "--database"]),
+    "database-dashboard": (commands.database_dashboard, ["url", "--jdbc-class"]),
     "merge": (commands.merge, ["changes", "table", "--start-from"]),
+    "release": (commands.release, ["changes", "table", "--out-dir", "--database"]),
+    "curate": (commands.curate, ["table", "market", "excluded"]),
     "compact": (commands.compact, ["table"]),
+    "expired": (commands.expired, ["table"]),
     "versions": (commands.versions, ["history", "changes", "output"]),
     "summarise": (commands.summarise, ["history", "changes", "output"]),
     "follow-extracts": (commands.follow_extracts, ["inbox", "table", "quarantine", "checkpoint", "--every"]),

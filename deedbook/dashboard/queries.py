@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.dashboard import questions
-from deedbook.dashboard.views import publish_dashboard, read_dashboard
-from deedbook.operators.reshape import as_cells
+from deedbook.dashboard.views import dashboard_cells, publish_dashboard
 from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import read_sales
 from deedbook.sources.sales_table import SalesTable
@@ -55,4 +54,4 @@ def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SalesTable(spark, f"{scratch_folder(spark, 'dashboard')}/transactions", clustered=False)
     table.replace(read_sales(spark, data_dir))
     publish_dashboard(table)
-    return as_cells(read_dashboard(spark), "view_name")
+    return dashboard_cells(spark)

@@ -7,8 +7,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.plans.loading import storable_extracts
 from deedbook.runtime import filesystem
-from deedbook.sources.extracts import UNSTORABLE, extract_names, read_lines, validate_extracts
+from deedbook.sources.extracts import extract_names
 from deedbook.sources.sales_table import SalesTable
 
 _LEDGER_SCHEMA = "file_name STRING, accepted BOOLEAN, finished_in_run INT"
@@ -48,9 +49,9 @@ class BacklogLoad:
 
     def store(self, *file_names: str) -> dict[str, bool]:
         """Validate files and store the accepted ones, without recording them. Tell which were accepted."""
-        extracts = validate_extracts(read_lines(self.spark, self.source, file_names), refuse=UNSTORABLE)
-        if extracts.files_refused < len(file_names):
-            self._table().append_by_file(extracts.sales)
+        with storable_extracts(self.spark, self.source, file_names) as extracts:
+            if extracts.files_accepted:
+                self._table().append_by_file(extracts.sales)
         refused = {file.file_name for file in extracts.files.where("NOT accepted").collect()}
         return {name: name not in refused for name in file_names}
 

@@ -6,15 +6,19 @@ itself with paths of your own.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.dashboard.views import expose_table, publish_dashboard, read_dashboard
-from deedbook.operators.reshape import as_cells
+from deedbook.dashboard.views import dashboard_cells, expose_table, publish_dashboard
+from deedbook.operators.reshape import as_cells, stacked
 from deedbook.plans.backlog import BacklogLoad
-from deedbook.plans.loading import load_table, load_with_quarantine, refresh_dashboard
+from deedbook.plans.curating import curate_sales
+from deedbook.plans.loading import load_database, load_table, load_with_quarantine, refresh_dashboard
+from deedbook.plans.releasing import publish_releases
 from deedbook.plans.reporting import run_report, write_chart_data
 from deedbook.quality.profile import describe_columns
+from deedbook.revisions.changes import apply_changes
 from deedbook.runtime.workspace import scratch_folder
+from deedbook.schema import RECORD_COLUMNS
 from deedbook.sources.database import SalesDatabase, embedded_url
-from deedbook.sources.datasets import dataset_path, read_sales
+from deedbook.sources.datasets import dataset_path, read_dataset, read_sales
 from deedbook.sources.extracts import read_lines, scan_extracts, validate_extracts
 from deedbook.sources.sales_table import SalesTable
 
@@ -96,11 +100,40 @@ def bulk_load_database(spark: SparkSession, data_dir: str, url: str | None = Non
 
     The address is `url`, or else the setting `spark.deedbook.databaseUrl`, or else an embedded database.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    # Writers to one Derby table take turns, so more connections would only wait.
-    database = SalesDatabase(spark, url) if url else SalesDatabase(spark, embedded_url(spark), connections=2)
-    database.replace(read_sales(spark, data_dir))
-    return database.read()
+    return _loaded_database(spark, data_dir, url).read()
+
+
+def database_dashboard(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Answer the dashboard from a database before and after reloading it from the extracts, and return the cells.
+
+    In between, the database gets a view of the table and a view of that view, as its own users would make them.
+    The address is chosen as for `bulk_load_database`.
+    """
+    database = _loaded_database(spark, data_dir, url)
+    publish_dashboard(database)
+    stages = {"first": dashboard_cells(spark)}
+    with database.transaction() as connection:
+        connection.execute(f'CREATE VIEW priced_sales AS SELECT * FROM {database.table} WHERE "price" IS NOT NULL')
+        connection.execute('CREATE VIEW priced_districts AS SELECT DISTINCT "district" FROM priced_sales')
+    load_database(_extracts(data_dir), database)
+    publish_dashboard(database)
+    stages["reloaded"] = dashboard_cells(spark)
+    return stacked(cells.selectExpr(f"'{stage}' AS stage", "*") for stage, cells in stages.items())
+
+
+def publish_monthly_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change files into the history release by release, and return the dashboard's and report's cells."""
+    changes, out_dir = read_dataset(spark, data_dir, "transfer_changes"), f"{scratch_folder(spark, 'report')}/output"
+    report = publish_releases(changes, _stored_history(spark, data_dir), out_dir).report
+    return stacked([dashboard_cells(spark, "section"), as_cells({**report.sections, **report.lists}, "section")])
+
+
+def curate_market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the change files, store market sales and excluded records apart, and return both with the reasons."""
+    history, market = _stored_history(spark, data_dir), SalesTable(spark, _table_path(spark), clustered=False)
+    apply_changes(history, read_dataset(spark, data_dir, "transfer_changes"))
+    excluded = curate_sales(history.read(), market, scratch_folder(spark, "excluded"))
+    return stacked([market.read().select(*RECORD_COLUMNS), excluded])
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +141,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_history(spark, data_dir)
     publish_dashboard(table)
     refresh_dashboard(spark, _extracts(data_dir), table.path)
-    return as_cells(read_dashboard(spark), "view_name")
+    return dashboard_cells(spark)
 
 
 def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +160,14 @@ def _extracts(data_dir: str) -> str:
     return dataset_path(data_dir, "extract_lines")
 
 
+def _loaded_database(spark: SparkSession, data_dir: str, url: str | None) -> SalesDatabase:
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
+    # Writers to one Derby table take turns, so more connections would only wait.
+    database = SalesDatabase(spark, url) if url else SalesDatabase(spark, embedded_url(spark), connections=2)
+    database.replace(read_sales(spark, data_dir))
+    return database
+
+
 def _table_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'table')}/transactions"
 

@@ -1,7 +1,8 @@
 """Running the whole report from CSV extracts."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.report import outputs
 from deedbook.runtime.concurrency import run_together
+from deedbook.runtime.workspace import Scratch
 from deedbook.sources.extracts import read_lines, validate_extracts
 from deedbook.sources.report_files import write_csv, write_json
 
@@ -31,7 +33,8 @@ def run_report(
     spark: SparkSession, source: str, out_dir: str, charts_dir: str | None = None, no_charts: bool = False
 ) -> WrittenReport:
     """Publish the report on the extracts at `source`, which are read once. Damaged files are logged and left out."""
-    return publish_report(_sound_sales(spark, source), out_dir, charts_dir, no_charts)
+    with _sound_sales(spark, source) as sales:
+        return publish_report(sales, out_dir, charts_dir, no_charts)
 
 
 def publish_report(
@@ -44,29 +47,33 @@ def publish_report(
     earlier run are replaced.
     """
     tallied = outputs.tally_sales(sales)
-    lists = outputs.extreme_lists(tallied)
     charts_dir = charts_dir or f"{out_dir}/charts"
 
     def write_summary() -> DataFrame:
         return write_json(outputs.summary_document(tallied), f"{out_dir}/{SUMMARY_FILE}")
 
-    writes = {"summary": write_summary, **_csv_writes(lists, out_dir)}
+    def write_list(name: str) -> DataFrame:
+        return write_csv(outputs.LISTS[name](tallied), f"{out_dir}/{name}.csv")
+
+    writes = {"summary": write_summary, **{name: partial(write_list, name) for name in outputs.LISTS}}
     if not no_charts:
         writes["charts"] = partial(_write_charts, tallied, charts_dir)
     written = run_together(sales.sparkSession, writes)
     logger.info("Wrote the report to %s", out_dir)
-    return WrittenReport(
-        outputs.sections_of(written["summary"]), {name: written[name] for name in lists}, written.get("charts", {})
-    )
+    lists = {name: written[name] for name in outputs.LISTS}
+    return WrittenReport(outputs.sections_of(written["summary"]), lists, written.get("charts", {}))
 
 
 def write_chart_data(spark: SparkSession, source: str, charts_dir: str) -> dict[str, DataFrame]:
     """Write only the chart datasets for the extracts at `source`, and return readers of them by name."""
-    return _write_charts(outputs.tally_sales(_sound_sales(spark, source)), charts_dir)
+    with _sound_sales(spark, source) as sales:
+        return _write_charts(outputs.tally_sales(sales), charts_dir)
 
 
-def _sound_sales(spark: SparkSession, source: str) -> DataFrame:
-    return validate_extracts(read_lines(spark, source), unused=_UNREPORTED_FIELDS).sales
+@contextmanager
+def _sound_sales(spark: SparkSession, source: str) -> Iterator[DataFrame]:
+    with Scratch(spark, "checked-extracts") as scratch:
+        yield validate_extracts(read_lines(spark, source), unused=_UNREPORTED_FIELDS, scratch=scratch).sales
 
 
 def _write_charts(tallied: outputs.TalliedSales, folder: str) -> dict[str, DataFrame]:

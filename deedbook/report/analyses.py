@@ -40,6 +40,7 @@ POSTCODE_AREAS = Ranking("postcode_area", min_sales=15, length=15)
 # What the lists of single sales show beside the price.
 SALE_DETAILS = ("date_of_transfer", "postcode", LABEL, "new_build", "duration", "town", "district", "county")
 EXTREME_SALES = 20
+DATE_RANGE = {"date_min": "min(date_of_transfer)", "date_max": "max(date_of_transfer)"}
 
 
 def price_summary(sales: DataFrame, *keys: str) -> DataFrame:
@@ -53,23 +54,28 @@ def mean_prices(sales: DataFrame, *keys: str) -> DataFrame:
     return totals(sales, *keys).select(*keys, "count", rounded_mean().alias("avg_price"))
 
 
-def core_stats(sales: DataFrame, prices: DataFrame | None = None) -> DataFrame:
-    """One row with the number of sales, their date range, and the range, centre and spread of prices.
+def core_stats(sales: DataFrame) -> DataFrame:
+    """One row with the number of sales, their date range, and the range, centre and spread of prices."""
+    return core_stats_of_tallies(totals(sales, **DATE_RANGE), price_counts(sales))
 
-    Where the `price_counts` of these sales are at hand, passing them as `prices` saves a scan.
-    """
-    ranges = sales.agg(
-        F.count("*").alias("total_transactions"),
-        F.min("date_of_transfer").alias("date_min"),
-        F.max("date_of_transfer").alias("date_max"),
+
+def core_stats_of_tallies(dated_totals: DataFrame, prices: DataFrame) -> DataFrame:
+    """The `core_stats` of sales from their `totals` with the `DATE_RANGE`, and from their `price_counts`."""
+    dates = dated_totals.selectExpr(
+        "coalesce(sum(count), 0) AS total_transactions", "min(date_min) AS date_min", "max(date_max) AS date_max"
+    )
+    # Deviations are squared around the mean, since the squares of the prices themselves would cancel badly.
+    priced = "sum(if(price IS NULL, 0, n))"
+    centre = prices.selectExpr(f"try_divide(sum(double(price) * n), {priced})").scalar()
+    deviation = F.expr(f"sqrt(try_divide(sum(n * pow(price - centre, 2)), {priced} - 1))")
+    spread = prices.withColumn("centre", centre).agg(
         F.min("price").alias("price_min"),
         F.max("price").alias("price_max"),
-        round_half_even(F.stddev_samp("price"), 2).alias("price_std"),
+        round_half_even(deviation, 2).alias("price_std"),
     )
-    centre = price_summary(sales if prices is None else prices).selectExpr(
-        "avg_price AS price_mean", "median_price AS price_median"
-    )
-    return side_by_side([ranges, centre]).select(*ranges.columns[:-1], *centre.columns, "price_std")
+    middle = price_summary(prices).selectExpr("avg_price AS price_mean", "median_price AS price_median")
+    columns = (*dates.columns, "price_min", "price_max", *middle.columns, "price_std")
+    return side_by_side([dates, spread, middle]).select(*columns)
 
 
 def by_property_type(sales: DataFrame) -> DataFrame:
@@ -150,17 +156,33 @@ def cheapest_sales(sales: DataFrame, length: int = EXTREME_SALES, floor: int = T
     return _extreme_sales(sales.where(F.col("price") > floor), False, length)
 
 
+def extreme_contenders(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """The few sales from which both lists of extremes come, found in one pass with the help of `price_counts`."""
+    price, different = F.col("price"), prices.select("price").dropna().distinct()
+    dear_from = different.orderBy(price.desc()).limit(EXTREME_SALES).agg(F.min(price)).scalar()
+    cheap_to = different.where(price > TOKEN_PRICE).orderBy(price).limit(EXTREME_SALES).agg(F.max(price)).scalar()
+    in_reach = price.isNull() | (price >= dear_from) | ((price > TOKEN_PRICE) & (price <= cheap_to))
+    # Each task keeps only its own first sales at each of these few prices.
+    among_equals = F.row_number().over(Window.partitionBy("price").orderBy("transaction_id", *SALE_DETAILS))
+    contenders = sales.where(in_reach).select("transaction_id", "price", *SALE_DETAILS)
+    return contenders.withColumn("rank", among_equals).where(F.col("rank") <= EXTREME_SALES).drop("rank")
+
+
+def ranked_sales(sales: DataFrame, dearest: bool, length: int = EXTREME_SALES) -> DataFrame:
+    """The first sales from either end of the report's order by price."""
+    shown = sales.select("transaction_id", "price", *SALE_DETAILS)
+    return top_k(shown, [price_order("price", dearest), "transaction_id", *SALE_DETAILS], length).drop("transaction_id")
+
+
 def _extreme_sales(sales: DataFrame, dearest: bool, length: int) -> DataFrame:
     """A first pass over the price column alone finds the cut-off, so that few whole rows are compared."""
-    order = price_order("price", dearest)
-    leading_prices = sales.select("price").dropna().orderBy(order).limit(length)
+    leading_prices = sales.select("price").dropna().orderBy(price_order("price", dearest)).limit(length)
     price = F.col("price")
     if dearest:
         in_reach = price.isNull() | (price >= leading_prices.agg(F.min(price)).scalar())
     else:
         in_reach = price <= leading_prices.agg(F.max(price)).scalar()
-    contenders = sales.where(in_reach).select("transaction_id", "price", *SALE_DETAILS)
-    return top_k(contenders, [order, "transaction_id", *SALE_DETAILS], length).drop("transaction_id")
+    return ranked_sales(sales.where(in_reach), dearest, length)
 
 
 def flag_outliers(sales: DataFrame) -> DataFrame:

@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.labels import timestamp_text
-from deedbook.functions.sales import with_calendar
+from deedbook.functions.sales import HAS_MARKET_PRICE, with_calendar
 from deedbook.operators.ranking import numbered
 from deedbook.operators.reshape import side_by_side
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report import analyses, charts
-from deedbook.report.analyses import COUNTIES, DISTRICTS, EXTREME_SALES, LABEL, POSTCODE_AREAS, Ranking, rank_places
+from deedbook.report.analyses import (
+    COUNTIES,
+    DATE_RANGE,
+    DISTRICTS,
+    EXTREME_SALES,
+    LABEL,
+    POSTCODE_AREAS,
+    Ranking,
+    rank_places,
+)
 from deedbook.runtime.concurrency import run_together
 from deedbook.runtime.workspace import materialize
 
@@ -29,7 +38,7 @@ class TalliedSales:
 
 def tally_sales(sales: DataFrame) -> TalliedSales:
     """Condense the sales once, so that some twenty results need not each scan them."""
-    by_place = totals(sales, "property_type", LABEL, "duration", "county", "district", "postcode_area")
+    by_place = totals(sales, "property_type", LABEL, "duration", "county", "district", "postcode_area", **DATE_RANGE)
     by_price = price_counts(with_calendar(sales), "property_type", LABEL, "month")
     tallies = run_together(
         sales.sparkSession,
@@ -40,7 +49,7 @@ def tally_sales(sales: DataFrame) -> TalliedSales:
 
 # The sections of the summary document, in order.
 SECTIONS: dict[str, Callable[[TalliedSales], DataFrame]] = {
-    "core_stats": lambda tallied: analyses.core_stats(tallied.sales, tallied.prices),
+    "core_stats": lambda tallied: analyses.core_stats_of_tallies(tallied.totals, tallied.prices),
     "by_property_type": lambda tallied: analyses.by_property_type(tallied.prices),
     "by_county_most_expensive": lambda tallied: rank_places(tallied.totals, COUNTIES, dearest=True),
     "by_county_least_expensive": lambda tallied: rank_places(tallied.totals, COUNTIES, dearest=False),
@@ -90,13 +99,18 @@ def sale_extremes(sales: DataFrame) -> DataFrame:
     return _followed_by(analyses.most_expensive_sales(sales), analyses.cheapest_sales(sales), EXTREME_SALES)
 
 
-def extreme_lists(tallied: TalliedSales) -> dict[str, DataFrame]:
-    """The three lists that are published as CSV, by file name."""
-    return {
-        "insights_by_district": place_extremes(tallied.totals, DISTRICTS),
-        "insights_postcode_area": place_extremes(tallied.totals, POSTCODE_AREAS),
-        "insights_outliers": sale_extremes(tallied.sales),
-    }
+def _tallied_sale_extremes(tallied: TalliedSales) -> DataFrame:
+    contenders = materialize(analyses.extreme_contenders(tallied.sales, tallied.prices), "contenders")
+    dearest = analyses.ranked_sales(contenders, dearest=True)
+    return _followed_by(dearest, analyses.ranked_sales(contenders.where(HAS_MARKET_PRICE), False), EXTREME_SALES)
+
+
+# The three lists that are published as CSV, by file name.
+LISTS: dict[str, Callable[[TalliedSales], DataFrame]] = {
+    "insights_by_district": lambda tallied: place_extremes(tallied.totals, DISTRICTS),
+    "insights_postcode_area": lambda tallied: place_extremes(tallied.totals, POSTCODE_AREAS),
+    "insights_outliers": _tallied_sale_extremes,
+}
 
 
 def chart_datasets(tallied: TalliedSales) -> dict[str, DataFrame]:

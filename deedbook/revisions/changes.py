@@ -4,32 +4,24 @@ The changes to one id take effect in the order of `published_at` and then `chang
 which they arrive and however often they are sent.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from deedbook.functions.sales import moment
+from deedbook.functions.sales import as_sales, moment
 from deedbook.operators.joins import hot_key_test, lookup_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import stacked
 from deedbook.operators.sequences import with_previous
 from deedbook.runtime import filesystem
-from deedbook.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from deedbook.schema import RECORD_COLUMNS
 from deedbook.sources.keyed_table import KeyedTable
+from deedbook.sources.sales_table import SalesTable
 
 ID = "transaction_id"
 IS_USABLE = "transaction_id IS NOT NULL AND record_status IN ('A', 'C', 'D')"
 CHANGE_ORDER = ("published_at", "change_id")
 
 
-def amendable_table(spark: SparkSession, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> KeyedTable:
-    """A stored table of register records, or some of their `columns`, into which changes can be merged."""
-    schema = StructType([RECORD_SCHEMA[name] for name in columns])
-    return KeyedTable(spark, path, schema.toDDL(), [ID], "STRUCT<published_at TIMESTAMP_NTZ, change_id BIGINT>")
-
-
 def merge_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
     """Merge each id's last usable change into the table, and return those changes as stored.
 
@@ -40,9 +32,9 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
     return table.merge(deciding, version, deleted=F.col("record_status") == "D")
 
 
-def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
-    """Merge changes into the table and keep it quick to read."""
-    merge_changes(table, changes)
+def apply_changes(table: SalesTable, changes: DataFrame) -> None:
+    """Merge changes into the sales table, with derived columns that follow them, and keep it quick to read."""
+    merge_changes(table, as_sales(changes, *CHANGE_ORDER))
     table.compact_if_due()
 
 

@@ -30,11 +30,10 @@ def monthly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_sale_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the change files into it by id, and return the table."""
-    history, amendments = _history_and(spark, data_dir, "transfer_changes")
-    table = changes.amendable_table(spark, scratch_folder(spark, "amended"))
-    table.create(history)
-    changes.apply_changes(table, amendments)
-    return table.read()
+    table = SalesTable(spark, scratch_folder(spark, "amended"), clustered=False)
+    table.create(read_sales(spark, data_dir))
+    changes.apply_changes(table, read_dataset(spark, data_dir, "transfer_changes"))
+    return table.read().select(*RECORD_COLUMNS)
 
 
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def figures_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registration_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months after a sale the register publishes it."""
+    """How many months after a sale the register publishes it, apart from entries dated after their release."""
     return releases.registration_delays(read_dataset(spark, data_dir, "transfer_changes"))
 
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.functions.sales import with_calendar
+from deedbook.functions.sales import month_index, with_calendar
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.reshape import side_by_side
 from deedbook.report.analyses import price_summary
-from deedbook.revisions.changes import ID, amendable_table, merge_changes
+from deedbook.revisions.changes import CHANGE_ORDER, ID, merge_changes
 from deedbook.runtime.concurrency import run_together
-from deedbook.runtime.workspace import materialize
-from deedbook.sources.keyed_table import KeyedTable
+from deedbook.runtime.workspace import Scratch
+from deedbook.schema import CHANGE_VERSION_TYPE
+from deedbook.sources.clustering import may_be_among
+from deedbook.sources.keyed_table import KeyedTable, Layout
 
 _GROUP = ("district", "year", "month")
-_SUMMARISED = (ID, "district", "date_of_transfer", "price")
+_SALE_COLUMNS = {ID: "STRING", "district": "STRING", "date_of_transfer": "TIMESTAMP_NTZ", "price": "BIGINT"}
 _SUMMARY_COLUMNS = "district STRING, year INT, month INT, count BIGINT, avg_price DOUBLE, median_price DOUBLE"
 
 
@@ -21,18 +23,26 @@ class MonthlySummary:
     """Volume, mean and exact median price for each district and month, stored under `path`.
 
     A change does not say what it replaces, and a median cannot be adjusted from its old value. So the four
-    columns that the summary depends on are kept beside it, and touched groups are recomputed from those.
+    columns that the summary depends on are kept beside it in two orders: by id, to find the groups that a change
+    leaves, and by month and district, to recompute those groups. A small batch reads little of either.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._sales = amendable_table(spark, f"{path}/sales", _SUMMARISED)
+        sale = ", ".join(f"{name} {kind}" for name, kind in _SALE_COLUMNS.items())
+        by_id, by_group = Layout(clustered_by=[ID]), Layout(clustered_by=["month_index", "district"])
+        self._spark = spark
+        self._by_id = KeyedTable(spark, f"{path}/by_id", sale, [ID], CHANGE_VERSION_TYPE, by_id)
+        self._by_group = KeyedTable(spark, f"{path}/by_group", f"{sale}, month_index INT", [ID], layout=by_group)
         self._groups = KeyedTable(spark, f"{path}/summary", _SUMMARY_COLUMNS, _GROUP)
 
     def create(self, records: DataFrame) -> None:
         """Start from `records`, unless the summary exists."""
-        summary = price_summary(with_calendar(records), *_GROUP)
-        writes = {"sales": lambda: self._sales.create(records), "summary": lambda: self._groups.create(summary)}
-        run_together(records.sparkSession, writes)
+        writes = {
+            "by id": lambda: self._by_id.create(records),
+            "by group": lambda: self._by_group.create(records.select("*", month_index())),
+            "summary": lambda: self._groups.create(price_summary(with_calendar(records), *_GROUP)),
+        }
+        run_together(self._spark, writes)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Bring the groups that a batch of changes touches up to date, and return their new rows.
@@ -41,17 +51,27 @@ class MonthlySummary:
         after a stop halfway, changes nothing more: the superseded rows that show which groups it touched stay
         readable until the summary has been written.
         """
-        relevant = changes.select("change_id", "published_at", "record_status", *_SUMMARISED)
-        changed_ids = merge_changes(self._sales, relevant).select(ID)
-        affected = lookup_join(self._sales.read_all_versions(), changed_ids, [ID], "semi")
-        touched = materialize(with_calendar(affected).select(*_GROUP).distinct(), "touched-groups")
+        ids = merge_changes(self._by_id, changes.select(*CHANGE_ORDER, "record_status", *_SALE_COLUMNS)).select(ID)
+        near_ids = may_be_among(ids, ID)
 
-        current = lookup_join(with_calendar(self._sales.read()), touched, _GROUP, "semi")
-        refreshed = side_by_side([touched, price_summary(current, *_GROUP)], *_GROUP)
-        updated = self._groups.merge(refreshed, deleted=F.col("count").isNull())
+        def touched_groups() -> DataFrame:
+            affected = lookup_join(self._by_id.read_all_versions().where(near_ids), ids, [ID], "semi")
+            return scratch.store(with_calendar(affected).select(*_GROUP, month_index()).distinct())
 
-        self._sales.compact_if_due()
-        self._groups.compact_if_due()
+        def copy_outcome() -> DataFrame:
+            surviving = lookup_join(self._by_id.read(near_ids), ids, [ID], "semi").withColumn("survives", F.lit(True))
+            outcome = ids.join(surviving, ID, "left").select("*", month_index())
+            return self._by_group.merge(outcome, deleted=F.isnull("survives"))
+
+        with Scratch(self._spark, "summary") as scratch:
+            touched = run_together(self._spark, {"groups": touched_groups, "copy": copy_outcome})["groups"]
+            nearby = self._by_group.read(may_be_among(touched, "month_index") & may_be_among(touched, "district"))
+            current = lookup_join(with_calendar(nearby), touched, _GROUP, "semi")
+            refreshed = side_by_side([touched, price_summary(current, *_GROUP)], *_GROUP)
+            updated = self._groups.merge(refreshed, deleted=F.col("count").isNull())
+
+        for table in (self._by_id, self._by_group, self._groups):
+            table.compact_if_due()
         return updated
 
     def read(self) -> DataFrame:

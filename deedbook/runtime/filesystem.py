@@ -1,11 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any filesystem that Spark can reach."""
 
-import re
+import uuid
 from collections.abc import Callable
-from urllib.parse import unquote
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -47,11 +47,21 @@ def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) ->
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not earlier output of this job")
 
 
-def is_read_by(frame: DataFrame, folder: str) -> bool:
-    """Whether computing `frame` reads a file below `folder`."""
-    scheme, _, location = qualified(frame.sparkSession, folder).partition(":")
-    inside = re.compile(rf"{re.escape(scheme)}:/+{re.escape(location.strip('/'))}/")
-    return any(inside.match(unquote(uri)) for uri in frame.inputFiles())
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> Callable[[], object]:
+    """Make a small file appear whole, failing if it exists, and return a function that removes it."""
+    filesystem, location = _locate(spark, path)
+    hidden = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    with closing(filesystem.create(_locate(spark, hidden)[1], False)) as stream:
+        stream.write(text.encode())
+    move(spark, hidden, path)
+    return lambda: filesystem.delete(location, False)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -84,11 +94,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
-    """Create a new folder that is removed when the application ends, or when the returned function is called."""
+def make_new_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a folder, failing if it exists, and return a function that removes it."""
     filesystem, location = _locate(spark, folder)
     if filesystem.exists(location):
         raise FileExistsError(folder)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
     return lambda: filesystem.delete(location, True)
+
+
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """As `make_new_folder`, for a folder that is removed when the application ends at the latest."""
+    remove = make_new_folder(spark, folder)
+    filesystem, location = _locate(spark, folder)
+    filesystem.deleteOnExit(location)
+    return remove

@@ -68,6 +68,8 @@ EXTRACT_SCHEMA = StructType([StructField(name, StringType()) for name in RECORD_
 RECORD_SCHEMA = _typed(*RECORD_COLUMNS)
 SALES_SCHEMA = _typed(*SALES_COLUMNS)
 CHANGE_SCHEMA = _typed("change_id", "published_at", *RECORD_COLUMNS)
+# Of two changes to one sale, the one that is greater in these fields decides.
+CHANGE_VERSION_TYPE = "STRUCT<published_at TIMESTAMP_NTZ, change_id BIGINT>"
 LINE_SCHEMA = _typed("line_id", "file_name", "line")
 FILTER_SCHEMA = _typed(
     "filter_id", "property_type", "district", "county", "postcode_area", "date_from", "date_to"

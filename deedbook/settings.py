@@ -1,4 +1,4 @@
-"""Size limits that choose between physical strategies. None of them changes a result.
+"""Limits that choose between physical strategies, or say how long files are kept. None of them changes a result.
 
 Each is an ordinary Spark setting, so it can be given with `--conf` or `spark.conf.set`.
 """
@@ -29,6 +29,8 @@ PRICES_PER_TASK = Limit("spark.deedbook.pricesPerTask", 500_000)
 DENSE_PERIODS = Limit("spark.deedbook.densePeriods", 1500)
 # A stream whose state is one row per property type or district keeps it in at most this many partitions.
 SMALL_STATE_PARTITIONS = Limit("spark.deedbook.smallStatePartitions", 4)
+# The files of a table's earlier versions stay for this many hours, for the readers that still use them.
+RETENTION_HOURS = Limit("spark.deedbook.retentionHours", 24)
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -1,21 +1,13 @@
-"""A Parquet table whose rows can be inserted, updated and deleted by key.
+"""A Parquet table whose rows can be replaced, and inserted, updated and deleted by key, each in one step.
 
 Plain Parquet has no MERGE, and this package depends on no table format that adds one.
 
 A merge writes only the changed rows, so its cost does not grow with the table; readers lay them over the
-last snapshot. Once the changes have grown large they are folded into a new snapshot.
-
-    <path>/<slot>/part-*.parquet        a snapshot
-    <path>/<slot>/_changes/<commit>/    the rows of one merge
-    <path>/<slot>/_commits/<commit>     an empty file, written last, that makes a write count
-
-Snapshots alternate between two slots and never overwrite the one in use. Whenever a job stops, the table is
-therefore as it was before the interrupted write, or as it should be after it.
+stored rows. Once the changes have grown large they are folded in.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,134 +17,184 @@ from deedbook.operators.joins import lookup_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import conform, empty_frame
 from deedbook.runtime import filesystem
+from deedbook.sources.clustering import clustered_writer
+from deedbook.sources.versions import CHANGES, ROWS, Version, VersionLog
 
-_SLOTS = ("slot-a", "slot-b")
-# Changes are folded in once there are this many merges and they take up this share of the slot.
+# Changes are folded in once there are this many merges and they have this share of the size of the stored rows.
 _MERGES_BEFORE_COMPACTION = 8
-_SHARE_BEFORE_COMPACTION = 0.2
+_SHARE_BEFORE_COMPACTION = 0.25
 # A stream of small merges into a huge table would take years to reach that share, and slow every read meanwhile.
 _MOST_MERGES = 256
+_MARKS = ("_version", "_deleted")
 
 
-class _State(NamedTuple):
-    """The slot in use and its commits: first the snapshot's, then one for each merge."""
-
-    slot: str
-    commits: list[int]
+@dataclass(frozen=True)
+class Layout:
+    """How rows lie in storage.
 
-    @property
-    def next_commit(self) -> int:
-        return max(self.commits, default=0) + 1
+    `folders` maps the DDL of each folder level to the SQL that gives a row's folder. Within them, rows are sorted
+    by `clustered_by`. `options` go to the Parquet writer.
+    """
 
-    @property
-    def change_folders(self) -> list[str]:
-        return [f"{self.slot}/_changes/{commit}" for commit in self.commits[1:]]
+    folders: Mapping[str, str] = field(default_factory=dict)
+    clustered_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table at `path` whose `columns`, given as DDL, include the `keys`. It has one writer at a time.
 
-    A key may repeat among the rows given to `replace`; a change to that key then supersedes them all.
+    A key may repeat among the rows given to `replace`; a change to that key then supersedes them all. With a
+    `version_type`, every change carries a version and the highest wins. Without one, the last merge wins.
     """
 
-    spark: SparkSession
-    path: str
-    columns: str
-    keys: Sequence[str]
-    version_type: str = "BIGINT"
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        keys: Sequence[str],
+        version_type: str | None = None,
+        layout: Layout = Layout(),
+    ) -> None:
+        self.spark, self.path, self.keys, self.log = spark, path, keys, VersionLog(spark, path)
+        self._schema = StructType.fromDDL(f"{columns}, _version {version_type or 'BIGINT'}, _deleted BOOLEAN")
+        self._columns = self._schema.names[: -len(_MARKS)]
+        self._is_versioned, self._layout = version_type is not None, layout
+        self._folders = {ddl.split()[0]: sql for ddl, sql in layout.folders.items()}
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._state().commits)
+        """Whether anything has been published."""
+        return self.log.current().number > 0
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Start the table with `rows`, or empty, unless it exists."""
-        if not self.exists():
-            self.replace(empty_frame(self.spark, StructType.fromDDL(self.columns)) if rows is None else rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table, in one step as far as readers can tell."""
-        self._write_snapshot(self._as_stored(rows, F.lit(None), F.lit(None)))
+        """Start the table with `rows`, or empty, unless it exists. A folder that holds anything else is refused."""
+        if self._current(must_exist=False).number:
+            return
+        if rows is None:
+            self.log.publish(Version(), columns=self._columns)
+        else:
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Make `rows` the whole content. If the written rows are not as many as expected, the old ones stay."""
+        previous, parts = self._current(must_exist=False), self._write_parts(rows, expected_rows)
+        if expected_rows is not None and (stored := self._scan_parts(parts).count()) != expected_rows:
+            raise RuntimeError(f"Read {expected_rows} rows, but {self.path} would hold {stored}")
+        self.log.publish(previous, columns=self._columns, parts=parts, changes=[], note=None)
+
+    def replace_folders(self, rows: DataFrame, note: str | None = None) -> None:
+        """Replace the content of the folders into which `rows` fall, and remember a `note` in the same step."""
+        previous = self._compacted()
+        self.log.publish(previous, parts=previous.parts | self._write_parts(rows), note=note)
 
     def merge(self, changes: DataFrame, version: Column | None = None, deleted: Column | None = None) -> DataFrame:
         """Apply `changes`, which have one row per key, and return them as stored.
 
-        Where `deleted` holds the key is removed, and elsewhere the row becomes the key's only one. With a
-        `version`, the highest one wins whenever it is merged, and a deletion keeps lower ones out for good.
-        Without one, the last merge wins.
+        Where `deleted` holds the key is removed, and elsewhere the row becomes the key's only one. In a table
+        with versions, a deletion keeps lower versions out for good.
         """
-        state = self._existing_state()
-        folder = f"{state.slot}/_changes/{state.next_commit}"
-        version = F.lit(state.next_commit) if version is None else version
-        stored = self._as_stored(changes, version, F.lit(False) if deleted is None else deleted)
-        stored.write.parquet(folder, mode="overwrite")
-        filesystem.touch(self.spark, f"{state.slot}/_commits/{state.next_commit}")
-        return self._scan(folder).drop("_version", "_deleted")
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._with_deletions().where("_deleted IS NOT TRUE").drop("_version", "_deleted")
+        if (version is not None) != self._is_versioned:
+            raise ValueError("Changes carry a version exactly if their table has a version type")
+        previous = self._current()
+        marks = {
+            "_version": F.lit(previous.number) if version is None else version.cast(self._schema["_version"].dataType),
+            "_deleted": F.lit(False) if deleted is None else deleted,
+        }
+        write, folder = self.log.new_write(CHANGES)
+        self._conformed(changes.withColumns(marks)).write.parquet(folder, mode="append")
+        self.log.publish(previous, changes=[*previous.changes, write])
+        return self._scan_changes([write]).select(self._columns)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those `where` a condition holds, by which the scan then skips."""
+        return self._with_deletions(where).where("_deleted IS NOT TRUE").select(self._columns)
 
     def read_all_versions(self) -> DataFrame:
-        """The current rows, together with all that were superseded or deleted since the last snapshot."""
-        state = self._existing_state()
-        return self._scan(state.slot, *state.change_folders).drop("_version", "_deleted")
+        """The current rows, together with all that were superseded or deleted since the last compaction."""
+        version = self._current()
+        return self._scan_parts(version.parts).union(self._scan_changes(version.changes)).select(self._columns)
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot, after which reading is a plain scan."""
-        stored_columns = self.spark.read.parquet(self._existing_state().slot).columns
-        if stored_columns != self._stored_schema().names:
-            raise ValueError(f"{self.path} is another kind of table, with the columns {stored_columns}")
-        self._write_snapshot(self._with_deletions())
+        """Fold all changes into the stored rows, after which reading is a plain scan."""
+        if (previous := self._current()).changes:
+            rows = self._with_deletions().select(self._schema.names)
+            rows = rows if self._is_versioned else rows.where("_deleted IS NOT TRUE").drop(*_MARKS)
+            self.log.publish(previous, parts=self._write_parts(rows, self.read_all_versions().count()), changes=[])
 
     def compact_if_due(self, most_merges: int = _MOST_MERGES) -> None:
         """Compact when that has become cheap beside the changes since the last time, or after `most_merges`."""
-        state = self._existing_state()
-        if len(state.change_folders) >= most_merges:
+        version = self._current()
+
+        def size(area: str) -> int:
+            entries = (entry for entry in version.entries if entry.startswith(area))
+            return sum(filesystem.size_of(self.spark, f"{self.path}/{entry}") for entry in entries)
+
+        merges = len(version.changes)
+        if merges >= most_merges:
             self.compact()
-        elif len(state.change_folders) >= _MERGES_BEFORE_COMPACTION:
-            changed = filesystem.size_of(self.spark, f"{state.slot}/_changes")
-            if changed >= _SHARE_BEFORE_COMPACTION * filesystem.size_of(self.spark, state.slot):
-                self.compact()
-
-    def _with_deletions(self) -> DataFrame:
-        """The current rows and a marker for each deleted key. `_deleted` is null for a row never merged."""
-        state = self._existing_state()
-        snapshot = self._scan(state.slot)
-        if not state.change_folders:
-            return snapshot
-        changes = self._scan(*state.change_folders)
-        untouched = lookup_join(snapshot.where("_deleted IS NULL"), changes.select(*self.keys), self.keys, "anti")
-        contenders = snapshot.where("_deleted IS NOT NULL").unionByName(changes)
-        return untouched.unionByName(latest_per_key(contenders, self.keys, F.col("_version")))
-
-    def _write_snapshot(self, stored: DataFrame) -> None:
-        filesystem.require_replaceable(self.spark, self.path, *_SLOTS)
-        state = self._state()
-        (free_slot,) = {f"{self.path}/{name}" for name in _SLOTS} - {state.slot}
-        stored.write.parquet(free_slot, mode="overwrite")
-        filesystem.touch(self.spark, f"{free_slot}/_commits/{state.next_commit}")
-
-    def _as_stored(self, rows: DataFrame, version: Column, deleted: Column) -> DataFrame:
-        marks = {"_version": version.cast(self.version_type), "_deleted": deleted.cast("boolean")}
-        return conform(rows.withColumns(marks), self._stored_schema())
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
-
-    def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.columns}, _version {self.version_type}, _deleted BOOLEAN")
-
-    def _state(self) -> _State:
-        slots = (f"{self.path}/{name}" for name in _SLOTS)
-        states = [
-            _State(slot, sorted(map(int, filesystem.names_in(self.spark, f"{slot}/_commits")))) for slot in slots
-        ]
-        return max(states, key=lambda state: state.next_commit)
-
-    def _existing_state(self) -> _State:
-        state = self._state()
-        if not state.commits:
+        elif merges >= _MERGES_BEFORE_COMPACTION and size(CHANGES) >= _SHARE_BEFORE_COMPACTION * size(ROWS):
+            self.compact()
+
+    def _with_deletions(self, where: Column | None = None) -> DataFrame:
+        """The current rows and a marker for each deleted key. `_deleted` is null for a row without a version."""
+        version, where = self._current(), F.lit(True) if where is None else where
+        stored = self._scan_parts(version.parts)
+        if not version.changes:
+            return stored.where(where)
+        contenders = changes = self._scan_changes(version.changes)
+        if self._is_versioned:
+            contenders = stored.where("_deleted IS NOT NULL").unionByName(changes)
+        unversioned = stored.where(where & F.isnull("_deleted"))
+        untouched = lookup_join(unversioned, changes.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(latest_per_key(contenders, self.keys, F.col("_version")).where(where))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self._schema, optional=_MARKS)
+
+    def _with_folders(self, rows: DataFrame, **chosen: Column) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self._folders.items()} | chosen)
+
+    def _write_parts(self, rows: DataFrame, row_count: int | None = None, **folders: Column) -> dict[str, str]:
+        """Write rows aside in the table's layout, and return the parts that a version would list for them."""
+        placed = self._with_folders(self._conformed(rows), **folders)
+        writer = placed.write
+        if order := self._layout.clustered_by:
+            # Were a folder column a plain constant, the writer would put a sort of its own in place of ours.
+            for name in self._folders:
+                placed = placed.withColumn(name, F.explode(F.array(name)))
+            row_count = rows.count() if row_count is None else row_count
+            writer = clustered_writer(placed, [*self._folders, *order], row_count)
+        write, folder = self.log.new_write(ROWS)
+        writer.options(**self._layout.options).partitionBy(*self._folders).parquet(folder, mode="append")
+        parts = [""]
+        for level in self._folders:
+            listed = ((part, name) for part in parts for name in filesystem.names_in(self.spark, f"{folder}/{part}"))
+            parts = [f"{part}/{name}".lstrip("/") for part, name in listed if name.startswith(f"{level}=")]
+        return dict.fromkeys(parts, write)
+
+    def _scan_parts(self, parts: Mapping[str, str]) -> DataFrame:
+        schema = StructType.fromDDL(", ".join([self._schema.toDDL(), *self._layout.folders]))
+        if not parts:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{ROWS}")
+        folders = (f"{self.path}/{ROWS}/write={write}/{part}" for part, write in parts.items())
+        return reader.parquet(*folders).select(schema.names)
+
+    def _scan_changes(self, writes: Sequence[str]) -> DataFrame:
+        folders = (f"{self.path}/{CHANGES}/write={write}" for write in writes)
+        return self._with_folders(self.spark.read.schema(self._schema).parquet(*folders))
+
+    def _compacted(self) -> Version:
+        """The current version, once the table exists and has no changes left to fold in."""
+        self.create()
+        self.compact()
+        return self._current()
+
+    def _current(self, must_exist: bool = True) -> Version:
+        version = self.log.current()
+        if must_exist and not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return state
+        if version.number and version.columns != self._columns:
+            raise ValueError(f"{self.path} is another kind of table, with the columns {version.columns}")
+        return version

@@ -1,151 +1,131 @@
-"""The stored sales table: a Parquet folder laid out so that lookups can skip most of it.
+"""The stored sales table, which loads and merges write and which the report and the dashboard read.
 
-    <path>/load=<id>/sale_year=<year>/part-*.parquet
-
-A load is a set of rows that is written, and written again after a stop, as one. Year folders let date
-lookups skip whole folders and let a reissue replace single years. In a clustered table the rows of a year are
-also sorted by the lookup columns across all files, so Parquet's statistics, dictionaries and Bloom filters
-rule out most row groups and pages. Names never become folder names, where null, empty text and letter case
-would merge.
+Its rows lie in folders `load=<name>/sale_year=<year>`. A load is a set of rows that is written, and written
+again after a stop, as one. Year folders let date lookups skip whole folders and let a reissue replace single
+years. In a clustered table the rows of a year are also sorted by the lookup columns across all files, so
+Parquet's statistics, dictionaries and Bloom filters rule out most row groups and pages. Names never become
+folder names, where null, empty text and letter case would merge.
 """
 
 import hashlib
 import uuid
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from deedbook.functions.sales import moment
-from deedbook.operators.reshape import conform, empty_frame
+from deedbook.operators.reshape import empty_frame
 from deedbook.runtime import filesystem
-from deedbook.schema import SALES_COLUMNS, SALES_SCHEMA
-
-_BASE_LOAD = "base"
-_UNDATED_FOLDER = "sale_year=__HIVE_DEFAULT_PARTITION__"
-# Places lead, as lookups on them are the most selective. An area lies in a district or two, and gains with them.
-_SORT_ORDER = ("county", "district", "property_type", "postcode_area", "date_of_transfer")
-_FEWEST_ROWS_PER_FILE = 25_000
-_MOST_ROWS_PER_FILE = 10_000_000
-# Row groups are what a lookup skips, so a table of modest size gets smaller ones, until it has about this many.
-_WANTED_ROW_GROUPS = 250
-_FEWEST_ROWS_PER_GROUP = 4_000
-_FILE_SCHEMA = StructType([*SALES_SCHEMA, StructField("file_name", StringType())])
-_STORED_SCHEMA = StructType(
-    [*_FILE_SCHEMA, StructField("load", StringType()), StructField("sale_year", IntegerType())]
+from deedbook.schema import CHANGE_VERSION_TYPE, SALES_COLUMNS, SALES_SCHEMA
+from deedbook.sources.keyed_table import KeyedTable, Layout
+from deedbook.sources.versions import CHANGES, ROWS, VERSIONS
+
+_FOLDERS = {"load STRING": "'base'", "sale_year INT": "year(date_of_transfer)"}
+_LOAD_LEVEL, _YEAR_LEVEL = range(2)
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The few types lead, as they occur in every place. An area lies in a district or two, and gains with them.
+_CLUSTERED = Layout(
+    _FOLDERS,
+    clustered_by=("property_type", "county", "district", "postcode_area", "date_of_transfer"),
+    options={
+        "parquet.bloom.filter.enabled#district": "true",
+        "parquet.bloom.filter.enabled#postcode_area": "true",
+        "parquet.bloom.filter.max.bytes": str(16 * 1024),
+    },
 )
-_SKIPPING_OPTIONS = {
-    "parquet.block.size": str(32 * 1024 * 1024),
-    "parquet.bloom.filter.enabled#district": "true",
-    "parquet.bloom.filter.enabled#postcode_area": "true",
-    "parquet.bloom.filter.max.bytes": str(16 * 1024),
-}
-
 
-@dataclass(frozen=True)
-class SalesTable:
-    """A typed 18-column table of sales at `path`, with no key and no constraint. It has one writer at a time.
+# The subqueries choose folders when the query runs. Without pending changes, only the first branch reads any.
+_CURRENT_SALES = f"""
+    WITH version AS (
+        SELECT from_json(max_by(value, _metadata.file_name), 'parts MAP<STRING, STRING>, changes ARRAY<STRING>') AS v
+        FROM text.`{{path}}/{VERSIONS}`
+    ), stored AS (
+        SELECT *, concat('load=', load, '/sale_year=', coalesce(string(sale_year), '{_NULL_FOLDER}')) AS part
+        FROM parquet.`{{path}}/{ROWS}`
+    ), amended AS (
+        SELECT * FROM stored WHERE write = try_element_at((SELECT v.parts FROM version WHERE size(v.changes) > 0), part)
+    ), changes AS (
+        SELECT * FROM parquet.`{{path}}/{CHANGES}` WHERE array_contains((SELECT v.changes FROM version), write)
+    ), decided AS (
+        SELECT max_by(struct({{columns}}, _deleted), _version) AS latest
+        FROM (
+            SELECT {{columns}}, _version, _deleted FROM amended WHERE _deleted IS NOT NULL
+            UNION ALL
+            SELECT {{columns}}, _version, _deleted FROM changes
+        )
+        GROUP BY transaction_id
+    )
+    SELECT {{columns}} FROM stored
+    WHERE write = try_element_at((SELECT v.parts FROM version WHERE size(v.changes) = 0), part) AND _deleted IS NOT TRUE
+    UNION ALL
+    SELECT {{columns}} FROM amended ANTI JOIN changes USING (transaction_id) WHERE _deleted IS NULL
+    UNION ALL
+    SELECT {{columns}} FROM (SELECT latest.* FROM decided) WHERE NOT _deleted"""
+
+
+class SalesTable(KeyedTable):
+    """A typed 18-column table of sales at `path`, with no constraint. Changes are merged by `transaction_id`.
 
     Sales that come with a `file_name` keep it in storage, so that every row can be traced to its extract.
     Clustering costs each write a shuffle; turn `clustered` off for a table that is only ever scanned whole.
+    Appending and replacing years first fold in any merged changes, which makes all earlier loads one.
     """
 
-    spark: SparkSession
-    path: str
-    clustered: bool = True
-
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return bool(self._loads())
-
-    def create(self) -> None:
-        """Create the table, empty and with its declared types, unless it exists."""
-        if not self.exists():
-            folder = f"{self.path}/load={_BASE_LOAD}/{_UNDATED_FOLDER}"
-            empty_frame(self.spark, SALES_SCHEMA).write.parquet(folder)
-
-    def replace(self, sales: DataFrame) -> None:
-        """Make `sales` the whole content of the table."""
-        filesystem.require_replaceable(self.spark, self.path, "load=")
-        if filesystem.is_read_by(sales, self.path):
-            raise ValueError(f"{self.path} cannot be replaced by its own rows, as they would be removed unread")
-        # Were this folder column a plain constant, the writer would put a sort of its own in place of ours.
-        load = F.explode(F.lit([_BASE_LOAD]))
-        self._writer(sales, "static", load=load).parquet(self.path)
-        self.create()
+    def __init__(self, spark: SparkSession, path: str, clustered: bool = True) -> None:
+        columns, layout = f"{SALES_SCHEMA.toDDL()}, file_name STRING", _CLUSTERED if clustered else Layout(_FOLDERS)
+        super().__init__(spark, path, columns, ["transaction_id"], CHANGE_VERSION_TYPE, layout)
 
     def append(self, sales: DataFrame, load_name: str | None = None) -> None:
         """Add `sales`. Appending again under the same `load_name` replaces that load instead of doubling it."""
-        self.create()
         load = uuid.uuid4().hex if load_name is None else hashlib.sha256(load_name.encode()).hexdigest()[:32]
-        self._writer(sales, "static").parquet(f"{self.path}/load=added-{load}")
+        self._replace_level(_LOAD_LEVEL, sales, f"load=added-{load}", load=F.lit(f"added-{load}"))
 
     def append_by_file(self, sales: DataFrame) -> None:
         """Add the sales of many extracts in one write, each as if appended under its `file_name`."""
-        self.create()
-        load = F.concat(F.lit("added-"), F.substring(F.sha2("file_name", 256), 1, 32))
-        self._writer(sales, "dynamic", load=load).parquet(self.path)
+        self._replace_level(_LOAD_LEVEL, sales, load=F.expr("concat('added-', left(sha2(file_name, 256), 32))"))
 
     def replace_years(self, sales: DataFrame) -> None:
         """Replace each calendar year that occurs in `sales`, and leave the files of other years alone.
 
-        Undated sales count as one more year. A year to which rows were appended cannot be replaced alone.
+        Undated sales count as one more year.
         """
-        self.create()
-        if self._loads() != [_BASE_LOAD]:
-            appended_years = self._stored().where(F.col("load") != _BASE_LOAD).select("sale_year").distinct()
-            if not appended_years.intersect(sales.select(F.year("date_of_transfer")).distinct()).isEmpty():
-                raise ValueError(f"{self.path} has appended rows in the reissued years; replace it as a whole")
-        self._writer(sales, "dynamic").parquet(f"{self.path}/load={_BASE_LOAD}")
+        self._replace_level(_YEAR_LEVEL, sales)
 
-    def read(self, with_file_name: bool = False) -> DataFrame:
-        """All stored sales, optionally followed by the name of the extract that each came from."""
-        return self._stored().selectExpr(*SALES_COLUMNS, *(["file_name"] if with_file_name else []))
+    def read(self, where: Column | None = None, with_file_name: bool = False) -> DataFrame:
+        """The current sales, optionally followed by the name of the extract that each came from."""
+        return super().read(where).select(*SALES_COLUMNS, *(["file_name"] if with_file_name else []))
 
     def lookup(self, date_from: date | None = None, date_to: date | None = None, **wanted: str) -> DataFrame:
         """The sales from `date_from` to `date_to`, both included, whose columns equal the `wanted` values."""
-        rows = self._stored()
+        condition, day, year = F.lit(True), F.col("date_of_transfer"), F.col("sale_year")
         for name, value in wanted.items():
-            rows = rows.where(F.col(name) == value)
+            condition &= F.col(name) == value
         if date_from is not None:
-            start = moment(f"{date_from} 00:00:00")
-            rows = rows.where((F.col("sale_year") >= date_from.year) & (F.col("date_of_transfer") >= start))
+            condition &= (year >= date_from.year) & (day >= moment(f"{date_from} 00:00:00"))
         if date_to is not None:
-            end = moment(f"{date_to} 23:59:59.999999")
-            rows = rows.where((F.col("sale_year") <= date_to.year) & (F.col("date_of_transfer") <= end))
-        return rows.selectExpr(*SALES_COLUMNS)
+            condition &= (year <= date_to.year) & (day <= moment(f"{date_to} 23:59:59.999999"))
+        return self.read(condition)
 
     def select_sql(self) -> str:
-        """A query for all stored sales. It lists the files anew whenever it runs, so it is never stale."""
+        """A query for the current sales. It finds the latest version whenever it runs, so it is never stale.
+
+        The table is created if it is absent. SQL takes its types from files, so each area gets one without rows.
+        """
+        self.create()
+        for folder in (f"{ROWS}/write=none/load=base/sale_year=0", f"{CHANGES}/write=none"):
+            if not filesystem.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+                empty_frame(self.spark, self._schema).write.parquet(f"{self.path}/{folder}", mode="append")
         location = filesystem.qualified(self.spark, self.path).replace("`", "``")
-        return f"SELECT {', '.join(SALES_COLUMNS)} FROM parquet.`{location}`"
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
-
-    def _loads(self) -> list[str]:
-        names = filesystem.names_in(self.spark, self.path)
-        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
-
-    def _writer(self, sales: DataFrame, overwrite_mode: str, **outer_folders: Column) -> DataFrameWriter:
-        """A writer of `sales` in the table's declared types and layout."""
-        folders = {**outer_folders, "sale_year": F.year("date_of_transfer")}
-        rows = conform(sales, _FILE_SCHEMA, optional=["file_name"]).withColumns(folders)
-        options = {"partitionOverwriteMode": overwrite_mode}
-        if self.clustered:
-            row_count = sales.count()
-            # The input partition is the last range key, so that even exact copies are spread over many tasks.
-            ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-                self._range_count(row_count), *folders, *_SORT_ORDER, "_origin"
-            )
-            rows = ranged.drop("_origin").sortWithinPartitions(*folders, *_SORT_ORDER)
-            group_rows = min(max(row_count // _WANTED_ROW_GROUPS, _FEWEST_ROWS_PER_GROUP), _MOST_ROWS_PER_FILE)
-            options |= _SKIPPING_OPTIONS | {"parquet.block.row.count.limit": str(group_rows)}
-        return rows.write.mode("overwrite").partitionBy(*folders).options(**options)
-
-    def _range_count(self, rows: int) -> int:
-        """Enough ranges to occupy the cluster, as far as that leaves files neither tiny nor huge."""
-        busy = min(self.spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_FILE)
-        return max(busy, rows // _MOST_ROWS_PER_FILE + 1)
+        return _CURRENT_SALES.format(path=location, columns=", ".join(SALES_COLUMNS))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        traced = rows if "file_name" in rows.columns else rows.withColumn("file_name", F.lit(None).cast("string"))
+        return super()._conformed(traced)
+
+    def _replace_level(self, level: int, sales: DataFrame, *emptied: str, **folders: Column) -> None:
+        """Publish `sales` in place of all rows that lie in one of their folders of that level, or in `emptied`."""
+        previous, written = self._compacted(), self._write_parts(sales, **folders)
+        replaced = {*emptied, *(part.split("/")[level] for part in written)}
+        kept = {part: write for part, write in previous.parts.items() if part.split("/")[level] not in replaced}
+        self.log.publish(previous, parts=kept | written)

@@ -1,6 +1,7 @@
 """Alerts for arriving additions and corrections whose price is out of line with the history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.operators.joins import fits_broadcast, join_on
@@ -10,6 +11,9 @@ from deedbook.sources.keyed_table import KeyedTable
 from deedbook.streaming.runner import start
 
 _TYPE = ("property_type",)
+_FENCE_COLUMNS = "property_type STRING, priced BIGINT, lower DOUBLE, upper DOUBLE"
+# Whatever type is not among this many commonest ones held under a thousandth of the history.
+_COMMONEST_TYPES = 1000
 _ALERT_COLUMNS = {
     "change_id": "BIGINT",
     "published_at": "TIMESTAMP_NTZ",
@@ -28,7 +32,7 @@ class OutlierAlerts:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._alerts = f"{path}/alerts"
-        self._fences = KeyedTable(spark, f"{path}/fences", "property_type STRING, lower DOUBLE, upper DOUBLE", _TYPE)
+        self._fences = KeyedTable(spark, f"{path}/fences", _FENCE_COLUMNS, _TYPE)
 
     def fix_fences(self, history: DataFrame) -> None:
         """Work out the fences from the history, unless they are fixed already: a restart must not move them."""
@@ -39,10 +43,8 @@ class OutlierAlerts:
 
         A change may be sent again at any later time, so the ids of alerts, and only those, are kept for good.
         """
-        fences = self._fences.read()
-        strategy = "broadcast" if fits_broadcast(fences) else "merge"
         alerts = (
-            join_on(changes.where("record_status IN ('A', 'C')"), fences.hint(strategy), _TYPE)
+            self._with_fences(changes.where("record_status IN ('A', 'C')"))
             .withColumn("side", outlier_side())
             .where("side IS NOT NULL")
             .select(*_ALERT_COLUMNS)
@@ -54,3 +56,12 @@ class OutlierAlerts:
         """All alerts of finished batches."""
         schema = ", ".join(f"{name} {kind}" for name, kind in _ALERT_COLUMNS.items())
         return self._spark.read.schema(schema).parquet(self._alerts)
+
+    def _with_fences(self, changes: DataFrame) -> DataFrame:
+        """If there are too many fences to broadcast, only the changes of rare types are shuffled to meet theirs."""
+        fences = self._fences.read()
+        if fits_broadcast(fences):
+            return join_on(changes, F.broadcast(fences), _TYPE)
+        common = F.broadcast(fences.orderBy(F.desc("priced"), *_TYPE).limit(_COMMONEST_TYPES))
+        rare_changes = join_on(changes, common, _TYPE, "anti")
+        return join_on(changes, common, _TYPE).unionByName(join_on(rare_changes, fences.hint("merge"), _TYPE))

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.dashboard.questions import DISTRICTS_LISTED, MIN_DISTRICT_SALES
 from deedbook.functions.exact import exact_percentage, exact_premium, whole_pound_mean
-from deedbook.functions.sales import IS_RESIDENTIAL, property_type_label, with_calendar
-from deedbook.operators.joins import join_on
+from deedbook.functions.sales import IS_RESIDENTIAL, calendar_of_index, month_index, property_type_label
 from deedbook.operators.ranking import top_k
 from deedbook.operators.reshape import stacked
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report.analyses import LABEL, price_summary
-from deedbook.sources.keyed_table import KeyedTable
-from deedbook.streaming.runner import small_state, start
+from deedbook.runtime.workspace import Scratch
+from deedbook.sources.keyed_table import KeyedTable, Layout
+from deedbook.streaming.runner import batch_name, start, with_small_state
 
 
 class LiveTypeTotals:
@@ -30,7 +30,7 @@ class LiveTypeTotals:
 
     def follow(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the figures current with a stream of sales records."""
-        figures = totals(records, property_type_label()).selectExpr(
+        figures = totals(with_small_state(records), property_type_label()).selectExpr(
             LABEL,
             "count",
             f"{whole_pound_mean()} AS avg_price",
@@ -42,8 +42,7 @@ class LiveTypeTotals:
         )
         self._published.create()
         writer = figures.writeStream.outputMode("complete")
-        with small_state(records.sparkSession):
-            return start(writer.foreachBatch(lambda current, _: self._published.replace(current)), checkpoint, every)
+        return start(writer.foreachBatch(lambda current, _: self._published.replace(current)), checkpoint, every)
 
     def read(self) -> DataFrame:
         """The figures after the last finished batch."""
@@ -61,13 +60,12 @@ class LiveDistrictLists:
     def follow(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the lists current with a stream of sales records."""
         districts = (
-            totals(records.where(IS_RESIDENTIAL), "district")
+            totals(with_small_state(records).where(IS_RESIDENTIAL), "district")
             .where(F.col("count") >= MIN_DISTRICT_SALES)
             .selectExpr("district", "count", f"{whole_pound_mean()} AS avg_price")
         )
         self._published.create()
-        with small_state(records.sparkSession):
-            return start(districts.writeStream.outputMode("complete").foreachBatch(self._publish), checkpoint, every)
+        return start(districts.writeStream.outputMode("complete").foreachBatch(self._publish), checkpoint, every)
 
     def read(self) -> DataFrame:
         """The lists after the last finished batch."""
@@ -90,34 +88,38 @@ class LiveDistrictLists:
 class LiveMonthlyTrend:
     """Volume, mean and exact median price of every month, stored under `path`. No month is ever closed.
 
-    An exact median needs all of a month's prices, so the state counts the sales at each price. A batch emits
-    the counts that it changed, and only their months are recomputed.
+    An exact median needs all of a month's prices, so the sales at each price are counted in a table with a
+    folder for each month. A batch reads and replaces only the folders of its own months, and the stream itself
+    has no state.
     """
 
-    _MONTH = ("year", "month")
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         figures = "year INT, month INT, count BIGINT, avg_price DOUBLE, median_price DOUBLE"
-        counts = "year INT, month INT, price BIGINT, n BIGINT"
-        self._months = KeyedTable(spark, f"{path}/months", figures, self._MONTH)
-        self._counts = KeyedTable(spark, f"{path}/price_counts", counts, [*self._MONTH, "price"])
+        counts, by_month = "month_index INT, price BIGINT, n BIGINT", Layout({"period INT": "month_index"})
+        self._months = KeyedTable(spark, f"{path}/months", figures, ["year", "month"])
+        self._counts = KeyedTable(spark, f"{path}/price_counts", counts, ["month_index", "price"], layout=by_month)
 
     def follow(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Keep the months current with a stream of sales records."""
+        """Keep the months current with a stream of sales records. A new checkpoint counts its sales anew."""
         self._months.create()
         self._counts.create()
-        counts = price_counts(with_calendar(records), *self._MONTH)
-        return start(counts.writeStream.outputMode("update").foreachBatch(self._update), checkpoint, every)
+        return start(records.select(month_index(), "price").writeStream.foreachBatch(self._update), checkpoint, every)
 
     def read(self) -> DataFrame:
         """One row per month, and one with null year and month for undated sales."""
         return self._months.read()
 
-    def _update(self, changed_counts: DataFrame, _batch_id: int) -> None:
-        """Counts are running totals, not increments, so a batch that is run again stores the same rows."""
-        touched = self._counts.merge(changed_counts).select(*self._MONTH).distinct()
-        # The calendar bounds what is broadcast here: two integers for each month.
-        counts = join_on(self._counts.read(), F.broadcast(touched), self._MONTH, "semi")
-        self._months.merge(price_summary(counts, *self._MONTH))
-        self._counts.compact_if_due()
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        """The counts are published together with the name of the batch, so a batch run again is not added twice."""
+        name = batch_name(batch, batch_id)
+        with Scratch(batch.sparkSession, "batch") as scratch:
+            arrived = scratch.store(price_counts(batch, "month_index"))
+            # There is one row per calendar month here, however large the batch is.
+            months = [row[0] for row in arrived.select("month_index").distinct().collect()]
+            touched = F.col("period").isin(months) | (F.isnull("period") & F.lit(None in months))
+            if self._counts.log.current().note != name:
+                counts = price_counts(arrived.unionByName(self._counts.read(touched)), "month_index")
+                self._counts.replace_folders(counts.hint("rebalance", "month_index"), note=name)
+        figures = price_summary(self._counts.read(touched), "month_index")
+        self._months.merge(figures.select(*calendar_of_index(), "count", "avg_price", "median_price"))
         self._months.compact_if_due()

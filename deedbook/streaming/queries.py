@@ -5,9 +5,9 @@ Each writes to new scratch space and returns what it has stored after the last b
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.revisions.changes import amendable_table
 from deedbook.runtime.workspace import scratch_folder
-from deedbook.sources.datasets import read_dataset
+from deedbook.schema import RECORD_COLUMNS
+from deedbook.sources.datasets import read_dataset, read_sales
 from deedbook.sources.sales_table import SalesTable
 from deedbook.streaming.alerts import OutlierAlerts
 from deedbook.streaming.figures import LiveDistrictLists, LiveMonthlyTrend, LiveTypeTotals
@@ -31,13 +31,13 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, stream the change records into it in any order, and return the table."""
-    table = amendable_table(spark, scratch_folder(spark, "amended"))
-    table.create(read_dataset(spark, data_dir, "transfers"))
+    table = SalesTable(spark, scratch_folder(spark, "amended"), clustered=False)
+    table.create(read_sales(spark, data_dir))
     replay(
         read_dataset(spark, data_dir, "transfer_changes"),
         lambda changes, checkpoint: follow_changes(changes, table, checkpoint),
     )
-    return table.read()
+    return table.read().select(*RECORD_COLUMNS)
 
 
 def stream_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

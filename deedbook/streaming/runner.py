@@ -1,7 +1,6 @@
 """Opening and starting streams."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,20 +21,25 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started inside only a few state partitions.
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for the running batch that is the same when it is run again, and differs between streams."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
-    A stream takes the session's number of shuffle partitions when it first starts, and writes a file for each of
+
+def with_small_state(stream: DataFrame) -> DataFrame:
+    """The same stream in a session of its own, which has the caller's settings but only a few state partitions.
+
+    A stream takes its session's number of shuffle partitions when it first starts, and writes a file for each of
     them in every batch. A session sized for whole tables would spend thousands of files on a handful of totals.
     """
-    key = settings.SHUFFLE_PARTITIONS
-    configured = spark.conf.get(key, None)
-    spark.conf.set(key, min(settings.shuffle_partitions(spark), settings.SMALL_STATE_PARTITIONS.get(spark)))
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    partitions = min(settings.shuffle_partitions(spark), settings.SMALL_STATE_PARTITIONS.get(spark))
+    own.conf.set(settings.SHUFFLE_PARTITIONS, partitions)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        if configured is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, configured)
+        spark.catalog.dropGlobalTempView(view)

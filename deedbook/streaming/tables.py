@@ -5,9 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.revisions.changes import apply_changes
 from deedbook.sources.extracts import bad_lines, check_lines, sound_sales
-from deedbook.sources.keyed_table import KeyedTable
 from deedbook.sources.sales_table import SalesTable
-from deedbook.streaming.runner import start
+from deedbook.streaming.runner import batch_name, start
 
 
 def ingest_lines(
@@ -20,8 +19,7 @@ def ingest_lines(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = f"{stream_id}-{batch_id}"
+        load = batch_name(batch, batch_id)
         checked = check_lines(batch).persist()
         try:
             bad_lines(checked).hint("rebalance").write.parquet(f"{quarantine}/load={load}", mode="overwrite")
@@ -33,8 +31,8 @@ def ingest_lines(
     return start(lines.writeStream.foreachBatch(store), checkpoint, every)
 
 
-def follow_changes(changes: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Insert, update and delete the rows of an `amendable_table` as change records arrive.
+def follow_changes(changes: DataFrame, table: SalesTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Insert, update and delete stored sales as change records arrive.
 
     The table remembers which change decided each id, deletions included, so the stream needs no state of its
     own to cope with changes that come late, twice or out of order.

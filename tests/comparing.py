@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows and with SQL definitions."""
 
+import json
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from deedbook.runtime.filesystem import read_file
+from deedbook.runtime.workspace import scratch_folder
 from deedbook.sources.datasets import DATASET_SCHEMAS, dataset_path
 
 SPARK_TYPES = {
@@ -69,6 +72,25 @@ def rows_scanned(collected: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the tasks of an action read from files, according to an event log kept meanwhile."""
+    context, java, folder = spark._jsc.sc(), spark._jvm, scratch_folder(spark, "events")
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "log", java.scala.Option.empty(), java.java.net.URI(folder), plain
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, read_file(spark, f"{folder}/log").splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def check_side_by_side(
     spark: SparkSession, request: pytest.FixtureRequest, check: Callable[[SparkSession, str], None]
 ) -> dict[str, Future]:

@@ -9,7 +9,6 @@ from deedbook.catalog import named_queries
 from deedbook.cli import main
 from deedbook.commands import NOTHING_LOADED
 from deedbook.plans.reporting import SUMMARY_FILE
-from deedbook.revisions.changes import amendable_table
 from deedbook.schema import CHANGE_SCHEMA
 from deedbook.sources.database import SalesDatabase, embedded_url
 from deedbook.sources.sales_table import SalesTable
@@ -64,6 +63,7 @@ def test_load_a_database(spark, run):
     url = embedded_url(spark)
     run(f"load-database @extracts {url} --jdbc-class org.apache.derby.jdbc.EmbeddedDriver")
     assert SalesDatabase(spark, url).read().count() == 1
+    assert "|Freehold|1|7000|" in run(f"database-dashboard {url}").replace(" ", "")
 
 
 def test_report(tmp_path, run):
@@ -83,7 +83,15 @@ def test_report_on_one_year_of_the_table(spark, tmp_path, run):
 def test_commands_that_apply_changes(spark, tmp_path, run, parquet_inputs, command):
     run(f"{command} --start-from @history")
     run("compact @table")
-    assert [sale.price for sale in amendable_table(spark, str(tmp_path / "table")).read().collect()] == [6]
+    assert [sale.price for sale in SalesTable(spark, str(tmp_path / "table")).read().collect()] == [6]
+
+
+def test_a_correction_to_a_loaded_table_reaches_the_dashboard(run, parquet_inputs):
+    run("load @extracts @table")
+    run("merge @changes @table")
+    assert "|Freehold|1|6|" in run("dashboard @table").replace(" ", "")
+    assert "token_price" in run("curate @table @market @excluded")
+    assert run("expired @table") == ""
 
 
 def test_commands_that_keep_versions_and_a_summary(spark, tmp_path, run, parquet_inputs):

@@ -24,6 +24,7 @@ SIZE_DEPENDENT = [
     "local_outlier_sales",
     "iterative_outlier_trim",
     "repeat_sale_pairs",
+    "portfolio_deals",
     "filtered_sales_lookup",
 ]
 # These have rows, write files or look at their input first, so for them no input is a case of its own.
@@ -93,11 +94,13 @@ def test_only_estimates_and_fits_lack_a_definition():
         "approx_distinct_properties",
         "approx_median_rollup",
         "approx_price_quantiles",
+        "curate_market_sales",
         "double_registrations",
         "indexed_property_values",
         "match_property_addresses",
         "mix_adjusted_index",
         "monthly_volume_forecast",
+        "paper_sale_matches",
         "place_name_variants",
         "postcode_area_segments",
         "repeat_sales_index",

@@ -1,17 +1,23 @@
 """The end-to-end jobs on real CSV files. The damaged lines are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from deedbook.dashboard.views import publish_dashboard, read_dashboard
+from deedbook.functions.sales import as_sales
 from deedbook.plans.backlog import BacklogLoad
+from deedbook.plans.curating import curate_sales
 from deedbook.plans.loading import load_reissue, load_table, load_with_quarantine, refresh_dashboard
-from deedbook.plans.reporting import SUMMARY_FILE, run_report
+from deedbook.plans.releasing import publish_releases
+from deedbook.plans.reporting import SUMMARY_FILE, publish_report, run_report
+from deedbook.runtime import filesystem
+from deedbook.runtime.workspace import materialize, shared_folder
+from deedbook.schema import CHANGE_SCHEMA
 from deedbook.sources.sales_table import SalesTable
-from tests.building import record, write_extracts
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import change, frame_of, many_records, record, sales_of, values_of, write_extracts
+from tests.comparing import assert_same_rows, rows_of, rows_read_by
 
 CUT_LINE = '"T9","12'
 
@@ -38,11 +44,67 @@ def test_a_load_replaces_the_table_and_accounts_for_every_file(spark, tmp_path,
 def test_the_table_stays_when_every_file_is_refused(spark, tmp_path, target):
     damaged = write_extracts(tmp_path / "bad", {"a.csv": [record(), record(new_build="NO")]})
     assert load_table(spark, damaged, target).rows_stored == 0
-    load_table(spark, write_extracts(tmp_path / "good", {"b.csv": [record(price=9)]}), target)
-    assert not load_table(spark, damaged, target).replaced
+    load_table(spark, write_extracts(tmp_path / "good", {"a.csv": [record(price=9)]}), target)
+    refused = load_table(spark, damaged, target)
+    assert (refused.replaced, refused.rows_stored, refused.rows_retained) == (False, 0, 1)
+    assert rows_of(refused.files) == [("a.csv", 2, 1, False, 0)]
     assert stored_prices(spark, target) == [9]
 
 
+def test_a_finished_load_frees_its_parsed_copy(spark, tmp_path, target):
+    before = set(filesystem.names_in(spark, shared_folder(spark)))
+    load_table(spark, write_extracts(tmp_path / "in", {"a.csv": [record()]}), target)
+    left = set(filesystem.names_in(spark, shared_folder(spark))) - before
+    assert [name.rpartition("-")[0] for name in left] == ["extract-account"]
+
+
+def test_releases_appear_whole_and_a_stopped_update_can_be_run_again(spark, tmp_path, target, monkeypatch):
+    table = SalesTable(spark, target, clustered=False)
+    table.replace(sales_of(spark, [record(price=10)]))
+    january = [change(1, 1, "C", price=20), change(2, 1, "A", transaction_id="T2", price=40)]
+    february = [change(3, 2, "D"), change(4, 2, "C", transaction_id="T2", price=50, property_type="F")]
+    changes = frame_of(spark, february + january * 2, CHANGE_SCHEMA)
+    write_new_file, publications = filesystem.write_new_file, iter([True, False])
+
+    def stop_in_february(*arguments):
+        if not next(publications):
+            raise InterruptedError
+        return write_new_file(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "write_new_file", stop_in_february)
+        publish_releases(changes, table, str(tmp_path / "out"))
+    assert rows_of(spark.table("dash_by_property_type")) == [("Terraced", 2, 30)]
+
+    published = publish_releases(changes, table, str(tmp_path / "out"))
+    assert published.rows_stored == {"2026-01-28 11:00:00": 2, "2026-02-28 11:00:00": 1}
+    assert rows_of(spark.table("dash_by_property_type")) == [("Flat/Maisonette", 1, 50)]
+    assert json.loads((tmp_path / "out" / SUMMARY_FILE).read_text())["core_stats"]["price_max"] == 50
+
+
+def test_curation_gives_each_record_its_first_reason_and_a_rerun_replaces_both_tables(spark, tmp_path, target):
+    days = [datetime(2024, 1, 1) + timedelta(days=number) for number in range(300)]
+    ordinary = [record(paon=f"{at + 9}", date_of_transfer=day, ppd_category="B") for at, day in enumerate(days)]
+    lots = [record(paon=f"{at + 500}", price=7_000_000, ppd_category="B") for at in range(7)]
+    reasons = {
+        None: [*ordinary, record(transaction_id="A")],
+        "incomplete": [record(price=None), record(price=1, date_of_transfer=None)],
+        "token_price": [record(price=1000)] * 2,
+        "repeat": [record(transaction_id="A"), record(transaction_id=None), record(street="Ash Rd"), lots[0]],
+        "portfolio_lot": lots,
+    }
+    market, excluded_path = SalesTable(spark, target, clustered=False), str(tmp_path / "excluded")
+    curate_sales(frame_of(spark, [record(price=5), record(price=5000)]), market, excluded_path)
+    excluded = curate_sales(frame_of(spark, sum(reasons.values(), [])), market, excluded_path)
+    assert_same_rows(market.read(), rows_of(sales_of(spark, reasons.pop(None))))
+    assert_same_rows(excluded, [(*row, reason) for reason, rows in reasons.items() for row in values_of(rows)])
+
+
+def test_the_report_reads_stored_sales_three_times(spark, tmp_path):
+    sales = materialize(as_sales(many_records(spark, 100_000, price="id % 50 * 1000")), "sales")
+    assert rows_read_by(spark, lambda: publish_report(sales, str(tmp_path), no_charts=True)) // 100_000 == 3
+
+
 def test_quarantine_saves_the_sound_lines_of_damaged_files(spark, tmp_path, target):
     source = write_extracts(tmp_path / "in", {"a.csv": [record(price=1), CUT_LINE, "", CUT_LINE, record(price=2)]})
     for _ in range(2):

@@ -1,10 +1,12 @@
 """Merging into a keyed table, compacting it, and stopping in the middle of either."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from deedbook import settings
 from deedbook.runtime import filesystem
 from deedbook.sources.keyed_table import KeyedTable
 from tests.building import frame_of
@@ -30,14 +32,16 @@ def table(spark, tmp_path) -> KeyedTable:
 
 
 def test_a_merge_inserts_updates_and_deletes_without_rewriting_the_snapshot(spark, table):
-    snapshot = set(Path(table.path).glob("*/*.parquet"))
+    snapshot = set(Path(table.path).glob("rows/*/*.parquet"))
     table.merge(pairs(spark, [("a", 9), ("b", None), (None, 8), ("new", 7)]), deleted=F.isnull("value"))
     table.create(pairs(spark, START))
     assert_same_rows(table.read(), [("a", 9), (None, 8), ("c", 5), ("c", 5), ("new", 7)])
-    assert snapshot and set(Path(table.path).glob("*/*.parquet")) == snapshot
+    assert snapshot and set(Path(table.path).glob("rows/*/*.parquet")) == snapshot
 
 
-def test_an_older_version_loses_even_after_compaction(spark, table):
+def test_an_older_version_loses_even_after_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], version_type="INT")
+    table.create(pairs(spark, START))
     table.merge(pairs(spark, [("a", 9), ("b", None)]), F.lit(5), deleted=F.isnull("value"))
     table.compact()
     assert "Join" not in final_plan(table.read())
@@ -45,7 +49,8 @@ def test_an_older_version_loses_even_after_compaction(spark, table):
     assert_same_rows(table.read(), [("a", 9), (None, 4), ("c", 0)])
 
 
-def test_compaction_comes_by_itself_and_keeps_two_snapshots_at_most(spark, table):
+def test_compaction_comes_by_itself_and_what_this_run_wrote_is_removed_once_expired(spark, table, configure):
+    configure(settings.RETENTION_HOURS.key, 0)
     for value in range(8):
         table.merge(pairs(spark, [("a", value)]))
         table.compact_if_due()
@@ -53,7 +58,25 @@ def test_compaction_comes_by_itself_and_keeps_two_snapshots_at_most(spark, table
     assert_same_rows(table.read(), [("a", 7), *START[2:]])
     table.replace(pairs(spark, [("z", 0)]))
     assert_same_rows(table.read(), [("z", 0)])
-    assert not list(Path(table.path).glob("*/_changes"))
+    assert len(list(Path(table.path).glob("*/write=*"))) == 1
+
+
+def test_a_reader_keeps_its_rows_however_often_the_table_is_published(spark, table):
+    reader = table.read()
+    for value in range(3):
+        table.replace(pairs(spark, [("z", value)]))
+    assert_same_rows(reader, START)
+    assert table.log.expired() == []
+
+
+def test_expired_files_of_an_earlier_run_are_listed_but_left(spark, table, configure, tmp_path_factory):
+    copy = shutil.copytree(table.path, tmp_path_factory.mktemp("earlier") / "table")
+    earlier = {str(path) for pattern in ("rows/*", "versions/0*") for path in copy.glob(pattern)}
+    configure(settings.RETENTION_HOURS.key, 0)
+    inherited = KeyedTable(spark, str(copy), COLUMNS, ["key"])
+    inherited.replace(pairs(spark, [("z", 0)]))
+    assert set(inherited.log.expired()) == earlier
+    assert all(Path(path).exists() for path in earlier)
 
 
 def test_merges_do_not_pile_up_without_end_however_small_they_are(spark, table):
@@ -69,7 +92,7 @@ def test_a_write_that_stops_before_its_commit_leaves_no_trace(spark, table, monk
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(filesystem, "touch", stop)
+        patch.setattr(filesystem, "write_new_file", stop)
         write(table, pairs(spark, [("a", 9)]))
     assert_same_rows(table.read(), START)
 

@@ -9,17 +9,19 @@ from deedbook.revisions.reissues import diff_issues
 from deedbook.revisions.summary import MonthlySummary
 from deedbook.schema import CHANGE_SCHEMA
 from deedbook.sources.keyed_table import KeyedTable
-from tests.building import amended_by_hand, change, frame_of, odd_changes, odd_records, record, values_of
-from tests.comparing import assert_same_rows, rows_of
+from deedbook.sources.sales_table import SalesTable
+from tests import building
+from tests.building import amended_by_hand, change, frame_of, odd_changes, odd_records, record, sales_of, values_of
+from tests.comparing import assert_same_rows, rows_of, rows_read_by
 
 
 def test_changes_may_come_in_any_order_and_more_than_once(spark, tmp_path):
     history, amendments = odd_records(60, seed=9), odd_changes(60, seed=10)
-    table = changes.amendable_table(spark, str(tmp_path))
-    table.create(frame_of(spark, history))
+    table = SalesTable(spark, str(tmp_path))
+    table.create(sales_of(spark, history))
     for batch in (amendments[40:], amendments[:50], amendments[20:45]):
         changes.apply_changes(table, frame_of(spark, batch, CHANGE_SCHEMA))
-    assert_same_rows(table.read(), values_of(amended_by_hand(history, amendments)))
+    assert_same_rows(table.read(), rows_of(sales_of(spark, amended_by_hand(history, amendments))))
 
 
 def test_the_history_gives_the_table_as_of_any_release(spark, tmp_path):
@@ -64,6 +66,14 @@ def test_a_batch_updates_only_the_groups_it_touches(spark, summary):
         assert rows_of(summary.read().orderBy("district")) == AFTER_THEM
 
 
+def test_one_change_reads_a_small_part_of_the_stored_rows(spark, tmp_path):
+    summary = MonthlySummary(spark, str(tmp_path))
+    day = "make_timestamp_ntz(2015 + id % 11, 1 + id % 12, 1, 0, 0, 0)"
+    summary.create(building.many_records(spark, 100_000, district="concat('D', id % 7)", date_of_transfer=day))
+    batch = frame_of(spark, [change(1, 1, "C", transaction_id="T4242", district="D3")], CHANGE_SCHEMA)
+    assert rows_read_by(spark, lambda: summary.apply(batch)) < 5_000
+
+
 def test_a_batch_that_stopped_between_its_two_writes_can_be_applied_again(spark, summary, monkeypatch):
     merge = KeyedTable.merge
 

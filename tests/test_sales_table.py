@@ -5,13 +5,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from deedbook.functions.sales import as_sales
-from deedbook.schema import RECORD_COLUMNS, SALES_SCHEMA
+from deedbook.revisions.changes import apply_changes
+from deedbook.schema import CHANGE_SCHEMA, RECORD_COLUMNS, SALES_SCHEMA
 from deedbook.sources.datasets import read_sales
 from deedbook.sources.sales_table import SalesTable
-from tests.building import frame_of, odd_records, record, sales_of, values_of
+from tests.building import (
+    amended_by_hand,
+    frame_of,
+    many_records,
+    odd_changes,
+    odd_records,
+    record,
+    sales_of,
+    values_of,
+)
 from tests.comparing import assert_same_rows, final_plan, rows_scanned
 
 
@@ -64,7 +73,7 @@ def test_a_named_load_replaces_itself_and_an_unnamed_one_adds(spark, table):
 
 def test_replacing_years_does_not_rewrite_the_others(spark, table):
     def files_of_2020():
-        return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("*/sale_year=2020/*.parquet")}
+        return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("sale_year=2020/*.parquet")}
 
     table.replace(sales_of(spark, [in_year(2020, 1), in_year(2021, 2), in_year(None, 3)]))
     before = files_of_2020()
@@ -77,23 +86,49 @@ def test_replacing_years_does_not_rewrite_the_others(spark, table):
 def test_a_year_with_appended_rows_is_not_half_replaced(spark, table):
     table.append(sales_of(spark, [in_year(2021, 1)]))
     table.replace_years(sales_of(spark, [in_year(2020, 2)]))
-    with pytest.raises(ValueError, match="appended rows"):
-        table.replace_years(sales_of(spark, [in_year(2021, 3)]))
     assert prices(table) == [1, 2]
+    table.replace_years(sales_of(spark, [in_year(2021, 3)]))
+    assert prices(table) == [2, 3]
+
+
+def test_a_refresh_that_fails_or_miscounts_leaves_the_old_rows(spark, tmp_path):
+    table = SalesTable(spark, str(tmp_path), clustered=False)
+    table.replace(sales_of(spark, [record(price=1)]))
+    query = table.select_sql()
+    with pytest.raises(Exception, match="half way"):
+        table.replace(as_sales(many_records(spark, 9, price="if(id < 5, 2, raise_error('half way'))")))
+    with pytest.raises(RuntimeError, match="would hold 1"):
+        table.replace(sales_of(spark, [record(price=3)]), expected_rows=2)
+    assert prices(table) == [sale.price for sale in spark.sql(query).collect()] == [1]
+
+
+def test_one_query_and_lookups_follow_loads_merges_and_compactions(spark, table):
+    history, amendments = odd_records(40, seed=20), odd_changes(40, seed=21)
+    table.replace(sales_of(spark, history))
+    query = table.select_sql()
+    for merged, compacts in ((25, False), (25, True), (len(amendments), False)):
+        apply_changes(table, frame_of(spark, amendments[:merged], CHANGE_SCHEMA))
+        if compacts:
+            table.compact()
+        expected = sales_of(spark, amended_by_hand(history, amendments[:merged]))
+        assert_same_rows(spark.sql(query), expected.collect())
+        recent = expected.where("property_type = 'T' AND year(date_of_transfer) >= 2024")
+        assert_same_rows(table.lookup(date(2024, 1, 1), property_type="T"), recent.collect())
 
 
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
         SalesTable(spark, str(tmp_path)).replace(sales_of(spark, [record()]))
-    assert (tmp_path / "notes.txt").exists()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        SalesTable(spark, str(tmp_path)).create()
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
-def test_a_table_is_never_replaced_by_its_own_rows(spark, tmp_path):
+def test_a_table_that_is_replaced_by_its_own_rows_loses_none(spark, tmp_path):
     table, neighbour = (SalesTable(spark, str(tmp_path / name), clustered=False) for name in ("my sales 2", "my sales"))
     table.replace(sales_of(spark, [record(price=1)]))
-    with pytest.raises(ValueError, match="its own rows"):
-        table.replace(table.read())
+    table.replace(table.read())
     neighbour.replace(table.read())
     assert prices(table) == prices(neighbour) == [1]
 
@@ -108,7 +143,7 @@ def test_clustered_files_are_sorted_by_the_lookup_columns(spark, table, small_sa
     files = list(Path(table.path).rglob("*.parquet"))
     assert len(files) > 5
     for path in files:
-        rows = pq.ParquetFile(path).read(["county", "district", "property_type", "postcode_area"]).to_pylist()
+        rows = pq.ParquetFile(path).read(["property_type", "county", "district", "postcode_area"]).to_pylist()
         keys = [[(value is not None, value) for value in row.values()] for row in rows]
         assert keys == sorted(keys)
 
@@ -118,17 +153,17 @@ def test_a_selective_lookup_on_any_of_the_five_columns_skips_most_rows(spark, ta
         "county": "concat('COUNTY ', id % 40)",
         "district": "concat('DISTRICT ', id % 200)",
         "postcode": "concat('A', id % 1000, ' 1AA')",
-        "property_type": "if(id % 40 = 7 AND id % 3 = 0, 'O', 'T')",
+        "property_type": "substring('DDDDDSSSSSTTTTTFFFFO', id DIV 1000 % 20 + 1, 1)",
         "date_of_transfer": "make_timestamp_ntz(2020 + id DIV 30000, 6, 1, 0, 0, 0)",
     }
-    records = frame_of(spark, [record()]).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(119_999))))
-    table.replace(as_sales(records.withColumns({name: F.expr(sql) for name, sql in made_up.items()})))
+    table.replace(as_sales(many_records(spark, 120_000, **made_up)))
 
     lookups = [
         ({"county": "COUNTY 17"}, 3000),
         ({"district": "DISTRICT 117"}, 600),
         ({"postcode_area": "A517"}, 120),
-        ({"property_type": "O"}, 1000),
+        ({"property_type": "O"}, 6000),
+        ({"property_type": "F"}, 24_000),
         ({"date_from": date(2023, 1, 1)}, 30_000),
     ]
     for wanted, matches in lookups:
