@@ -30,7 +30,8 @@ def visible_text(html: Column | str) -> Column:
     """The text that a reader of the whole page sees; empty for null.
 
     Broken markup is repaired as browsers repair it. Left out are comments, scripts, the head, fallback content,
-    closed dialogs and details, and what the `hidden` attribute, `display` or `visibility` hides.
+    closed dialogs and details, and what the `hidden` attribute, `display` or `visibility` hides. Each row is
+    rendered on its own, so repeated rows get the same text, other columns play no part, and no rows give no text.
     """
 
     def render_all(pages: pa.Array) -> pa.Array:

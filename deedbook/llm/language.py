@@ -68,7 +68,8 @@ class LanguageIdentifier:
         """A struct of the likeliest `lang` of the whole text and a `score` from 0 to 1 for how sure that is.
 
         A text that is null or has no letter is `und` with score 0, and so is every text if no language was
-        learnt. Of equally likely languages, the first in order wins.
+        learnt. Of equally likely languages, the first in order wins. Each row is judged on its own, so repeated
+        rows get the same answer, other columns play no part, and no rows give no answers.
         """
         # Each word of a slice gets a score for every language, so many languages call for shorter slices.
         size = SLICE_SIZE // (1 + len(self.languages) // 32)

@@ -26,7 +26,11 @@ class QualityClassifier:
     model: AdditiveModel
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that the whole text is good. Null is scored as empty text."""
+        """The chance, from 0 to 1, that the whole text is good, however long it is.
+
+        Null is scored as empty text. Each row is scored on its own, so repeated rows get the same score, other
+        columns play no part, and no rows give no scores.
+        """
         return in_slices(self._scores, "DOUBLE", whole_text(text))
 
     def _scores(self, texts: pa.Array) -> pa.Array:

@@ -82,7 +82,8 @@ class UnigramTokenizer:
         """The ids of the whole text; none for null or empty text.
 
         Of equally good cuts, the one with the longest last piece wins. A `▁` in the text itself is encoded as
-        bytes, so that it is not decoded as a space.
+        bytes, so that it is not decoded as a space. Each row is encoded on its own, so repeated rows get the same
+        ids, other columns play no part, and no rows give no ids.
         """
         return in_slices(lambda texts: self._encode(texts).to_lists(), "ARRAY<INT>", whole_text(text))
 

@@ -60,8 +60,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = No
 
     An entry of `listed` (`verdict`, `host`, `path`) fits its host and all subdomains if the URL's path starts
     with its own. The longest that fits is the `rule` and decides; of equally long ones, blocking wins. Failing
-    that, the surest `mined_rule` decides, and failing that too, the URL is allowed, as a null one always is.
-    Repeated rows stay repeated. Other columns are kept, unless they have one of the added names.
+    that, the surest `mined_rule` decides, and of equally sure ones that with most support. Failing that too, the
+    URL is allowed, as a null or empty one always is. URLs are read whole. Repeated rows stay repeated, other
+    columns are kept unless they have one of the added names, and no rows give no rows.
     """
     urls = pages.select("url").where("url IS NOT NULL")
     with Scratch(pages.sparkSession, "urls") as scratch:
