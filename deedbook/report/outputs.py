@@ -24,7 +24,7 @@ from deedbook.report.analyses import (
     rank_places,
 )
 from deedbook.runtime.concurrency import run_together
-from deedbook.runtime.workspace import materialize
+from deedbook.runtime.workspace import materialize, materialize_summary
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,9 @@ def tally_sales(sales: DataFrame) -> TalliedSales:
     """Condense the sales once, so that some twenty results need not each scan them."""
     by_place = totals(sales, "property_type", LABEL, "duration", "county", "district", "postcode_area", **DATE_RANGE)
     by_price = price_counts(with_calendar(sales), "property_type", LABEL, "month")
-    tallies = run_together(
-        sales.sparkSession,
-        {"totals": lambda: materialize(by_place, "totals"), "prices": lambda: materialize(by_price, "prices")},
-    )
-    return TalliedSales(sales, **tallies)
+    tallies = {"totals": by_place, "prices": by_price}
+    writes = {name: partial(materialize_summary, tally, name) for name, tally in tallies.items()}
+    return TalliedSales(sales, **run_together(sales.sparkSession, writes))
 
 
 # The sections of the summary document, in order.
@@ -100,7 +98,7 @@ def sale_extremes(sales: DataFrame) -> DataFrame:
 
 
 def _tallied_sale_extremes(tallied: TalliedSales) -> DataFrame:
-    contenders = materialize(analyses.extreme_contenders(tallied.sales, tallied.prices), "contenders")
+    contenders = materialize_summary(analyses.extreme_contenders(tallied.sales, tallied.prices), "contenders")
     dearest = analyses.ranked_sales(contenders, dearest=True)
     return _followed_by(dearest, analyses.ranked_sales(contenders.where(HAS_MARKET_PRICE), False), EXTREME_SALES)
 

@@ -11,7 +11,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.runtime.filesystem import make_transient_folder, qualified
+from deedbook import settings
+from deedbook.runtime.filesystem import make_transient_folder, qualified, size_of
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,6 +73,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return Scratch(frame.sparkSession, purpose).store(frame)
 
 
+def materialize_summary(frame: DataFrame, purpose: str) -> DataFrame:
+    """As `materialize`. If the files prove tiny, the scan is one task, and grouping or sorting it needs no shuffle."""
+    spark, scratch = frame.sparkSession, Scratch(frame.sparkSession, purpose)
+    stored = scratch.store(frame)
+    return stored.coalesce(1) if size_of(spark, scratch.folder) <= settings.SINGLE_TASK_BYTES.get(spark) else stored
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="deedbook-")

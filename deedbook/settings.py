@@ -27,6 +27,8 @@ HOT_KEY_ROWS = Limit("spark.deedbook.hotKeyRows", 50_000)
 PRICES_PER_TASK = Limit("spark.deedbook.pricesPerTask", 500_000)
 # An index is solved from its full matrix up to this many periods, and by repeated passes beyond it.
 DENSE_PERIODS = Limit("spark.deedbook.densePeriods", 1500)
+# A stored summary up to this size is worked on by a single task, which spares every shuffle.
+SINGLE_TASK_BYTES = Limit("spark.deedbook.singleTaskBytes", 1024 * 1024)
 # A stream whose state is one row per property type or district keeps it in at most this many partitions.
 SMALL_STATE_PARTITIONS = Limit("spark.deedbook.smallStatePartitions", 4)
 # The files of a table's earlier versions stay for this many hours, for the readers that still use them.
