@@ -26,7 +26,7 @@ def comparable_sales(sales: DataFrame, wanted: int = 5, max_days: int = 365) ->
     market = sales.where(HAS_MARKET_PRICE).dropna(subset=[*_SHOWN, "postcode_area"])
     distinct = materialize(
         addressed(market)
-        .withColumn("premises", F.unhex(F.md5(F.to_json(F.struct("paon", "saon", "street")))))
+        .withColumn("premises", F.md5(F.to_json(F.struct("paon", "saon", "street"))))
         .groupBy("postcode_area", "premises", *_SHOWN[1:])
         .agg(F.min("transaction_id").alias("transaction_id"))
         .withColumn("day", F.unix_date(F.to_date("date_of_transfer"))),
@@ -69,13 +69,19 @@ def _short_lists(sales: DataFrame, place: str, source: str, wanted: int, max_day
         best_of_day(best_of_day(sales, wanted, source), 2 * wanted)
         .withColumn("is_fresh", sources_before != F.array_repeat(source, wanted))
         .withColumn("fresh_so_far", F.count_if("is_fresh").over(in_order))
-        .withColumn("sale", F.struct(*_COMPARABLE, "premises", "day", F.col(source).alias("source")))
+        .withColumn("sale", F.struct(*_COMPARABLE, "day", F.col(source).alias("source")))
     )
     next_fresh = Window.partitionBy(*group).orderBy("fresh_so_far").rangeBetween(1, wanted * (wanted + 1))
     following = {
-        "nearest": F.collect_list("sale").over(in_order.rowsBetween(1, wanted)),
+        "nearest": F.array(*(F.lead("sale", steps).over(in_order) for steps in range(1, wanted + 1))),
+        "fresh_in_nearest": F.lead("fresh_so_far", wanted).over(in_order) - F.col("fresh_so_far"),
         "ends_day": ~F.lead("day").over(in_order).eqNullSafe(F.col("day")),
-        "further": F.collect_list(F.when(F.col("is_fresh"), F.col("sale"))).over(next_fresh),
+        "fresh": F.collect_list(F.when(F.col("is_fresh"), F.col("sale"))).over(next_fresh),
     }
-    earlier = f"array_distinct(filter(concat(nearest, further), other -> day - other.day <= {max_days})) AS earlier"
-    return materialize(contenders.withColumns(following).where("ends_day").selectExpr(*group, "day", earlier), "lists")
+    further = f"slice(fresh, int(coalesce(fresh_in_nearest, {wanted})) + 1, size(fresh))"
+    earlier = f"filter(concat(nearest, {further}), other -> day - other.day <= {max_days}) AS earlier"
+    # If no source can fill more than half of the list's head, the head is enough.
+    head = f"slice(earlier, 1, {2 * wanted})"
+    shortened = f"IF(size(array_distinct({head}.source)) > {wanted}, {head}, earlier) AS earlier"
+    lists = contenders.withColumns(following).where("ends_day").selectExpr(*group, "day", earlier)
+    return materialize(lists.selectExpr(*group, "day", shortened), "lists")

@@ -3,9 +3,9 @@
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from deedbook.functions.labels import timestamp_text
 from deedbook.operators.ranking import numbered
@@ -46,20 +46,14 @@ def as_cells(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """
 
     def flatten(name: str, table: DataFrame) -> DataFrame:
-        cells = [_cell(field.name, field.dataType) for field in table.schema if field.name != "position"]
-        return numbered(table).select(F.lit(name).alias(name_column), "position", F.inline(F.array(*cells)))
+        cells = ", ".join(_cell(field.name, field.dataType) for field in table.schema if field.name != "position")
+        moments = {column: timestamp_text(F.col(column)) for column, kind in table.dtypes if kind == "timestamp_ntz"}
+        rows = numbered(table).withColumns(moments)
+        return rows.select(F.lit(name).alias(name_column), "position", F.expr(f"inline(array({cells}))"))
 
     return stacked(flatten(name, table) for name, table in tables.items())
 
 
-def _cell(name: str, kind: DataType) -> Column:
-    text, number = F.lit(None), F.lit(None)
-    if isinstance(kind, NumericType):
-        number = F.col(name)
-    else:
-        text = timestamp_text(F.col(name)) if isinstance(kind, TimestampNTZType) else F.col(name)
-    return F.struct(
-        F.lit(name).alias("field"),
-        text.cast("string").alias("text_value"),
-        number.cast("double").alias("number_value"),
-    )
+def _cell(name: str, kind: DataType) -> str:
+    text, number = ("NULL", f"`{name}`") if isinstance(kind, NumericType) else (f"`{name}`", "NULL")
+    return f"struct('{name}' AS field, string({text}) AS text_value, double({number}) AS number_value)"

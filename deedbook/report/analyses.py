@@ -41,6 +41,7 @@ POSTCODE_AREAS = Ranking("postcode_area", min_sales=15, length=15)
 SALE_DETAILS = ("date_of_transfer", "postcode", LABEL, "new_build", "duration", "town", "district", "county")
 EXTREME_SALES = 20
 DATE_RANGE = {"date_min": "min(date_of_transfer)", "date_max": "max(date_of_transfer)"}
+_PRICE_RANGE = ("min(price) AS price_min", "max(price) AS price_max")
 
 
 def price_summary(sales: DataFrame, *keys: str) -> DataFrame:
@@ -56,7 +57,9 @@ def mean_prices(sales: DataFrame, *keys: str) -> DataFrame:
 
 def core_stats(sales: DataFrame) -> DataFrame:
     """One row with the number of sales, their date range, and the range, centre and spread of prices."""
-    return core_stats_of_tallies(totals(sales, **DATE_RANGE), price_counts(sales))
+    dates = (f"{sql} AS {name}" for name, sql in DATE_RANGE.items())
+    ranges = sales.selectExpr("count(*) AS total_transactions", *dates, *_PRICE_RANGE, "stddev_samp(price) AS std")
+    return _core_stats(sales, ranges)
 
 
 def core_stats_of_tallies(dated_totals: DataFrame, prices: DataFrame) -> DataFrame:
@@ -67,15 +70,14 @@ def core_stats_of_tallies(dated_totals: DataFrame, prices: DataFrame) -> DataFra
     # Deviations are squared around the mean, since the squares of the prices themselves would cancel badly.
     priced = "sum(if(price IS NULL, 0, n))"
     centre = prices.selectExpr(f"try_divide(sum(double(price) * n), {priced})").scalar()
-    deviation = F.expr(f"sqrt(try_divide(sum(n * pow(price - centre, 2)), {priced} - 1))")
-    spread = prices.withColumn("centre", centre).agg(
-        F.min("price").alias("price_min"),
-        F.max("price").alias("price_max"),
-        round_half_even(deviation, 2).alias("price_std"),
-    )
-    middle = price_summary(prices).selectExpr("avg_price AS price_mean", "median_price AS price_median")
-    columns = (*dates.columns, "price_min", "price_max", *middle.columns, "price_std")
-    return side_by_side([dates, spread, middle]).select(*columns)
+    deviation = f"sqrt(try_divide(sum(n * pow(price - centre, 2)), {priced} - 1)) AS std"
+    return _core_stats(prices, dates, prices.withColumn("centre", centre).selectExpr(*_PRICE_RANGE, deviation))
+
+
+def _core_stats(sales: DataFrame, *ranges: DataFrame) -> DataFrame:
+    middle = price_summary(sales).selectExpr("avg_price AS price_mean", "median_price AS price_median")
+    shown = ("total_transactions", *DATE_RANGE, "price_min", "price_max", *middle.columns)
+    return side_by_side([*ranges, middle]).select(*shown, round_half_even(F.col("std"), 2).alias("price_std"))
 
 
 def by_property_type(sales: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.labels import timestamp_text
 from deedbook.functions.sales import HAS_MARKET_PRICE, with_calendar
 from deedbook.operators.ranking import numbered
-from deedbook.operators.reshape import side_by_side
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.report import analyses, charts
 from deedbook.report.analyses import (
@@ -24,7 +23,7 @@ from deedbook.report.analyses import (
     rank_places,
 )
 from deedbook.runtime.concurrency import run_together
-from deedbook.runtime.workspace import materialize, materialize_summary
+from deedbook.runtime.workspace import materialize_summary
 
 
 @dataclass(frozen=True)
@@ -64,13 +63,16 @@ SECTIONS: dict[str, Callable[[TalliedSales], DataFrame]] = {
 def summary_document(tallied: TalliedSales) -> DataFrame:
     """The `SECTIONS` nested in one row: `core_stats` as a single object, every other one as a list of objects."""
 
-    def stored_section(name: str) -> DataFrame:
+    def finished_section(name: str) -> Column:
         rows = SECTIONS[name](tallied)
-        return materialize(_as_object(rows) if name == "core_stats" else _as_list(name, rows), "section")
+        nested = _as_object(rows) if name == "core_stats" else _as_list(name, rows)
+        return F.from_json(F.lit(nested.select(F.to_json(name)).first()[0]), nested.schema[name].dataType).alias(name)
 
     # As one plan the sections would have some fifty stages, and Spark would plan it again after each of them.
-    sections = run_together(tallied.sales.sparkSession, {name: partial(stored_section, name) for name in SECTIONS})
-    return side_by_side(sections.values())
+    # Each has a row for every code or month, or is a top list, so none grows with the sales.
+    spark = tallied.sales.sparkSession
+    sections = run_together(spark, {name: partial(finished_section, name) for name in SECTIONS})
+    return spark.range(1, numPartitions=1).select(*sections.values())
 
 
 def sections_of(document: DataFrame) -> dict[str, DataFrame]:
