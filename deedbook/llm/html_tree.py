@@ -69,7 +69,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
@@ -103,7 +103,7 @@ def parse_html(page: str) -> tuple[Element, list[Element]]:
 
 
 def _decoded(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:

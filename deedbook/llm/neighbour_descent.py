@@ -22,6 +22,7 @@ from deedbook.llm.batches import in_slices
 from deedbook.llm.classes import LINK_SUMMARY, classify
 from deedbook.llm.identity import one_row_per_id, sample_by_id
 from deedbook.llm.vectors import Descent
+from deedbook.operators.joins import lookup_join
 from deedbook.runtime.workspace import Scratch, materialize
 
 _log = logging.getLogger(__name__)
@@ -74,9 +75,7 @@ class _Search:
         largest_group = self._points.groupBy("group").count().agg(F.max("count")).first()[0] or 0
         graph = None
         for attempt in range(self._descent.max_attempts):
-            graph = self._merged(graph, self._compared(self._seeds(self._descent.trees_for(largest_group), attempt)))
-            while not graph.where("gained").isEmpty():
-                graph = self._merged(graph, self._compared(graph))
+            graph = self._descended(graph, self._seeds(self._descent.trees_for(largest_group), attempt))
             summary = self._store(self._listed_links(graph).union(self._crowded_links(graph)))
             recall = self._audit(summary, attempt)
             if recall >= self._descent.target_recall:
@@ -84,6 +83,15 @@ class _Search:
             _log.warning("Attempt %d found %.4f of the links that the audit expects", attempt + 1, recall)
         return summary, recall
 
+    def _descended(self, graph: DataFrame | None, seeds: DataFrame) -> DataFrame:
+        """The graph with the seeds added and refined. Only the vectors of nodes that have a list take part."""
+        listed = seeds.select("node") if graph is None else seeds.select("node").union(graph.select("node"))
+        points = self._store(lookup_join(self._points.drop("copies"), listed, ["node"], "semi"))
+        graph = self._merged(graph, self._compared(seeds, points))
+        while not graph.where("gained").isEmpty():
+            graph = self._merged(graph, self._compared(graph, points))
+        return graph
+
     def _seeds(self, trees: int, seed: int) -> DataFrame:
         """Lists of likely neighbours, not yet compared."""
         sketch = partial(vectors.sketch, trees=trees, seed=seed)
@@ -107,7 +115,7 @@ class _Search:
         block = F.expr(f"monotonically_increasing_id() DIV {self._descent.block_size}")
         return self._store(lists.orderBy(anchor, "node").withColumn("block", block))
 
-    def _compared(self, lists: DataFrame) -> DataFrame:
+    def _compared(self, lists: DataFrame, points: DataFrame) -> DataFrame:
         """Compare each block with its neighbours and with theirs, wherever one of the two lists has changed."""
         owners = lists.where("NOT crowded")
         candidates = (
@@ -122,7 +130,7 @@ class _Search:
         nearest = partial(vectors.nearest_candidates, descent=self._descent)
         return (
             candidates.union(owners.selectExpr("block", "node", "true AS owns"))
-            .join(self._points.drop("copies"), "node")
+            .join(points, "node")
             .repartition("block", "group")
             .sortWithinPartitions("block", "group", F.desc("owns"), "node")
             .mapInArrow(nearest, "node LONG, other LONG, cosine DOUBLE")
