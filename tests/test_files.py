@@ -5,6 +5,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from deedbook.runtime.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from deedbook.sources.report_files import write_csv, write_json
@@ -22,6 +23,18 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         shared_folder(cluster_session({}))
 
 
+def test_a_cluster_takes_a_file_folder_only_if_what_its_tasks_write_there_can_be_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(SparkSession, "conf", property(lambda _: settings))
+    settings = {CHECKPOINT_SETTING: f"file:{tmp_path}/mounted"}
+    assert shared_folder(spark) == f"file:{tmp_path}/mounted"
+
+    settings = {CHECKPOINT_SETTING: f"file:{tmp_path}/on-each-machine"}
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer.save(str(tmp_path / "other-disk")))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(spark)
+
+
 def test_materialized_rows_come_from_the_shared_folder(spark):
     stored = materialize(spark.range(5), "test")
     assert stored.count() == 5

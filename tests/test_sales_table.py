@@ -21,7 +21,7 @@ from tests.building import (
     sales_of,
     values_of,
 )
-from tests.comparing import assert_same_rows, final_plan, rows_scanned
+from tests.comparing import assert_same_rows, final_plan, rows_read_by, rows_scanned
 
 
 @pytest.fixture
@@ -102,6 +102,13 @@ def test_a_refresh_that_fails_or_miscounts_leaves_the_old_rows(spark, tmp_path):
     assert prices(table) == [sale.price for sale in spark.sql(query).collect()] == [1]
 
 
+def test_the_query_reads_the_current_version_once_and_no_other(spark, tmp_path):
+    table = SalesTable(spark, str(tmp_path), clustered=False)
+    for rows in (5000, 1000):
+        table.replace(as_sales(many_records(spark, rows)))
+    assert rows_read_by(spark, spark.sql(table.select_sql()).collect) in range(1000, 1100)
+
+
 def test_one_query_and_lookups_follow_loads_merges_and_compactions(spark, table):
     history, amendments = odd_records(40, seed=20), odd_changes(40, seed=21)
     table.replace(sales_of(spark, history))
