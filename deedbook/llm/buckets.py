@@ -9,12 +9,15 @@ is made almost wholly of common n-grams, as in a crowd of near copies, stays whe
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.operators.reshape import stacked
 from deedbook.runtime.workspace import Scratch
 
+# An n-gram that more nodes of large buckets hold than this is common.
+_MOST_HOLDERS = 256
+
 
 def shared_buckets(
     nodes: DataFrame, grams_of: Callable[[DataFrame], DataFrame], threshold: float, largest: int, scratch: Scratch
@@ -24,26 +27,40 @@ def shared_buckets(
     The anchor is the least hash of the nodes that it meets, so that nearly all of a group of near copies have the
     same. `grams_of` gives the different `grams` of the nodes in buckets of more than `largest`.
     """
-    met = scratch.store(_shared(nodes.select("node", F.explode("bands").alias("bucket")), scratch))
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("holders"), _anchor()).where("holders > 1")
+    met = scratch.store(entries.join(scratch.store(buckets), "bucket"))
     is_large = F.col("holders") > largest
     if not met.where(is_large).isEmpty():
-        grams = scratch.store(grams_of(scratch.store(met.where(is_large).select("node").distinct())))
-        rare = F.sort_array(F.collect_list(F.when(~is_large, F.struct("holders", "bucket", "anchor"))))
-        # A node's own n-grams come first and bring it to nobody, so this much of its prefix is left for the others.
-        room = F.count("*") - F.floor(F.col("size") * threshold) + 1
-        prefixes = scratch.store(
-            _shared(grams.selectExpr("node", "size(grams) AS size", "explode(grams) AS bucket"), scratch)
-            .groupBy("node", "size")
-            .agg(rare.alias("rare"), room.alias("room"))
-            .where("room > 0")
-            .selectExpr("node", "slice(rare, 1, int(room)) AS rare", "room > size(rare) AS is_common")
-        )
-        staying = met.where(is_large).join(prefixes.where("is_common"), "node", "semi")
-        met = stacked([met.where(~is_large), staying, prefixes.select("node", F.inline("rare"))])
+        grams = grams_of(scratch.store(met.where(is_large).select("node").distinct()))
+        prefixes = scratch.store(_rare_prefixes(grams, threshold, min(largest, _MOST_HOLDERS)))
+        staying = met.where(is_large).join(prefixes.where("is_whole"), "node", "anti")
+        met = stacked([met.where(~is_large), staying, prefixes.select("node", F.inline("shared"))])
     return met.groupBy("node").agg(F.min("anchor").alias("anchor"), F.collect_list("bucket").alias("buckets"))
 
 
-def _shared(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """The entries that are not alone in their `bucket`, with its number of `holders` and their least hash."""
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("holders"), F.min(F.xxhash64("node")).alias("anchor"))
-    return entries.join(scratch.store(buckets.where("holders > 1")), "bucket")
+def _rare_prefixes(grams: DataFrame, threshold: float, most_holders: int) -> DataFrame:
+    """For each node with rare n-grams, the `shared` ones in its prefix, and whether that `is_whole` without others."""
+    # Each task passes on just enough holders of an n-gram to show that it is common.
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+    rare = (
+        grams.selectExpr("node", "size(grams) AS size", "explode(grams) AS bucket")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= most_holders + 1)
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("node", "size")).alias("held_by"), F.count("*").alias("holders"), _anchor())
+        .where(F.col("holders") <= most_holders)
+    )
+    shared = F.sort_array(F.collect_list(F.when(F.col("holders") > 1, F.struct("holders", "bucket", "anchor"))))
+    # A node's own n-grams come first and bring it to nobody, so this much of its prefix is left for the others.
+    room = F.col("size") - F.floor(F.col("size") * threshold) + 1 - F.count_if(F.col("holders") == 1)
+    return (
+        rare.select("holders", "bucket", "anchor", F.inline("held_by"))
+        .groupBy("node", "size")
+        .agg(shared.alias("shared"), F.greatest(room, F.lit(0)).cast("int").alias("room"))
+        .selectExpr("node", "slice(shared, 1, room) AS shared", "room <= size(shared) AS is_whole")
+    )
+
+
+def _anchor() -> Column:
+    return F.min(F.xxhash64("node")).alias("anchor")
