@@ -12,11 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.operators.joins import hot_key_test
 from deedbook.operators.reshape import stacked
 from deedbook.runtime.workspace import Scratch
+from deedbook.settings import Limit
 
 # An n-gram that more nodes of large buckets hold than this is common.
 _MOST_HOLDERS = 256
+# One that a sample shows to have more holders than this is not even shuffled.
+HOT_GRAM_HOLDERS = Limit("spark.deedbook.hotGramHolders", 1024)
 
 
 def shared_buckets(
@@ -32,7 +36,7 @@ def shared_buckets(
     met = scratch.store(entries.join(scratch.store(buckets), "bucket"))
     is_large = F.col("holders") > largest
     if not met.where(is_large).isEmpty():
-        grams = grams_of(scratch.store(met.where(is_large).select("node").distinct()))
+        grams = scratch.store(grams_of(scratch.store(met.where(is_large).select("node").distinct())))
         prefixes = scratch.store(_rare_prefixes(grams, threshold, min(largest, _MOST_HOLDERS)))
         staying = met.where(is_large).join(prefixes.where("is_whole"), "node", "anti")
         met = stacked([met.where(~is_large), staying, prefixes.select("node", F.inline("shared"))])
@@ -41,11 +45,14 @@ def shared_buckets(
 
 def _rare_prefixes(grams: DataFrame, threshold: float, most_holders: int) -> DataFrame:
     """For each node with rare n-grams, the `shared` ones in its prefix, and whether that `is_whole` without others."""
-    # Each task passes on just enough holders of an n-gram to show that it is common.
+    entries = grams.selectExpr("node", "size(grams) AS size", "explode(grams) AS bucket")
+    # Any order of the n-grams gives an exact filter, so a sample may declare the commonest before the shuffle.
+    if (is_hot := hot_key_test(entries, ["bucket"], HOT_GRAM_HOLDERS)) is not None:
+        entries = entries.where(~is_hot)
+    # Of the others, each task passes on just enough holders to show that an n-gram is common.
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
     rare = (
-        grams.selectExpr("node", "size(grams) AS size", "explode(grams) AS bucket")
-        .withColumn("rank", rank)
+        entries.withColumn("rank", rank)
         .where(F.col("rank") <= most_holders + 1)
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("node", "size")).alias("held_by"), F.count("*").alias("holders"), _anchor())

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from deedbook.llm import jaccard_join, queries
+from deedbook.llm.buckets import HOT_GRAM_HOLDERS
 from deedbook.llm.jaccard_join import drop_similar_documents, find_similar_documents
 from deedbook.llm.minhash import Banding, jaccard, word_grams
 from tests.comparing import assert_same_rows
@@ -63,7 +64,8 @@ def test_sample_documents_are_linked_as_by_brute_force(spark, sample_data):
 
 
 @pytest.mark.parametrize("count_links", [True, False])
-def test_a_hot_group_is_split_into_tiles_without_losing_a_link(spark, as_if_huge, count_links):
+def test_a_hot_group_is_split_into_tiles_without_losing_a_link(spark, as_if_huge, configure, count_links):
+    configure(HOT_GRAM_HOLDERS.key, 100)
     crowd = [edited(prose(1, 150), seed, 1 + seed % 3) for seed in range(150)]
     chain = [numbered_words("chain", start, start + 100) for start in range(0, 120, 8)]
     at_the_threshold = [numbered_words("edge", start, start + 49) for start in (0, 5, 11)]
