@@ -1,16 +1,21 @@
 """Rules of the form "these tokens together imply this verdict": mining them, and matching them by an index."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedbook.operators.joins import lookup_join
+from deedbook.operators.reshape import empty_frame, stacked
 from deedbook.runtime.workspace import Scratch, materialize
 
 RULE_SCHEMA = "tokens ARRAY<STRING>, verdict STRING, confidence DOUBLE, support DOUBLE"
 
 # Marks the item that carries an example's verdict. Tokens must not begin with it, nor hold a space.
 _VERDICT = "=>"
+_COUNTED_RULE = "example STRING, tokens ARRAY<STRING>, verdict STRING, confidence DOUBLE, hits LONG"
 
 
 def mine_rules(
@@ -22,40 +27,35 @@ def mine_rules(
 ) -> DataFrame:
     """Mine `examples` (a unique `example` key, its different `tokens`, its `verdict`) with FP-growth.
 
-    A rule must be right for at least `min_support` of the examples and `min_examples` of them, and for
-    `min_confidence` of those that have its tokens. It is pruned if some of its tokens give the same verdict as
-    surely. Its `tokens` are listed from the rarest. No examples give no rules.
+    A rule has up to `max_tokens` tokens, listed from the rarest. It must be right for at least `min_support` of
+    the examples and `min_examples` of them, and for `min_confidence` of those that have its tokens. It is pruned
+    if some of its tokens give the same verdict as surely. No examples give no rules.
 
-    A template of n common tokens has 2 ** n frequent subsets, so each example is mined by the `max_tokens` of
-    its frequent tokens that tell most about a verdict. Matching always sees all tokens.
+    Every token of every example counts. FP-growth would list all 2 ** n subsets of a template of n frequent
+    tokens, so the combinations within examples that have more than `max_tokens` of them are counted one length
+    after another instead, which gives the same rules and stops where a further token changes nothing.
     """
     with Scratch(examples.sparkSession, "rules") as scratch:
         examples = scratch.store(examples.select("example", "tokens", "verdict"))
         total = examples.count()
-        least = max(min_examples, min_support * total)
-        frequent = scratch.store(_frequent_tokens(examples, least, scratch))
+        least = max(min_examples, math.ceil(min_support * total), 1)
+        frequent = scratch.store(_frequent_tokens(examples, least))
         if frequent.isEmpty():
-            return examples.limit(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{RULE_SCHEMA}>>))")
-
-        telling = f"slice(sort_array(collect_list(IF(lift > 0, struct(lift, token), NULL)), false), 1, {max_tokens})"
-        baskets = scratch.store(
-            lookup_join(examples.withColumn("token", F.explode_outer("tokens")), frequent, ["token"], "left")
-            .groupBy("example", "verdict")
-            .agg(F.expr(f"array_append({telling}.token, concat('{_VERDICT}', verdict)) AS items"))
-            .select("items")
-        )
-        rules = scratch.store(
-            FPGrowth(minSupport=least / total, minConfidence=min_confidence)
-            .fit(baskets)
-            .associationRules.where(F.col("consequent")[0].startswith(_VERDICT))
-            .withColumn("verdict", F.substr(F.col("consequent")[0], F.lit(len(_VERDICT) + 1)))
-            .select("antecedent", "verdict", "confidence", "support")
-        )
+            return empty_frame(examples.sparkSession, StructType.fromDDL(RULE_SCHEMA))
+
+        baskets = scratch.store(_rarest_first(examples, frequent))
+        is_long = F.size("tokens") > max_tokens
+        rules = scratch.store(_rarest_first(_fp_growth(baskets.where(~is_long), least, min_confidence), frequent))
+        if not baskets.where(is_long).isEmpty():
+            different = scratch.store(baskets.groupBy("tokens", "verdict").agg(F.count("*").alias("examples")))
+            undercounted = matching_rules(different.where(is_long), rules.withColumn("support", F.lit(0.0)), scratch)
+            rules = rules.join(undercounted.select("rule.tokens").distinct(), "tokens", "anti").unionByName(
+                _counted_by_length(different.withColumn("is_long", is_long), least, max_tokens, scratch)
+            )
         rules = scratch.store(
-            lookup_join(rules.withColumn("token", F.explode("antecedent")), frequent, ["token"])
-            .groupBy(*rules.columns)
-            .agg(F.expr("sort_array(collect_list(struct(examples, token))).token AS tokens"))
-            .select("tokens", "verdict", "confidence", "support")
+            rules.where(F.col("confidence") >= min_confidence).select(
+                "tokens", "verdict", "confidence", (F.col("hits") / total).alias("support")
+            )
         )
         needless = matching_rules(rules, rules, scratch).where(
             "size(rule.tokens) < size(tokens) AND rule.verdict = verdict AND rule.confidence >= confidence"
@@ -85,13 +85,69 @@ def matching_rules(rows: DataFrame, rules: DataFrame, scratch: Scratch) -> DataF
     )
 
 
-def _frequent_tokens(examples: DataFrame, least: float, scratch: Scratch) -> DataFrame:
-    """The tokens of at least `least` examples, with a `lift` that orders them by how far they favour a verdict."""
-    by_verdict = scratch.store(examples.groupBy("verdict").agg(F.count("*").alias("usual")))
-    counts = examples.select("verdict", F.explode("tokens").alias("token")).groupBy("token", "verdict").count()
+def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
+    """Each `token` of at least `least` examples, with the number of its `holders`."""
+    tokens = examples.select(F.explode("tokens").alias("token"))
+    return tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") >= least)
+
+
+def _rarest_first(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rows, told apart by their `example`, with only their frequent `tokens`. Rows without any are left out."""
     return (
-        lookup_join(counts, by_verdict, ["verdict"])
-        .groupBy("token")
-        .agg(F.sum("count").alias("examples"), F.expr("max(count / usual) / sum(count) AS lift"))
-        .where(F.col("examples") >= least)
+        lookup_join(rows.withColumn("token", F.explode("tokens")).drop("tokens"), frequent, ["token"])
+        .groupBy(*(name for name in rows.columns if name != "tokens"))
+        .agg(F.expr("sort_array(collect_list(struct(holders, token))).token AS tokens"))
+        .drop("example")
     )
+
+
+def _fp_growth(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The rules of these baskets alone, each with its `confidence` and the `hits` for which it is right."""
+    size = baskets.count()
+    if size < least:
+        return empty_frame(baskets.sparkSession, StructType.fromDDL(_COUNTED_RULE))
+    items = baskets.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
+    # Spark rounds the share up to whole baskets again, so half a basket less is safe from rounding errors.
+    model = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=min_confidence).fit(items)
+    return model.associationRules.where(F.col("consequent")[0].startswith(_VERDICT)).selectExpr(
+        "array_join(antecedent, ' ') AS example",
+        "antecedent AS tokens",
+        f"substr(consequent[0], {len(_VERDICT) + 1}) AS verdict",
+        "confidence",
+        f"bigint(rint(support * {size})) AS hits",
+    )
+
+
+def _counted_by_length(baskets: DataFrame, least: int, max_tokens: int, scratch: Scratch) -> DataFrame:
+    """The rules whose tokens some basket that `is_long` holds, counted over the `examples` of all baskets.
+
+    A *branch* is a `chosen` combination and the `rest` of a basket after it. A combination grows no further once
+    it is rare, never wrong, or held by as many examples as before its last token, as all longer ones would be pruned.
+    """
+    branches = baskets.selectExpr(
+        "string(NULL) AS chosen", "tokens AS rest", "verdict", "bigint(NULL) AS before", "examples", "is_long"
+    )
+    verdicts, found = Window.partitionBy("chosen"), []
+    merged = F.sum("examples").alias("examples"), F.max("is_long").alias("is_long")
+    while True:
+        grown = branches.select("*", F.posexplode("rest").alias("place", "token"))
+        grown = grown.withColumn("chosen", F.concat_ws(" ", "chosen", "token"))
+        counted = scratch.store(
+            grown.groupBy("chosen", "verdict", "before")
+            .agg(*merged)
+            .withColumns({"holders": F.sum("examples").over(verdicts), "is_long": F.max("is_long").over(verdicts)})
+            .where(f"is_long AND examples >= {least} AND NOT holders <=> before")
+        )
+        found.append(counted)
+        growing = counted.where("examples < holders").select("chosen", "holders").distinct()
+        if len(found) == max_tokens or growing.isEmpty():
+            return stacked(found).selectExpr(
+                "split(chosen, ' ') AS tokens", "verdict", "examples / holders AS confidence", "examples AS hits"
+            )
+        branches = scratch.store(
+            lookup_join(grown, scratch.store(growing), ["chosen"])
+            .withColumns({"rest": F.expr("slice(rest, place + 2, size(rest))"), "before": F.col("holders")})
+            .where("size(rest) > 0")
+            .groupBy("chosen", "rest", "verdict", "before")
+            .agg(*merged)
+        )

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from deedbook.llm import queries
@@ -38,24 +39,41 @@ def test_the_longest_fitting_entry_decides(spark, either_scale):
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
 
-def test_mined_rules_are_those_of_counting_every_combination(spark):
-    draw = random.Random(3)
-    baskets = [sorted(draw.sample("abcdef", draw.randrange(5))) for _ in range(600)]
-    verdicts = ["block" if ({"a", "b"} <= {*tokens}) != (draw.random() < 0.04) else "allow" for tokens in baskets]
-    subsets = [[each for size in range(1, 5) for each in combinations(tokens, size)] for tokens in baskets]
+def assert_mined_as_by_counting(spark, baskets: list[list[str]], verdicts: list[str], **options) -> None:
+    sizes = range(1, options.get("max_tokens", max(map(len, baskets))) + 1)
+    subsets = [[each for size in sizes for each in combinations(tokens, size)] for tokens in baskets]
     seen = Counter(each for own in subsets for each in own)
     right = Counter((each, verdict) for own, verdict in zip(subsets, verdicts) for each in own)
     sure = {rule: n / seen[rule[0]] for rule, n in right.items() if n >= 20 and n / seen[rule[0]] >= 0.75}
     expected = [
-        ("".join(tokens), verdict, confidence, right[tokens, verdict] / 600)
+        ("".join(tokens), verdict, confidence, right[tokens, verdict] / len(baskets))
         for (tokens, verdict), confidence in sure.items()
         if not any({*fewer} < {*tokens} and same == verdict and c >= confidence for (fewer, same), c in sure.items())
     ]
-    rules = mine_rules(spark.createDataFrame(zip(range(600), baskets, verdicts), EXAMPLES), min_confidence=0.75)
+    examples = spark.createDataFrame(zip(range(len(baskets)), baskets, verdicts), EXAMPLES)
+    rules = mine_rules(examples, min_confidence=0.75, **options)
     assert 0 < len(expected) < len(sure)
     assert_same_rows(rules.withColumn("tokens", F.array_join(F.sort_array("tokens"), "")), expected)
 
 
+def test_mined_rules_are_those_of_counting_every_combination(spark):
+    draw = random.Random(3)
+    baskets = [sorted(draw.sample("abcdef", draw.randrange(5))) for _ in range(600)]
+    verdicts = ["block" if ({"a", "b"} <= {*tokens}) != (draw.random() < 0.04) else "allow" for tokens in baskets]
+    assert_mined_as_by_counting(spark, baskets, verdicts)
+
+
+@pytest.mark.parametrize("short_examples", [0, 300])
+def test_examples_with_more_tokens_than_a_rule_count_whole(spark, as_if_huge, short_examples):
+    draw = random.Random(5)
+    baskets = [sorted(draw.sample("abcdefgh", draw.randrange(4, 8))) for _ in range(300)]
+    baskets += [[*sorted(draw.sample("abc", 2)), *"pqrstu"] for _ in range(200)]
+    baskets += [sorted(draw.sample("abyz", draw.randrange(4))) for _ in range(short_examples)]
+    unwanted = [{"a", "b"} <= {*tokens} or {"y", "z"} <= {*tokens} for tokens in baskets]
+    verdicts = ["block" if is_unwanted != (draw.random() < 0.04) else "allow" for is_unwanted in unwanted]
+    assert_mined_as_by_counting(spark, baskets, verdicts, max_tokens=3)
+
+
 def test_a_combination_blocks_unseen_urls_and_a_long_hot_template_does_not_explode(spark, as_if_huge):
     template = "/".join(first + second for first in "klmnopqr" for second in "stuvwxyz")
     sections = {"free.example/prize": True, "free.example/books": False, "news.example/prize": False}
