@@ -5,21 +5,21 @@
 2. In each step, nodes are compared with their neighbours' neighbours, and every comparison is offered to both
    ends. Nodes with similar lists form a block that fetches each candidate once. A list that links fill is
    doubled. The descent ends when a step finds no new link.
-3. Nodes whose links fill even the longest list are *crowded*. They are compared with each other exhaustively,
-   in tiles, so the limit on lists loses nothing.
+3. Nodes whose links fill even the longest list are *crowded*. All links between them are found exactly, by
+   `crowd_links`, so the limit on lists loses nothing.
 4. An audit compares a sample with all vectors. If it finds too many links missing, new trees seed the graph.
 """
 
 import logging
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.llm import vectors
 from deedbook.llm.batches import in_slices
-from deedbook.llm.classes import LINK_SUMMARY, classify
+from deedbook.llm.classes import classify, connected_components
+from deedbook.llm.crowds import crowd_links
 from deedbook.llm.identity import one_row_per_id, sample_by_id
 from deedbook.llm.vectors import Descent
 from deedbook.operators.joins import lookup_join
@@ -27,7 +27,6 @@ from deedbook.runtime.workspace import Scratch, materialize
 
 _log = logging.getLogger(__name__)
 
-_TILE_SIDE = 1024
 # Spark orders NaN above infinity, so the test of the maximum refuses both.
 _COMPARABLE = """
     label IS NOT NULL AND size(array_compact(vector)) = size(vector)
@@ -68,7 +67,7 @@ class _Search:
     """
 
     def __init__(self, points: DataFrame, descent: Descent, scratch: Scratch):
-        self._points, self._descent, self._store = points, descent, scratch.store
+        self._points, self._descent, self._scratch, self._store = points, descent, scratch, scratch.store
 
     def run(self) -> tuple[DataFrame, float]:
         """The stored link summary and its audited recall."""
@@ -76,7 +75,8 @@ class _Search:
         graph = None
         for attempt in range(self._descent.max_attempts):
             graph = self._descended(graph, self._seeds(self._descent.trees_for(largest_group), attempt))
-            summary = self._store(self._listed_links(graph).union(self._crowded_links(graph)))
+            summary, crowded = self._listed_links(graph), graph.where("crowded")
+            summary = self._store(summary if crowded.isEmpty() else summary.union(self._crowded_links(crowded)))
             recall = self._audit(summary, attempt)
             if recall >= self._descent.target_recall:
                 break
@@ -171,22 +171,16 @@ class _Search:
             .selectExpr("node", "coalesce(copies, 1) AS partners", "least(node, other) AS root")
         )
 
-    def _crowded_links(self, graph: DataFrame) -> DataFrame:
-        """The summary of all links between crowded nodes."""
-        crowded = self._store(self._points.join(graph.where("crowded"), "node", "semi"))
-        sizes = self._store(crowded.groupBy("group").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("cells")))
-        threshold = self._descent.threshold
-
-        def compare(tile: pa.Table) -> pa.Table:
-            return vectors.links_in_tile(tile, threshold)
-
-        return (
-            crowded.join(sizes, "group")
-            .selectExpr("*", "pmod(xxhash64(node), cells) AS cell", "explode(sequence(0, cells - 1)) AS facing")
-            .selectExpr("*", "least(cell, facing) AS first", "greatest(cell, facing) AS second")
-            .groupBy("group", "first", "second")
-            .applyInArrow(compare, LINK_SUMMARY)
+    def _crowded_links(self, crowded: DataFrame) -> DataFrame:
+        """The summary of all links between crowded nodes. Two links of each are enough to tell the crowds apart."""
+        edges = crowded.selectExpr("node", "explode(array(array_min(others), element_at(others, -1))) AS other")
+        edges = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+        members = self._store(
+            self._points.join(crowded, "node", "semi")
+            .join(connected_components(self._store(edges), self._scratch), "node", "left")
+            .withColumn("crowd", F.coalesce("root", "node"))
         )
+        return crowd_links(members, self._descent.threshold, self._descent.cell_size, self._scratch)
 
     def _audit(self, summary: DataFrame, seed: int) -> float:
         """The mean share of their links that sampled vectors were found to have; 1 if none has any."""

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 
 from deedbook.llm.batches import struct_of
-from deedbook.llm.classes import summarise_links
 from deedbook.llm.ragged import Ragged
 
 _SKETCH_BITS = 256
@@ -24,12 +23,13 @@ class Descent:
 
     threshold       the least cosine of a link
     neighbours      the first length of a list, which doubles whenever links fill it
-    max_neighbours  the greatest length; vectors whose links fill even that are compared exhaustively
+    max_neighbours  the greatest length; the links of vectors that fill even that are found without lists
     reach           neighbours are kept and followed up to this many times the angle of the threshold
     target_recall   the share of its links that an audited vector must have on average
     audit_queries   how many vectors the audit compares with all others
     max_attempts    how often the graph is seeded afresh while the audit fails
     block_size      how many vectors share one set of candidates
+    cell_size       how many crowded vectors are enclosed and compared together; it does not change the result
     """
 
     threshold: float = 0.98
@@ -40,6 +40,7 @@ class Descent:
     audit_queries: int = 1000
     max_attempts: int = 3
     block_size: int = 512
+    cell_size: int = 1024
 
     @property
     def bit_flip_chance(self) -> float:
@@ -63,7 +64,7 @@ def sketch(vectors: pa.Array, trees: int, seed: int) -> pa.Array:
     sizes, signs = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), _SKETCH_BITS), bool)
     for size in np.unique(sizes):
         planes = np.random.default_rng(seed).standard_normal((size, _SKETCH_BITS))
-        signs[sizes == size] = _unit_rows(vectors.filter(sizes == size)) @ planes > 0
+        signs[sizes == size] = unit_rows(vectors.filter(sizes == size)) @ planes > 0
     choices = np.random.default_rng(seed).random((trees, _SKETCH_BITS)).argsort()[:, :_CODE_BITS]
     codes = np.packbits(signs[:, choices]).view(">i8").astype(np.int64)
     rows = np.arange(len(vectors) + 1)
@@ -104,10 +105,10 @@ def nearest_candidates(batches: Iterator[pa.RecordBatch], descent: Descent) -> I
         owners = []
         for run in runs:
             if run["owns"][0].as_py():
-                owners.append((run["node"], _unit_rows(run["vector"])))
+                owners.append((run["node"], unit_rows(run["vector"])))
                 continue
             for nodes, units in owners:
-                cosines = units @ _unit_rows(run["vector"]).T
+                cosines = units @ unit_rows(run["vector"]).T
                 cosines[nodes.to_numpy()[:, None] == run["node"].to_numpy()] = -np.inf
                 nearest = np.argsort(-cosines)[:, : descent.max_neighbours]
                 cosines = np.take_along_axis(cosines, nearest, axis=1)
@@ -118,32 +119,22 @@ def nearest_candidates(batches: Iterator[pa.RecordBatch], descent: Descent) -> I
                 yield pa.record_batch(found | {"cosine": cosines[kept]})
 
 
-def links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """The summary of all links between the two cells of a tile, which may be one and the same."""
-    cells, units = tile["cell"].to_numpy(), _unit_rows(tile["vector"].combine_chunks())
-    first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
-    left, right = np.flatnonzero(cells == first), np.flatnonzero(cells == second)
-    linked = units[left] @ units[right].T >= threshold
-    rows, columns = np.nonzero(np.triu(linked, 1) if first == second else linked)
-    return summarise_links(tile, left[rows], right[columns])
-
-
 def count_partners(batches: Iterator[pa.RecordBatch], queries: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     """By brute force, how many of one task's vectors each query links with."""
     query_nodes, counts = queries["node"].to_numpy(), np.zeros(len(queries), np.int64)
     by_group = {}
     for group in queries["group"].unique().to_pylist():
         rows = np.flatnonzero(queries["group"].to_numpy() == group)
-        by_group[group] = rows, _unit_rows(queries["vector"].take(rows).combine_chunks())
+        by_group[group] = rows, unit_rows(queries["vector"].take(rows).combine_chunks())
     for run in _runs((batch.sort_by("group") for batch in batches), "group"):
         if (group := run["group"][0].as_py()) in by_group:
             rows, units = by_group[group]
-            linked = units @ _unit_rows(run["vector"]).T >= threshold
+            linked = units @ unit_rows(run["vector"]).T >= threshold
             counts[rows] += (linked & (query_nodes[rows, None] != run["node"].to_numpy())) @ run["copies"].to_numpy()
     yield pa.record_batch({"node": query_nodes, "expected": counts}).filter(counts > 0)
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
+def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one size at length 1, in double precision. Scaling them first keeps their squares in range."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
