@@ -3,7 +3,8 @@
 Addresses are never compared in pairs. They are put in a standard form, and then each part is repaired from
 what the other sales of its neighbourhood say, by grouping alone:
 
-- a spelling exactly one slip away from a clearly commoner one takes that one's place;
+- a spelling exactly one slip away from a clearly commoner one takes that one's place, unless it is a name
+  in its own right elsewhere;
 - a missing part is filled in where the neighbourhood has just one value for it.
 
 Streets and postcodes are respelt in their own, much smaller dictionary, so the addresses are stored only once.
@@ -30,6 +31,8 @@ _SHORTEST_RESPELT = 5
 # How many times as many sales a spelling needs to replace another, and to replace a well-formed postcode.
 _CLEARLY_COMMONER = 2
 _OVERWHELMINGLY_COMMONER = 4
+# The same slip is hardly made in this many postcodes, unless the right name is in overwhelmingly more.
+_POSTCODES_OF_A_NAME = 3
 
 
 def match_properties(records: DataFrame, shown: Sequence[str] = SHOWN) -> DataFrame:
@@ -121,7 +124,7 @@ def _respellings(counts: DataFrame, part: str, within: Sequence[str]) -> DataFra
         spellings, is_sound = spellings.where(_is_name(spelling)), F.lit(True)
         context.append(F.regexp_replace(spelling, r"\p{L}{2,}| ", ""))
     candidate = F.struct(is_sound.alias("is_sound"), "n", part)
-    return (
+    respellings = (
         spellings.groupBy(*within, part)
         .agg(F.sum("n").alias("n"), F.xxhash64(*context).alias("context"))
         .withColumn("slip_key", F.explode(_slip_keys(spelling, F.col("context"))))
@@ -131,6 +134,18 @@ def _respellings(counts: DataFrame, part: str, within: Sequence[str]) -> DataFra
         .groupBy(*within, part)
         .agg(F.max("commonest")[part].alias("correction"))
     )
+    return respellings if part == "code" else _without_real_names(respellings, spellings, part)
+
+
+def _without_real_names(respellings: DataFrame, spellings: DataFrame, part: str) -> DataFrame:
+    """Leave a spelling as it is if it is nearly as widespread as its correction, like MILL HOUSE and HILL HOUSE."""
+    spread = spellings.groupBy(part).agg(F.count_distinct("code").alias("postcodes"))
+    return (
+        respellings.join(spread, part)
+        .join(spread.toDF("correction", "its_postcodes"), "correction")
+        .where(f"postcodes < {_POSTCODES_OF_A_NAME} OR its_postcodes >= {_OVERWHELMINGLY_COMMONER} * postcodes")
+        .select(respellings.columns)
+    )
 
 
 def _one_slip_apart(one: Column, other: Column) -> Column:

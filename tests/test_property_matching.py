@@ -69,6 +69,19 @@ def test_variants_share_an_id_and_neighbours_do_not(spark, either_scale):
     assert Counter(sale.match for sale in matched) == {"direct": 39, "repaired": 7, "unmatched": 2}
 
 
+def test_a_name_in_wide_use_is_no_slip_but_a_repeated_slip_of_a_common_name_is(spark):
+    def elsewhere(postcodes: int, **fields) -> list[dict]:
+        return [record(postcode=f"Z{at} 1ZZ", town=f"TOWN {at}", **fields) for at in range(postcodes)]
+
+    names = {"HILL HOUSE": 4, "MILL HOUSE": 1, "HILL HOUES": 1}
+    records = [record(transaction_id="here", paon=name) for name in Counter(names).elements()]
+    records += [record(transaction_id="here", street="ASHE ROAD", paon="HILL HOUSE"), *elsewhere(5, street="ASHE ROAD")]
+    records += [*elsewhere(15, paon="HILL HOUSE"), *elsewhere(5, paon="MILL HOUSE"), *elsewhere(2, paon="HILL HOUES")]
+    matched = match_properties(frame_of(spark, records)).where("transaction_id = 'here'").collect()
+    assert [sale.paon for sale in matched if sale.match == "repaired"] == ["HILL HOUES"]
+    assert sorted(Counter(sale.property_id for sale in matched).values()) == [1, 1, 5]
+
+
 def test_resales_are_found_when_a_tenth_of_the_addresses_are_damaged(spark, sample_data):
     sql = """
         SELECT postcode, paon, saon, street, town FROM transfers
