@@ -1,5 +1,6 @@
 """Kinds of local market, found by k-means over each postcode area's prices and housing mix."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,6 +14,8 @@ from deedbook.report.analyses import POSTCODE_AREAS, price_summary
 from deedbook.runtime.concurrency import run_together
 from deedbook.runtime.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _SHARES = {
     "flat_share": "property_type = 'F'",
     "detached_share": "property_type = 'D'",
@@ -32,6 +35,8 @@ def segment_areas(sales: DataFrame, segments: int = 6, min_sales: int = POSTCODE
         return areas.withColumn("segment", F.lit(0))
 
     model = _best_clustering(points, segments)
+    if model.summary.numIter >= _MOST_ITERATIONS:
+        logger.warning("The segments may not have settled within %d iterations", _MOST_ITERATIONS)
     price_levels = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(price_levels)), key=price_levels.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")) - 1

@@ -178,3 +178,9 @@ def test_few_different_areas_each_get_a_segment(spark, prices):
     records = [record(postcode=f"A{at} 1AA", price=price) for at, price in enumerate(prices)] * 15
     segments = [area.segment for area in segment_areas(sales_of(spark, records)).orderBy("postcode_area").collect()]
     assert segments == [sorted(set(prices)).index(price) for price in prices]
+
+
+def test_segments_that_run_out_of_iterations_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("deedbook.models.segments._MOST_ITERATIONS", 1)
+    segment_areas(sales_of(spark, [record(postcode=f"A{at} 1AA", price=5000 + at**3) for at in range(20)] * 15))
+    assert "may not have settled" in caplog.text
