@@ -65,12 +65,13 @@ def archive_pages(
 def archive_records(records: DataFrame, folder: str) -> None:
     """Write a new archive of records (`header`, `payload`), such as those of `read_warc_files`.
 
-    Other columns are kept with the headers, and so are repeated records. A revisit without a payload is tied to
-    the payload that its `WARC-Payload-Digest` names, if that is a SHA-256 in hexadecimal.
+    Repeated records are kept, and so are other columns unless the archive has one of the same name. A null payload
+    is empty, a row without a header is left out, and no rows give an empty archive. A revisit without a payload is
+    tied to the payload that its `WARC-Payload-Digest` names, if that is a SHA-256 in hexadecimal.
     """
     named = F.regexp_extract(F.lower(warc_field("header", "WARC-Payload-Digest")), "^sha256:([0-9a-f]{64})$", 1)
     revisits = (warc_field("header", "WARC-Type") == "revisit") & (F.col("payload_bytes") == 0) & (named != "")
-    records = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
+    records = records.where("header IS NOT NULL").withColumn("payload", F.coalesce("payload", F.lit(b"")))
     headers = _described(records).withColumns(
         {"digest": F.when(revisits, named).otherwise(F.col("digest")), "holds_payload": ~revisits.eqNullSafe(True)}
     )

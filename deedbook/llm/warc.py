@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm.batches import SLICE_SIZE
+from deedbook.llm.batches import SLICE_SIZE, in_slices
+from deedbook.runtime import filesystem
 
 BLANK_LINE = "\r\n\r\n"
 
@@ -22,6 +23,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNORECASE)
 _HTTP_HEADER = re.compile(rb".*?\n\r?\n", re.DOTALL)
+# Spark's text writer ends every row with a separator, so the last byte of a gzip member is left for it to write.
+_MEMBER_END = "\0"
 
 
 def html_record_header(
@@ -55,9 +58,17 @@ def warc_field(record: Column | str, name: str) -> Column:
 
 
 def write_warc_files(records: DataFrame, folder: str) -> None:
-    """Write the binary `record` column into a new folder, as one gzipped WARC file for each partition."""
-    unended = F.expr(f"string(substring(record, 1, length(record) - {len(BLANK_LINE)}))")
-    records.select(unended).write.text(folder, compression="gzip", lineSep=BLANK_LINE)
+    """Write the binary `record` column into a new folder, as one `.warc.gz` file for each partition.
+
+    Each record is a gzip member of its own, as the standard recommends, so that a reader can begin at any of them.
+    Null records are left out, repeated ones stay repeated, other columns are ignored, and no rows give no records.
+    """
+    members = in_slices(_unended_members, "BINARY", F.col("record")).cast("string")
+    records.where("record IS NOT NULL").select(members).write.text(folder, compression="none", lineSep=_MEMBER_END)
+    spark = records.sparkSession
+    for name in filesystem.names_in(spark, folder):
+        if name.endswith(".txt"):
+            filesystem.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -75,6 +86,13 @@ def _fields(first_line: str, values: dict[str, Column | str]) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines), F.lit(BLANK_LINE))
 
 
+def _unended_members(records: pa.Array) -> pa.Array:
+    """A member ends with the top byte of its size. Where that is not zero, an empty member follows it."""
+    empty, end = gzip.compress(b"", mtime=0), _MEMBER_END.encode()
+    members = (gzip.compress(record, compresslevel=6, mtime=0) for record in records.to_pylist())
+    return pa.array([(member if member.endswith(end) else member + empty)[:-1] for member in members], pa.binary())
+
+
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
         stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))

@@ -1,6 +1,7 @@
 """WARC records and the content-addressed archive. The pages and the damaged files are made up for the tests."""
 
 import gzip
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,32 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
 
+def test_each_written_record_can_be_unpacked_on_its_own(spark, tmp_path):
+    records = [record_of(b"WARC-Type: resource", block) for block in (b"", bytes(range(256)), bytes(17 << 20), b"")]
+    rows = spark.createDataFrame(pa.table({"record": [*records, None]})).coalesce(1)
+    write_warc_files(rows, folder := str(tmp_path / "files"))
+    (written,) = Path(folder).glob("part-*.warc.gz")
+    rest, members = written.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert [member for member in members if member] == records
+    assert read_warc_files(spark, folder).count() == len(records)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_records_with_nulls_and_clashing_columns_or_none_at_all_are_archived(spark, tmp_path, copies):
+    whole = record_of(b"WARC-Type: resource", b"")
+    rows = [(whole[:-4], None, 1, 2, 3), (None, b"no header", 1, 2, 3)] * copies
+    records = spark.createDataFrame(rows, "header BINARY, payload BINARY, digest INT, record INT, other INT")
+    archive_records(records, folder := str(tmp_path / "archive"))
+    assert rows_of(read_archive(spark, folder).select("record", "other")) == [(whole, 3)] * copies
+    write_warc_files(read_archive(spark, folder), files := str(tmp_path / "files"))
+    assert read_warc_files(spark, files).count() == copies
+
+
 def test_a_cut_file_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record_of(b"WARC-Type: resource", b"some bytes")[:-6])
     with pytest.raises(PySparkException, match="does not end"):
