@@ -1,8 +1,9 @@
 """The few CSS properties that decide what is seen of a page and how its white space is kept."""
 
+import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from deedbook.llm.html_tree import Element
 
@@ -16,36 +17,99 @@ PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)\s*(!\s*important)?")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _BRACE = re.compile(r"([{}])")
+_NAME = re.compile(r"[.#]?[-\w]+")
+_COMPOUND = r"[.#]?[-\w]++(?:[.#][-\w]++)*+"
+_STEP = re.compile(rf"\s*+(>?)\s*+({_COMPOUND})")
+_SELECTOR = re.compile(rf"{_COMPOUND}(?:{_STEP.pattern})*")
+# Specificity counts ids, classes and all names. A `style` attribute outweighs any selector.
+_OWN_STYLE = (math.inf,)
 
 
-class StyleSheet:
-    """A page's rules whose selector is one tag, class or id. Rules within `@media` and the like are passed over."""
+class _Declaration(NamedTuple):
+    """A value of a property. Of several, the greatest wins."""
 
-    def __init__(self, styles: Iterable[Element]):
-        self._rules = defaultdict(list)
+    is_important: bool
+    specificity: tuple[float, ...]
+    order: int
+    value: str
+
+
+class _Selectors:
+    """A node in a tree of selectors: what those that end here declare, and the steps by which the others go on.
+
+    A step is the set of tag, `.class` and `#id` names that an element must have, filed under one of them.
+    """
+
+    def __init__(self):
+        self.declarations: dict[str, _Declaration] = {}
+        self.descendants: dict[str, dict[frozenset[str], _Selectors]] = {}
+        self.children: dict[str, dict[frozenset[str], _Selectors]] = {}
+
+    def add(self, selector: str, declarations: dict[str, _Declaration], order: int) -> None:
+        node = self
+        for is_child, compound in _STEP.findall(selector):
+            names = frozenset(name if name[0] in ".#" else name.lower() for name in _NAME.findall(compound))
+            onward = node.children if is_child else node.descendants
+            node = onward.setdefault(min(names), {}).setdefault(names, _Selectors())
+        specificity = selector.count("#"), selector.count("."), len(_NAME.findall(selector))
+        weighed = {name: each._replace(specificity=specificity, order=order) for name, each in declarations.items()}
+        node.declarations = _strongest([node.declarations, weighed])
+
+
+class StyleSheet(NamedTuple):
+    """A page's rules as they stand inside an element: the selectors that its `ancestors` and `parent` have begun.
+
+    Selectors may combine tags, classes and ids, and go on to descendants and children. Any others, and the rules
+    within `@media` and the like, are passed over.
+    """
+
+    ancestors: frozenset[_Selectors]
+    parent: tuple[_Selectors, ...] = ()
+
+    @classmethod
+    def of(cls, styles: Iterable[Element]) -> "StyleSheet":
+        """The rules of a page's `style` elements, outside its root."""
+        root = _Selectors()
         on_screen = (style for style in styles if style.attributes.get("media", "").lower() in ("", "all", "screen"))
         rules = (rule for style in on_screen for rule in _outer_rules("".join(style.children)))
         for order, (selectors, body) in enumerate(rules):
-            if declarations := _DECLARATION.findall(body.lower()):
-                for selector in map(str.strip, selectors.split(",")):
-                    weight = {"#": 2, ".": 1}.get(selector[:1], 0)
-                    self._rules[selector if weight else selector.lower()].append((weight, order, declarations))
+            if declarations := _declarations(body):
+                for selector in filter(_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
+                    root.add(selector, declarations, order)
+        return cls(frozenset([root] if root.descendants else []))
 
-    def properties(self, element: Element) -> dict[str, str]:
-        """The element's own values, after the browser's defaults, the page's rules and its `style` attribute."""
+    def applied_to(self, element: Element) -> tuple[dict[str, str], "StyleSheet"]:
+        """The element's own values, after defaults, rules and its `style` attribute, and the sheet inside it."""
         tag, attributes, _ = element
         values = {}
         if tag in _HIDDEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             values["display"] = "none"
         if tag in PREFORMATTED:
             values["white-space"] = "pre"
-        if self._rules or "style" in attributes:
-            selectors = [tag, *(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id')}"]
-            matched = sorted(rule for selector in selectors for rule in self._rules.get(selector, ()))
-            declarations = [declaration for *_, own in matched for declaration in own]
-            declarations += _DECLARATION.findall(attributes.get("style", "").lower())
-            values |= {name: value for name, value, _ in sorted(declarations, key=lambda each: bool(each[2]))}
-        return values
+        matched = self._matches(element) if self.ancestors else []
+        if matched or "style" in attributes:
+            declared = [*(node.declarations for node in matched), _declarations(attributes.get("style", ""))]
+            values |= {name: winner.value for name, winner in _strongest(declared).items()}
+        if not (matched or self.parent):
+            return values, self
+        ancestors = self.ancestors.union(node for node in matched if node.descendants)
+        return values, StyleSheet(ancestors, tuple(node for node in matched if node.children))
+
+    def _matches(self, element: Element) -> list[_Selectors]:
+        tag, attributes, _ = element
+        names = {tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
+        onward = [*(node.descendants for node in self.ancestors), *(node.children for node in self.parent)]
+        filed = (steps[name] for steps in onward for name in names if name in steps)
+        return [node for steps in filed for wanted, node in steps.items() if wanted <= names]
+
+
+def _declarations(body: str) -> dict[str, _Declaration]:
+    found = enumerate(_DECLARATION.findall(body.lower()))
+    return _strongest({name: _Declaration(bool(mark), _OWN_STYLE, at, value)} for at, (name, value, mark) in found)
+
+
+def _strongest(sources: Iterable[dict[str, _Declaration]]) -> dict[str, _Declaration]:
+    return dict(sorted(entry for declarations in sources for entry in declarations.items()))
 
 
 def _outer_rules(css: str) -> Iterator[tuple[str, str]]:

@@ -44,7 +44,7 @@ def render_page(page: str) -> str:
     """The visible text of one page."""
     root, styles = parse_html(page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
     canvas = Canvas()
-    unfinished = [_lay_out(root, _Setting(StyleSheet(styles), canvas))]
+    unfinished = [_lay_out(root, _Setting(StyleSheet.of(styles), canvas))]
     while unfinished:
         if inner := next(unfinished[-1], None):
             unfinished.append(inner)
@@ -67,13 +67,14 @@ class _Setting(NamedTuple):
 def _lay_out(element: Element, setting: _Setting) -> Iterator[Iterator]:
     """Write one element, yielding the layout of each child element for the caller to run instead of recursing."""
     tag, attributes, _ = element
-    style = setting.sheet.properties(element)
+    style, sheet = setting.sheet.applied_to(element)
     display = style.get("display")
     if display == "none":
         return
-    if style:
+    if style or sheet is not setting.sheet:
         own = {name: value for name, value in style.items() if value != "inherit"}
         setting = setting._replace(
+            sheet=sheet,
             visibility=own.get("visibility", setting.visibility),
             white_space=own.get("white-space", setting.white_space),
         )
@@ -136,7 +137,7 @@ def _content(element: Element, setting: _Setting) -> Iterator[Iterator]:
 
 def _numbers(ordered_list: Element, sheet: StyleSheet) -> Iterator[str]:
     """The markers of an ordered list's items, following its `start` and `reversed` and their `value`."""
-    items = [item for item in _children(ordered_list, "li") if sheet.properties(item).get("display") != "none"]
+    items = [item for item in _children(ordered_list, "li") if sheet.applied_to(item)[0].get("display") != "none"]
     step = -1 if "reversed" in ordered_list.attributes else 1
     number = _integer(ordered_list, "start", 1 if step > 0 else len(items))
     for item in items:

@@ -6,6 +6,7 @@ Time is linear in the page and nothing recurses, however broken or deeply nested
 import html
 import re
 from collections import defaultdict
+from itertools import pairwise
 from typing import NamedTuple
 
 # Kinds of element, as the HTML standard's parsing and rendering rules group them.
@@ -20,6 +21,7 @@ BLOCKS = (
     )
 )
 _VOID = frozenset("area base br col embed frame hr img input keygen link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _ESCAPABLE_RAW_TEXT = frozenset("textarea title".split())
 _RAW_TEXT = _ESCAPABLE_RAW_TEXT | frozenset("iframe noembed noframes noscript script style xmp".split())
 # Everything that belongs in a head hides itself, so these tags make no difference to what is seen.
@@ -58,6 +60,8 @@ _IMPLIED_ENDS = {
     "rt": ("#annotation", "ruby"),
     "table": ("table", "#cell"),
 }
+# Browsers too give up on a misplaced end tag that lies within more open elements than a few.
+_DEEPEST_MISNESTING = 16
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -143,11 +147,23 @@ class _TreeBuilder:
         if tag in _TABLE_DEPTHS or tag == "template":
             self._close(tag, "template" if tag == "template" else "#table-scope")
         elif tag not in _SPECIAL and tag != "br":
-            self._close(tag, "#special")
+            if not self._close(tag, "#special") and tag in _FORMATTING:
+                self._end_across_blocks(tag)
         elif not self._close("#heading" if tag in HEADINGS else tag, "#list-scope" if tag == "li" else "#scope"):
             if tag in ("br", "p"):
                 self.path[-1].children.append(Element(tag, {}, []))
 
+    def _end_across_blocks(self, tag: str) -> None:
+        """End a formatting element whose blocks are still open, so that it covers only what they hold so far."""
+        depth = self._depth(tag)
+        if depth <= self._depth("#scope") or len(self.path) - depth > _DEEPEST_MISNESTING:
+            return
+        ended = self.path[depth:]
+        blocks = [parent.children.pop() for parent, child in pairwise(ended) if child.tag in _SPECIAL]
+        self._cut_path(depth)
+        for block in blocks:
+            self._open(block._replace(children=[ended[0]._replace(children=block.children)]))
+
     def _enter_table(self, depth: int) -> bool:
         """Make the innermost table ready for a part at `depth`, ending and implying sections and rows."""
         parent = self._depth("#table-scope")

@@ -25,6 +25,23 @@ RENDERED = {
         "<i class='big ad'>a</i><i id=x>b</i><b>c</b><i class=ad style='display:block'>d</i>",
         "c\nd",
     ),
+    "compound selectors": (
+        "<style>I.a.b,b#c{display:none}i:hover,i+i,[x]{display:none}</style>"
+        "<i class='b a'>1</i><i class=a>2</i><b id=c>3</b><i id=c>4</i>",
+        "24",
+    ),
+    "descendants and children": (
+        "<style>.menu .sub,s>b{display:none}</style><i class=menu>1<u><i class=sub>2</i></u></i><i class=sub>3</i>"
+        "<s><b>4</b><u><b>5</b></u></s><i class='menu sub'>6</i>",
+        "1356",
+    ),
+    "cascade": (
+        "<style>.on i{display:inline}i{display:none}b{display:none!important;display:inline}"
+        "u{display:none}u{display:inline}</style>"
+        "<s class=on><i>1</i></s><i>2</i><b style='display:inline'>3</b><u>4</u><i style='display:inline'>5</i>",
+        "145",
+    ),
+    "misnested formatting": ("<a hidden>a<div>b<p>c</a>d</p>e</div>f", "d\n\ne\nf"),
     "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
     "preformatted": ("a<pre>\n  b  c\r\n\n <b>d</b></pre>e", "a\n\n  b  c\n\n d\n\ne"),
     "lists": ("<ul><li>a<br>b<ol start=9><li>c<li>d</ol><li></li><li>e</ul>f", "* a\n  b\n  9. c\n  10. d\n* e\n\nf"),
