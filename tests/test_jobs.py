@@ -13,7 +13,7 @@ from deedbook.plans.loading import load_reissue, load_table, load_with_quarantin
 from deedbook.plans.releasing import publish_releases
 from deedbook.plans.reporting import SUMMARY_FILE, publish_report, run_report
 from deedbook.runtime import filesystem
-from deedbook.runtime.workspace import materialize, shared_folder
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import CHANGE_SCHEMA
 from deedbook.sources.sales_table import SalesTable
 from tests.building import change, frame_of, many_records, record, sales_of, values_of, write_extracts
@@ -51,10 +51,11 @@ def test_the_table_stays_when_every_file_is_refused(spark, tmp_path, target):
     assert stored_prices(spark, target) == [9]
 
 
-def test_a_finished_load_frees_its_parsed_copy(spark, tmp_path, target):
-    before = set(filesystem.names_in(spark, shared_folder(spark)))
+def test_a_finished_load_frees_its_parsed_copy(spark, tmp_path, target, monkeypatch):
+    scratch = f"file:{tmp_path}/scratch"
+    monkeypatch.setattr("deedbook.runtime.workspace.shared_folder", lambda session: scratch)
     load_table(spark, write_extracts(tmp_path / "in", {"a.csv": [record()]}), target)
-    left = set(filesystem.names_in(spark, shared_folder(spark))) - before
+    left = filesystem.names_in(spark, scratch)
     assert [name.rpartition("-")[0] for name in left] == ["extract-account"]
 
 
