@@ -2,7 +2,7 @@
 
 A word that the model knows is scored by its log frequency in each language. Any other word is scored by the
 mean over its known n-grams, of the greatest length at which it has some (Jauhiainen, Lindén and Jauhiainen,
-VarDial 2016). Words are runs of letters, in lower case.
+VarDial 2016). Words are runs of letters, in lower case. N-grams are looked up by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,11 @@ _COUNTS = "lang STRING, width INT, feature STRING, n LONG"
 _BETWEEN_WORDS = r"^\pM+|[^\pL\pM]\PL*"
 # A feature that a language lacks counts as this much rarer than the rarest that the model may hold.
 _UNSEEN_DISCOUNT = 4
+# For every byte: an ASCII letter in lower case, a space for the rest of ASCII, and otherwise the byte itself.
+_ASCII_FOLDED = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A task adds up its word counts whenever they have grown to this many bytes.
+_HELD_COUNT_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -38,17 +43,25 @@ class _Frequencies:
     features: pa.Array
     languages: Ragged
     gains: Ragged
+    width: int
 
     @classmethod
-    def of(cls, entries: pa.Table, languages: pa.Array) -> "_Frequencies":
+    def of(cls, entries: pa.Table, languages: pa.Array, width: int) -> "_Frequencies":
+        entries = entries.filter(pc.field("width") == width)
         entries = entries.sort_by([("feature", "ascending"), ("lang", "ascending")])
         features = entries["feature"].combine_chunks().dictionary_encode()
         gains = Ragged(entries["gain"].to_numpy(), offsets_of(np.bincount(features.indices.to_numpy())))
-        return cls(features.dictionary, gains.holding(pc.index_in(entries["lang"], languages).to_numpy()), gains)
+        spellings = features.dictionary
+        keys = spellings if width == _WHOLE_WORD else pa.array(_gram_hashes(spellings, width).values)
+        return cls(keys, gains.holding(pc.index_in(entries["lang"], languages).to_numpy()), gains, width)
 
-    def add_to(self, scores: np.ndarray, features: pa.Array, words: np.ndarray) -> np.ndarray:
+    def add_to(self, scores: np.ndarray, spellings: pa.Array, words: np.ndarray) -> np.ndarray:
         """Add to each word's scores the mean gains of its known features, and tell which words had any."""
-        rows = pc.index_in(features, self.features).fill_null(-1).to_numpy()
+        keys = spellings
+        if self.width != _WHOLE_WORD:
+            grams = _gram_hashes(_padded(spellings), self.width)
+            keys, words = pa.array(grams.values), np.repeat(words, grams.sizes)
+        rows = pc.index_in(keys, self.features).fill_null(-1).to_numpy()
         rows, words = rows[rows >= 0], words[rows >= 0]
         known, languages = np.bincount(words, minlength=len(scores)), self.languages.take(rows)
         words = np.repeat(words, languages.sizes)
@@ -91,8 +104,7 @@ class LanguageIdentifier:
         """A row for every word with its score in every language."""
         scores, unscored = np.zeros((len(vocabulary), len(self.languages))), np.arange(len(vocabulary))
         for width in (_WHOLE_WORD, *range(max(self.frequencies), 0, -1)):
-            features, owners = _features(vocabulary.take(unscored), width)
-            scored = self.frequencies[width].add_to(scores, features, unscored[owners])
+            scored = self.frequencies[width].add_to(scores, vocabulary.take(unscored), unscored)
             unscored = unscored[~scored[unscored]]
         return scores
 
@@ -120,23 +132,44 @@ def train_language_identifier(
             .toArrow()
         )
     languages = entries["lang"].unique().sort()
-    by_width = {width: entries.filter(pc.field("width") == width) for width in range(longest_gram + 1)}
-    return LanguageIdentifier(
-        tuple(languages.to_pylist()), {width: _Frequencies.of(part, languages) for width, part in by_width.items()}
-    )
+    frequencies = {width: _Frequencies.of(entries, languages, width) for width in range(longest_gram + 1)}
+    return LanguageIdentifier(tuple(languages.to_pylist()), frequencies)
 
 
 def _letter_words(texts: pa.Array) -> Words:
-    return Words.of_texts(texts).respelt(
-        lambda words: pc.replace_substring_regex(pc.utf8_lower(words), _BETWEEN_WORDS, " ")
-    )
-
-
-def _features(words: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
-    """The features of one width, and the word that each comes from. N-grams see a space at both ends of a word."""
-    if width == _WHOLE_WORD:
-        return words, np.arange(len(words))
-    padded = Ragged.of_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
+    """The words of the texts. Only those beyond ASCII need a pattern, which may list a word a second time."""
+    raw = Ragged.of_bytes(texts)
+    folded = raw.holding(np.frombuffer(raw.values.tobytes().translate(_ASCII_FOLDED), np.uint8))
+    words = Words.of_texts(folded.to_binary().view(pa.string()))
+    beyond_ascii = pc.invert(pc.string_is_ascii(words.vocabulary))
+    respelt = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary.filter(beyond_ascii)), _BETWEEN_WORDS, " ")
+    split = pc.ascii_split_whitespace(pc.replace_with_mask(words.vocabulary, beyond_ascii, respelt))
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    parts = Ragged(np.cumsum(is_word, dtype=np.int32) - 1, offsets_of(split.value_lengths().to_numpy()))
+    return Words(split.flatten().filter(is_word), words.texts.expanded(parts.where(is_word)))
+
+
+def _padded(words: pa.Array) -> pa.Array:
+    """N-grams see a space at both ends of a word."""
+    return pc.binary_join_element_wise(" ", words, " ", "")
+
+
+def _gram_hashes(texts: pa.Array, width: int) -> Ragged:
+    """For every text, a hash of each run of `width` characters."""
+    points = np.frombuffer(Ragged.of_bytes(texts).values.tobytes().decode().encode("utf-32-le"), "<u4")
+    hashes = points.astype(np.uint64)
+    for step in range(1, width):
+        hashes = hashes[:-1]
+        hashes *= _MIXER
+        hashes ^= points[step:]
+    lengths = pc.utf8_length(texts).to_numpy()
+    counts = np.maximum(lengths - width + 1, 0)
+    return Ragged(hashes.take(spans(offsets_of(lengths)[:-1], counts)), offsets_of(counts))
+
+
+def _grams(words: pa.Array, width: int) -> tuple[pa.Array, np.ndarray]:
+    """The n-grams of one width, and the word that each comes from."""
+    padded = Ragged.of_bytes(_padded(words))
     characters = np.append(np.flatnonzero(padded.values & 0xC0 != 0x80), len(padded.values))
     firsts = np.searchsorted(characters, padded.offsets)
     counts = np.maximum(np.diff(firsts) - width + 1, 0)
@@ -151,6 +184,24 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts added up over many slices, since Spark pays far more for a row than Arrow does."""
+    held, size = [], 0
+    for counts in _count_words_by_slice(batches):
+        held.append(counts)
+        if (size := size + counts.nbytes) >= _HELD_COUNT_BYTES:
+            yield from _added_up(held)
+            held, size = [], 0
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = pa.Table.from_batches(counts).group_by(["lang", "feature"], use_threads=False)
+    for sums in words.aggregate([("n", "sum")]).to_batches():
+        yield _counts(sums["lang"], _WHOLE_WORD, sums["feature"], sums["n_sum"])
+
+
+def _count_words_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], 4 * SLICE_SIZE):
             words, languages = _letter_words(batch["text"][part]), batch["lang"][part].dictionary_encode()
@@ -163,7 +214,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     for words in (batch[part] for batch in batches for part in slices(batch["feature"])):
         for width in range(1, longest + 1):
-            grams, owners = _features(words["feature"], width)
+            grams, owners = _grams(words["feature"], width)
             each = pa.table({"lang": words["lang"].take(owners), "gram": grams, "n": words["n"].take(owners)})
             for sums in each.group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")]).to_batches():
                 yield _counts(sums["lang"], width, sums["gram"], sums["n_sum"])

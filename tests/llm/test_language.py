@@ -1,8 +1,9 @@
 """Language identification. The languages `aa`, `bb` and `cc` are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 
-from deedbook.llm import queries
+from deedbook.llm import language, queries
 from deedbook.llm.language import train_language_identifier
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.building import ODD_TEXTS, SYLLABLES, prose, query_corpus, table_of, with_clashing_columns, write_corpus
@@ -62,3 +63,10 @@ def test_held_out_languages_do_not_move_any_prediction(spark, tmp_path_factory):
 
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
     assert identified(spark, [(1, "words", None)], ["words", None]) == [("und", 0.0)] * 2
+
+
+def test_a_task_hands_over_each_word_once_however_many_batches_hold_it():
+    batch = pa.record_batch({"lang": ["aa", "aa", "bb"], "text": ["Ab, ab-ÇA", "ça—x 1\u0301y ¿?", "AB"]})
+    counts = pa.Table.from_batches(language._count_words(iter([batch] * 50))).select(["lang", "feature", "n"])
+    expected = [("aa", "ab", 100), ("aa", "ça", 100), ("aa", "x", 50), ("aa", "y", 50), ("bb", "ab", 50)]
+    assert_same_rows([row.values() for row in counts.to_pylist()], expected)
