@@ -1,19 +1,31 @@
 """Recent sales of the same type nearby, as evidence for judging the price of a sale.
 
-Sales are never paired with all their candidates. Each place and day gets a short list of the sales before it,
-long enough to leave a full answer whichever address or postcode a sale has to pass over. Only a few sales of a
+Sales are never paired with all their candidates. They are shuffled once, by postcode area and type, and sorted
+latest first, so that a sale's comparables are the next few rows that it need not pass over.
+
+In a market too large for one task, each place and day instead gets a short list of the sales before it, long
+enough to leave a full answer whichever address or postcode a sale has to pass over. Only a few sales of a
 day can get on such a list, so the calendar bounds every window, however many sales a place or an address has.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook import settings
 from deedbook.functions.sales import HAS_MARKET_PRICE, addressed
+from deedbook.operators import kernels
+from deedbook.operators.joins import hot_key_test
 from deedbook.runtime.concurrency import run_together
 from deedbook.runtime.workspace import materialize
 
 _SHOWN = ("transaction_id", "postcode", "property_type", "date_of_transfer", "price")
 _COMPARABLE = {"transaction_id": "id", "postcode": "postcode", "date_of_transfer": "date", "price": "price"}
+_MARKET = ("postcode_area", "property_type")
+# With the lengths in front, different addresses give different texts.
+_PREMISES = "concat_ws(':', octet_length(paon), octet_length(saon), paon, saon, street)"
+_SALES_PER_PARTITION = 250_000
 
 
 def comparable_sales(sales: DataFrame, wanted: int = 5, max_days: int = 365) -> DataFrame:
@@ -23,15 +35,36 @@ def comparable_sales(sales: DataFrame, wanted: int = 5, max_days: int = 365) ->
     earlier. Those in the same postcode come first, and then the latest. Rows that agree on address, type, date
     and price are one sale, with their least id.
     """
-    market = sales.where(HAS_MARKET_PRICE).dropna(subset=[*_SHOWN, "postcode_area"])
-    distinct = materialize(
-        addressed(market)
-        .withColumn("premises", F.md5(F.to_json(F.struct("paon", "saon", "street"))))
-        .groupBy("postcode_area", "premises", *_SHOWN[1:])
+    market = addressed(sales.where(HAS_MARKET_PRICE).dropna(subset=[*_SHOWN, "postcode_area"]))
+    market = market.selectExpr(*_SHOWN, "postcode_area", f"{_PREMISES} AS premises")
+    is_huge = hot_key_test(market, _MARKET, settings.SALES_PER_TASK)
+    if is_huge is None:
+        return _from_sorted_markets(market, wanted, max_days)
+    ordinary = _from_sorted_markets(market.where(~is_huge), wanted, max_days)
+    return ordinary.union(_from_short_lists(market.where(is_huge), wanted, max_days))
+
+
+def _distinct_sales(sales: DataFrame) -> DataFrame:
+    return (
+        sales.groupBy("date_of_transfer", "price", "postcode", "premises", *_MARKET)
         .agg(F.min("transaction_id").alias("transaction_id"))
-        .withColumn("day", F.unix_date(F.to_date("date_of_transfer"))),
-        "market-sales",
+        .withColumn("day", F.unix_date(F.to_date("date_of_transfer")))
     )
+
+
+def _from_sorted_markets(sales: DataFrame, wanted: int, max_days: int) -> DataFrame:
+    partitions = max(sales.sparkSession.sparkContext.defaultParallelism, sales.count() // _SALES_PER_PARTITION + 1)
+    ordered = _distinct_sales(sales.repartition(partitions, *_MARKET)).sortWithinPartitions(
+        *_MARKET, F.desc("date_of_transfer"), "transaction_id", "price", "postcode"
+    )
+    comparable = (f"{name} AS comparable_{shown}" for name, shown in _COMPARABLE.items())
+    schema = sales.selectExpr(*_SHOWN, "1 AS position", *comparable).schema.toNullable()
+    find = partial(kernels.with_comparables, shown=_SHOWN, compared=_COMPARABLE, wanted=wanted, max_days=max_days)
+    return ordered.mapInArrow(find, schema)
+
+
+def _from_short_lists(sales: DataFrame, wanted: int, max_days: int) -> DataFrame:
+    distinct = materialize(_distinct_sales(sales.withColumn("premises", F.md5("premises"))), "market-sales")
     lists = run_together(
         sales.sparkSession,
         {

@@ -1,10 +1,10 @@
-"""The few NumPy routines that run inside tasks, each on an aggregate of bounded size.
+"""The few NumPy routines that run inside tasks, each on an aggregate or a partition of bounded size.
 
 This module travels with the task, so executors need NumPy, pandas and PyArrow but no copy of this package.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SALES_PER_BATCH = 10_000
+
 
 def trim_until_stable(counts: pa.Table, fence_width: float) -> pa.Table:
     """Apply the interquartile fences to one group's `price` and `n` until they remove nothing more."""
@@ -91,3 +93,55 @@ def partial_gram_matrix(batches: Iterator[pd.DataFrame], size: int) -> Iterator[
             gram += vectors.T @ vectors
     row, column = np.nonzero(gram)
     yield pd.DataFrame({"row": row, "column": column, "value": gram[row, column]})
+
+
+def with_comparables(
+    batches: Iterator[pa.RecordBatch], shown: Sequence[str], compared: Mapping[str, str], wanted: int, max_days: int
+) -> Iterator[pa.RecordBatch]:
+    """Pair the sales of a few whole markets, each sorted with the best candidates first, with their comparables."""
+    if not (batches := list(batches)):
+        return
+    sales = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    area, kind, postcode, premises = (
+        sales[name].dictionary_encode().combine_chunks().indices.to_numpy()
+        for name in ("postcode_area", "property_type", "postcode", "premises")
+    )
+    day, market_end = sales["day"].to_numpy(), _run_ends(area, kind)
+    in_area = _next_others(market_end, day, postcode, wanted, max_days)
+
+    order = np.lexsort((postcode, market_end))
+    postcode_end = _run_ends(market_end[order], postcode[order])
+    in_postcode = np.empty_like(in_area)
+    in_postcode[order] = np.append(order, -1)[_next_others(postcode_end, day[order], premises[order], wanted, max_days)]
+
+    for start in range(0, len(sales), _SALES_PER_BATCH):
+        found = np.hstack([rows[start : start + _SALES_PER_BATCH] for rows in (in_postcode, in_area)])
+        best = np.take_along_axis(found, np.argsort(found < 0, axis=1, kind="stable")[:, :wanted], axis=1)
+        best = np.pad(best, ((0, 0), (0, 1)), constant_values=-1)
+        own, place = np.nonzero((best >= 0) | (np.arange(wanted + 1) == 0))
+        other = best[own, place]
+        answer = sales.select(shown).take(start + own)
+        answer = answer.append_column("position", pa.array(place + 1, pa.int32(), mask=other < 0))
+        for name, suffix in compared.items():
+            answer = answer.append_column(f"comparable_{suffix}", sales[name].take(pa.array(other, mask=other < 0)))
+        yield from answer.to_batches()
+
+
+def _run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For every row, the first later one that differs from it in a column, or else the number of rows."""
+    changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0))
+    ends = np.append(changes + 1, len(columns[0]))
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
+def _next_others(end: np.ndarray, day: np.ndarray, source: np.ndarray, wanted: int, max_days: int) -> np.ndarray:
+    """For every row, the next `wanted` before its `end` that are of another source and a recent earlier day, or -1."""
+    found, last = np.empty((len(day), wanted), np.int32), len(day) - 1
+    place, past_source = _run_ends(end, day), _run_ends(source)
+    for position in range(wanted):
+        at = np.minimum(place, last)
+        place = np.maximum(place, np.where(source[at] == source, past_source[at], 0))
+        found[:, position] = np.where((place < end) & (day - day[np.minimum(place, last)] <= max_days), place, -1)
+        place += 1
+    return found

@@ -73,7 +73,17 @@ def rows_scanned(collected: DataFrame) -> int:
 
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all the tasks of an action read from files, according to an event log kept meanwhile."""
+    """How many rows all the tasks of an action read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks_of(spark, action))
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the tasks of an action wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks_of(spark, action))
+
+
+def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of every task of an action, according to an event log kept meanwhile."""
     context, java, folder = spark._jsc.sc(), spark._jvm, scratch_folder(spark, "events")
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -88,7 +98,7 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, read_file(spark, f"{folder}/log").splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def check_side_by_side(

@@ -18,6 +18,7 @@ LOWERED_LIMITS = {
     settings.BROADCAST_BYTES.key: 0,
     settings.HOT_KEY_ROWS.key: 20,
     settings.PRICES_PER_TASK.key: 20,
+    settings.SALES_PER_TASK.key: 20,
     settings.SINGLE_TASK_BYTES.key: 0,
     settings.DENSE_PERIODS.key: 2,
 }
