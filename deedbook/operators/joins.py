@@ -14,6 +14,11 @@ _HOTTEST_KEYS = 1000
 _SAMPLED_AT_LIMIT = 200
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
+# Where a screen can stand in for it, a lookup may take only this share of the broadcast limit.
+_SHARE_BEFORE_SCREEN = 0.25
+# At this many keys to a word, a screen lets under 2% of other keys through. Beyond its most words, it lets more.
+_KEYS_PER_WORD = 6
+_MOST_WORDS = 1 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,12 +28,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame, share: float = 1) -> bool:
     """Measure a flat frame, text included, and tell whether it is small enough to send to every executor."""
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)
     text = [f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind in ("string", "binary")]
     size = frame.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
-    return size <= settings.BROADCAST_BYTES.get(frame.sparkSession)
+    return size <= share * settings.BROADCAST_BYTES.get(frame.sparkSession)
+
+
+def needs_screen(lookup: DataFrame) -> bool:
+    """Whether `screened_join` finds a lookup too large to broadcast."""
+    return not fits_broadcast(lookup, _SHARE_BEFORE_SCREEN)
 
 
 def hot_key_test(
@@ -79,6 +89,38 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_on(salted_rows, salted_lookup, [*keys, salt], how).drop(salt)
 
 
+def screened_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup_join` for a lookup that few of the rows match. The keys must have the same types on both sides.
+
+    In place of a large lookup, a screen of bounded size is broadcast: a Bloom filter in which each key sets four
+    bits of one word. Only the rows that pass it are shuffled and joined. A left or anti join reads `rows` twice.
+    """
+    if not needs_screen(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    words = min(lookup.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    key_hash, word, bits = (_unused_name(rows, purpose) for purpose in ("key_hash", "word", "bits"))
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(key_hash, F.xxhash64(*keys)).withColumn(word, F.pmod(key_hash, F.lit(words)))
+
+    screen = hashed(lookup.select(*keys)).groupBy(word).agg(F.expr(f"bit_or({screen_bits(key_hash)}) AS {bits}"))
+    screened, passes = hashed(rows).join(F.broadcast(screen), word, "left"), F.expr(passes_screen(key_hash, bits))
+    joined = salted_join(screened.where(passes).select(rows.columns), lookup, keys, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(screened.where(~passes).select(rows.columns), allowMissingColumns=True)
+
+
+def screen_bits(key_hash: str) -> str:
+    """SQL for the bits that a key with this hash sets in its word of a screen."""
+    return " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (40, 46, 52, 58))
+
+
+def passes_screen(key_hash: str, bits: str) -> str:
+    """SQL for whether the `bits` of a key's word, null if no key has set any, include all of the key's own."""
+    return f"(({screen_bits(key_hash)}) & ~coalesce({bits}, 0)) = 0"
+
+
 def _unused_name(frame: DataFrame, purpose: str) -> str:
     taken = {name.lower() for name in frame.columns}
     return next(name for depth in count(1) if (name := "_" * depth + purpose.lower()) not in taken)

@@ -10,7 +10,6 @@ from deedbook.dashboard.views import publish_dashboard
 from deedbook.functions.sales import moment
 from deedbook.plans.reporting import WrittenReport, publish_report
 from deedbook.revisions.changes import apply_changes
-from deedbook.runtime.concurrency import run_together
 from deedbook.sources.sales_table import SalesTable
 
 logger = logging.getLogger(__name__)
@@ -34,13 +33,11 @@ def publish_releases(
     """
     publish_dashboard(table, database)
     releases = changes.select("published_at").distinct().orderBy("published_at").selectExpr("string(published_at)")
-    states = {}
+    rows_stored = {}
     for (release,) in releases.collect():
         apply_changes(table, changes.where(F.col("published_at") == moment(release)))
-        states[release] = table.read()
+        rows_stored[release] = table.count()
+        logger.info("After the release of %s, %s held %d rows", release, table.path, rows_stored[release])
 
-    # Each reader keeps its own version, so counting need not hold up the next release.
-    rows_stored = run_together(table.spark, {release: state.count for release, state in states.items()})
-    for release, rows in rows_stored.items():
-        logger.info("After the release of %s, %s held %d rows", release, table.path, rows)
+    table.compact_for_reading()
     return PublishedReleases(rows_stored, publish_report(table.read(), out_dir, no_charts=True))

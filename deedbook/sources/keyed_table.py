@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import needs_screen, screened_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import conform, empty_frame
 from deedbook.runtime import filesystem
@@ -110,6 +110,10 @@ class KeyedTable:
         """The current rows, or those `where` a condition holds, by which the scan then skips."""
         return self._with_deletions(where).where("_deleted IS NOT TRUE").select(self._columns)
 
+    def count(self) -> int:
+        """The number of current rows, found from their keys alone."""
+        return self._with_deletions(columns=[*self.keys, *_MARKS]).where("_deleted IS NOT TRUE").count()
+
     def read_all_versions(self) -> DataFrame:
         """The current rows, together with all that were superseded or deleted since the last compaction."""
         version = self._current()
@@ -136,17 +140,23 @@ class KeyedTable:
         elif merges >= _MERGES_BEFORE_COMPACTION and size(CHANGES) >= _SHARE_BEFORE_COMPACTION * size(ROWS):
             self.compact()
 
-    def _with_deletions(self, where: Column | None = None) -> DataFrame:
+    def compact_for_reading(self) -> None:
+        """Compact ahead of many reads, unless the changes are so few that laying them over the rows is cheap."""
+        changes = self._current().changes
+        if changes and needs_screen(self._scan_changes(changes).select(*self.keys)):
+            self.compact()
+
+    def _with_deletions(self, where: Column | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The current rows and a marker for each deleted key. `_deleted` is null for a row without a version."""
         version, where = self._current(), F.lit(True) if where is None else where
-        stored = self._scan_parts(version.parts)
+        stored = self._scan_parts(version.parts).select(*columns)
         if not version.changes:
             return stored.where(where)
-        contenders = changes = self._scan_changes(version.changes)
+        contenders = changes = self._scan_changes(version.changes).select(*columns)
         if self._is_versioned:
             contenders = stored.where("_deleted IS NOT NULL").unionByName(changes)
         unversioned = stored.where(where & F.isnull("_deleted"))
-        untouched = lookup_join(unversioned, changes.select(*self.keys), self.keys, "anti")
+        untouched = screened_join(unversioned, changes.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(latest_per_key(contenders, self.keys, F.col("_version")).where(where))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import moment
+from deedbook.operators.joins import passes_screen, screen_bits
 from deedbook.operators.reshape import empty_frame
 from deedbook.runtime import filesystem
 from deedbook.schema import CHANGE_VERSION_TYPE, SALES_COLUMNS, SALES_SCHEMA
@@ -35,7 +36,10 @@ _CLUSTERED = Layout(
     },
 )
 
+# Every view that is being read holds a screen of its own, so these are kept small.
+_SCREEN_WORDS = 1 << 18
 # The subqueries choose folders when the query runs. Without pending changes, only the first branch reads any.
+# Spark takes the changed ids for far smaller than they are, so they are joined as `screened_join` would.
 _CURRENT_SALES = f"""
     WITH version AS (
         SELECT from_json(max_by(value, _metadata.file_name), 'parts MAP<STRING, STRING>, changes ARRAY<STRING>') AS v
@@ -47,6 +51,14 @@ _CURRENT_SALES = f"""
         SELECT * FROM stored WHERE write = try_element_at((SELECT v.parts FROM version WHERE size(v.changes) > 0), part)
     ), changes AS (
         SELECT * FROM parquet.`{{path}}/{CHANGES}` WHERE array_contains((SELECT v.changes FROM version), write)
+    ), screen AS (
+        SELECT pmod(id_hash, {_SCREEN_WORDS}) AS word, bit_or({screen_bits("id_hash")}) AS bits
+        FROM (SELECT xxhash64(transaction_id) AS id_hash FROM changes)
+        GROUP BY word
+    ), screened AS (
+        SELECT /*+ BROADCAST(screen) */ {{columns}}, {passes_screen("id_hash", "bits")} AS may_have_changed
+        FROM (SELECT *, xxhash64(transaction_id) AS id_hash FROM amended WHERE _deleted IS NULL)
+        LEFT JOIN screen ON pmod(id_hash, {_SCREEN_WORDS}) = word
     ), decided AS (
         SELECT max_by(struct({{columns}}, _deleted), _version) AS latest
         FROM (
@@ -59,7 +71,11 @@ _CURRENT_SALES = f"""
     SELECT {{columns}} FROM stored
     WHERE write = try_element_at((SELECT v.parts FROM version WHERE size(v.changes) = 0), part) AND _deleted IS NOT TRUE
     UNION ALL
-    SELECT {{columns}} FROM amended ANTI JOIN changes USING (transaction_id) WHERE _deleted IS NULL
+    SELECT {{columns}} FROM screened WHERE NOT may_have_changed
+    UNION ALL
+    SELECT /*+ MERGE(changes) */ {{columns}}
+    FROM screened ANTI JOIN changes USING (transaction_id)
+    WHERE may_have_changed
     UNION ALL
     SELECT {{columns}} FROM (SELECT latest.* FROM decided) WHERE NOT _deleted"""
 

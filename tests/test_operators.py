@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deedbook import settings
-from deedbook.operators.joins import fits_broadcast, hot_key_test, lookup_join
+from deedbook.operators.joins import fits_broadcast, hot_key_test, join_on, lookup_join, screened_join
 from deedbook.operators.quantiles import medians, nearest_rank, order_statistics, trailing_medians
 from deedbook.operators.ranking import latest_per_key, numbered, top_k
 from deedbook.operators.reshape import as_cells, side_by_side
@@ -21,7 +21,7 @@ from deedbook.operators.shrinkage import with_shrunken_mean
 from deedbook.operators.tallies import price_counts, totals
 from deedbook.runtime.concurrency import run_together
 from tests.building import frame_of, odd_records, sales_of
-from tests.comparing import assert_same_rows, final_plan, rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of, rows_shuffled_by
 
 PRICED = "key STRING, price BIGINT"
 PRICES = st.none() | st.integers(-3, 3) | st.integers(16_380, 16_390) | st.integers(-(2**63), 2**63 - 1)
@@ -168,3 +168,13 @@ def test_run_together_returns_results_by_name_and_passes_failures_on(spark):
     assert run_together(spark, {"two": spark.range(2).count, "three": spark.range(3).count}) == {"two": 2, "three": 3}
     with pytest.raises(ZeroDivisionError):
         run_together(spark, {"fine": spark.range(2).count, "broken": lambda: 1 / 0})
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_screened_join_is_exact_and_shuffles_little_beside_the_matches(spark, configure, how):
+    configure(settings.BROADCAST_BYTES.key, 0)
+    rows = spark.range(20_000).selectExpr("nullif(string(id % 10000), '0') AS word", "id AS bits")
+    lookup = spark.range(0, 12_000, 40).selectExpr("nullif(string(id), '0') AS word", "id AS key_hash")
+    joined = screened_join(rows, lookup, ["word"], how)
+    assert rows_shuffled_by(spark, joined.collect) < 2000
+    assert_same_rows(joined, rows_of(join_on(rows, lookup, ["word"], how)))

@@ -1,11 +1,13 @@
 """The stored sales table: its writes, its layout and its lookups."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from deedbook import settings
 from deedbook.functions.sales import as_sales
 from deedbook.revisions.changes import apply_changes
 from deedbook.schema import CHANGE_SCHEMA, RECORD_COLUMNS, SALES_SCHEMA
@@ -21,7 +23,7 @@ from tests.building import (
     sales_of,
     values_of,
 )
-from tests.comparing import assert_same_rows, final_plan, rows_read_by, rows_scanned
+from tests.comparing import assert_same_rows, current_plan, final_plan, rows_read_by, rows_scanned, rows_shuffled_by
 
 
 @pytest.fixture
@@ -189,3 +191,17 @@ def test_a_lookup_includes_its_last_day_and_reaches_the_scan(spark, table):
     scan = final_plan(found).partition("FileScan")[2]
     assert "PartitionFilters: [isnotnull(sale_year" in scan
     assert "EqualTo(district,NORTH)" in scan
+
+
+def test_many_changes_are_neither_broadcast_nor_met_by_all_the_stored_rows(spark, tmp_path, configure):
+    configure(settings.BROADCAST_BYTES.key, 40_000)
+    table = SalesTable(spark, str(tmp_path), clustered=False)
+    table.replace(as_sales(many_records(spark, 20_000)))
+    changes = many_records(spark, 500, record_status="if(id < 100, 'D', 'C')")
+    apply_changes(table, changes.selectExpr("*", "1L AS change_id", "date_of_transfer AS published_at"))
+    for reader in (table.read(), spark.sql(table.select_sql())):
+        assert rows_shuffled_by(spark, reader.collect) < 3000
+        assert not re.search(r"BroadcastHashJoin \[(coalesce\()?transaction_id", current_plan(reader))
+        assert reader.count() == table.count() == 19_900
+    table.compact_for_reading()
+    assert "Join" not in final_plan(table.read())
