@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import month_index, with_calendar
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import lookup_join, screened_join
 from deedbook.operators.reshape import side_by_side
 from deedbook.report.analyses import price_summary
 from deedbook.revisions.changes import CHANGE_ORDER, ID, merge_changes
@@ -55,11 +55,11 @@ class MonthlySummary:
         near_ids = may_be_among(ids, ID)
 
         def touched_groups() -> DataFrame:
-            affected = lookup_join(self._by_id.read_all_versions().where(near_ids), ids, [ID], "semi")
+            affected = screened_join(self._by_id.read_all_versions().where(near_ids), ids, [ID], "semi")
             return scratch.store(with_calendar(affected).select(*_GROUP, month_index()).distinct())
 
         def copy_outcome() -> DataFrame:
-            surviving = lookup_join(self._by_id.read(near_ids), ids, [ID], "semi").withColumn("survives", F.lit(True))
+            surviving = self._by_id.read_merged(near_ids).withColumn("survives", F.lit(True))
             outcome = ids.join(surviving, ID, "left").select("*", month_index())
             return self._by_group.merge(outcome, deleted=F.isnull("survives"))
 

@@ -110,6 +110,15 @@ class KeyedTable:
         """The current rows, or those `where` a condition holds, by which the scan then skips."""
         return self._with_deletions(where).where("_deleted IS NOT TRUE").select(self._columns)
 
+    def read_merged(self, where: Column) -> DataFrame:
+        """In a table with versions, those current rows `where` a condition holds that a merge brought."""
+        version = self._current()
+        merged = self._scan_parts(version.parts).where("_deleted IS NOT NULL")
+        if version.changes:
+            merged = merged.unionByName(self._scan_changes(version.changes))
+        latest = latest_per_key(merged, self.keys, F.col("_version"))
+        return latest.where(where & ~F.col("_deleted")).select(self._columns)
+
     def count(self) -> int:
         """The number of current rows, found from their keys alone."""
         return self._with_deletions(columns=[*self.keys, *_MARKS]).where("_deleted IS NOT TRUE").count()

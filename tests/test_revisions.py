@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from deedbook import settings
 from deedbook.revisions import changes
 from deedbook.revisions.reissues import diff_issues
 from deedbook.revisions.summary import MonthlySummary
@@ -12,7 +13,7 @@ from deedbook.sources.keyed_table import KeyedTable
 from deedbook.sources.sales_table import SalesTable
 from tests import building
 from tests.building import amended_by_hand, change, frame_of, odd_changes, odd_records, record, sales_of, values_of
-from tests.comparing import assert_same_rows, rows_of, rows_read_by
+from tests.comparing import assert_same_rows, rows_of, rows_read_by, rows_shuffled_by
 
 
 def test_changes_may_come_in_any_order_and_more_than_once(spark, tmp_path):
@@ -104,3 +105,13 @@ def test_a_diff_ignores_repeats_and_other_years_and_names_changed_fields(spark):
         ("new", "added", None, None, 5),
         ("split", "changed", None, 5, 7),
     ]
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_sales(spark, tmp_path, configure):
+    configure(settings.BROADCAST_BYTES.key, 1000)
+    summary = MonthlySummary(spark, str(tmp_path))
+    summary.create(building.many_records(spark, 50_000))
+    moved = building.many_records(spark, 500, district="'SOUTH'")
+    batch = moved.selectExpr("*", "1L AS change_id", "date_of_transfer AS published_at")
+    assert rows_shuffled_by(spark, lambda: summary.apply(batch)) < 25_000
+    assert dict(rows_of(summary.read().select("district", "count"))) == {"NORTH": 49_500, "SOUTH": 500}
