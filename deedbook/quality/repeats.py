@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import IS_DATED, IS_PRICED
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import lookup_join, screened_join
 from deedbook.runtime.workspace import Scratch, materialize
 from deedbook.schema import RECORD_COLUMNS
 
@@ -51,8 +51,11 @@ def double_registrations(matched: DataFrame) -> DataFrame:
 
 def with_registered_id(lodged: DataFrame, registered: DataFrame) -> DataFrame:
     """Add to matched records the least id under which the `registered` ones hold the same sale already, if any."""
-    known = _with_sale_date(registered).groupBy(*_SALE).agg(F.min("transaction_id").alias("registered_id"))
-    linked = _with_sale_date(lodged).join(materialize(known, "registered-sales"), [*_SALE], "left")
+    sought = materialize(_with_sale_hash(_with_sale_date(lodged)), "lodged-sales")
+    hashes = materialize(sought.select("sale_hash").distinct(), "lodged-hashes")
+    alike = screened_join(_with_sale_hash(_with_sale_date(registered)), hashes, ["sale_hash"], "semi")
+    known = alike.groupBy(*_SALE).agg(F.min("transaction_id").alias("registered_id"))
+    linked = sought.join(materialize(known, "registered-sales"), [*_SALE], "left")
     return linked.select(*lodged.columns, "registered_id")
 
 
@@ -71,3 +74,8 @@ def mark_repeats(matched: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _with_sale_date(records: DataFrame) -> DataFrame:
     return records.withColumn("sale_date", F.to_date("date_of_transfer"))
+
+
+def _with_sale_hash(records: DataFrame) -> DataFrame:
+    """The hash only picks the records worth comparing in full, so a collision changes no result."""
+    return records.withColumn("sale_hash", F.xxhash64(*_SALE))

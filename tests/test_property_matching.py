@@ -6,9 +6,9 @@ from datetime import datetime
 
 from deedbook.quality import queries
 from deedbook.quality.properties import match_properties
-from deedbook.quality.repeats import double_registrations
-from tests.building import frame_of, record, write_data_folder
-from tests.comparing import assert_matches_sql, assert_same_rows, query_data, rows_of
+from deedbook.quality.repeats import double_registrations, with_registered_id
+from tests.building import frame_of, many_records, record, write_data_folder
+from tests.comparing import assert_matches_sql, assert_same_rows, query_data, rows_of, rows_shuffled_by
 
 # Each list holds ways of writing one property's address, as changes to an ordinary record.
 PROPERTIES = {
@@ -135,3 +135,11 @@ def test_all_ids_of_a_sale_are_found_from_its_addresses_and_paper_forms_are_tied
     assert_same_rows(doubled.select("transaction_id", "id_count"), [(name, 4) for name in streets])
     on_paper = queries.paper_sale_matches(spark, folder).select("transaction_id", "property_id", "registered_id")
     assert_same_rows(on_paper, [("P", doubled.first().property_id, "A"), ("Q", doubled.first().property_id, None)])
+
+
+def test_registered_sales_that_were_not_lodged_are_not_shuffled(spark):
+    registered = many_records(spark, 20_000, paon="string(id DIV 2)").selectExpr("*", "paon AS property_id")
+    lodged = frame_of(spark, [record(paon="21"), record(paon="NEW")] * 2).selectExpr("*", "paon AS property_id")
+    linked = []
+    assert rows_shuffled_by(spark, lambda: linked.extend(with_registered_id(lodged, registered).collect())) < 100
+    assert Counter((row.paon, row.registered_id) for row in linked) == {("21", "T42"): 2, ("NEW", None): 2}
