@@ -64,12 +64,15 @@ def mark_repeats(matched: DataFrame, scratch: Scratch) -> DataFrame:
 
     The least record stays, comparing the fields in order with null last.
     """
-    entries = scratch.store(_with_sale_date(matched).withColumn("entry", F.monotonically_increasing_id()))
-    repeated = scratch.store(entries.groupBy(*_SALE).count().where("count > 1").drop("count"))
+    entries = scratch.store(matched.withColumn("entry", F.monotonically_increasing_id()))
+    hashed = _with_sale_hash(_with_sale_date(entries))
+    repeated = scratch.store(hashed.groupBy("sale_hash").count().where("count > 1").drop("count"))
+    suspects = scratch.store(screened_join(hashed, repeated, ["sale_hash"], "semi"))
     order = F.struct(*(key for name in RECORD_COLUMNS for key in (F.isnull(name), name)), "entry")
-    staying = lookup_join(entries, repeated, _SALE, "semi").groupBy(*_SALE).agg(F.min(order)["entry"].alias("staying"))
-    judged = lookup_join(entries, scratch.store(staying), _SALE, "left")
-    return judged.selectExpr(*matched.columns, "coalesce(entry <> staying, false) AS is_repeat")
+    staying = suspects.groupBy(*_SALE).agg(F.min(order)["entry"].alias("entry"))
+    repeats = suspects.join(staying, "entry", "anti").selectExpr("entry", "true AS is_repeat")
+    judged = screened_join(entries, scratch.store(repeats), ["entry"], "left")
+    return judged.selectExpr(*matched.columns, "coalesce(is_repeat, false) AS is_repeat")
 
 
 def _with_sale_date(records: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from datetime import datetime
 
+from deedbook import settings
 from deedbook.quality import queries
 from deedbook.quality.properties import match_properties
-from deedbook.quality.repeats import double_registrations, with_registered_id
+from deedbook.quality.repeats import double_registrations, mark_repeats, with_registered_id
+from deedbook.runtime.workspace import Scratch
 from tests.building import frame_of, many_records, record, write_data_folder
 from tests.comparing import assert_matches_sql, assert_same_rows, query_data, rows_of, rows_shuffled_by
 
@@ -143,3 +145,13 @@ def test_registered_sales_that_were_not_lodged_are_not_shuffled(spark):
     linked = []
     assert rows_shuffled_by(spark, lambda: linked.extend(with_registered_id(lodged, registered).collect())) < 100
     assert Counter((row.paon, row.registered_id) for row in linked) == {("21", "T42"): 2, ("NEW", None): 2}
+
+
+def test_marking_repeats_shuffles_one_hash_for_each_record_and_little_else(spark, configure):
+    configure(settings.BROADCAST_BYTES.key, 0)
+    matched = many_records(spark, 20_000, paon="string(id % 19900)").selectExpr("*", "paon AS property_id")
+    marked = []
+    with Scratch(spark, "repeats") as scratch:
+        assert rows_shuffled_by(spark, lambda: marked.extend(mark_repeats(matched, scratch).collect())) < 23_000
+    assert len(marked) == 20_000
+    assert sorted(int(row.paon) for row in marked if not row.is_repeat) == list(range(19_900))
