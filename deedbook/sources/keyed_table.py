@@ -7,6 +7,7 @@ stored rows. Once the changes have grown large they are folded in.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import conform, empty_frame
 from deedbook.runtime import filesystem
 from deedbook.sources.clustering import clustered_writer
+from deedbook.sources.folders import unsorted_writer
 from deedbook.sources.versions import CHANGES, ROWS, Version, VersionLog
 
 # Changes are folded in once there are this many merges and they have this share of the size of the stored rows.
@@ -177,15 +179,17 @@ class KeyedTable:
     def _write_parts(self, rows: DataFrame, row_count: int | None = None, **folders: Column) -> dict[str, str]:
         """Write rows aside in the table's layout, and return the parts that a version would list for them."""
         placed = self._with_folders(self._conformed(rows), **folders)
-        writer = placed.write
         if order := self._layout.clustered_by:
             # Were a folder column a plain constant, the writer would put a sort of its own in place of ours.
             for name in self._folders:
                 placed = placed.withColumn(name, F.explode(F.array(name)))
             row_count = rows.count() if row_count is None else row_count
-            writer = clustered_writer(placed, [*self._folders, *order], row_count)
+            writing = nullcontext(clustered_writer(placed, [*self._folders, *order], row_count))
+        else:
+            writing = unsorted_writer(placed) if self._folders else nullcontext(placed.write)
         write, folder = self.log.new_write(ROWS)
-        writer.options(**self._layout.options).partitionBy(*self._folders).parquet(folder, mode="append")
+        with writing as writer:
+            writer.options(**self._layout.options).partitionBy(*self._folders).parquet(folder, mode="append")
         parts = [""]
         for level in self._folders:
             listed = ((part, name) for part in parts for name in filesystem.names_in(self.spark, f"{folder}/{part}"))
