@@ -59,7 +59,9 @@ def standard_words(text: Column) -> Column:
 
 def standard_postcode() -> Column:
     """The postcode in capitals and without any space."""
-    return F.nullif(F.regexp_replace(F.upper("postcode"), "[^A-Z0-9]", ""), F.lit(""))
+    joined = F.replace("postcode", F.lit(" "))
+    tidied = F.nullif(F.regexp_replace(F.upper("postcode"), "[^A-Z0-9]", ""), F.lit(""))
+    return F.when(joined.rlike(r"\A[A-Z0-9]++\z"), joined).otherwise(tidied)
 
 
 def standard_street(words: Column) -> Column:
@@ -77,7 +79,8 @@ def standard_building(words: Column) -> Column:
     """
     number = first_match(words, rf"\b{_HOUSE_NUMBER}")
     is_designation = words.rlike(rf"\b(?:{'|'.join(DESIGNATORS)})S? (?:NO )?{_HOUSE_NUMBER}")
-    return F.coalesce(F.when(~is_designation, number), F.regexp_replace(words, r"\ATHE ", ""))
+    tidied = F.coalesce(F.when(~is_designation, number), F.regexp_replace(words, r"\ATHE ", ""))
+    return F.when(words.rlike(r"\A\d++[A-Z]?\z"), words).otherwise(tidied)
 
 
 def standard_unit(words: Column) -> Column:

@@ -7,18 +7,19 @@ what the other sales of its neighbourhood say, by grouping alone:
   in its own right elsewhere;
 - a missing part is filled in where the neighbourhood has just one value for it.
 
-Streets and postcodes are respelt in their own, much smaller dictionary, so the addresses are stored only once.
+Streets and postcodes are respelt in their own, much smaller dictionary. Of whole addresses, only the doubtful ones
+and the neighbours that could fill their gaps are shuffled.
 Numbers of houses and flats are never respelt, since next door is one slip away too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions import addresses as standard
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import lookup_join, screened_join
 from deedbook.runtime.concurrency import run_together
 from deedbook.runtime.workspace import Scratch, materialize
 from deedbook.schema import ADDRESS_COLUMNS
@@ -26,6 +27,7 @@ from deedbook.schema import ADDRESS_COLUMNS
 SHOWN = ("transaction_id", "date_of_transfer", "price", *ADDRESS_COLUMNS, "town")
 _IDENTITY = ("code", "road", "building", "unit")
 _PARTS = (*_IDENTITY, "place")
+_STREET = ("place", "code", "road")
 # In anything shorter, one slip makes a different name more often than a misspelt one.
 _SHORTEST_RESPELT = 5
 # How many times as many sales a spelling needs to replace another, and to replace a well-formed postcode.
@@ -45,7 +47,7 @@ def match_properties(records: DataFrame, shown: Sequence[str] = SHOWN) -> DataFr
     with Scratch(records.sparkSession, "addresses") as scratch:
         repairs = materialize(_find_repairs(sales, scratch), "address-repairs")
 
-    repaired = lookup_join(sales, repairs, _PARTS, "left").withColumns(
+    repaired = screened_join(sales, repairs, _PARTS, "left").withColumns(
         {part: F.coalesce(f"repaired_{part}", part) for part in _IDENTITY}
     )
     is_located = F.expr("building IS NOT NULL AND (code IS NOT NULL OR (road IS NOT NULL AND place IS NOT NULL))")
@@ -78,23 +80,23 @@ def _find_repairs(sales: DataFrame, scratch: Scratch) -> DataFrame:
         writes = {name: partial(scratch.store, rows) for name, rows in corrections.items()}
         return run_together(sales.sparkSession, writes)
 
-    streets = scratch.store(sales.groupBy("place", "code", "road").agg(F.count("*").alias("n")))
+    streets = scratch.store(sales.groupBy(*_STREET).agg(F.count("*").alias("n")))
     respelt = stored(
         road=_respellings(streets, "road", ["code"]),
         code=_respellings(streets, "code", ["place", "road"]),
     )
-    addresses = sales.groupBy(*_PARTS).agg(F.count("*").alias("n"), F.struct(*_PARTS).alias("written"))
-    addresses = scratch.store(_corrected(_corrected(addresses, "road", respelt["road"]), "code", respelt["code"]))
+    addresses = _with_respelt_streets(sales, streets, respelt, scratch)
 
-    found = stored(
-        code=_fillings(addresses, "code", ["place", "road", "building"]),
-        road=_fillings(addresses, "road", ["code", "building"]),
-        name=_respellings(addresses, "building", ["code", "road"]),
-        building=_fillings(addresses, "building", ["code", "road", "unit"]),
-    )
     is_repaired = F.expr(" OR ".join(f"NOT {part} <=> written.{part}" for part in _IDENTITY))
     has_gap = F.expr("code IS NULL OR road IS NULL OR building IS NULL")
     doubtful = addresses.where(is_repaired | has_gap | _is_name(F.col("building")))
+    doubtful = scratch.store(doubtful.groupBy(*addresses.columns).agg(F.count("*").alias("n")))
+    found = stored(
+        code=_fillings(addresses, doubtful, "code", ["place", "road", "building"]),
+        road=_fillings(addresses, doubtful, "road", ["code", "building"]),
+        name=_respellings(doubtful, "building", ["code", "road"]),
+        building=_fillings(addresses, doubtful, "building", ["code", "road", "unit"]),
+    )
     for part, corrections in zip(("code", "road", "building", "building"), found.values()):
         doubtful = _corrected(doubtful, part, corrections)
     return doubtful.where(is_repaired).selectExpr(
@@ -102,6 +104,24 @@ def _find_repairs(sales: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _with_respelt_streets(
+    sales: DataFrame, streets: DataFrame, respelt: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """The parts of every sale's address once its road and code are respelt, and all of them as `written`."""
+    streets = streets.withColumn("written", F.struct(*_STREET))
+    changed = (
+        _corrected(_corrected(streets, "road", respelt["road"]), "code", respelt["code"])
+        .where("road <> written.road OR code <> written.code")
+        .selectExpr("written.*", "road AS respelt_road", "code AS respelt_code")
+    )
+    addresses = scratch.store(screened_join(sales.select(*_PARTS), scratch.store(changed), _STREET, "left"))
+    return (
+        addresses.withColumn("written", F.struct(*_PARTS))
+        .withColumns({part: F.coalesce(f"respelt_{part}", part) for part in respelt})
+        .select(*_PARTS, "written")
+    )
+
+
 def _is_name(spelling: Column) -> Column:
     return spelling.rlike(r"\p{L}{3}")
 
@@ -170,13 +190,14 @@ def _slip_keys(spelling: Column, context: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.length(spelling)), without)
 
 
-def _fillings(addresses: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
+def _fillings(addresses: DataFrame, doubtful: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
     """The `correction` for a missing `part` wherever the addresses that agree on `within` have one value for it."""
+    gaps = doubtful.where(F.isnull(part)).select(*within).dropna().distinct()
     return (
-        addresses.dropna(subset=within)
+        screened_join(addresses.select(*within, part).dropna(), gaps, within, "semi")
         .groupBy(*within)
-        .agg(F.min(part).alias("correction"), F.max(part).alias("highest"), F.bool_or(F.isnull(part)).alias("gap"))
-        .where("gap AND correction = highest")
+        .agg(F.min(part).alias("correction"), F.max(part).alias("highest"))
+        .where("correction = highest")
         .select(*within, "correction")
     )
 

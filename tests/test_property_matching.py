@@ -155,3 +155,12 @@ def test_marking_repeats_shuffles_one_hash_for_each_record_and_little_else(spark
         assert rows_shuffled_by(spark, lambda: marked.extend(mark_repeats(matched, scratch).collect())) < 23_000
     assert len(marked) == 20_000
     assert sorted(int(row.paon) for row in marked if not row.is_repeat) == list(range(19_900))
+
+
+def test_addresses_that_neither_need_nor_give_a_repair_are_not_shuffled(spark, configure):
+    configure(settings.BROADCAST_BYTES.key, 0)
+    street = "CASE id % 1000 WHEN 0 THEN NULL WHEN 2 THEN 'AHS ROAD' ELSE 'ASH ROAD' END"
+    records, matched = many_records(spark, 20_000, paon="string(id DIV 2)", street=street), []
+    assert rows_shuffled_by(spark, lambda: matched.extend(match_properties(records).collect())) < 5000
+    assert Counter(row.match for row in matched) == {"direct": 19_960, "repaired": 40}
+    assert len({row.property_id for row in matched}) == 10_000
