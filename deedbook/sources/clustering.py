@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 _FEWEST_ROWS_PER_FILE = 25_000
-_MOST_ROWS_PER_FILE = 10_000_000
+# A task sorts the rows of its file in memory, at some 400 bytes for a sale.
+_MOST_ROWS_PER_FILE = 500_000
 # Row groups are what a lookup skips, so a table of modest size gets smaller ones, until it has about this many.
 _WANTED_ROW_GROUPS = 400
 _FEWEST_ROWS_PER_GROUP = 500
