@@ -7,7 +7,6 @@ stored rows. Once the changes have grown large they are folded in.
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,7 @@ from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import conform, empty_frame
 from deedbook.runtime import filesystem
 from deedbook.sources.clustering import clustered_writer
-from deedbook.sources.folders import unsorted_writer
+from deedbook.sources.folders import rare_folder_test, write_into_folders
 from deedbook.sources.versions import CHANGES, ROWS, Version, VersionLog
 
 # Changes are folded in once there are this many merges and they have this share of the size of the stored rows.
@@ -35,12 +34,14 @@ class Layout:
     """How rows lie in storage.
 
     `folders` maps the DDL of each folder level to the SQL that gives a row's folder. Within them, rows are sorted
-    by `clustered_by`. `options` go to the Parquet writer.
+    by `clustered_by`. `options` go to the Parquet writer. Set `has_strays` where unclustered rows come in any order
+    and stray values can add any number of folders; each write then counts the rows by folder first.
     """
 
     folders: Mapping[str, str] = field(default_factory=dict)
     clustered_by: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    has_strays: bool = False
 
 
 class KeyedTable:
@@ -135,7 +136,7 @@ class KeyedTable:
         if (previous := self._current()).changes:
             rows = self._with_deletions().select(self._schema.names)
             rows = rows if self._is_versioned else rows.where("_deleted IS NOT TRUE").drop(*_MARKS)
-            self.log.publish(previous, parts=self._write_parts(rows, self.read_all_versions().count()), changes=[])
+            self.log.publish(previous, parts=self._write_parts(rows, counted=self.read_all_versions()), changes=[])
 
     def compact_if_due(self, most_merges: int = _MOST_MERGES) -> None:
         """Compact when that has become cheap beside the changes since the last time, or after `most_merges`."""
@@ -176,22 +177,31 @@ class KeyedTable:
     def _with_folders(self, rows: DataFrame, **chosen: Column) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self._folders.items()} | chosen)
 
-    def _write_parts(self, rows: DataFrame, row_count: int | None = None, **folders: Column) -> dict[str, str]:
-        """Write rows aside in the table's layout, and return the parts that a version would list for them."""
-        placed = self._with_folders(self._conformed(rows), **folders)
-        if order := self._layout.clustered_by:
+    def _write_parts(
+        self, rows: DataFrame, row_count: int | None = None, counted: DataFrame | None = None, **folders: Column
+    ) -> dict[str, str]:
+        """Write rows aside in the table's layout, and return the parts that a version would list for them.
+
+        Where `rows` are costly to compute, much the same ones can be `counted` in their place to plan the write.
+        """
+        placed, counted = self._with_folders(self._conformed(rows), **folders), rows if counted is None else counted
+        layout, levels = self._layout, list(self._folders)
+        write, folder = self.log.new_write(ROWS)
+        if layout.clustered_by:
             # Were a folder column a plain constant, the writer would put a sort of its own in place of ours.
-            for name in self._folders:
+            for name in levels:
                 placed = placed.withColumn(name, F.explode(F.array(name)))
-            row_count = rows.count() if row_count is None else row_count
-            writing = nullcontext(clustered_writer(placed, [*self._folders, *order], row_count))
+            row_count = counted.count() if row_count is None else row_count
+            writer = clustered_writer(placed, [*levels, *layout.clustered_by], row_count)
+            writer.options(**layout.options).partitionBy(*levels).parquet(folder, mode="append")
+        elif levels:
+            counted = self._with_folders(self._conformed(counted), **folders)
+            is_rare = rare_folder_test(counted, levels) if layout.has_strays else None
+            write_into_folders(placed, folder, levels, layout.options, is_rare)
         else:
-            writing = unsorted_writer(placed) if self._folders else nullcontext(placed.write)
-        write, folder = self.log.new_write(ROWS)
-        with writing as writer:
-            writer.options(**self._layout.options).partitionBy(*self._folders).parquet(folder, mode="append")
+            placed.write.options(**layout.options).parquet(folder, mode="append")
         parts = [""]
-        for level in self._folders:
+        for level in levels:
             listed = ((part, name) for part in parts for name in filesystem.names_in(self.spark, f"{folder}/{part}"))
             parts = [f"{part}/{name}".lstrip("/") for part, name in listed if name.startswith(f"{level}=")]
         return dict.fromkeys(parts, write)

@@ -25,6 +25,8 @@ from deedbook.sources.versions import CHANGES, ROWS, VERSIONS
 _FOLDERS = {"load STRING": "'base'", "sale_year INT": "year(date_of_transfer)"}
 _LOAD_LEVEL, _YEAR_LEVEL = range(2)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Every mistyped year makes a folder of its own.
+_UNCLUSTERED = Layout(_FOLDERS, has_strays=True)
 # The few types lead, as they occur in every place. An area lies in a district or two, and gains with them.
 _CLUSTERED = Layout(
     _FOLDERS,
@@ -89,7 +91,7 @@ class SalesTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, clustered: bool = True) -> None:
-        columns, layout = f"{SALES_SCHEMA.toDDL()}, file_name STRING", _CLUSTERED if clustered else Layout(_FOLDERS)
+        columns, layout = f"{SALES_SCHEMA.toDDL()}, file_name STRING", _CLUSTERED if clustered else _UNCLUSTERED
         super().__init__(spark, path, columns, ["transaction_id"], CHANGE_VERSION_TYPE, layout)
 
     def append(self, sales: DataFrame, load_name: str | None = None) -> None:
