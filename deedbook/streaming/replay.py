@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedbook.runtime import filesystem
 from deedbook.runtime.workspace import scratch_folder
+from deedbook.sources.folders import unsorted_writer
 from deedbook.streaming.runner import stream_parquet
 
 
@@ -21,7 +22,8 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame, str], StreamingQuery
     folder = scratch_folder(spark, "replay")
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     delivery = F.width_bucket(F.hash(F.monotonically_increasing_id()), F.lit(-(2**31)), F.lit(2**31), batches)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    with unsorted_writer(rows.withColumn("delivery", delivery)) as writer:
+        writer.partitionBy("delivery").parquet(outbox)
     filesystem.make_folder(spark, inbox)
 
     for run in filter(None, (range(1, batches), [batches])):
