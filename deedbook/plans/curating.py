@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED, IS_PRICED, as_sales
-from deedbook.operators.reshape import stacked
 from deedbook.quality.deals import mark_deal_lots
 from deedbook.quality.properties import match_properties
 from deedbook.quality.repeats import mark_repeats
@@ -14,6 +13,8 @@ from deedbook.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from deedbook.sources.keyed_table import KeyedTable
 from deedbook.sources.sales_table import SalesTable
 
+_IS_LEFT = "excluded_as IS NULL"
+
 
 def curate_sales(records: DataFrame, market: SalesTable, excluded_path: str) -> DataFrame:
     """Replace `market` with the market sales, and the table at `excluded_path` with the other records.
@@ -30,17 +31,18 @@ def curate_sales(records: DataFrame, market: SalesTable, excluded_path: str) ->
     fault = F.when(~F.expr(f"{IS_PRICED} AND {IS_DATED}"), "incomplete").when(~F.expr(HAS_MARKET_PRICE), "token_price")
     records = records.select(*RECORD_COLUMNS, fault.alias("excluded_as"))
 
+    # All records stay in one frame and only gain their reason, so each table is written from a single scan.
     with Scratch(spark, "curation") as scratch:
-        entries = mark_repeats(match_properties(records.where("excluded_as IS NULL"), RECORD_COLUMNS), scratch)
-        sales = mark_deal_lots(entries.where("NOT is_repeat").select(*RECORD_COLUMNS))
-        set_aside = [
-            records.where("excluded_as IS NOT NULL"),
-            entries.where("is_repeat").withColumn("excluded_as", F.lit("repeat")),
-            sales.where("is_deal_lot").withColumn("excluded_as", F.lit("portfolio_lot")),
-        ]
+        matched = match_properties(records, records.columns, among=_IS_LEFT)
+        entries = _with_reason(mark_repeats(matched, scratch, among=_IS_LEFT), "is_repeat", "repeat")
+        judged = _with_reason(mark_deal_lots(entries, among=_IS_LEFT), "is_deal_lot", "portfolio_lot")
         writes = {
-            "market": lambda: market.replace(as_sales(sales.where("NOT is_deal_lot"))),
-            "excluded": lambda: excluded.replace(stacked(set_aside)),
+            "market": lambda: market.replace(as_sales(judged.where(_IS_LEFT))),
+            "excluded": lambda: excluded.replace(judged.where(f"NOT {_IS_LEFT}")),
         }
         run_together(spark, writes)
     return excluded.read()
+
+
+def _with_reason(records: DataFrame, mark: str, reason: str) -> DataFrame:
+    return records.withColumn("excluded_as", F.when(F.col(mark), reason).otherwise(F.col("excluded_as")))

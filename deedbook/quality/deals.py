@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import HAS_MARKET_PRICE, IS_DATED, postcode_area
-from deedbook.operators.joins import join_on, lookup_join
+from deedbook.operators.joins import fits_broadcast, join_on, lookup_join
 from deedbook.runtime.workspace import materialize
 from deedbook.schema import ADDRESS_COLUMNS
 
@@ -32,24 +32,45 @@ def find_deals(records: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFr
     again for those where the price is ever further above the level of their postcode area and type, since
     ordinary sales at the same price do not add to those. The most surprising of these sets is the deal.
     """
-    deals = _deals(_possible_lots(records), min_surprise)
+    deals = _deals(_possible_lots(records, _price_levels(records)), min_surprise)
     return deals.selectExpr("sale_date", "price", "lot_count", "expected_lots", "price / lot_count AS price_per_lot")
 
 
-def mark_deal_lots(records: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFrame:
-    """Every record, with whether it `is_deal_lot` in one of the deals that `find_deals` reports."""
-    possible = _possible_lots(records)
+def mark_deal_lots(records: DataFrame, min_surprise: float = MIN_SURPRISE, among: str = "true") -> DataFrame:
+    """Every record, with whether it `is_deal_lot` in one of the deals that `find_deals` reports.
+
+    Deals are sought only in the records for which the SQL condition `among` holds; the others are no lots.
+    """
+    levels = _price_levels(records.where(among))
+    possible = _possible_lots(records.where(among), levels)
     deals = materialize(_deals(possible, min_surprise).select("sale_date", "price", "least_dearness"), "deals")
-    judged = lookup_join(possible, deals, ["sale_date", "price"], "left")
-    judged = judged.select(*records.columns, F.expr("coalesce(dearness >= least_dearness, false) AS is_deal_lot"))
-    return judged.union(records.where(f"NOT {_MAY_BE_LOT}").withColumn("is_deal_lot", F.lit(False)))
+    may_be_lot = F.expr(f"({among}) IS TRUE AND {_MAY_BE_LOT}")
+    is_lot = may_be_lot & F.expr("coalesce(dearness >= least_dearness, false)")
 
+    def judged(rows: DataFrame) -> DataFrame:
+        in_deals = lookup_join(_with_dearness(rows, levels), deals, ["sale_date", "price"], "left")
+        return in_deals.select(*records.columns, is_lot.alias("is_deal_lot"))
 
-def _possible_lots(records: DataFrame) -> DataFrame:
-    """The records that could be lots, with their `sale_date` and `dearness`."""
+    if fits_broadcast(levels) and fits_broadcast(deals):
+        return judged(records)
+    # Where the lookups take a shuffle, a second scan keeps the records that cannot be lots out of it.
+    return judged(records.where(may_be_lot)).union(records.where(~may_be_lot).withColumn("is_deal_lot", F.lit(False)))
+
+
+def _price_levels(records: DataFrame) -> DataFrame:
     placed = records.where(HAS_MARKET_PRICE).withColumn("_area", postcode_area())
-    levels = materialize(placed.groupBy(*_MARKET).agg(F.avg(F.log2("price")).alias("_level")), "price-levels")
-    return lookup_join(placed.where(_MAY_BE_LOT), levels, _MARKET).withColumns(
+    return materialize(placed.groupBy(*_MARKET).agg(F.avg(F.log2("price")).alias("_level")), "price-levels")
+
+
+def _possible_lots(records: DataFrame, levels: DataFrame) -> DataFrame:
+    """The records that could be lots, with their `sale_date` and `dearness`."""
+    return _with_dearness(records.where(_MAY_BE_LOT), levels)
+
+
+def _with_dearness(records: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add `sale_date`, and a `dearness` that has a meaning only for the records that could be lots."""
+    placed = records.withColumn("_area", F.when(F.expr(_MAY_BE_LOT), postcode_area()))
+    return lookup_join(placed, levels, _MARKET, "left").withColumns(
         {"sale_date": F.to_date("date_of_transfer"), "dearness": F.expr(_DEARNESS)}
     )
 

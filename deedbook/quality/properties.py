@@ -28,6 +28,13 @@ SHOWN = ("transaction_id", "date_of_transfer", "price", *ADDRESS_COLUMNS, "town"
 _IDENTITY = ("code", "road", "building", "unit")
 _PARTS = (*_IDENTITY, "place")
 _STREET = ("place", "code", "road")
+# A missing part is filled in from the addresses that share these other parts.
+_FILLED_WITHIN = {
+    "code": ("place", "road", "building"),
+    "road": ("code", "building"),
+    "building": ("code", "road", "unit"),
+}
+_SHARED = ("shared_1", "shared_2", "shared_3")
 # In anything shorter, one slip makes a different name more often than a misspelt one.
 _SHORTEST_RESPELT = 5
 # How many times as many sales a spelling needs to replace another, and to replace a well-formed postcode.
@@ -37,15 +44,16 @@ _OVERWHELMINGLY_COMMONER = 4
 _POSTCODES_OF_A_NAME = 3
 
 
-def match_properties(records: DataFrame, shown: Sequence[str] = SHOWN) -> DataFrame:
+def match_properties(records: DataFrame, shown: Sequence[str] = SHOWN, among: str = "true") -> DataFrame:
     """The `shown` columns of every sale, with a `property_id` and the `match` that led to it.
 
     `match` is `direct` where the standard form of the address was enough, `repaired` where a part had to be
     respelt or filled in, and `unmatched` where too much is missing; such a record gets an id of its own.
+    Repairs are learnt only from the sales for which `among`, an SQL condition on the shown columns, holds.
     """
     sales = materialize(_with_standard_parts(records.select(*dict.fromkeys([*SHOWN, *shown]))), "standard-addresses")
     with Scratch(records.sparkSession, "addresses") as scratch:
-        repairs = materialize(_find_repairs(sales, scratch), "address-repairs")
+        repairs = materialize(_find_repairs(sales.where(among), scratch), "address-repairs")
 
     repaired = screened_join(sales, repairs, _PARTS, "left").withColumns(
         {part: F.coalesce(f"repaired_{part}", part) for part in _IDENTITY}
@@ -92,12 +100,11 @@ def _find_repairs(sales: DataFrame, scratch: Scratch) -> DataFrame:
     doubtful = addresses.where(is_repaired | has_gap | _is_name(F.col("building")))
     doubtful = scratch.store(doubtful.groupBy(*addresses.columns).agg(F.count("*").alias("n")))
     found = stored(
-        code=_fillings(addresses, doubtful, "code", ["place", "road", "building"]),
-        road=_fillings(addresses, doubtful, "road", ["code", "building"]),
         name=_respellings(doubtful, "building", ["code", "road"]),
-        building=_fillings(addresses, doubtful, "building", ["code", "road", "unit"]),
+        gap=_fillings(addresses, doubtful, scratch),
     )
-    for part, corrections in zip(("code", "road", "building", "building"), found.values()):
+    code, road, building = (_fillings_of(found["gap"], part) for part in ("code", "road", "building"))
+    for part, corrections in (("code", code), ("road", road), ("building", found["name"]), ("building", building)):
         doubtful = _corrected(doubtful, part, corrections)
     return doubtful.where(is_repaired).selectExpr(
         "written.*", "true AS is_repaired", *(f"{part} AS repaired_{part}" for part in _IDENTITY)
@@ -114,7 +121,7 @@ def _with_respelt_streets(
         .where("road <> written.road OR code <> written.code")
         .selectExpr("written.*", "road AS respelt_road", "code AS respelt_code")
     )
-    addresses = scratch.store(screened_join(sales.select(*_PARTS), scratch.store(changed), _STREET, "left"))
+    addresses = screened_join(sales.select(*_PARTS), scratch.store(changed), _STREET, "left")
     return (
         addresses.withColumn("written", F.struct(*_PARTS))
         .withColumns({part: F.coalesce(f"respelt_{part}", part) for part in respelt})
@@ -190,18 +197,37 @@ def _slip_keys(spelling: Column, context: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.length(spelling)), without)
 
 
-def _fillings(addresses: DataFrame, doubtful: DataFrame, part: str, within: Sequence[str]) -> DataFrame:
-    """The `correction` for a missing `part` wherever the addresses that agree on `within` have one value for it."""
-    gaps = doubtful.where(F.isnull(part)).select(*within).dropna().distinct()
+def _fillings(addresses: DataFrame, doubtful: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `correction` for each missing `part` wherever the neighbouring addresses have one value for it.
+
+    All kinds of gap are looked up together, so that they share one scan of the addresses.
+    """
+    gap = ["part", *_SHARED]
+    gaps = scratch.store(_part_by_part(doubtful).where("value IS NULL").select(*gap).distinct())
     return (
-        screened_join(addresses.select(*within, part).dropna(), gaps, within, "semi")
-        .groupBy(*within)
-        .agg(F.min(part).alias("correction"), F.max(part).alias("highest"))
+        screened_join(_part_by_part(addresses).where("value IS NOT NULL"), gaps, gap, "semi")
+        .groupBy(*gap)
+        .agg(F.min("value").alias("correction"), F.max("value").alias("highest"))
         .where("correction = highest")
-        .select(*within, "correction")
+        .select(*gap, "correction")
     )
 
 
+def _part_by_part(addresses: DataFrame) -> DataFrame:
+    """A row for each `part` that can be filled in, with its `value` and the parts that a neighbour has to share."""
+    cells = []
+    for part, within in _FILLED_WITHIN.items():
+        cells += [F.lit(part), part, *within, *[F.lit("")] * (len(_SHARED) - len(within))]
+    rows = F.stack(F.lit(len(_FILLED_WITHIN)), *cells).alias("part", "value", *_SHARED)
+    return addresses.select(rows).dropna(subset=_SHARED)
+
+
+def _fillings_of(fillings: DataFrame, part: str) -> DataFrame:
+    """The `_fillings` for one part, with the shared parts under their own names."""
+    within = (F.col(shared).alias(name) for shared, name in zip(_SHARED, _FILLED_WITHIN[part]))
+    return fillings.where(F.col("part") == part).select(*within, "correction")
+
+
 def _corrected(addresses: DataFrame, part: str, corrections: DataFrame) -> DataFrame:
     corrected = lookup_join(addresses, corrections, corrections.columns[:-1], "left")
     return corrected.withColumn(part, F.coalesce("correction", part)).drop("correction")

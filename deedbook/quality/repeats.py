@@ -59,13 +59,14 @@ def with_registered_id(lodged: DataFrame, registered: DataFrame) -> DataFrame:
     return linked.select(*lodged.columns, "registered_id")
 
 
-def mark_repeats(matched: DataFrame, scratch: Scratch) -> DataFrame:
+def mark_repeats(matched: DataFrame, scratch: Scratch, among: str = "true") -> DataFrame:
     """Add to whole matched records whether each `is_repeat`: all but one of those that enter a sale are.
 
-    The least record stays, comparing the fields in order with null last.
+    The least record stays, comparing the fields in order with null last. Only the records for which the SQL
+    condition `among` holds are compared; the others are no repeats.
     """
     entries = scratch.store(matched.withColumn("entry", F.monotonically_increasing_id()))
-    hashed = _with_sale_hash(_with_sale_date(entries))
+    hashed = _with_sale_hash(_with_sale_date(entries.where(among)))
     repeated = scratch.store(hashed.groupBy("sale_hash").count().where("count > 1").drop("count"))
     suspects = scratch.store(screened_join(hashed, repeated, ["sale_hash"], "semi"))
     order = F.struct(*(key for name in RECORD_COLUMNS for key in (F.isnull(name), name)), "entry")

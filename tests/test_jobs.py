@@ -101,6 +101,41 @@ def test_curation_gives_each_record_its_first_reason_and_a_rerun_replaces_both_t
     assert_same_rows(excluded, [(*row, reason) for reason, rows in reasons.items() for row in values_of(rows)])
 
 
+def test_records_that_are_set_aside_have_no_bearing_on_the_others(spark, tmp_path, target, either_scale):
+    days = [datetime(2024, 1, 1) + timedelta(days=number) for number in range(300)]
+    ordinary = [record(paon=f"{at + 9}", date_of_transfer=day, ppd_category="B") for at, day in enumerate(days)]
+    lots = [record(paon=f"{at + 500}", price=7_000_000, ppd_category="B") for at in range(7)]
+    blank = dict.fromkeys(record())
+    # Only a token sale has the postcode that would make these two one sale.
+    unlinked = [record(paon="2", postcode=None), record(paon="2", town=None)]
+    # Only an incomplete record has a second postcode for the house of these two.
+    linked = [record(paon="3"), record(paon="3", postcode=None)]
+    no_lots = [record(paon="4", price=7_000_000), record(paon="5", price=7_000_000, ppd_category=None)]
+    reasons = {
+        None: [*ordinary, *unlinked, linked[0], *no_lots, blank | {"price": 5000, "date_of_transfer": days[0]}],
+        "incomplete": [blank, blank, record(paon="3", postcode="ZZ9 9ZZ", price=None)],
+        "token_price": [record(paon="2", price=1), record(price=0), record(price=-5)],
+        "repeat": [linked[1], lots[0]],
+        "portfolio_lot": lots,
+    }
+    market = SalesTable(spark, target, clustered=False)
+    excluded = curate_sales(frame_of(spark, sum(reasons.values(), [])), market, str(tmp_path / "excluded"))
+    assert_same_rows(market.read(), rows_of(sales_of(spark, reasons.pop(None))))
+    assert_same_rows(excluded, [(*row, reason) for reason, rows in reasons.items() for row in values_of(rows)])
+
+
+def test_curation_does_not_scan_the_records_again_for_each_reason_or_kind_of_gap(spark, tmp_path, target):
+    gaps = {
+        "postcode": "if(id = 1, NULL, postcode)",
+        "street": "if(id = 2, NULL, street)",
+        "paon": "if(id = 3, NULL, string(id))",
+    }
+    sales = many_records(spark, 20_000, price="id * 100", ppd_category="if(id % 9 = 0, 'B', 'A')", **gaps)
+    records = materialize(sales.withColumn("price", 2_000_000 - sales.price), "records")
+    market = SalesTable(spark, target, clustered=False)
+    assert rows_read_by(spark, lambda: curate_sales(records, market, str(tmp_path / "excluded"))) // 20_000 <= 12
+
+
 def test_the_report_reads_stored_sales_three_times(spark, tmp_path):
     sales = materialize(as_sales(many_records(spark, 100_000, price="id % 50 * 1000")), "sales")
     assert rows_read_by(spark, lambda: publish_report(sales, str(tmp_path), no_charts=True)) // 100_000 == 3
