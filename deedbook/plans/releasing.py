Count the sales table once, not after every release

Symptom: publish_monthly_releases read the whole sales table again for every release that it merged.
Evidence: Each row count scanned all stored ids, and broadcast and shuffled all changes so far; with 12 releases that was over half of the rows read before the dashboard.
Fix: Count after the first release only, and work out what every later one adds or removes in a single pass over the ids that the changes name.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2039 -> 1489 s, shuffle 2.50 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 16.06 -> 6.54 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 8371 -> 5921 s, shuffle 17.79 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 98.03 -> 43.04 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1891 -> 1577 s, shuffle 2.51 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 16.05 -> 6.53 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.dashboard.views import publish_dashboard
 from deedbook.functions.sales import moment
 from deedbook.plans.reporting import WrittenReport, publish_report
-from deedbook.revisions.changes import apply_changes
+from deedbook.revisions.changes import apply_changes, rows_gained_by_release
 from deedbook.sources.sales_table import SalesTable
 
 logger = logging.getLogger(__name__)
@@ -32,11 +32,15 @@ def publish_releases(
     change decided each sale, so running again after a stop neither loses nor doubles a release.
     """
     publish_dashboard(table, database)
-    releases = changes.select("published_at").distinct().orderBy("published_at").selectExpr("string(published_at)")
-    rows_stored = {}
-    for (release,) in releases.collect():
+    times = changes.select("published_at").distinct().orderBy("published_at").selectExpr("string(published_at)")
+    releases = [release for (release,) in times.collect()]
+    # Counting reads the whole table, so it is done once, and one more pass tells what all later releases add.
+    gained = rows_gained_by_release(table, changes) if len(releases) > 1 else {}
+    rows_stored, row_count = {}, None
+    for release in releases:
         apply_changes(table, changes.where(F.col("published_at") == moment(release)))
-        rows_stored[release] = table.count()
+        row_count = table.count() if row_count is None else row_count + gained.get(release, 0)
+        rows_stored[release] = row_count
         logger.info("After the release of %s, %s held %d rows", release, table.path, rows_stored[release])
 
     table.compact_for_reading()

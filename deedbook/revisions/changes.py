@@ -4,7 +4,7 @@ The changes to one id take effect in the order of `published_at` and then `chang
 which they arrive and however often they are sent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.sales import as_sales, moment
@@ -13,6 +13,7 @@ from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import stacked
 from deedbook.operators.sequences import with_previous
 from deedbook.runtime import filesystem
+from deedbook.runtime.workspace import Scratch
 from deedbook.schema import RECORD_COLUMNS
 from deedbook.sources.keyed_table import KeyedTable
 from deedbook.sources.sales_table import SalesTable
@@ -38,6 +39,34 @@ def apply_changes(table: SalesTable, changes: DataFrame) -> None:
     table.compact_if_due()
 
 
+def rows_gained_by_release(table: SalesTable, changes: DataFrame) -> dict[str, int]:
+    """By the time of each release with a usable change: the rows that the table gains by it, less those it loses.
+
+    Ask before merging the releases, oldest first. As in a merge, the highest version so far decides how many rows
+    an id has, so a change that the table already holds, or has a later one for, gains nothing.
+    """
+    state = F.struct("version", "row_count")
+    sent = changes.where(f"{IS_USABLE} AND published_at IS NOT NULL").withColumns(
+        {"version": F.struct(*CHANGE_ORDER), "row_count": F.expr("if(record_status = 'D', 0L, 1L)")}
+    )
+    # Both sides are condensed first, so the window sees an id only once for each release or stored version.
+    in_order = Window.partitionBy(ID).orderBy(F.asc_nulls_first("published_at"))
+    before = F.max("state").over(in_order.rowsBetween(Window.unboundedPreceding, -1))["row_count"]
+    after = F.max("state").over(in_order.rowsBetween(Window.unboundedPreceding, 0))["row_count"]
+
+    with Scratch(table.spark, "releases") as scratch:
+        coming = scratch.store(sent.groupBy(ID, "published_at").agg(F.max(state).alias("state")))
+        stored = table.count_by_version(coming.select(ID)).select(ID, state.alias("state"))
+        gains = (
+            stacked([coming, stored])
+            .withColumn("gained", after - F.coalesce(before, F.lit(0)))
+            .where("published_at IS NOT NULL")
+            .groupBy("published_at")
+            .agg(F.sum("gained").alias("gained"))
+        )
+        return dict(gains.selectExpr("string(published_at)", "gained").collect())
+
+
 def version_history(records: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per version of a sale: `change_id`, `valid_from`, `valid_to`, `ended_by` and its 16 fields.
 

@@ -126,10 +126,19 @@ class KeyedTable:
         """The number of current rows, found from their keys alone."""
         return self._with_deletions(columns=[*self.keys, *_MARKS]).where("_deleted IS NOT TRUE").count()
 
+    def count_by_version(self, wanted: DataFrame) -> DataFrame:
+        """Each stored `version` of the `wanted` keys, with the `row_count` that it gives its key if it is the highest.
+
+        Rows that no merge brought have the version null. `wanted` is read more than once, so pass a stored frame.
+        """
+        stored = screened_join(self._scan_all().select(*self.keys, *_MARKS), wanted, self.keys, "semi")
+        row_count = F.expr("CASE WHEN _deleted IS NULL THEN count(*) WHEN _deleted THEN 0 ELSE 1 END AS row_count")
+        counted = stored.groupBy(*self.keys, *_MARKS).agg(row_count)
+        return counted.selectExpr(*self.keys, "_version AS version", "row_count")
+
     def read_all_versions(self) -> DataFrame:
         """The current rows, together with all that were superseded or deleted since the last compaction."""
-        version = self._current()
-        return self._scan_parts(version.parts).union(self._scan_changes(version.changes)).select(self._columns)
+        return self._scan_all().select(self._columns)
 
     def compact(self) -> None:
         """Fold all changes into the stored rows, after which reading is a plain scan."""
@@ -218,6 +227,11 @@ class KeyedTable:
         folders = (f"{self.path}/{CHANGES}/write={write}" for write in writes)
         return self._with_folders(self.spark.read.schema(self._schema).parquet(*folders))
 
+    def _scan_all(self) -> DataFrame:
+        version = self._current()
+        stored = self._scan_parts(version.parts)
+        return stored.union(self._scan_changes(version.changes)) if version.changes else stored
+
     def _compacted(self) -> Version:
         """The current version, once the table exists and has no changes left to fold in."""
         self.create()

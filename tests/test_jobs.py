@@ -83,6 +83,22 @@ def test_releases_appear_whole_and_a_stopped_update_can_be_run_again(spark, tmp_
     assert json.loads((tmp_path / "out" / SUMMARY_FILE).read_text())["core_stats"]["price_max"] == 50
 
 
+def test_the_table_is_not_read_again_to_count_it_after_each_release(spark, tmp_path, target, monkeypatch):
+    odd = [record(transaction_id=None), record(transaction_id="TWICE")] * 2
+    table = SalesTable(spark, target, clustered=False)
+    table.replace(as_sales(many_records(spark, 20_000).union(frame_of(spark, odd))))
+    sent = [("A", "NEW"), ("C", "TWICE"), ("D", None), ("D", "T7"), ("D", "UNKNOWN"), ("C", "T7")]
+    changes = [change(month, month, status, transaction_id=sale) for month, (status, sale) in enumerate(sent, 1)]
+    monkeypatch.setattr("deedbook.plans.releasing.publish_report", lambda *_, **__: None)
+
+    def publish():
+        published = publish_releases(frame_of(spark, changes * 2, CHANGE_SCHEMA), table, str(tmp_path / "out"))
+        assert list(published.rows_stored.values()) == [20_005, 20_004, 20_004, 20_003, 20_003, 20_004]
+
+    assert rows_read_by(spark, publish) // 20_000 == 2
+    assert table.count() == 20_004
+
+
 def test_curation_gives_each_record_its_first_reason_and_a_rerun_replaces_both_tables(spark, tmp_path, target):
     days = [datetime(2024, 1, 1) + timedelta(days=number) for number in range(300)]
     ordinary = [record(paon=f"{at + 9}", date_of_transfer=day, ppd_category="B") for at, day in enumerate(days)]

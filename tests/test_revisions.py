@@ -25,6 +25,26 @@ def test_changes_may_come_in_any_order_and_more_than_once(spark, tmp_path):
     assert_same_rows(table.read(), rows_of(sales_of(spark, amended_by_hand(history, amendments))))
 
 
+def test_the_rows_gained_by_each_release_are_those_that_merging_it_adds(spark, tmp_path, either_scale):
+    history, amendments = odd_records(60, seed=9), odd_changes(60, seed=10)
+    folded, pending = amendments[:15], amendments[10:25]
+    table = SalesTable(spark, str(tmp_path), clustered=False)
+    table.create(sales_of(spark, history))
+    changes.apply_changes(table, frame_of(spark, folded, CHANGE_SCHEMA))
+    table.compact()
+    changes.apply_changes(table, frame_of(spark, pending, CHANGE_SCHEMA))
+
+    unpublished = change(999, 1, "A", transaction_id="NEW") | {"published_at": None}
+    coming = [*amendments[5:], change(998, 2, "A", transaction_id="NEW")]
+    gained = changes.rows_gained_by_release(table, frame_of(spark, [*coming, unpublished], CHANGE_SCHEMA))
+    row_count = table.count()
+    for release in sorted({row["published_at"] for row in coming}):
+        row_count += gained.get(str(release), 0)
+        merged = [row for row in coming if row["published_at"] <= release]
+        assert row_count == len(amended_by_hand(history, folded + pending + merged))
+    assert changes.rows_gained_by_release(table, frame_of(spark, [], CHANGE_SCHEMA)) == {}
+
+
 def test_the_history_gives_the_table_as_of_any_release(spark, tmp_path):
     history = [record(transaction_id=f"T{number}") for number in range(40)]
     amendments = odd_changes(60, seed=11)
