@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import settings
+from deedbook.runtime.workspace import Scratch
 
 # Whatever key is not among this many most frequent ones holds under a thousandth of the rows.
 _HOTTEST_KEYS = 1000
@@ -89,11 +90,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_on(salted_rows, salted_lookup, [*keys, salt], how).drop(salt)
 
 
-def screened_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def screened_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", scratch: Scratch | None = None
+) -> DataFrame:
     """A `lookup_join` for a lookup that few of the rows match. The keys must have the same types on both sides.
 
     In place of a large lookup, a screen of bounded size is broadcast: a Bloom filter in which each key sets four
     bits of one word. Only the rows that pass it are shuffled and joined. A left or anti join reads `rows` twice.
+    Finding the hot keys of those that pass takes one more read, unless there is a `scratch` to keep them in.
     """
     if not needs_screen(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
@@ -105,7 +109,8 @@ def screened_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
     screen = hashed(lookup.select(*keys)).groupBy(word).agg(F.expr(f"bit_or({screen_bits(key_hash)}) AS {bits}"))
     screened, passes = hashed(rows).join(F.broadcast(screen), word, "left"), F.expr(passes_screen(key_hash, bits))
-    joined = salted_join(screened.where(passes).select(rows.columns), lookup, keys, how)
+    passed = screened.where(passes).select(rows.columns)
+    joined = salted_join(passed if scratch is None else scratch.store(passed), lookup, keys, how)
     if how in ("inner", "semi"):
         return joined
     return joined.unionByName(screened.where(~passes).select(rows.columns), allowMissingColumns=True)

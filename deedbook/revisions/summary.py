@@ -37,10 +37,14 @@ class MonthlySummary:
 
     def create(self, records: DataFrame) -> None:
         """Start from `records`, unless the summary exists."""
+        self._groups.create(price_summary(with_calendar(records), *_GROUP))
+        if self._by_id.exists() and self._by_group.exists():
+            return
+        # The summary has counted the records already.
+        row_count = self.read().selectExpr("coalesce(sum(count), 0)").first()[0]
         writes = {
-            "by id": lambda: self._by_id.create(records),
-            "by group": lambda: self._by_group.create(records.select("*", month_index())),
-            "summary": lambda: self._groups.create(price_summary(with_calendar(records), *_GROUP)),
+            "by id": lambda: self._by_id.create(records, row_count),
+            "by group": lambda: self._by_group.create(records.select("*", month_index()), row_count),
         }
         run_together(self._spark, writes)
 
@@ -55,7 +59,7 @@ class MonthlySummary:
         near_ids = may_be_among(ids, ID)
 
         def touched_groups() -> DataFrame:
-            affected = screened_join(self._by_id.read_all_versions().where(near_ids), ids, [ID], "semi")
+            affected = screened_join(self._by_id.read_all_versions().where(near_ids), ids, [ID], "semi", scratch)
             return scratch.store(with_calendar(affected).select(*_GROUP, month_index()).distinct())
 
         def copy_outcome() -> DataFrame:
@@ -65,7 +69,8 @@ class MonthlySummary:
 
         with Scratch(self._spark, "summary") as scratch:
             touched = run_together(self._spark, {"groups": touched_groups, "copy": copy_outcome})["groups"]
-            nearby = self._by_group.read(may_be_among(touched, "month_index") & may_be_among(touched, "district"))
+            near_groups = may_be_among(touched, "month_index") & may_be_among(touched, "district")
+            nearby = self._by_group.read(near_groups, scratch=scratch)
             current = lookup_join(with_calendar(nearby), touched, _GROUP, "semi")
             refreshed = side_by_side([touched, price_summary(current, *_GROUP)], *_GROUP)
             updated = self._groups.merge(refreshed, deleted=F.col("count").isNull())

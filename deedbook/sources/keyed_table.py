@@ -17,6 +17,7 @@ from deedbook.operators.joins import needs_screen, screened_join
 from deedbook.operators.ranking import latest_per_key
 from deedbook.operators.reshape import conform, empty_frame
 from deedbook.runtime import filesystem
+from deedbook.runtime.workspace import Scratch
 from deedbook.sources.clustering import clustered_writer
 from deedbook.sources.folders import rare_folder_test, write_into_folders
 from deedbook.sources.versions import CHANGES, ROWS, Version, VersionLog
@@ -70,18 +71,22 @@ class KeyedTable:
         """Whether anything has been published."""
         return self.log.current().number > 0
 
-    def create(self, rows: DataFrame | None = None) -> None:
+    def create(self, rows: DataFrame | None = None, planned_rows: int | None = None) -> None:
         """Start the table with `rows`, or empty, unless it exists. A folder that holds anything else is refused."""
         if self._current(must_exist=False).number:
             return
         if rows is None:
             self.log.publish(Version(), columns=self._columns)
         else:
-            self.replace(rows)
+            self.replace(rows, planned_rows=planned_rows)
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
-        """Make `rows` the whole content. If the written rows are not as many as expected, the old ones stay."""
-        previous, parts = self._current(must_exist=False), self._write_parts(rows, expected_rows)
+    def replace(self, rows: DataFrame, expected_rows: int | None = None, planned_rows: int | None = None) -> None:
+        """Make `rows` the whole content. If the written rows are not as many as expected, the old ones stay.
+
+        `planned_rows` is not checked. It only spares a clustered table counting the rows to size its files.
+        """
+        row_count = planned_rows if expected_rows is None else expected_rows
+        previous, parts = self._current(must_exist=False), self._write_parts(rows, row_count)
         if expected_rows is not None and (stored := self._scan_parts(parts).count()) != expected_rows:
             raise RuntimeError(f"Read {expected_rows} rows, but {self.path} would hold {stored}")
         self.log.publish(previous, columns=self._columns, parts=parts, changes=[], note=None)
@@ -109,9 +114,12 @@ class KeyedTable:
         self.log.publish(previous, changes=[*previous.changes, write])
         return self._scan_changes([write]).select(self._columns)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, or those `where` a condition holds, by which the scan then skips."""
-        return self._with_deletions(where).where("_deleted IS NOT TRUE").select(self._columns)
+    def read(self, where: Column | None = None, *, scratch: Scratch | None = None) -> DataFrame:
+        """The current rows, or those `where` a condition holds, by which the scan then skips.
+
+        Beneath many changes, a `scratch` saves one scan. The result can then be read only while that lasts.
+        """
+        return self._with_deletions(where, scratch=scratch).where("_deleted IS NOT TRUE").select(self._columns)
 
     def read_merged(self, where: Column) -> DataFrame:
         """In a table with versions, those current rows `where` a condition holds that a merge brought."""
@@ -167,7 +175,9 @@ class KeyedTable:
         if changes and needs_screen(self._scan_changes(changes).select(*self.keys)):
             self.compact()
 
-    def _with_deletions(self, where: Column | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
+    def _with_deletions(
+        self, where: Column | None = None, columns: Sequence[str] = ("*",), scratch: Scratch | None = None
+    ) -> DataFrame:
         """The current rows and a marker for each deleted key. `_deleted` is null for a row without a version."""
         version, where = self._current(), F.lit(True) if where is None else where
         stored = self._scan_parts(version.parts).select(*columns)
@@ -177,7 +187,7 @@ class KeyedTable:
         if self._is_versioned:
             contenders = stored.where("_deleted IS NOT NULL").unionByName(changes)
         unversioned = stored.where(where & F.isnull("_deleted"))
-        untouched = screened_join(unversioned, changes.select(*self.keys), self.keys, "anti")
+        untouched = screened_join(unversioned, changes.select(*self.keys), self.keys, "anti", scratch)
         return untouched.unionByName(latest_per_key(contenders, self.keys, F.col("_version")).where(where))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:

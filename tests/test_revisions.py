@@ -5,9 +5,12 @@ from datetime import datetime
 import pytest
 
 from deedbook import settings
+from deedbook.functions.sales import with_calendar
+from deedbook.report.analyses import price_summary
 from deedbook.revisions import changes
 from deedbook.revisions.reissues import diff_issues
 from deedbook.revisions.summary import MonthlySummary
+from deedbook.runtime.workspace import materialize
 from deedbook.schema import CHANGE_SCHEMA
 from deedbook.sources.keyed_table import KeyedTable
 from deedbook.sources.sales_table import SalesTable
@@ -135,3 +138,24 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_sales(spark,
     batch = moved.selectExpr("*", "1L AS change_id", "date_of_transfer AS published_at")
     assert rows_shuffled_by(spark, lambda: summary.apply(batch)) < 25_000
     assert dict(rows_of(summary.read().select("district", "count"))) == {"NORTH": 49_500, "SOUTH": 500}
+
+
+def test_the_summary_scans_no_sales_just_to_count_them_or_to_find_hot_ids(spark, tmp_path, configure):
+    configure(settings.BROADCAST_BYTES.key, 1000)
+    summary = MonthlySummary(spark, str(tmp_path))
+    history = materialize(building.many_records(spark, 50_000), "history")
+    assert rows_read_by(spark, lambda: summary.create(history)) // 50_000 <= 5
+    assert rows_read_by(spark, lambda: summary.create(history)) == 0
+    moved = building.many_records(spark, 500, district="'SOUTH'")
+    batch = moved.selectExpr("*", "1L AS change_id", "date_of_transfer AS published_at")
+    assert rows_read_by(spark, lambda: summary.apply(batch)) // 50_000 <= 3
+
+
+@pytest.mark.parametrize("history", [odd_records(120, seed=9), []], ids=["odd", "empty"])
+def test_a_large_batch_is_exact_with_nulls_repeats_and_a_hot_id(spark, tmp_path, as_if_huge, history):
+    amendments = odd_changes(60, seed=10)
+    summary = MonthlySummary(spark, str(tmp_path))
+    summary.create(frame_of(spark, history))
+    summary.apply(frame_of(spark, amendments, CHANGE_SCHEMA))
+    amended = with_calendar(frame_of(spark, amended_by_hand(history, amendments)))
+    assert_same_rows(summary.read(), rows_of(price_summary(amended, "district", "year", "month")))
