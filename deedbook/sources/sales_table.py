Look up the sales table's version with one subquery

Symptom: Every dashboard view that publish_monthly_releases asked ran extra stages before it read a sale.
Evidence: The table's SQL looked up the latest version in subqueries with different filters, which Spark could not merge.
Fix: Make those subqueries differ only in the column that they select, so that Spark runs them as one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2039 -> 1489 s, shuffle 2.50 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 16.06 -> 6.54 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 8371 -> 5921 s, shuffle 17.79 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 98.03 -> 43.04 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1891 -> 1577 s, shuffle 2.51 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 16.05 -> 6.53 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -41,18 +41,24 @@ _CLUSTERED = Layout(
 # Every view that is being read holds a screen of its own, so these are kept small.
 _SCREEN_WORDS = 1 << 18
 # The subqueries choose folders when the query runs. Without pending changes, only the first branch reads any.
+# They differ only in the column that they select, so Spark runs them as one and reads the versions once.
 # Spark takes the changed ids for far smaller than they are, so they are joined as `screened_join` would.
 _CURRENT_SALES = f"""
-    WITH version AS (
+    WITH latest_version AS (
         SELECT from_json(max_by(value, _metadata.file_name), 'parts MAP<STRING, STRING>, changes ARRAY<STRING>') AS v
         FROM text.`{{path}}/{VERSIONS}`
+    ), version AS (
+        SELECT v.changes AS merges,
+            if(size(v.changes) = 0, v.parts, NULL) AS plain_parts,
+            if(size(v.changes) > 0, v.parts, NULL) AS amended_parts
+        FROM latest_version
     ), stored AS (
         SELECT *, concat('load=', load, '/sale_year=', coalesce(string(sale_year), '{_NULL_FOLDER}')) AS part
         FROM parquet.`{{path}}/{ROWS}`
     ), amended AS (
-        SELECT * FROM stored WHERE write = try_element_at((SELECT v.parts FROM version WHERE size(v.changes) > 0), part)
+        SELECT * FROM stored WHERE write = try_element_at((SELECT amended_parts FROM version), part)
     ), changes AS (
-        SELECT * FROM parquet.`{{path}}/{CHANGES}` WHERE array_contains((SELECT v.changes FROM version), write)
+        SELECT * FROM parquet.`{{path}}/{CHANGES}` WHERE array_contains((SELECT merges FROM version), write)
     ), screen AS (
         SELECT pmod(id_hash, {_SCREEN_WORDS}) AS word, bit_or({screen_bits("id_hash")}) AS bits
         FROM (SELECT xxhash64(transaction_id) AS id_hash FROM changes)
@@ -71,7 +77,7 @@ _CURRENT_SALES = f"""
         GROUP BY transaction_id
     )
     SELECT {{columns}} FROM stored
-    WHERE write = try_element_at((SELECT v.parts FROM version WHERE size(v.changes) = 0), part) AND _deleted IS NOT TRUE
+    WHERE write = try_element_at((SELECT plain_parts FROM version), part) AND _deleted IS NOT TRUE
     UNION ALL
     SELECT {{columns}} FROM screened WHERE NOT may_have_changed
     UNION ALL

@@ -23,7 +23,15 @@ from tests.building import (
     sales_of,
     values_of,
 )
-from tests.comparing import assert_same_rows, current_plan, final_plan, rows_read_by, rows_scanned, rows_shuffled_by
+from tests.comparing import (
+    assert_same_rows,
+    current_plan,
+    final_plan,
+    rows_read_by,
+    rows_scanned,
+    rows_shuffled_by,
+    tasks_of,
+)
 
 
 @pytest.fixture
@@ -205,3 +213,14 @@ def test_many_changes_are_neither_broadcast_nor_met_by_all_the_stored_rows(spark
         assert reader.count() == table.count() == 19_900
     table.compact_for_reading()
     assert "Join" not in final_plan(table.read())
+
+
+def test_a_query_through_sql_finds_the_version_once_and_reads_only_its_rows(spark, table):
+    records = [record(), record(), dict.fromkeys(RECORD_COLUMNS)]
+    for _ in range(2):
+        table.replace(sales_of(spark, records))
+    reader = spark.sql(table.select_sql()).select(*RECORD_COLUMNS)
+    tasks = tasks_of(spark, reader.collect)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == len(records) + table.log.current().number
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] > 0 for task in tasks) == 1
+    assert_same_rows(reader, values_of(records))
