@@ -1,11 +1,12 @@
 """The end-to-end jobs on real CSV files. The damaged lines are made up for the tests."""
 
 import json
+import threading
 from datetime import datetime, timedelta
 
 import pytest
 
-from deedbook.dashboard.views import publish_dashboard, read_dashboard
+from deedbook.dashboard.views import dashboard_cells, publish_dashboard, read_dashboard
 from deedbook.functions.sales import as_sales
 from deedbook.plans.backlog import BacklogLoad
 from deedbook.plans.curating import curate_sales
@@ -240,3 +241,16 @@ def test_the_report_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path):
     ]
     assert summary["by_county_most_expensive"] == []
     assert summary["new_build_premium"][0]["avg_price_new"] is None
+
+
+def test_the_views_are_asked_for_their_cells_one_at_a_time(spark, target, monkeypatch):
+    threads = []
+
+    def note_thread(cells, _):
+        threads.append(threading.current_thread())
+        return cells
+
+    publish_dashboard(SalesTable(spark, target))
+    monkeypatch.setattr("deedbook.dashboard.views.materialize", note_thread)
+    dashboard_cells(spark)
+    assert threads == [threading.current_thread()] * 8
